@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Collection, Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALL = "all"
@@ -40,3 +43,20 @@ def is_all() -> Column:
 def period_day() -> Column:
     """A row's period as a date; null unless it is a day."""
     return F.when(is_day(), F.expr("CAST(period AS DATE)"))
+
+
+def days_in(rows: DataFrame, offsets: Iterable[int] = (0,)) -> list[date]:
+    """The days that lie so many days from a row's day. The calendar bounds their number."""
+    present = [row.day for row in rows.select("day").distinct().collect()]
+    return sorted({day + timedelta(offset) for offset in offsets for day in present})
+
+
+def months_of(days: Iterable[date]) -> list[str]:
+    """The month periods that hold the days."""
+    return sorted({f"{day:%Y-%m}" for day in days})
+
+
+def is_on(days: Collection[date | str]) -> Column:
+    """Whether a row's day is one of ``days``."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"day IN ({listed})" if days else "false")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is spread over all shuffle partitions if it may hold this share of the rows.
@@ -37,30 +37,40 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     only those are salted. Adaptive execution cannot do this by itself: it splits a skewed partition
     only if neither side of the join is aggregated in the same stage.
     """
-    is_small = [fits_broadcast(lookup) for lookup, _ in lookups]
-    shuffled = [tuple(keys) for (_, keys), small in zip(lookups, is_small) if not small]
-    hot = _hot_hashes(rows, shuffled) if shuffled and not fits_broadcast(rows) else {}
-    for (lookup, keys), small in zip(lookups, is_small):
-        if small:
-            rows = rows.join(F.broadcast(lookup), list(keys), "left")
-        else:
-            rows = _salted_join(rows, lookup, keys, hot.get(tuple(keys), []))
+    small, large = [], []
+    for lookup in lookups:
+        (small if fits_broadcast(lookup[0]) else large).append(lookup)
+    if large and not fits_broadcast(rows):
+        hot_tests = maybe_frequent(rows, [keys for _, keys in large], HOT_SHARE)
+        for (lookup, keys), is_hot in zip(large, hot_tests):
+            rows = _salted_join(rows, lookup, keys, is_hot)
+    else:
+        for lookup, keys in large:
+            rows = rows.join(lookup, list(keys), "left")
+    for lookup, keys in small:
+        rows = rows.join(F.broadcast(lookup), list(keys), "left")
     return rows
 
 
-def _hot_hashes(rows: DataFrame, key_sets: list[tuple[str, ...]]) -> dict[tuple, list[int]]:
-    """At most ``1 / HOT_SHARE`` hashes per set of keys, among them those of all hot keys."""
-    hashes = rows.select(*(F.xxhash64(*keys).alias(f"key_{n}") for n, keys in enumerate(key_sets)))
-    return dict(zip(key_sets, hashes.freqItems(hashes.columns, HOT_SHARE).first()))
+def maybe_frequent(rows: DataFrame, key_sets: Sequence[Sequence[str]], share: float) -> list[Column]:
+    """For each set of key columns, a test that every key holding ``share`` of the rows passes.
+
+    At most ``1 / share`` keys pass it. They are found in one scan, with no shuffle of the keys.
+    """
+    hashes = [f"xxhash64({', '.join(keys)})" for keys in key_sets]
+    hashed = rows.selectExpr(*(f"{value} AS key_{n}" for n, value in enumerate(hashes)))
+    frequent = hashed.freqItems(hashed.columns, share).first()
+    return [
+        F.expr(f"{value} IN ({', '.join(map(str, found))})" if found else "false")
+        for value, found in zip(hashes, frequent)
+    ]
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: list[int]
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column
 ) -> DataFrame:
-    if not hot:
-        return rows.join(lookup, list(keys), "left")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1)
+    salts = F.when(is_hot, partitions).otherwise(1)
     # The input partition tells even exact copies apart, and is the same when a task is retried.
     salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *keys), salts))
     spread = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -71,11 +71,11 @@ def for_line_and_total(rows: DataFrame, column: str, label: str = TOTAL) -> Data
     return doubled.withColumn(column, F.when(F.col("is_total"), label).otherwise(F.col(column)))
 
 
-def with_period_figure(rows: DataFrame, keys: Sequence[str], **figure: str) -> DataFrame:
+def with_group_figure(rows: DataFrame, keys: Sequence[str], **figure: str) -> DataFrame:
     """Set an aggregate over ``keys`` beside every row, without gathering a group in one task.
 
-    The keys must be periods and operators only. The calendar bounds those, which makes the
-    broadcast safe at any scale.
+    The keys must be periods or fixed labels such as operators. The calendar bounds their number,
+    which makes the broadcast safe at any scale.
     """
     figures = rows.groupBy(*keys).agg(*aliased(**figure))
     return rows.join(F.broadcast(figures), list(keys))

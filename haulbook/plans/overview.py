@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.exact import published
-from haulbook.reports import fleet, periods, redeliveries
+from haulbook.operators.execution import materialize, run_together
+from haulbook.reports import fleet, geography, periods, redeliveries, reviews
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.staging.fleet import vehicles
 from haulbook.staging.inputs import Inputs
@@ -24,3 +25,44 @@ def period_kpis(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
     counts = redeliveries.counts(inputs.redeliveries, inputs.deliveries)
     utilisation = fleet.utilisation(inputs.fleet, settings)
     return published(periods.kpis(inputs.trip_facts, counts, utilisation))
+
+
+def carrier_scorecard(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """A monthly scorecard per carrier: rate, trend, rank, leading reason and fleet use."""
+    inputs = Inputs(spark, folder, settings)
+    failed = materialize(inputs.redeliveries.drop("invoice_no", "plate", "weight"))
+    return reviews.carrier_scorecard(failed, inputs.deliveries, inputs.fleet)
+
+
+def target_review_report(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The monthly target review per operator: occupancy, cost, redeliveries and geography."""
+    inputs = Inputs(spark, folder, settings).require(
+        "trips", "trips_b", "invoices", "occurrences", "customer_registry", "rule_lists"
+    )
+    delivery = ("operator", "day", "customer")
+    failed, served, areas = run_together(
+        spark,
+        {
+            "failed": lambda: materialize(inputs.redeliveries.select(*delivery, "reason", "weight")),
+            "served": lambda: materialize(inputs.deliveries.select(*delivery).distinct()),
+            "areas": lambda: geography.daily(inputs.source("invoices"), inputs.rules, settings),
+        },
+    ).values()
+    return reviews.target_review(
+        inputs.trip_facts,
+        redeliveries.counts(failed, served),
+        redeliveries.by_channel(failed, served, inputs.channels, settings),
+        redeliveries.by_weight_band(failed, settings),
+        areas,
+        settings,
+    )
+
+
+def fresh_route_executive_report(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The fresh-goods routes by month and overall, against the targets and the other routes."""
+    facts = Inputs(spark, folder, settings).trip_facts_of_a
+    return published(reviews.fresh_routes(facts, settings))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.operators.execution import materialize_as_table
 from haulbook.operators.joins import join_lookups
 from haulbook.operators.ranking import number_rows, number_within
 from haulbook.operators.rollup import add_up
@@ -28,6 +31,20 @@ LOCATION_CODES = {
 }
 
 
+class Dimensions(NamedTuple):
+    """The results of ``carriers``, ``locations`` and ``dictionaries``."""
+
+    carriers: DataFrame
+    locations: DataFrame
+    dictionaries: DataFrame
+
+    def codes(self, dimension: str, code: str) -> DataFrame:
+        """One dictionary as a lookup between the cube's column and its code column."""
+        value = "try_cast(entry AS DATE)" if dimension == "day" else "entry"
+        entries = self.dictionaries.where(f"dimension = '{dimension}'")
+        return project(entries, **{dimension: value, code: "entry_code"})
+
+
 def cube_cells(volume: DataFrame) -> DataFrame:
     """Exact sums per cell. The dimension builders take either these or the volume rows."""
     return add_up(volume, CELL_KEY, VOLUME_SUMS)
@@ -72,38 +89,32 @@ def dictionaries(volume: DataFrame, rules: Rules) -> DataFrame:
     return number_within(entries.dropna().distinct(), ["dimension"], ["entry"], "entry_code")
 
 
-def _dictionary(entries: DataFrame, dimension: str, code: str) -> DataFrame:
-    value = "try_cast(entry AS DATE)" if dimension == "day" else "entry"
-    chosen = entries.where(f"dimension = '{dimension}'")
-    return project(chosen, **{dimension: value, code: "entry_code"})
-
-
-def encode(cells: DataFrame, carriers: DataFrame, locations: DataFrame, entries: DataFrame) -> DataFrame:
+def encode(cells: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Replace all text in the cells by ids and dictionary codes.
 
     A location's own codes are looked up once per location rather than once per cell.
     """
     coded_locations = join_lookups(
-        locations,
-        *((_dictionary(entries, name, code), [name]) for name, code in LOCATION_CODES.items()),
+        dimensions.locations,
+        *((dimensions.codes(name, code), [name]) for name, code in LOCATION_CODES.items()),
     )
     coded = join_lookups(
         in_grams_and_cents(cells),
-        *((_dictionary(entries, name, code), [name]) for name, code in FACT_CODES.items()),
-        (carriers.drop("carrier_label"), CARRIER),
-        (coded_locations.drop("region"), LOCATION),
+        *((dimensions.codes(name, code), [name]) for name, code in FACT_CODES.items()),
+        (dimensions.carriers.drop("carrier_label"), CARRIER),
+        (materialize_as_table(coded_locations.drop("region")), LOCATION),
     )
     return coded.select(
         *FACT_CODES.values(), "carrier_id", "location_id", *LOCATION_CODES.values(), *VOLUME_SUMS
     )
 
 
-def decode(facts: DataFrame, carriers: DataFrame, locations: DataFrame, entries: DataFrame) -> DataFrame:
+def decode(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The inverse of ``encode``, with carrier labels and regions."""
     named = join_lookups(
         facts,
-        *((_dictionary(entries, name, code), [code]) for name, code in FACT_CODES.items()),
-        (carriers, ["carrier_id"]),
-        (locations, ["location_id"]),
+        *((dimensions.codes(name, code), [code]) for name, code in FACT_CODES.items()),
+        (dimensions.carriers, ["carrier_id"]),
+        (dimensions.locations, ["location_id"]),
     )
     return named.select(*FACT_CODES, *CARRIER, "carrier_label", *LOCATION, "region", *VOLUME_SUMS)

@@ -20,7 +20,7 @@ from haulbook.operators.rollup import (
     for_each_period,
     for_operator_and_both,
     side_by_side,
-    with_period_figure,
+    with_group_figure,
 )
 from haulbook.operators.rows import aliased, project
 from haulbook.settings import Settings
@@ -112,7 +112,7 @@ def _stated(redeliveries: DataFrame, *by: str) -> DataFrame:
 
 def by_reason(redeliveries: DataFrame) -> DataFrame:
     """Redeliveries per reason, with the reason's share of the sum over all reasons."""
-    reasons = with_period_figure(_stated(redeliveries, "reason"), VIEW, stated="sum(redeliveries)")
+    reasons = with_group_figure(_stated(redeliveries, "reason"), VIEW, stated="sum(redeliveries)")
     return reasons.withColumn("share_pct", percent("redeliveries", "stated", places=2)).drop("stated")
 
 

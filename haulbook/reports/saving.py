@@ -13,7 +13,7 @@ from haulbook.operators.rollup import (
     add_up,
     for_line_and_total,
     for_month_and_all,
-    with_period_figure,
+    with_group_figure,
 )
 from haulbook.operators.rows import aliased, project
 
@@ -85,7 +85,7 @@ def by_vehicle(lines: DataFrame) -> DataFrame:
     """
     rows = for_line_and_total(_month_sums(lines, "vehicle"), "vehicle", TOTAL_LABEL)
     table = materialize(add_up(rows, ["period", "is_total", "vehicle"], _SUMS).drop("invoices"))
-    sized = with_period_figure(table, ["period"], largest="max(IF(is_total, 0, abs(saving)))")
+    sized = with_group_figure(table, ["period"], largest="max(IF(is_total, 0, abs(saving)))")
     length = F.greatest(percent("abs(saving)", "largest"), F.expr("IF(largest > 0, 2, 0)"))
     return sized.withColumn("relative_pct", F.when(F.expr("NOT is_total"), length)).drop("largest")
 

@@ -18,7 +18,7 @@ from haulbook.operators.rollup import (
     for_each_period,
     for_line_and_total,
     for_month_and_all,
-    with_period_figure,
+    with_group_figure,
 )
 from haulbook.operators.rows import project
 from haulbook.sources.rules import Rules
@@ -50,7 +50,7 @@ def by_carrier(volume: DataFrame) -> DataFrame:
     )
     months = add_up(deliveries, ["month_key", "carrier_key"], VOLUME_FIGURES)
     table = materialize(add_up(for_month_and_all(months), ["period", "carrier_key"], VOLUME_FIGURES))
-    shares = with_period_figure(table, ["period"], national="sum(weight)")
+    shares = with_group_figure(table, ["period"], national="sum(weight)")
     return shares.withColumn("weight_pct", percent("weight", "national")).drop("national")
 
 
@@ -90,7 +90,7 @@ def by_region(volume: DataFrame, rules: Rules) -> DataFrame:
     )
     figures = ("invoices", "deliveries", "customers", "weight", "goods_value")
     table = materialize(add_up(lines, ["period", "level", *PLACE], figures))
-    shares = with_period_figure(table, ["period"], national="sum(IF(level = 'country', weight, 0))")
+    shares = with_group_figure(table, ["period"], national="sum(IF(level = 'country', weight, 0))")
     return shares.withColumn("weight_pct", percent("weight", "national")).drop("national")
 
 

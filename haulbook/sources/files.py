@@ -46,6 +46,17 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(entry.is_folder or entry.size for entry in entries(spark, path))
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[Entry]:
+    """Every visible file at or below ``path``."""
+    for entry in entries(spark, path):
+        yield from walk(spark, f"{path}/{entry.name}") if entry.is_folder else [entry]
+
+
+def partition_values(spark: SparkSession, table: str) -> list[str]:
+    """The values of a stored table's outermost partition column, from its folder names."""
+    return sorted(entry.name.partition("=")[2] for entry in entries(spark, table) if entry.is_folder)
+
+
 class Journal:
     """Numbered JSON records in a folder. A record is there whole or not at all."""
 

@@ -12,8 +12,10 @@ from haulbook.operators.execution import materialize
 from haulbook.operators.joins import join_lookups
 from haulbook.operators.ranking import number_rows, top_per_group
 from haulbook.operators.rows import first_per_key, project
+from haulbook.sources import files
 from haulbook.sources.headers import Field, Layout, SourceError
 from haulbook.sources.layouts import ROW_NO
+from haulbook.sources.store import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,8 @@ def read_sheets(spark: SparkSession, path: str, layout: Layout, separator: str =
     may hold quotes, separators and line breaks. Files are parsed in parallel and only once; just
     the distinct header lines are collected, to be matched with the layout.
     """
+    if not files.has_data(spark, path):
+        return absent_table(spark, path, layout).withColumn("file", F.lit(""))
     records = materialize(_records(spark, path, separator))
     headers = _header_lines(records, layout)
     if ROW_NO in layout.fields:
@@ -47,6 +51,14 @@ def read_sheets(spark: SparkSession, path: str, layout: Layout, separator: str =
     return project(body, "file", **{f.name: _value(f, positions) for f in layout.fields})
 
 
+def absent_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """What stands in for a missing or empty source: no rows if it is optional, else an error."""
+    if not layout.may_be_absent:
+        raise SourceError(f"{layout.name}: missing input {path}")
+    log.warning("%s: the sheet is missing or empty, so it has no rows", layout.name)
+    return empty_table(spark, layout.schema)
+
+
 def typed(field: Field, text: str) -> Column:
     """A text cell as the field's type; null if it holds no such value."""
     if field.type == "string":

@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.execution import run_together
 from haulbook.operators.rows import project
 from haulbook.sources import files, sheets
-from haulbook.sources.headers import Field, Layout, MissingColumns, SourceError
+from haulbook.sources.headers import Field, Layout, MissingColumns
 from haulbook.sources.layouts import ROW_NO
-from haulbook.sources.store import empty_table
-
-log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
@@ -34,26 +26,7 @@ def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
                 raise
     elif files.has_data(spark, f"{stem}.csv"):
         return sheets.read_sheets(spark, f"{stem}.csv", layout).drop("file")
-    elif not layout.may_be_absent:
-        raise SourceError(f"{layout.name}: missing input {stem}.parquet (or .csv)")
-    log.warning("%s: the sheet is missing or empty, so it has no rows", layout.name)
-    return empty_table(spark, layout.schema)
-
-
-def read_tables(spark: SparkSession, folder: str, layouts: Iterable[Layout]) -> dict[str, DataFrame]:
-    """Open several tables, and report the problems of all of them in one error."""
-
-    def attempt(layout: Layout) -> DataFrame | SourceError:
-        try:
-            return read_table(spark, folder, layout)
-        except SourceError as problem:
-            return problem
-
-    opened = run_together(spark, {layout.name: partial(attempt, layout) for layout in layouts})
-    problems = [str(found) for found in opened.values() if isinstance(found, SourceError)]
-    if problems:
-        raise SourceError("\n".join(problems))
-    return opened
+    return sheets.absent_table(spark, f"{stem}.parquet", layout)
 
 
 def conform(table: DataFrame, layout: Layout) -> DataFrame:

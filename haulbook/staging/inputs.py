@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulbook.operators.execution import run_together
 from haulbook.settings import DEFAULTS, Settings
+from haulbook.sources.headers import SourceError
 from haulbook.sources.layouts import INVOICES, LAYOUTS
 from haulbook.sources.rules import Rules, read_rules
-from haulbook.sources.tables import read_table, read_tables
+from haulbook.sources.tables import read_table
 from haulbook.staging import customers, fleet, invoices, manifests, occurrences, orders, trips, volume
 
 
@@ -28,9 +30,20 @@ class Inputs:
             self._sources[name] = read_table(self.spark, self.folder, LAYOUTS[name])
         return self._sources[name]
 
-    def require(self, *names: str) -> None:
-        """Open sources now, raising one ``SourceError`` that names all that is missing."""
-        self._sources.update(read_tables(self.spark, self.folder, (LAYOUTS[n] for n in names)))
+    def require(self, *names: str) -> Inputs:
+        """Open sources and 'rule_lists' now, raising one ``SourceError`` for all that is missing."""
+
+        def problem_with(name: str) -> str | None:
+            try:
+                _ = self.rules if name == "rule_lists" else self.source(name)
+            except SourceError as problem:
+                return str(problem)
+            return None
+
+        found = run_together(self.spark, {name: partial(problem_with, name) for name in names})
+        if any(found.values()):
+            raise SourceError("\n".join(filter(None, found.values())))
+        return self
 
     @cached_property
     def rules(self) -> Rules:

@@ -46,15 +46,15 @@ def deliveries(invoices: DataFrame, rules: Rules, settings: Settings) -> DataFra
     )
 
 
-def departures(invoices: DataFrame) -> DataFrame:
-    """One row per invoice and day on which it left, with the first row's carrier and plate."""
+def departure_rows(invoices: DataFrame) -> DataFrame:
+    """The invoice rows that say which invoice left on which day with which carrier."""
     rows = with_required(
         invoices.where("empresa IS NOT NULL AND nff IS NOT NULL"),
         day=cells.day("data_saida"),
         customer=cells.code("cod_cliente"),
         carrier_code=cells.code("transportadora"),
     )
-    candidates = project(
+    return project(
         rows,
         "customer",
         "day",
@@ -64,7 +64,16 @@ def departures(invoices: DataFrame) -> DataFrame:
         invoice_no="nff",
         plate=cells.plate("placa"),
     )
-    return first_per_key(candidates, [*INVOICE_KEY, "day"])
+
+
+def first_departures(rows: DataFrame) -> DataFrame:
+    """Of ``departure_rows``, the first for each invoice and day."""
+    return first_per_key(rows, [*INVOICE_KEY, "day"])
+
+
+def departures(invoices: DataFrame) -> DataFrame:
+    """One row per invoice and day on which it left, with the first row's carrier and plate."""
+    return first_departures(departure_rows(invoices))
 
 
 def carrier_names(invoices: DataFrame) -> DataFrame:
