@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.exact import percent, ratio
-from haulbook.functions.periods import is_all, is_day, month_key, period_day
+from haulbook.functions.periods import ALL, is_all, is_day, month_key, period_day
 from haulbook.operators.execution import materialize
 from haulbook.operators.rollup import BOTH, OPERATORS, for_each, side_by_side, stacked
 from haulbook.operators.rows import project
@@ -14,6 +16,19 @@ from haulbook.reports.redeliveries import VIEW, daily_redeliveries
 from haulbook.reports.trips import headline_sums, period_totals
 
 
+def in_period(report: DataFrame, period: str) -> DataFrame:
+    """The rows of any report that belong to a day, a month or 'all'."""
+    if "period" in report.columns:
+        return report.where(F.col("period") == period)
+    if period == ALL:
+        return report
+    if "day" in report.columns:
+        first = date.fromisoformat(f"{period}-01"[:10])
+        last = F.lit(first) if period == str(first) else F.last_day(F.lit(first))
+        return report.where(F.col("day").between(first, last))
+    return report.where(F.col("month_key") == period)
+
+
 def _trip_days(trip_facts: DataFrame, scopes: tuple[str, ...]) -> DataFrame:
     return period_totals(trip_facts, scopes).where(is_day()).withColumn("day", period_day())
 

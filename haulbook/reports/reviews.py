@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.functions.exact import operand, percent, ratio
+from haulbook.functions.exact import operand, percent, published, ratio
 from haulbook.functions.periods import is_day, is_month, month_key
 from haulbook.operators.rollup import (
     BOTH,

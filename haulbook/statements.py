@@ -13,6 +13,11 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _INCLUDE = re.compile(r"\{\{(\w+)(.*?)\}\}", re.DOTALL)
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL states what the query returns. Models and estimates are tested otherwise."""
+    return name in _FILES
+
+
 def statement(name: str, *arguments: str) -> str:
     """The complete statement of a query, over views named after the source tables."""
     text = _FILES[name].read_text(encoding="utf-8")

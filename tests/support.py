@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from haulbook.sources.layouts import LAYOUTS
+from haulbook.statements import expand
 
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 SPARK_TYPES = {
@@ -24,6 +31,12 @@ SPARK_TYPES = {
     "VARCHAR[]": "array<string>",
 }
 
+# Settings that make small tables take the paths of tables too large to broadcast or to coalesce.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 # All names, codes and plates in these tests are made up.
 RULES = [
     ("carrier_a", "100", None),
@@ -144,6 +157,66 @@ def write_inputs(folder: Path, rules: Iterable[tuple] = RULES, **tables: Iterabl
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame of several partitions, so that generated code is what evaluates them."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared).repartition(3)
+
+
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for a run being killed."""
+
+
+def stopping(owner: object, step: str, after: bool = False):
+    """Make a function or method raise ``Stopped``, before or after doing its work."""
+    original = getattr(owner, step)
+
+    def stop(*arguments, **options):
+        if after:
+            original(*arguments, **options)
+        raise Stopped
+
+    return patch.object(owner, step, stop)
+
+
+def checked_concurrently(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[dict[tuple, Future]]:
+    """Run ``check`` on the parameters of every selected test that uses the requesting fixture.
+
+    Small queries spend their time planning, so running several at once shortens the suite a lot.
+    """
+    cases = [
+        tuple(item.callspec.params.values())
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(check, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def query_rows(sql: str, folder: str) -> list[tuple]:
+    """What DuckDB returns for SQL over an input folder; it may include the library's statements."""
+    with _views_of(folder) as connection:
+        return connection.sql(expand(sql)).fetchall()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all of them, as sorted tuples."""
     chosen = result.select(*columns) if columns else result
@@ -160,9 +233,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Compare columns, types and rows with what DuckDB computes from the same folder."""
-    with duckdb.connect() as connection:
-        for name in (*LAYOUTS, "rule_lists"):
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    with _views_of(folder) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPES.get(str(found), str(found)) for found in expected.types]
         columns = list(zip(expected.columns, types))
@@ -170,6 +241,13 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert_same_rows(map(tuple, result.collect()), expected.fetchall())
 
 
+def _views_of(folder: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for name in (*LAYOUTS, "rule_lists"):
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    return connection
+
+
 def _order(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]
