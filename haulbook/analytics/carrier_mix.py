@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from haulbook.functions.exact import ratio
 from haulbook.operators.execution import materialize
 from haulbook.operators.rollup import side_by_side
-from haulbook.operators.rows import aliased
+from haulbook.operators.rows import aliased, project
 
 PASSES = 10
 
 
-def adjusted_rates(redeliveries: DataFrame, deliveries: DataFrame, passes: int = PASSES) -> DataFrame:
+def adjusted_rates(
+    redeliveries: DataFrame, deliveries: DataFrame, passes: int = PASSES
+) -> DataFrame:
     """Each carrier's factor, and the rate it would have if it served everyone's customers.
 
     Only monitored carriers take part, so the rule lists bound both a customer's cells and the
@@ -32,15 +34,14 @@ def adjusted_rates(redeliveries: DataFrame, deliveries: DataFrame, passes: int =
     carriers = _refit(customers, factors).agg(
         *aliased(carriers="collect_list(struct(*))", base_rate="sum(exposure) / sum(deliveries)")
     )
-    return carriers.selectExpr("base_rate", "inline(carriers)").selectExpr(
-        "carrier_code", "deliveries", "redeliveries", "factor", "100 * factor * base_rate AS adjusted_pct"
-    )
+    lines = carriers.selectExpr("inline(carriers)", "base_rate").drop("exposure")
+    return lines.withColumn("adjusted_pct", F.expr("100 * factor * base_rate")).drop("base_rate")
 
 
 def _cells_by_customer(redeliveries: DataFrame, deliveries: DataFrame) -> DataFrame:
     cell = ["carrier_code", "customer"]
-    served = deliveries.select(*cell, "operator", "day").distinct().selectExpr(*cell, "1L AS served")
-    failed = redeliveries.select(*cell, "day").distinct().selectExpr(*cell, "1L AS failed")
+    served = project(deliveries.select(*cell, "operator", "day").distinct(), *cell, served="1L")
+    failed = project(redeliveries.select(*cell, "day").distinct(), *cell, failed="1L")
     cells = side_by_side(cell, served, failed).where("served > 0")
     return cells.groupBy("customer").agg(
         *aliased(cells="collect_list(struct(carrier_code, served, failed))", failures="sum(failed)")
@@ -50,7 +51,8 @@ def _cells_by_customer(redeliveries: DataFrame, deliveries: DataFrame) -> DataFr
 def _refit(customers: DataFrame, factors: Mapping[int, float]) -> DataFrame:
     """One pass: customer rates from ``factors`` (1 where absent), then factors from those rates."""
     table = F.map_from_arrays(
-        F.lit(list(factors)).cast("array<bigint>"), F.lit(list(factors.values())).cast("array<double>")
+        F.lit(list(factors)).cast("array<bigint>"),
+        F.lit(list(factors.values())).cast("array<double>"),
     )
     adjusted = "total + cell.served * coalesce(try_element_at(factors, cell.carrier_code), 1)"
     rated = (
@@ -58,6 +60,8 @@ def _refit(customers: DataFrame, factors: Mapping[int, float]) -> DataFrame:
         .withColumn("adjusted", F.expr(f"aggregate(cells, 0D, (total, cell) -> {adjusted})"))
         .withColumn("rate", ratio("failures", "adjusted"))
     )
-    sums = aliased(deliveries="sum(served)", redeliveries="sum(failed)", exposure="sum(served * rate)")
+    sums = aliased(
+        deliveries="sum(served)", redeliveries="sum(failed)", exposure="sum(served * rate)"
+    )
     carriers = rated.selectExpr("rate", "inline(cells)").groupBy("carrier_code").agg(*sums)
     return carriers.withColumn("factor", ratio("redeliveries", "exposure"))

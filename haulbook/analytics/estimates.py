@@ -12,6 +12,7 @@ from haulbook.operators.rollup import add_up, for_each_period, for_month_and_all
 from haulbook.operators.rows import aliased, project
 from haulbook.sources.rules import Rules
 from haulbook.staging.customers import days_with_channel
+from haulbook.staging.invoices import DELIVERY
 from haulbook.staging.volume import region
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -39,7 +40,7 @@ def reach_summaries(volume: DataFrame, rules: Rules) -> DataFrame:
 
 
 def reach(summaries: DataFrame) -> DataFrame:
-    """Estimated distinct customers and deliveries per region and period, from the summaries alone."""
+    """Estimated customers and deliveries per region and period, from the summaries alone."""
     estimates = {n: f"hll_sketch_estimate(hll_union_agg({n}))" for n in ("customers", "deliveries")}
     periods = for_each_period(summaries).groupBy("region", "period")
     return periods.agg(*aliased(invoices="sum(invoices)", **estimates))
@@ -47,7 +48,7 @@ def reach(summaries: DataFrame) -> DataFrame:
 
 def weight_quantiles(deliveries: DataFrame, channels: DataFrame) -> DataFrame:
     """The median and the heavy tail of delivery weights per channel, by month and overall."""
-    weights = add_up(deliveries, ["operator", "day", "customer"], ["weight"])
+    weights = add_up(deliveries, DELIVERY, ["weight"])
     months = project(
         days_with_channel(weights, channels), "channel", month_key=month_key(), kg="double(weight)"
     )

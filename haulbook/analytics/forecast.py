@@ -21,9 +21,12 @@ def daily_deliveries(volume: DataFrame, rules: Rules) -> DataFrame:
     """Each region's deliveries on every calendar day, with the day's ``age`` before the latest."""
     deliveries = project(volume, *DELIVERY_KEY, region=region(rules)).distinct()
     counts = materialize(deliveries.groupBy("region", "day").agg(*aliased(deliveries="count(*)")))
-    first, last = (F.lit(day).cast("date") for day in counts.agg(F.min("day"), F.max("day")).first())
-    calendar = counts.select("region").distinct().withColumn("day", F.explode(F.sequence(first, last)))
-    return side_by_side(["region", "day"], counts, calendar).withColumn("age", F.datediff(last, "day"))
+    span = counts.agg(F.min("day"), F.max("day")).first()
+    first, last = (F.lit(day).cast("date") for day in span)
+    regions = counts.select("region").distinct()
+    calendar = regions.withColumn("day", F.explode(F.sequence(first, last)))
+    days = side_by_side(["region", "day"], counts, calendar)
+    return days.withColumn("age", F.datediff(last, "day"))
 
 
 def backtest(days: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:

@@ -28,7 +28,7 @@ def priced_trips(trips: DataFrame) -> DataFrame:
 
 
 def fit(priced: DataFrame) -> DataFrame:
-    """Each type's base price and its price per kg, stop and long haul; rare types get their mean."""
+    """Each type's base price and price per kg, stop and long haul; rare types get their mean."""
     return fit_per_group(priced, "vehicle", FEATURES, "freight", MIN_TRIPS)
 
 

@@ -14,8 +14,8 @@ from haulbook.operators.execution import materialize
 from haulbook.operators.rollup import stacked
 from haulbook.operators.rows import aliased, project
 from haulbook.staging.customers import days_with_channel
+from haulbook.staging.invoices import DELIVERY
 
-DELIVERY = ("operator", "day", "customer")
 SCORED_DAYS = 60
 
 CATEGORIES = ("operator", "carrier", "channel", "weekday")
@@ -28,7 +28,10 @@ PRIOR_DELIVERIES = 15
 
 
 def examples(
-    deliveries: DataFrame, redeliveries: DataFrame, channels: DataFrame, scored_days: int = SCORED_DAYS
+    deliveries: DataFrame,
+    redeliveries: DataFrame,
+    channels: DataFrame,
+    scored_days: int = SCORED_DAYS,
 ) -> DataFrame:
     """One row per delivery with its features and outcome; the latest days have ``is_scored`` set.
 
@@ -39,7 +42,7 @@ def examples(
         *aliased(carrier="min(carrier_code)", documents="count(*)", weight="sum(weight)")
     )
     failures = project(redeliveries, *DELIVERY, redelivered="true").distinct()
-    outcomes = materialize(visits.join(failures, list(DELIVERY), "left").fillna({"redelivered": False}))
+    outcomes = materialize(visits.join(failures, list(DELIVERY), "left").fillna(False))
     latest = F.lit(outcomes.agg(F.max("day")).first()[0]).cast("date")
 
     earlier_days = (
@@ -53,6 +56,7 @@ def examples(
         .withColumn("seen", F.expr("count_if(NOT is_scored)").over(earlier_days))
         .withColumn("failed", F.expr("count_if(redelivered AND NOT is_scored)").over(earlier_days))
     )
+    relative_rate = f"(failed / {PRIOR_RATE}D + {PRIOR_DELIVERIES}) / (seen + {PRIOR_DELIVERIES})"
     return project(
         history,
         *DELIVERY,
@@ -63,7 +67,7 @@ def examples(
         weekday="string(dayofweek(day))",
         log_documents="ln(documents)",
         log_weight="log1p(greatest(double(weight), 0))",
-        log_customer_rate=f"ln((failed / {PRIOR_RATE}D + {PRIOR_DELIVERIES}) / (seen + {PRIOR_DELIVERIES}))",
+        log_customer_rate=f"ln({relative_rate})",
     )
 
 
@@ -73,9 +77,8 @@ def train(rows: DataFrame) -> PipelineModel:
     One featureless success and one failure are added, so that there is a model, with finite odds,
     even when history is empty or has a single outcome.
     """
-    neutral = project(
-        rows.sparkSession.range(2, numPartitions=1), redelivered="id = 1", **dict.fromkeys(QUANTITIES, "0D")
-    )
+    pair = rows.sparkSession.range(2, numPartitions=1)
+    neutral = project(pair, redelivered="id = 1", **dict.fromkeys(QUANTITIES, "0D"))
     training = stacked([rows.where("NOT is_scored"), neutral])
     hasher = FeatureHasher(
         inputCols=[*CATEGORIES, *QUANTITIES], outputCol="features", numFeatures=HASHED_FEATURES

@@ -42,8 +42,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("haulbook").setLevel(logging.INFO)
     settings = Settings.from_file(options.settings) if options.settings else DEFAULTS
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        result = options.action(SparkSession.getActiveSession() or build_session(), options, settings)
+        result = options.action(spark, options, settings)
     except SourceError as refusal:
         log.error("%s", refusal)
         return 1
@@ -53,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--settings", metavar="FILE", help="JSON that overrides the default settings")
+    common.add_argument("--settings", metavar="FILE", help="JSON that overrides default settings")
     common.add_argument("--period", help="keep only a day (2026-03-14), a month (2026-03) or all")
     common.add_argument("--operator", choices=("a", "b", "both"), help="keep only this operator")
     common.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
@@ -89,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     stream.add_argument("landing", help="folder with one subfolder of Parquet files per table")
     stream.add_argument("store")
-    stream.add_argument("--input", help="folder of the static tables; by default the landing folder")
+    stream.add_argument("--input", help="folder of the static tables (default: the landing folder)")
     stream.add_argument("--every", help="keep running, with a batch at this interval: '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
     return parser
@@ -141,19 +142,24 @@ def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings
     def arriving(*tables: str) -> list[DataFrame]:
         return [read_arrivals(spark, options.landing, t, options.files_per_batch) for t in tables]
 
-    keeper, sources = {
-        "trips": (TripFigures, lambda: arriving("trips", "trips_b")),
-        "fleet": (FleetUse, lambda: arriving("fleet_offered", "fleet_used")),
-        "deliveries": (DeliveryCounts, lambda: [*arriving("invoices"), static.rules]),
-        "redeliveries": (
-            RedeliveryCounts,
-            lambda: [*arriving("occurrences"), static.source("invoices"), static.rules],
-        ),
-        "cube": (VolumeCube, lambda: [*arriving("invoices"), static.rules]),
-        "matches": (DepartureMatches, lambda: arriving("occurrences", "invoices")),
-    }[options.kind]
-    table = keeper(spark, options.store) if keeper is VolumeCube else keeper(spark, options.store, settings)
-    table.start(*sources(), every=options.every).awaitTermination()
+    store = options.store
+    match options.kind:
+        case "trips":
+            table, sources = TripFigures(spark, store, settings), arriving("trips", "trips_b")
+        case "fleet":
+            table, sources = FleetUse(spark, store), arriving("fleet_offered", "fleet_used")
+        case "deliveries":
+            table = DeliveryCounts(spark, store, settings)
+            sources = [*arriving("invoices"), static.rules]
+        case "redeliveries":
+            table = RedeliveryCounts(spark, store, settings)
+            sources = [*arriving("occurrences"), static.source("invoices"), static.rules]
+        case "cube":
+            table, sources = VolumeCube(spark, store), [*arriving("invoices"), static.rules]
+        case _:
+            table = DepartureMatches(spark, store, settings)
+            sources = arriving("occurrences", "invoices")
+    table.start(*sources, every=options.every).awaitTermination()
     return table.read()
 
 

@@ -30,7 +30,7 @@ def _quotient(part: str, whole: str, times: int, places: int | None, or_null: bo
 
 
 def ratio(part: str, whole: str, places: int | None = None, or_null: bool = False) -> Column:
-    """``part / whole``, rounded if ``places`` is given; 0 (or null) unless ``whole`` is positive."""
+    """``part / whole``, rounded to any ``places`` given; 0 or null unless ``whole`` is above 0."""
     return _quotient(part, whole, 1, places, or_null)
 
 

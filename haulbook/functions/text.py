@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.cells import SPACE_PATTERN
 
-# The D of the particles Da, Das, De, Do and Dos between two other words.
-_PARTICLE_INITIAL = r"(?<= )D(?=(?:a|as|e|o|os) )"
+# The start of the particles Da, Das, De, Do and Dos between two other words.
+_PARTICLE_START = r" D(?=(?:a|as|e|o|os) )"
 
 
 def mapped(text: Column, mapping: Mapping[str, str], otherwise: Column) -> Column:
@@ -24,7 +24,7 @@ def mapped(text: Column, mapping: Mapping[str, str], otherwise: Column) -> Colum
 def town_title(town: Column) -> Column:
     """A trimmed town name in title case: 'EMBU  DAS ARTES' gives 'Embu das Artes'."""
     words = F.initcap(F.regexp_replace(town, f"{SPACE_PATTERN}+", " "))
-    return F.regexp_replace(words, _PARTICLE_INITIAL, "d")
+    return F.regexp_replace(words, _PARTICLE_START, " d")
 
 
 def dictionary_order(text: str) -> Column:

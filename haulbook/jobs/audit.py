@@ -17,6 +17,7 @@ from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.layouts import LAYOUTS
 from haulbook.sources.store import write_table
 from haulbook.staging.inputs import Inputs
+from haulbook.staging.invoices import DELIVERY
 
 
 def dq_source_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -74,14 +75,15 @@ def _volume_check(inputs: Inputs, cube: DataFrame) -> DataFrame:
 
 def _distribution_checks(inputs: Inputs) -> DataFrame:
     settings, of_both = inputs.settings, F.col("operator") == BOTH
-    failed = materialize(inputs.redeliveries.select("operator", "day", "customer", "reason", "weight"))
+    failed = materialize(inputs.redeliveries.select(*DELIVERY, "reason", "weight"))
     late = F.col("reason") == settings.out_of_hours_reason
     reasons = redeliveries.by_reason(failed).where(of_both & is_month() & late)
     bands = redeliveries.by_weight_band(failed, settings).where(of_both)
-    served = inputs.deliveries.select("operator", "day", "customer").distinct()
+    served = inputs.deliveries.select(*DELIVERY).distinct()
     rates = redeliveries.rate(failed, inputs.deliveries).where(of_both & is_day())
     identified = inputs.trips.where("trip_id IS NOT NULL")
-    grains = trips.operator_grains(inputs.trip_facts).where(of_both & is_month()).where("NOT is_total")
+    vehicle_lines = of_both & is_month() & F.expr("NOT is_total")
+    grains = trips.operator_grains(inputs.trip_facts).where(vehicle_lines)
     checks = {
         "weight_bands": (
             project(reasons, month_key="period", expected="redeliveries"),

@@ -17,6 +17,7 @@ from haulbook.reports import fleet, geography, orders, periods, plates, quality,
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.staging import occurrences
 from haulbook.staging.inputs import Inputs
+from haulbook.staging.invoices import DELIVERY
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,7 @@ def _shared_tables(inputs: Inputs) -> dict[str, DataFrame]:
         "charged": inputs.charged_incidents,
         "names": inputs.carrier_names,
         "channels": inputs.channels,
-        "served": inputs.deliveries.select("operator", "day", "customer", *plates.VEHICLE).distinct(),
+        "served": inputs.deliveries.select(*DELIVERY, *plates.VEHICLE).distinct(),
     }
     return run_together(inputs.spark, {n: partial(materialize, rows) for n, rows in shared.items()})
 
@@ -70,12 +71,15 @@ def _report_builders(inputs: Inputs) -> dict[str, Callable[[], DataFrame]]:
     rules, settings, shared = inputs.rules, inputs.settings, _shared_tables(inputs)
     facts, vehicles = shared["trips"], shared["fleet"]
     served, channels = shared["served"], shared["channels"]
-    failed = materialize(occurrences.redeliveries(shared["charged"], shared["names"], rules))
+    charged, names = shared["charged"], shared["names"]
+    failed = materialize(occurrences.redeliveries(charged, names, rules))
     plate_days = materialize(plates.plate_deliveries(failed, served))
     return {
         "geo_daily": lambda: geography.daily(inputs.source("invoices"), rules, settings),
         "redelivery_by_plate": lambda: plates.by_plate(failed, plate_days),
-        "redelivery_by_channel": lambda: redeliveries.by_channel(failed, served, channels, settings),
+        "redelivery_by_channel": lambda: redeliveries.by_channel(
+            failed, served, channels, settings
+        ),
         "delivery_counts": lambda: redeliveries.delivery_counts(served, channels),
         "redelivery_rate": lambda: redeliveries.rate(failed, served),
         "redelivery_by_carrier": lambda: redeliveries.by_carrier(failed, served),
@@ -83,7 +87,7 @@ def _report_builders(inputs: Inputs) -> dict[str, Callable[[], DataFrame]]:
         "redelivery_by_carrier_reason": lambda: redeliveries.by_carrier_reason(failed),
         "redelivery_weight_band": lambda: redeliveries.by_weight_band(failed, settings),
         "plate_deliveries": lambda: plate_days,
-        "dq_redelivery": lambda: quality.attribution_funnel(shared["charged"], shared["names"], rules),
+        "dq_redelivery": lambda: quality.attribution_funnel(charged, names, rules),
         "available_periods": lambda: periods.available(facts, failed, vehicles),
         "trip_kpis": lambda: trips.kpis(facts, settings),
         "trip_grains": lambda: trips.operator_grains(facts),
@@ -116,7 +120,9 @@ def headline(stored: Mapping[str, DataFrame]) -> DataFrame:
     kpis = stored["trip_kpis"]
     own_trips = project(kpis, "trips", "weight", "occupancy_pct", "cost_per_kg", operator="scope")
     segments = project(
-        kpis, **{f"{name}_trips": f"IF(scope = '{name}', trips, 0)" for name in ("evening", "fresh")}
+        kpis,
+        evening_trips="IF(scope = 'evening', trips, 0)",
+        fresh_trips="IF(scope = 'fresh', trips, 0)",
     )
     rates = stored["redelivery_rate"].where(is_all())
     loads = project(stored["dedicated_loads"].where(is_all()), dedicated_weight="weight")

@@ -61,7 +61,7 @@ PLACEMENTS = {
 
 # The path of every list of records, in document order.
 SECTIONS = sorted(
-    (f"{bundle}/{table}" for table, placement in PLACEMENTS.items() for bundle in placement.bundles),
+    (f"{bundle}/{table}" for table, place in PLACEMENTS.items() for bundle in place.bundles),
     key=lambda path: path.split("/"),
 )
 
@@ -76,7 +76,7 @@ def report_json_document(
 
 
 def write_document(spark: SparkSession, output: str) -> DataFrame:
-    """Write ``document`` beside the tables that a finished run of the main job left in ``output``."""
+    """Write ``document`` beside the tables of a finished run of the main job."""
     last_run = run_journal(spark, output).last()
     if not last_run or last_run["status"] != "succeeded":
         raise SourceError(f"{output} holds no finished run of the distribution report")
@@ -92,7 +92,8 @@ def document_lines(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     """The document in order: ``line_no``, the ``section`` that a record is in, and the ``text``."""
     frame = spark.range(1).select(F.posexplode(F.lit(_frame())).alias("section_no", "text"))
     pieces = stacked([frame, *(_records(name, tables[name]) for name in PLACEMENTS)])
-    numbered = number_rows(pieces, ["section_no", F.asc_nulls_first("is_record"), "text"], "line_no")
+    frame_first = ["section_no", F.asc_nulls_first("is_record"), "text"]
+    numbered = number_rows(pieces, frame_first, "line_no")
     return project(
         with_group_figure(numbered, ["section_no"], opening="min(line_no)"),
         "line_no",
@@ -119,5 +120,5 @@ def _records(name: str, table: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN '{value}' THEN {number}" for value, number in numbers.items())
     section_no = f"CASE {column} {cases} END" if column else str(*numbers.values())
     fields = F.struct(*(field for field in table.columns if field != column))
-    records = project(table, section_no=section_no, text=F.to_json(fields, {"ignoreNullFields": "false"}))
-    return records.withColumn("is_record", F.lit(True))
+    text = F.to_json(fields, {"ignoreNullFields": "false"})
+    return project(table, section_no=section_no, is_record="true", text=text)

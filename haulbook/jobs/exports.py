@@ -79,9 +79,13 @@ def record_set_export(
         return _account(name, read_record_set(spark, output, name))
 
     accounts = run_together(spark, {name: partial(export, name) for name in builders})
-    return stacked(accounts.values()).groupBy("record_set", "month_key").agg(
+    months = stacked(accounts.values()).groupBy("record_set", "month_key")
+    return months.agg(
         *aliased(
-            records="count(*)", first_day="min(day)", last_day="max(day)", control_total="sum(control)"
+            records="count(*)",
+            first_day="min(day)",
+            last_day="max(day)",
+            control_total="sum(control)",
         )
     )
 
@@ -106,7 +110,8 @@ def read_record_set(
 
 def _account(name: str, records: DataFrame) -> DataFrame:
     day = period_day() if "period" in records.columns else "day"
-    return project(records, "month_key", record_set=f"'{name}'", day=day, control=CONTROL_COLUMNS[name])
+    control = CONTROL_COLUMNS[name]
+    return project(records, "month_key", record_set=f"'{name}'", day=day, control=control)
 
 
 def latest_month_series(

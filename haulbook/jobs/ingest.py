@@ -61,12 +61,13 @@ def ingest_trip_sheets(
 ) -> DataFrame:
     """Store operator a's schedule sheets as the table ``trips``, divided by month."""
     typed = trips_of_a(read_sheets(spark, sheets, TRIPS), settings).drop("operator")
-    stored = write_table(typed.withColumn("month_key", month_key()), f"{output}/trips", ["month_key"])
+    by_month = typed.withColumn("month_key", month_key())
+    stored = write_table(by_month, f"{output}/trips", ["month_key"])
     return published(stored.drop("month_key"))
 
 
 def ingest_order_sheets(spark: SparkSession, sheets: str, output: str) -> DataFrame:
-    """Store order sheets of any header spelling as the table ``orders``, empty if there are none."""
+    """Store order sheets of any header spelling as the table ``orders``, which may be empty."""
     typed = vehicle_orders(read_sheets(spark, sheets, ORDERS_PLANNED))
     return published(write_table(typed, f"{output}/orders"))
 

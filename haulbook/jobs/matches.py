@@ -16,7 +16,7 @@ from haulbook.functions.cells import NO_PLATE
 from haulbook.functions.periods import days_in, is_on, month_key, months_of
 from haulbook.operators.execution import materialize
 from haulbook.operators.rollup import stacked
-from haulbook.operators.rows import first_per_key, project, with_required
+from haulbook.operators.rows import first_per_key, project
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.merging import MergedTable
 from haulbook.staging.invoices import departures
@@ -35,10 +35,9 @@ _ATTRIBUTION = ("gap_days", "carrier_code", "plate")
 _RANK = "struct(gap_days IS NULL, gap_days, row_no)"
 
 
-def occurrence_keys(incidents: DataFrame) -> DataFrame:
+def occurrence_keys(rows: DataFrame) -> DataFrame:
     """The key of each incident that could ever match: one without a null."""
-    whole = with_required(incidents, **{name: F.col(name) for name in OCCURRENCE_KEY})
-    return whole.select(*OCCURRENCE_KEY)
+    return rows.select(*OCCURRENCE_KEY).dropna()
 
 
 class MatchStore:
@@ -60,7 +59,8 @@ class MatchStore:
     def for_new_departures(self, departed: DataFrame) -> DataFrame:
         """Candidates among ``departed`` for the stored keys, read from nearby months only."""
         window = range(self.settings.departure_window_days + 1)
-        return nearest_departures(self._stored_on(days_in(departed, window)), departed, self.settings)
+        reachable = self._stored_on(days_in(departed, window))
+        return nearest_departures(reachable, departed, self.settings)
 
     def upsert(self, candidates: DataFrame) -> None:
         """Keep for each key the best of its stored match and its candidates."""

@@ -117,6 +117,7 @@ class DailyVolume:
         )
         paired = ", ".join(f"DATE '{day}', {number}" for day, number in last_load.items())
         deliveries = add_up(kept.where(is_on(last_load)), [*DELIVERY_KEY, "company"], VOLUME_SUMS)
-        totals = add_up(deliveries.withColumn("deliveries", F.lit(1)), ["day", "company"], VOLUME_FIGURES)
+        counted = deliveries.withColumn("deliveries", F.lit(1))
+        totals = add_up(counted, ["day", "company"], VOLUME_FIGURES)
         labelled = totals.withColumn("last_load", F.expr(f"map({paired})[day]"))
         replace_partitions(published(labelled), f"{self.store}/totals", ["day"])

@@ -27,6 +27,7 @@ def nearest_earlier(
         .distinct()
         .withColumn("gap_days", F.explode(F.sequence(F.lit(0), F.lit(max_gap_days))))
         .withColumn("earlier_day", F.date_sub("day", "gap_days"))
+        .hint("merge")  # Size estimates ignore the explode, and would broadcast far too much.
     )
     found = wanted.join(history.withColumnRenamed("day", "earlier_day"), [*keys, "earlier_day"])
     return first_per_key(found.drop("earlier_day"), [*keys, "day"], order="gap_days")

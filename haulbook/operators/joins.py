@@ -40,19 +40,17 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     small, large = [], []
     for lookup in lookups:
         (small if fits_broadcast(lookup[0]) else large).append(lookup)
-    if large and not fits_broadcast(rows):
-        hot_tests = maybe_frequent(rows, [keys for _, keys in large], HOT_SHARE)
-        for (lookup, keys), is_hot in zip(large, hot_tests):
-            rows = _salted_join(rows, lookup, keys, is_hot)
-    else:
-        for lookup, keys in large:
-            rows = rows.join(lookup, list(keys), "left")
+    hot_tests = maybe_frequent(rows, [keys for _, keys in large], HOT_SHARE) if large else []
+    for (lookup, keys), is_hot in zip(large, hot_tests):
+        rows = _salted_join(rows, lookup, keys, is_hot)
     for lookup, keys in small:
         rows = rows.join(F.broadcast(lookup), list(keys), "left")
     return rows
 
 
-def maybe_frequent(rows: DataFrame, key_sets: Sequence[Sequence[str]], share: float) -> list[Column]:
+def maybe_frequent(
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], share: float
+) -> list[Column]:
     """For each set of key columns, a test that every key holding ``share`` of the rows passes.
 
     At most ``1 / share`` keys pass it. They are found in one scan, with no shuffle of the keys.

@@ -26,11 +26,13 @@ def fit_per_group(
     means = {f"mean_{term}": f"avg(double({term}))" for term in terms}
     variances = {f"variance_{name}": f"covar_pop({name}, {name})" for name in features}
     system = {f"{row}_{term}": f"covar_pop({row}, {term})" for row in features for term in terms}
-    solved = rows.groupBy(group).agg(*aliased(observations="count(*)", **means, **variances, **system))
+    moments = aliased(observations="count(*)", **means, **variances, **system)
+    solved = rows.groupBy(group).agg(*moments)
     carried = [group, "observations", *means, *variances]
 
     for pivot in features:
-        usable = f"observations >= {min_rows} AND {pivot}_{pivot} > {COLLINEAR_SHARE} * variance_{pivot}"
+        is_independent = f"{pivot}_{pivot} > {COLLINEAR_SHARE} * variance_{pivot}"
+        usable = f"observations >= {min_rows} AND {is_independent}"
         scaled = {term: f"IF({usable}, {pivot}_{term} / {pivot}_{pivot}, 0)" for term in terms}
         system = {
             f"{row}_{term}": value if row == pivot else f"{row}_{term} - {row}_{pivot} * {value}"
@@ -41,4 +43,5 @@ def fit_per_group(
 
     explained = " + ".join(f"{name}_{target} * mean_{name}" for name in features)
     slopes = {f"per_{name}": f"{name}_{target}" for name in features}
-    return project(solved, group, "observations", intercept=f"mean_{target} - ({explained})", **slopes)
+    intercept = f"mean_{target} - ({explained})"
+    return project(solved, group, "observations", intercept=intercept, **slopes)

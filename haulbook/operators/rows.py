@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 def project(rows: DataFrame, *kept: str, **named: Column | str) -> DataFrame:
     """Select ``kept`` columns, then one column per keyword; text is read as a SQL expression."""
+    if all(isinstance(value, str) for value in named.values()):
+        return rows.selectExpr(*kept, *(f"{value} AS {name}" for name, value in named.items()))
     return rows.select(*kept, *aliased(**named))
 
 
@@ -21,15 +23,18 @@ def aliased(**named: Column | str) -> list[Column]:
     ]
 
 
-def with_required(rows: DataFrame, **named: Column) -> DataFrame:
-    """Add columns one after another, dropping the rows in which one of them is null.
+def with_parsed(rows: DataFrame, **named: Column) -> DataFrame:
+    """Add new columns that are computed once per row, however many filters and joins test them.
 
-    A plain filter would be pushed below the projection, and every cell parsed once for each use.
-    Catalyst pushes nothing through a generator, so a one-element explode parses it just once.
+    Catalyst copies a plain projection's expression into every filter above it. It pushes nothing
+    through a generator, so the columns are added by inlining a single struct.
     """
-    for name, value in named.items():
-        rows = rows.withColumn(name, F.explode(F.array(value))).where(f"{name} IS NOT NULL")
-    return rows
+    return rows.select("*", F.inline(F.array(F.struct(*aliased(**named)))))
+
+
+def with_required(rows: DataFrame, **named: Column) -> DataFrame:
+    """Like ``with_parsed``, dropping the rows in which one of the new columns is null."""
+    return with_parsed(rows, **named).where(" AND ".join(f"{name} IS NOT NULL" for name in named))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -> DataFrame:
@@ -37,5 +42,5 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -
 
     This is an aggregate rather than a window, so copies of a hot key collapse before the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*aliased(**{name: f"min_by({name}, {order})" for name in others}))
+    firsts = {name: f"min_by({name}, {order})" for name in rows.columns if name not in keys}
+    return rows.groupBy(*keys).agg(*aliased(**firsts))

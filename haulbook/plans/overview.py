@@ -10,6 +10,7 @@ from haulbook.reports import fleet, geography, periods, redeliveries, reviews
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.staging.fleet import vehicles
 from haulbook.staging.inputs import Inputs
+from haulbook.staging.invoices import DELIVERY
 
 
 def available_periods(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,12 +42,12 @@ def target_review_report(
     inputs = Inputs(spark, folder, settings).require(
         "trips", "trips_b", "invoices", "occurrences", "customer_registry", "rule_lists"
     )
-    delivery = ("operator", "day", "customer")
+    causes = inputs.redeliveries.select(*DELIVERY, "reason", "weight")
     failed, served, areas = run_together(
         spark,
         {
-            "failed": lambda: materialize(inputs.redeliveries.select(*delivery, "reason", "weight")),
-            "served": lambda: materialize(inputs.deliveries.select(*delivery).distinct()),
+            "failed": lambda: materialize(causes),
+            "served": lambda: materialize(inputs.deliveries.select(*DELIVERY).distinct()),
             "areas": lambda: geography.daily(inputs.source("invoices"), inputs.rules, settings),
         },
     ).values()

@@ -21,7 +21,7 @@ DIMENSIONS = ("carrier", "vehicle")
 
 
 def condensed(fleet: DataFrame) -> DataFrame:
-    """Counts per day, carrier and vehicle type. Every report here takes these or the staged rows."""
+    """Counts per day, carrier and vehicle type. Each report takes these or the staged rows."""
     return add_up(fleet, ["day", *DIMENSIONS], FLEET_COUNTS)
 
 
@@ -31,7 +31,7 @@ def with_used_pct(counts: DataFrame) -> DataFrame:
 
 
 def utilisation(fleet: DataFrame, settings: Settings) -> DataFrame:
-    """Offer and use per period. A day without offers has no row, but its use counts in the month."""
+    """Offer and use per period. A day without offers has no row, but counts in its month."""
     days = add_up(fleet, ["day"], FLEET_COUNTS)
     always = fixed_keys(fleet.sparkSession, period=[ALL])
     periods = side_by_side(["period"], for_each_period(days), always)
@@ -63,4 +63,5 @@ def table_with_total(fleet: DataFrame, settings: Settings) -> DataFrame:
     lines = for_line_and_total(_by_name(fleet), "name")
     table = with_used_pct(add_up(lines, ["dimension", "period", "is_total", "name"], FLEET_COUNTS))
     share = F.col("used_pct")
-    return table.withColumn("badge", badge(share >= settings.fleet_goal, share >= settings.fleet_floor))
+    colour = badge(share >= settings.fleet_goal, share >= settings.fleet_floor)
+    return table.withColumn("badge", colour)

@@ -1,4 +1,4 @@
-"""Where in the home state the deliveries go: capital zones, metropolitan, coastal and inland towns."""
+"""Where deliveries go in the home state: capital zones, metropolitan, coastal and inland towns."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ NO_ZONE = "Sem CEP"
 
 def _addresses(invoices: DataFrame, settings: Settings) -> DataFrame:
     at_home = invoices.where(F.col("uf") == settings.home_state)
-    return at_home.withColumns({"city": cells.clean("cidade"), "postal": cells.postal_code("cod_cep")})
+    return project(at_home, "*", city=cells.clean("cidade"), postal=cells.postal_code("cod_cep"))
 
 
 def with_area(addresses: DataFrame, rules: Rules) -> DataFrame:
@@ -80,7 +80,9 @@ def area_days(invoices: DataFrame, rules: Rules, settings: Settings) -> DataFram
         .agg(*aliased(weight="IF(grouping(nff) = 0, sum(weight), 0)"))
     )
     return listed.groupBy(*place).agg(
-        *aliased(deliveries="count(customer)", invoices="count(nff)", weight="round(sum(weight), 2)")
+        *aliased(
+            deliveries="count(customer)", invoices="count(nff)", weight="round(sum(weight), 2)"
+        )
     )
 
 

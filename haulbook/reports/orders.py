@@ -18,7 +18,7 @@ from haulbook.operators.rollup import (
 from haulbook.operators.rows import aliased, project
 from haulbook.reports.trips import period_totals
 
-# Car numbers start anew each day, so a vehicle is a day and a car, and a delivery adds the customer.
+# Car numbers start anew each day, so a vehicle is a day and a car. A delivery adds the customer.
 DELIVERY_KEY = ("day", "car", "customer_name")
 
 

@@ -82,7 +82,7 @@ def kpis(trip_facts: DataFrame, redelivery_counts: DataFrame, utilisation: DataF
     }
     uses_overall = F.expr("trips = 0") | is_all()
     chosen = {
-        name: F.when(uses_overall, F.expr(f"double(overall.{name})")).otherwise(value.cast("double"))
+        name: F.when(uses_overall, F.expr(f"double(overall.{name})")).otherwise(value)
         for name, value in own.items()
     }
     return project(

@@ -9,9 +9,10 @@ from haulbook.functions.exact import percent
 from haulbook.functions.text import dictionary_order
 from haulbook.operators.execution import materialize
 from haulbook.operators.ranking import number_within
-from haulbook.operators.rollup import add_up
+from haulbook.operators.rollup import add_up, stacked
 from haulbook.operators.rows import aliased, project
 from haulbook.reports.redeliveries import VIEW, daily_deliveries, for_each_view
+from haulbook.staging.invoices import DELIVERY
 
 VEHICLE = ("carrier", "plate")
 
@@ -34,13 +35,14 @@ def by_plate(redeliveries: DataFrame, plate_days: DataFrame) -> DataFrame:
     a vehicle without deliveries has no rate.
     """
     line = [*VEHICLE, "reason"]
-    triples = redeliveries.where("reason IS NOT NULL").select("operator", "day", "customer", *line)
-    days = triples.distinct().groupBy("operator", "day", *line).agg(*aliased(redeliveries="count(*)"))
-    failed = add_up(for_each_view(days), [*VIEW, *line], ["redeliveries"])
-    served = add_up(for_each_view(plate_days), [*VIEW, *VEHICLE], ["deliveries"])
+    triples = redeliveries.where("reason IS NOT NULL").select(*DELIVERY, *line).distinct()
+    days = triples.groupBy("operator", "day", *line).agg(*aliased(redeliveries="count(*)"))
+    # Both sides are down to a vehicle's days, so they are shuffled together before the fan-out.
+    together = stacked([days, plate_days]).repartition(*VEHICLE)
+    sums = add_up(for_each_view(together), [*VIEW, *line], ["redeliveries", "deliveries"])
     rated = (
-        failed.join(served, [*VIEW, *VEHICLE], "left")
-        .fillna({"deliveries": 0})
+        sums.withColumn("deliveries", F.sum("deliveries").over(Window.partitionBy(*VEHICLE, *VIEW)))
+        .where("redeliveries > 0")
         .withColumn("redelivery_pct", percent("redeliveries", "deliveries", or_null=True))
     )
     worst_first = [F.desc("redeliveries"), F.desc_nulls_last("redelivery_pct"), *line]

@@ -45,9 +45,10 @@ def volume_issues(dated: DataFrame, rules: Rules) -> DataFrame:
     Broken codes are reported for every dated row; the other issues only where they reach the cube.
     """
     in_cube = ~is_internal(rules)
+    lacks_code = F.col("carrier_key").startswith(UNCODED_CARRIER_PREFIX)
     issues = {
         "fractional_customer": ("customer_key", F.col("customer_key").contains(".")),
-        "no_carrier_code": ("carrier_name", F.col("carrier_key").startswith(UNCODED_CARRIER_PREFIX)),
+        "no_carrier_code": ("carrier_name", lacks_code),
         "no_region": ("uf", in_cube & ~F.col("uf").isin(*rules.state_regions)),
         "shared_carrier_name": ("carrier_name", in_cube),
     }
@@ -117,8 +118,9 @@ def attribution_funnel(charged: DataFrame, names: DataFrame, rules: Rules) -> Da
         "uncountable": "monitored AND NOT countable",
         "kept": "monitored AND countable",
     }
-    counts = project(tallies, "operator", **{s: f"IF({test}, count, 0)" for s, test in steps.items()})
-    return side_by_side(["operator"], counts, fixed_keys(charged.sparkSession, operator=("a", "b")))
+    counts = {step: f"IF({test}, count, 0)" for step, test in steps.items()}
+    always = fixed_keys(charged.sparkSession, operator=("a", "b"))
+    return side_by_side(["operator"], project(tallies, "operator", **counts), always)
 
 
 def with_outcome(source: str, rows: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from haulbook.operators.rollup import (
 from haulbook.operators.rows import aliased, project
 from haulbook.settings import Settings
 from haulbook.staging.customers import days_with_channel
+from haulbook.staging.invoices import DELIVERY
 
 VIEW = ("operator", "period")
 TOP_REASONS = 8
@@ -33,13 +34,13 @@ TOP_CARRIER_REASONS = 50
 
 def daily_redeliveries(redeliveries: DataFrame, *by: str) -> DataFrame:
     """Redeliveries per operator ('both' included), day and the columns in ``by``."""
-    pairs = for_operator_and_both(redeliveries.select("operator", "day", "customer", *by)).distinct()
+    pairs = for_operator_and_both(redeliveries.select(*DELIVERY, *by)).distinct()
     return pairs.groupBy("operator", "day", *by).agg(*aliased(redeliveries="count(*)"))
 
 
 def daily_deliveries(deliveries: DataFrame, *by: str) -> DataFrame:
     """Deliveries per operator ('a' and 'b' only), day and the columns in ``by``."""
-    return _count_deliveries(deliveries.select("operator", "day", "customer", *by).distinct(), *by)
+    return _count_deliveries(deliveries.select(*DELIVERY, *by).distinct(), *by)
 
 
 def _count_deliveries(triples: DataFrame, *by: str) -> DataFrame:
@@ -47,7 +48,7 @@ def _count_deliveries(triples: DataFrame, *by: str) -> DataFrame:
 
 
 def _daily_channel_deliveries(deliveries: DataFrame, channels: DataFrame) -> DataFrame:
-    triples = deliveries.select("operator", "day", "customer").distinct()
+    triples = deliveries.select(*DELIVERY).distinct()
     return _count_deliveries(days_with_channel(triples, channels), "channel")
 
 
@@ -113,7 +114,8 @@ def _stated(redeliveries: DataFrame, *by: str) -> DataFrame:
 def by_reason(redeliveries: DataFrame) -> DataFrame:
     """Redeliveries per reason, with the reason's share of the sum over all reasons."""
     reasons = with_group_figure(_stated(redeliveries, "reason"), VIEW, stated="sum(redeliveries)")
-    return reasons.withColumn("share_pct", percent("redeliveries", "stated", places=2)).drop("stated")
+    share = percent("redeliveries", "stated", places=2)
+    return reasons.withColumn("share_pct", share).drop("stated")
 
 
 def by_carrier_reason(redeliveries: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def weight_band(limits: tuple[int, ...]) -> Column:
 def by_weight_band(redeliveries: DataFrame, settings: Settings) -> DataFrame:
     """Out-of-hours redeliveries per day, banded by the weight of all the customer's documents."""
     late = redeliveries.where(F.col("reason") == settings.out_of_hours_reason)
-    pairs = add_up(for_operator_and_both(late), ["operator", "day", "customer"], ["weight"])
+    pairs = add_up(for_operator_and_both(late), DELIVERY, ["weight"])
     banded = pairs.withColumn("band", weight_band(settings.weight_band_limits))
     return banded.groupBy("operator", "day", "band").agg(
         *aliased(redeliveries="count(*)", weight="sum(weight)")
@@ -158,7 +160,7 @@ def by_channel(
     is_late = F.col("reason") == settings.out_of_hours_reason
     pairs = (
         for_operator_and_both(redeliveries)
-        .groupBy("operator", "day", "customer")
+        .groupBy(*DELIVERY)
         .agg(*aliased(weight="sum(weight)", late_weight=F.sum(F.when(is_late, F.col("weight")))))
     )
     days = (

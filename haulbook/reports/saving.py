@@ -71,10 +71,11 @@ def _month_sums(lines: DataFrame, *by: str) -> DataFrame:
 
 def kpis(lines: DataFrame) -> DataFrame:
     """The saving of ``detail`` lines per period, also per kg and as a share of the LTL cost."""
-    return add_up(_month_sums(lines), ["period"], _SUMS).selectExpr(
+    return project(
+        add_up(_month_sums(lines), ["period"], _SUMS),
         "*",
-        "IF(saving = 0 OR weight = 0, 0, double(saving) / double(weight)) AS saving_per_kg",
-        "IF(saving = 0 OR ltl_cost = 0, 0, 100 * double(saving) / double(ltl_cost)) AS reduction_pct",
+        saving_per_kg="IF(saving = 0 OR weight = 0, 0, double(saving) / double(weight))",
+        reduction_pct="IF(saving = 0 OR ltl_cost = 0, 0, 100 * double(saving) / double(ltl_cost))",
     )
 
 
@@ -97,7 +98,8 @@ def by_city(lines: DataFrame) -> DataFrame:
 
 def top_cities(cities: DataFrame, size: int = TOP_CITIES) -> DataFrame:
     """The rows of ``by_city`` that saved most, each measured against the period's leader."""
-    leaders = top_per_group(cities.where("saving > 0"), ["period"], [F.desc("saving"), "city"], size)
+    most_first = [F.desc("saving"), "city"]
+    leaders = top_per_group(cities.where("saving > 0"), ["period"], most_first, size)
     return project(
         leaders.withColumn("best", F.max("saving").over(Window.partitionBy("period"))),
         "period",

@@ -64,7 +64,7 @@ def period_totals(facts: DataFrame, scopes: Sequence[str]) -> DataFrame:
 
 
 def _vehicle_totals(facts: DataFrame, scopes: Sequence[str]) -> DataFrame:
-    """``period_totals`` by vehicle type and in total. A trip without a type is in the total only."""
+    """``period_totals`` by vehicle type and in total. Untyped trips are in the total only."""
     periods = for_each_period(_in_scopes(facts, scopes, ["day", "vehicle"]))
     lines = for_line_and_total(periods, "vehicle").where("vehicle IS NOT NULL")
     return add_up(lines, ["scope", "period", "is_total", "vehicle"], TRIP_MEASURES)

@@ -48,8 +48,8 @@ def by_carrier(volume: DataFrame) -> DataFrame:
     deliveries = add_up(volume, DELIVERY_KEY, VOLUME_SUMS).withColumns(
         {"month_key": month_key(), "deliveries": F.lit(1)}
     )
-    months = add_up(deliveries, ["month_key", "carrier_key"], VOLUME_FIGURES)
-    table = materialize(add_up(for_month_and_all(months), ["period", "carrier_key"], VOLUME_FIGURES))
+    months = for_month_and_all(add_up(deliveries, ["month_key", "carrier_key"], VOLUME_FIGURES))
+    table = materialize(add_up(months, ["period", "carrier_key"], VOLUME_FIGURES))
     shares = with_group_figure(table, ["period"], national="sum(weight)")
     return shares.withColumn("weight_pct", percent("weight", "national")).drop("national")
 

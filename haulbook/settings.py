@@ -32,7 +32,7 @@ class Settings:
     evening_tl_label: str = "TL"
     fresh_route: str = "FRESCAL"
 
-    # The overall figures quote ``occupancy_target``; days, shifts and vehicles are held to the goal.
+    # The overall figures quote the target; days, shifts and vehicles are held to the goal.
     occupancy_target: int = 80
     occupancy_goal: int = 84
     occupancy_floor: int = 60

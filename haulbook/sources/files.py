@@ -54,7 +54,8 @@ def walk(spark: SparkSession, path: str) -> Iterator[Entry]:
 
 def partition_values(spark: SparkSession, table: str) -> list[str]:
     """The values of a stored table's outermost partition column, from its folder names."""
-    return sorted(entry.name.partition("=")[2] for entry in entries(spark, table) if entry.is_folder)
+    folders = (entry.name for entry in entries(spark, table) if entry.is_folder)
+    return sorted(name.partition("=")[2] for name in folders)
 
 
 class Journal:

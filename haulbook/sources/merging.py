@@ -19,12 +19,12 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 def replacing(keys: Sequence[str]) -> Combine:
     """Let a changed row take the place of the stored row with its key."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
+    return lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new)
 
 
 def adding(keys: Sequence[str]) -> Combine:
     """Add a changed row's measures to those of the stored row with its key."""
-    return lambda stored, changes: side_by_side(keys, stored, changes)
+    return lambda stored, new: side_by_side(keys, stored, new)
 
 
 class MergedTable:

@@ -75,7 +75,7 @@ def warn_of_absent(layout: Layout, positions: dict[str, int | None]) -> None:
     for field in layout.fields:
         if positions[field.name] is None and field != ROW_NO:
             assumed = field.default or "an empty cell"
-            log.warning("%s: no column %s; assuming %s in each row", layout.name, field.name, assumed)
+            log.warning("%s: no column %s; assuming %s per row", layout.name, field.name, assumed)
 
 
 def _records(spark: SparkSession, path: str, separator: str) -> DataFrame:

@@ -31,6 +31,8 @@ def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
 
 def conform(table: DataFrame, layout: Layout) -> DataFrame:
     """Give a table the layout's column names and types, or raise ``MissingColumns``."""
+    if table.dtypes == [(field.name, field.type) for field in layout.fields]:
+        return table
     positions = layout.locate(table.columns)
     if ROW_NO in layout.fields and positions[ROW_NO.name] is None:
         raise MissingColumns(layout.name, [ROW_NO.name], table.columns)

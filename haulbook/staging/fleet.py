@@ -12,7 +12,7 @@ FLEET_COUNTS = ("offered", "used")
 
 
 def vehicles(sheet: DataFrame, counted_as: str) -> DataFrame:
-    """One row per dated vehicle of a sheet, with 1 in its own count. Equal rows are two vehicles."""
+    """One row per dated vehicle, with 1 in its own count. Equal rows are two vehicles."""
     return project(
         with_required(sheet, day=cells.day("data_frota")),
         "day",

@@ -12,7 +12,16 @@ from haulbook.sources.headers import SourceError
 from haulbook.sources.layouts import INVOICES, LAYOUTS
 from haulbook.sources.rules import Rules, read_rules
 from haulbook.sources.tables import read_table
-from haulbook.staging import customers, fleet, invoices, manifests, occurrences, orders, trips, volume
+from haulbook.staging import (
+    customers,
+    fleet,
+    invoices,
+    manifests,
+    occurrences,
+    orders,
+    trips,
+    volume,
+)
 
 
 class Inputs:
@@ -31,7 +40,7 @@ class Inputs:
         return self._sources[name]
 
     def require(self, *names: str) -> Inputs:
-        """Open sources and 'rule_lists' now, raising one ``SourceError`` for all that is missing."""
+        """Open sources and 'rule_lists' now, with one ``SourceError`` for all that is missing."""
 
         def problem_with(name: str) -> str | None:
             try:

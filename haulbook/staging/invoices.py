@@ -11,6 +11,9 @@ from haulbook.operators.rows import first_per_key, project, with_required
 from haulbook.settings import Settings
 from haulbook.sources.rules import Rules
 
+# However many invoices a customer gets from an operator on a day, they are one delivery.
+DELIVERY = ("operator", "day", "customer")
+
 # Invoice numbers are reused, so one identifies nothing without its company and customer.
 INVOICE_KEY = ("company", "invoice_no", "customer")
 
@@ -21,6 +24,16 @@ def is_of_company(company: str) -> Column:
     return F.expr(f"empresa = {int(company)}" if is_integer else "false")
 
 
+def _shipments(invoices: DataFrame) -> DataFrame:
+    """The rows with a readable day, customer code and carrier code."""
+    return with_required(
+        invoices,
+        day=cells.day("data_saida"),
+        customer=cells.code("cod_cliente"),
+        carrier_code=cells.code("transportadora"),
+    )
+
+
 def deliveries(invoices: DataFrame, rules: Rules, settings: Settings) -> DataFrame:
     """The home-state invoice rows that each operator sent with a monitored carrier.
 
@@ -30,11 +43,9 @@ def deliveries(invoices: DataFrame, rules: Rules, settings: Settings) -> DataFra
     of_a, of_b = is_of_company(settings.company_a), is_of_company(settings.company_b)
     at_home = invoices.where((F.col("uf") == settings.home_state) & (of_a | of_b))
     carrier_code, name = F.col("carrier_code"), F.col("nome_transportadora")
-    monitored = with_required(at_home, carrier_code=cells.code("transportadora")).where(
-        carrier_code.isin(*rules.carriers_a) | (of_b & carrier_code.isin(*rules.carriers_b))
-    )
+    monitored = carrier_code.isin(*rules.carriers_a) | (of_b & carrier_code.isin(*rules.carriers_b))
     return project(
-        with_required(monitored, day=cells.day("data_saida"), customer=cells.code("cod_cliente")),
+        _shipments(at_home).where(monitored),
         "row_no",
         operator=F.when(of_a, "a").otherwise("b"),
         day="day",
@@ -48,14 +59,8 @@ def deliveries(invoices: DataFrame, rules: Rules, settings: Settings) -> DataFra
 
 def departure_rows(invoices: DataFrame) -> DataFrame:
     """The invoice rows that say which invoice left on which day with which carrier."""
-    rows = with_required(
-        invoices.where("empresa IS NOT NULL AND nff IS NOT NULL"),
-        day=cells.day("data_saida"),
-        customer=cells.code("cod_cliente"),
-        carrier_code=cells.code("transportadora"),
-    )
     return project(
-        rows,
+        _shipments(invoices.where("empresa IS NOT NULL AND nff IS NOT NULL")),
         "customer",
         "day",
         "row_no",

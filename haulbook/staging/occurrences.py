@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from haulbook.functions import cells
 from haulbook.functions.text import mapped
 from haulbook.operators.asof import nearest_earlier
-from haulbook.operators.joins import join_lookups, narrowed_to
-from haulbook.operators.rows import project, with_required
+from haulbook.operators.joins import fits_broadcast, join_lookups, narrowed_to
+from haulbook.operators.rows import project, with_parsed
 from haulbook.settings import Settings
 from haulbook.sources.rules import Rules
 from haulbook.staging.invoices import INVOICE_KEY, departures
@@ -23,12 +23,15 @@ OCCURRENCE_KEY = (*INVOICE_KEY, "day")
 
 def incidents(occurrences: DataFrame) -> DataFrame:
     """Every occurrence with its cells read. Any column of the key may be null."""
-    return project(
-        occurrences,
+    keyed = with_parsed(
+        occurrences.withColumnRenamed("documento", "invoice_no"),
         company=cells.company("empresa"),
-        invoice_no="documento",
         customer=cells.code("cod_cliente"),
         day=cells.day("data_inclusao"),
+    )
+    return project(
+        keyed,
+        *OCCURRENCE_KEY,
         typed_carrier=cells.code("transp"),
         reason="IF(desc_just = '', 'N/A', desc_just)",
         weight=cells.double_amount("peso_liquido"),
@@ -40,9 +43,9 @@ def redelivery_incidents(occurrences: DataFrame, settings: Settings) -> DataFram
     selected = occurrences.where(
         (F.col("motivo") == settings.redelivery_motive) & (F.col("uf") == settings.home_state)
     )
-    operators = {settings.company_a: "a", settings.company_b: "b"}
-    operator = mapped(F.col("company"), operators, F.lit(None))
-    return with_required(incidents(selected), operator=operator)
+    company = F.col("company")
+    own = incidents(selected).where(company.isin(settings.company_a, settings.company_b))
+    return own.withColumn("operator", F.when(company == settings.company_a, "a").otherwise("b"))
 
 
 def departures_for(rows: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -58,7 +61,12 @@ def nearest_departures(rows: DataFrame, departed: DataFrame, settings: Settings)
 def with_departure(rows: DataFrame, departed: DataFrame, settings: Settings) -> DataFrame:
     """Add ``gap_days``, ``carrier_code`` and ``plate`` to every incident, matched or not."""
     matches = nearest_departures(rows, departed, settings).drop("row_no")
-    return join_lookups(rows, (matches, OCCURRENCE_KEY)).fillna({"plate": cells.NO_PLATE})
+    # A join's size cannot be estimated, but there is at most one match per incident.
+    if fits_broadcast(rows):
+        matched = rows.join(F.broadcast(matches), list(OCCURRENCE_KEY), "left")
+    else:
+        matched = join_lookups(rows, (matches, OCCURRENCE_KEY))
+    return matched.fillna({"plate": cells.NO_PLATE})
 
 
 def with_carrier(rows: DataFrame, departed: DataFrame, settings: Settings) -> DataFrame:
@@ -70,7 +78,7 @@ def with_carrier(rows: DataFrame, departed: DataFrame, settings: Settings) -> Da
 def redeliveries(charged: DataFrame, names: DataFrame, rules: Rules) -> DataFrame:
     """The incidents from ``with_carrier`` that count: dated, of a customer, and monitored."""
     is_monitored = F.col("carrier_code").isin(rules.monitored_carriers)
-    countable = with_required(charged.where(is_monitored), day=F.col("day"), customer=F.col("customer"))
+    countable = charged.where(is_monitored & F.expr("day IS NOT NULL AND customer IS NOT NULL"))
     # One name per monitored code: no more rows than the rule lists, whose size is checked.
     named = countable.join(F.broadcast(names.where(is_monitored)), "carrier_code", "left")
     name = F.expr("coalesce(carrier_name, 'COD ' || carrier_code)")

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Rows come up to weeks late and none may be dropped, so there are no watermarks. Results do not depend
-on batch sizes or arrival order, and a stream restarted on the same store carries on exactly once.
+Rows come weeks late and none may be dropped, so there are no watermarks. Results do not depend on
+batch sizes or arrival order, and a stream restarted on the same store counts each row exactly once.
 """

@@ -14,7 +14,7 @@ from haulbook.sources.store import empty_table, read_stored, replace_partitions
 
 
 class BatchLog:
-    """Dated rows in one folder per month and batch, so that a replayed batch adds them only once."""
+    """Dated rows in one folder per month and batch, so that a replayed batch adds them once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark

@@ -21,16 +21,16 @@ AMOUNTS = [
 ]
 DOUBLES = [0.0, 0.1, 0.2, 15.0, 20.0, 20.01, 50.0, 100.0, -3.5, 2.675, 1.0005, 1e-7, 0.1 + 0.2]
 DOUBLES += [4321987654.321, 1e12, float("nan"), float("inf"), None]
-CUSTOMERS = ["7", "7", "7", "7.0", "007", " 8", "8", "9", "1000", "777", "3.188", "AVULSO", "", None]
+CUSTOMERS = ["7", "7", "7.0", "007", " 8", "8", "9", "1000", "777", "3.188", "AVULSO", "", None]
 CARRIERS = ["100", "100", "100.0", "200", " 200", "300", "300", "500", "2.5", "RETIRA", None]
 CARRIER_NAMES = ["ALFA", "ALFA", "ALFA ", "alfa", "Álamo", "BETA", "DEPOT B", "TOTAL", "", None]
 STATES = ["SP"] * 12 + ["sp", "SP ", "MG", "BA", "XX", "", None]
 TOWNS = [
-    *["SAO PAULO", "são paulo ", "PRAIA ALTA", "vila nova", "RIO  DAS\tPEDRAS", "DO MEIO DE DA DOS"],
-    *["EMBU-MIRIM D'OESTE E BARRA", "TOTAL", " ", None],
+    *["SAO PAULO", "são paulo ", "PRAIA ALTA", "vila nova", "RIO  DAS\tPEDRAS"],
+    *["DO MEIO DE DA DOS", "EMBU-MIRIM D'OESTE E BARRA", "TOTAL", " ", None],
 ]
 POSTAL_CODES = ["1310100", "01310-100", "1310100.0", "07000000", "123456789", "0", "S/CEP", None]
-NAMES = ["SHOP", "shop ", f"SHOP{WIDE_SPACE}", "BAR", "OWN PLANT", " own plant", "OWN LAB", "", None]
+NAMES = ["SHOP", "shop ", f"BAR{WIDE_SPACE}", "BAR", "OWN PLANT", " own plant", "OWN LAB", "", None]
 LEGAL_NAMES = [*NAMES, 'BAR "DO ZÉ", LTDA', "TWO\nLINES", "BACK\\SLASH; ME"]
 PLATES = ["AAA-0001", " aaa 0001", "BBB0002", "-", "", None]
 VEHICLES = ["VAN", "VAN", "van", f"VAN{NBSP}", "TRUCK", "TOTAL", "TT", "", None]

@@ -20,7 +20,12 @@ from pyspark.sql.types import StructType
 from haulbook.sources.layouts import LAYOUTS
 from haulbook.statements import expand
 
-ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+}
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",

@@ -59,10 +59,8 @@ def test_heavy_keys_are_found_among_many_light_ones(spark, inputs):
 
 
 def test_identity_needs_both_a_name_and_a_postal_code(spark, inputs):
-    sightings = [
-        (5, "BAR", "100"), (3, "bar ", "00000-100"), (3, "PUB", "200"), (4, "PUB", "200.0"),
-        (6, "PUB", "0"), (7, "PUB", None), (8, "", "200"), (9, None, "200"),
-    ]
+    chained = [(5, "BAR", "100"), (3, "bar ", "00000-100"), (3, "PUB", "200"), (4, "PUB", "200.0")]
+    sightings = [*chained, (6, "PUB", "0"), (7, "PUB", None), (8, "", "200"), (9, None, "200")]
     rows = [{"cod_cliente": str(c), "nome_cliente": n, "cod_cep": p} for c, n, p in sightings]
     found = rows_of(studies.customer_identity_groups(spark, inputs(invoices=rows)))
     assert found == [(3, 3, 3), (4, 3, 3), (5, 3, 3), (6, 6, 1), (7, 7, 1), (8, 8, 1), (9, 9, 1)]
@@ -162,7 +160,8 @@ def test_risk_does_not_see_outcomes_of_scored_days_or_later_invoices(spark, inpu
 
 @pytest.mark.parametrize("days", [[], ["2026-03-10"], ["2025-03-10", "2026-03-10"]])
 def test_risk_is_a_probability_with_little_or_no_history(spark, inputs, days):
-    scored = studies.redelivery_risk_model(spark, inputs(invoices=[{"data_saida": d} for d in days]))
+    folder = inputs(invoices=[{"data_saida": day} for day in days])
+    scored = studies.redelivery_risk_model(spark, folder)
     assert [0 < row.risk < 1 for row in scored.collect()] == [True] * min(1, len(days))
 
 

@@ -32,7 +32,8 @@ EXAMPLES = {
         "1.5E3": 1500,
         "0.0000005": Decimal("0.000001"),
         "999999999999": 999999999999,
-        **dict.fromkeys(["1e12", "1.234,50", "#N/D", "NaN", "1 2", "1d", "0x1", "٣", ".", "", None]),
+        **dict.fromkeys(["1e12", "1.234,50", "#N/D", "NaN", "1 2", "1d", "0x1", "٣", "."]),
+        **dict.fromkeys(["", None]),
     },
     cells.amount: {"-3": -3, "#DIV/0!": 0, None: 0},
     cells.brazilian_amount: {"2.468,15": Decimal("2468.15"), "1.200": 1200, "12 kg": 0, None: 0},

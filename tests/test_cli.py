@@ -18,7 +18,8 @@ def test_list_names_each_query_with_its_purpose(capsys):
 def test_run_applies_settings_and_filters(spark, inputs, tmp_path):
     (tmp_path / "settings.json").write_text('{"weight_factor": 1.5}')
     options = ["--settings", f"{tmp_path}/settings.json", "--period", "2026-03", "--operator", "a"]
-    assert main(["run", "trip_grains", inputs(trips=[{}]), *options, "--save", f"{tmp_path}/r"]) == 0
+    folder = inputs(trips=[{}])
+    assert main(["run", "trip_grains", folder, *options, "--save", f"{tmp_path}/r"]) == 0
     saved = spark.read.parquet(f"{tmp_path}/r")
     assert rows_of(saved, "vehicle", "weight") == [("TOTAL", 1500), ("VAN", 1500)]
 
@@ -35,5 +36,6 @@ def test_apply_takes_in_a_load(inputs, tmp_path, capsys):
 
 def test_stream_works_through_the_landing_folder(inputs, tmp_path, capsys):
     write_source(tmp_path / "landing/invoices/0.parquet", "invoices", [{"cidade": "ITU"}])
-    assert main(["stream", "cube", f"{tmp_path}/landing", f"{tmp_path}/s", "--input", inputs()]) == 0
+    places = [f"{tmp_path}/landing", f"{tmp_path}/store"]
+    assert main(["stream", "cube", *places, "--input", inputs()]) == 0
     assert "ITU" in capsys.readouterr().out

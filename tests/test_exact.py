@@ -43,6 +43,6 @@ def test_a_divisor_that_is_not_positive_gives_zero_or_null(spark):
 
 
 def test_a_threshold_is_not_reached_by_the_seventh_place(spark):
-    pairs = [(Decimal("8400000000"), Decimal(10**10)), (Decimal("8399999999.9999999"), Decimal(10**10))]
+    pairs = [(Decimal(part), Decimal(10**10)) for part in ("8400000000", "8399999999.9999999")]
     found = frame(spark, pairs, SCHEMA).select("part", reaches_percent("part", "whole", 84))
     assert [row[1] for row in sorted(found.collect())] == [False, True]

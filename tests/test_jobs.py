@@ -19,7 +19,7 @@ from haulbook.reports import saving
 from haulbook.sources.headers import SourceError
 from haulbook.staging.volume import VOLUME_COLUMNS
 from haulbook.statements import statement
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, rows_of
 
 
 def copy_inputs(source: str, target: Path, without=(), **columns) -> str:
@@ -52,7 +52,7 @@ def test_the_run_log_has_time_counts_and_warnings(spark, report):
     assert any("match no departure" in warning for warning in record["warnings"])
 
 
-def test_the_documents_parts_join_into_json_that_holds_every_record(spark, report, without_broadcast):
+def test_the_documents_parts_join_into_json_with_every_record(spark, report, without_broadcast):
     lines = write_document(spark, report)
     parts = sorted(Path(report, "document").glob("part-*"))
     text = "".join(part.read_text(encoding="utf-8") for part in parts)
@@ -102,7 +102,8 @@ def test_the_volume_job_needs_only_its_columns_and_logs_what_closes(spark, input
     for _ in range(2):
         cube = national_volume_job(spark, folder, str(tmp_path / "out"))
     assert rows_of(cube, "customer_name", "invoices") == [("OWN LAB", 1), ("SHOP", 2)]
-    assert "string" not in dict(spark.read.parquet(f"{tmp_path}/out/volume_encoded").dtypes).values()
+    facts = spark.read.parquet(f"{tmp_path}/out/volume_encoded")
+    assert "string" not in dict(facts.dtypes).values()
 
     record = run_journal(spark, str(tmp_path / "out")).last()
     assert {name: float(value) for name, value in record["figures"].items()} == {
@@ -123,7 +124,7 @@ def test_the_volume_job_needs_only_its_columns_and_logs_what_closes(spark, input
 
 
 def test_the_saving_job_reports_what_it_assumed_and_dropped(spark, inputs, tmp_path):
-    full = inputs(manifests=[{"modelo_veiculo": "vuc"}, {"qtd_veiculos": "5"}, {"data_saida": None}])
+    full = inputs(manifests=[{"modelo_veiculo": "vuc"}, {"qtd_veiculos": "5"}, {"data_saida": ""}])
     kept = [n for n in pq.read_schema(f"{full}/manifests.parquet").names if n != "qtd_veiculos"]
     folder = copy_inputs(full, tmp_path / "in", manifests=kept)
     months = freight_saving_job(spark, folder, str(tmp_path / "out"))
@@ -172,10 +173,11 @@ def test_each_series_is_served_from_its_own_latest_month(spark, inputs, tmp_path
     for path in (tmp_path / "out/day_series/series=cost_per_kg/month_key=2026-03").glob("part-*"):
         # Corrupted on purpose: reading this month would raise.
         path.write_text("not parquet")
-    assert_same_rows(
-        rows_of(latest, "series", "month_key", "figure"),
-        [("cost_per_kg", "2026-04", 0.5), ("fleet_offered", "2026-03", 1.0), ("fleet_used", "2026-03", 0.0)],
-    )
+    assert rows_of(latest, "series", "month_key", "figure") == [
+        ("cost_per_kg", "2026-04", 0.5),
+        ("fleet_offered", "2026-03", 1),
+        ("fleet_used", "2026-03", 0),
+    ]
 
 
 def test_rejected_rows_are_quarantined_unchanged(spark, inputs, tmp_path):

@@ -23,7 +23,8 @@ from tests.support import frame, rows_of
 
 
 def test_first_row_per_key_is_taken_whole_even_with_nulls(spark):
-    rows = frame(spark, [(1, 5, "late"), (1, 2, None), (2, 9, "only")], "k int, row_no int, v string")
+    values = [(1, 5, "late"), (1, 2, None), (2, 9, "only")]
+    rows = frame(spark, values, "k int, row_no int, v string")
     assert rows_of(first_per_key(rows, ["k"])) == [(1, 2, None), (2, 9, "only")]
 
 
@@ -54,11 +55,12 @@ def test_a_hot_key_is_spread_over_tasks_and_keeps_every_row(spark, without_broad
     key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN NULL ELSE id END AS k"
     rows = spark.range(0, 6000, numPartitions=40).selectExpr(key)
     lookup = spark.range(1, 6000, 2).selectExpr("id AS k", "-id AS v")
-    joined = join_lookups(rows, (lookup, ["k"])).withColumn("task", F.spark_partition_id()).collect()
+    joined = join_lookups(rows, (lookup, ["k"]))
+    assert rows_of(joined) == rows_of(rows.join(lookup, "k", "left"))
 
-    assert Counter((r.k, r.v) for r in joined) == Counter(map(tuple, rows.join(lookup, "k", "left").collect()))
+    placed = joined.select("k", F.spark_partition_id()).collect()
     for hot in (7, None):
-        assert max(Counter(r.task for r in joined if r.k == hot).values()) < 1100
+        assert max(Counter(task for k, task in placed if k == hot).values()) < 1100
 
 
 def test_rows_are_narrowed_only_by_a_side_that_fits_a_broadcast(spark, request):

@@ -73,9 +73,7 @@ def test_carriers_are_filtered_only_after_they_are_attributed(spark, inputs):
 
 
 def test_a_customer_day_shared_by_the_operators(spark, inputs):
-    folder = inputs(
-        invoices=[{}, {}, {"empresa": 30}], occurrences=[{}, {}, {"empresa": "30"}]
-    )
+    folder = inputs(invoices=[{}, {}, {"empresa": 30}], occurrences=[{}, {}, {"empresa": "30"}])
     figures = ("operator", "redeliveries", "deliveries", "redelivery_pct")
     assert rows_of(overall(redeliveries.redelivery_rate(spark, folder)), *figures) == [
         ("a", 1, 1, 100.0),
@@ -115,7 +113,10 @@ def test_trips_without_a_type_or_an_id(spark, inputs):
         trips=[{}, {"veiculo": None}, {"id_viagem": None}], trips_b=[{"id_viagem": None}]
     )
     grains = overall(trips.trip_grains(spark, folder)).where("operator = 'both'")
-    assert rows_of(grains, "vehicle", "vehicles", "weight") == [("TOTAL", 2, 3200), ("VAN", 1, 2100)]
+    assert rows_of(grains, "vehicle", "vehicles", "weight") == [
+        ("TOTAL", 2, 3200),
+        ("VAN", 1, 2100),
+    ]
     assert dict(rows_of(trips.trip_kpis(spark, folder), "scope", "trips"))["both"] == 3
 
 

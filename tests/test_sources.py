@@ -60,8 +60,8 @@ def test_typed_columns_and_sheet_headers_are_conformed(spark):
     table = frame(
         spark,
         [("12.0", 9, 7.0, "SP", "2014", datetime(2026, 3, 10, 8), "x", 100)],
-        "DOCUMENTO string, Empresa int, `COD. CLIENTE` double, uf string, `MOTIVO OCORRÊNCIA` string,"
-        " `DATA  INCLUSÃO` timestamp_ntz, desc_just string, transp bigint",
+        "DOCUMENTO string, Empresa int, `COD. CLIENTE` double, uf string, "
+        "`MOTIVO OCORRÊNCIA` string, `DATA  INCLUSÃO` timestamp_ntz, desc_just string, transp int",
     )
     assert rows_of(conform(table, OCCURRENCES)) == [
         (12, "9", "7.0", "SP", 2014, "2026-03-10 08:00:00", "x", "100", None)
@@ -70,7 +70,8 @@ def test_typed_columns_and_sheet_headers_are_conformed(spark):
 
 def test_trip_sheets_lose_their_title_lines_whatever_those_look_like(spark, tmp_path):
     title = [["", "", "Schedule"], trip_line("99"), *[[""] * 12] * 8]
-    write_sheet(tmp_path / "in/a.csv", [*title, TRIP_HEADER, trip_line("1", " VAN\t"), trip_line("")])
+    body = [trip_line("1", " VAN\t"), trip_line("")]
+    write_sheet(tmp_path / "in/a.csv", [*title, TRIP_HEADER, *body])
     reordered = [line[::-1] for line in (TRIP_HEADER, trip_line("2", ""), trip_line("2", ""))]
     write_sheet(tmp_path / "in/b.csv", [["Schedule"], *[[]] * 9, *reordered], "utf-8-sig")
     loaded = ingest.ingest_trip_sheets(spark, str(tmp_path / "in"), str(tmp_path / "out"))
@@ -94,7 +95,10 @@ def test_order_sheets_keep_awkward_names_and_are_numbered_in_file_order(spark, t
     name = 'BAR "DO ZÉ", \\ 1\nLTDA'
     write_sheet(
         tmp_path / "in/b.csv",
-        [["Peso Cubado", "PESO", "razao_social", "CARRO N.", "DATA SAIDA"], ["0", "5", "z", "2", "45292"]],
+        [
+            ["Peso Cubado", "PESO", "razao_social", "CARRO N.", "DATA SAIDA"],
+            ["0", "5", "z", "2", "45292"],
+        ],
     )
     write_sheet(
         tmp_path / "in/a.csv",
@@ -137,7 +141,7 @@ def test_manifest_sheets_without_a_vehicle_count_have_one_per_row(spark, tmp_pat
 
 
 @pytest.mark.parametrize("name", ["invoices", "occurrences", "trips_b", "orders_pending"])
-def test_a_table_reads_the_same_from_a_sheet_with_its_export_headers(spark, folders, tmp_path, name):
+def test_a_table_reads_the_same_from_its_exported_sheet(spark, folders, tmp_path, name):
     layout = LAYOUTS[name]
     rows = pq.read_table(f"{folders['sample']}/{name}.parquet").to_pylist()
     header = [(*field.headers, field.name)[0] for field in layout.fields]

@@ -111,7 +111,8 @@ def test_a_stream_stopped_after_storing_a_batch_resumes_exactly_once(replays, na
 
 def test_a_better_departure_replaces_a_match_across_a_month_end(spark, tmp_path):
     matches = DepartureMatches(spark, str(tmp_path / "store"))
-    write_source(tmp_path / "occurrences/0.parquet", "occurrences", [{"data_inclusao": "2026-03-02"}])
+    occurrence = {"data_inclusao": "2026-03-02"}
+    write_source(tmp_path / "occurrences/0.parquet", "occurrences", [occurrence])
     arrivals = [
         ({"row_no": 5, "data_saida": "2026-02-23", "placa": "far"}, "FAR"),
         ({"row_no": 7, "data_saida": "2026-02-28", "placa": "near"}, "NEAR"),
@@ -119,6 +120,6 @@ def test_a_better_departure_replaces_a_match_across_a_month_end(spark, tmp_path)
     ]
     for number, (row, plate) in enumerate(arrivals):
         write_source(tmp_path / f"invoices/{number}.parquet", "invoices", [row])
-        streams = [read_arrivals(spark, str(tmp_path), name) for name in ("occurrences", "invoices")]
+        streams = [read_arrivals(spark, str(tmp_path), t) for t in ("occurrences", "invoices")]
         matches.start(*streams).awaitTermination()
         assert rows_of(matches.read(), "plate") == [(plate,)]
