@@ -29,8 +29,10 @@ def adjusted_rates(
     """
     customers = materialize(_cells_by_customer(redeliveries, deliveries))
     factors: dict[int, float] = {}
+    # A customer without failures has rate 0 whatever the factors, and adds only to the counts.
+    failing = customers.where("failures > 0")
     for _ in range(passes - 1):
-        factors = dict(_refit(customers, factors).select("carrier_code", "factor").collect())
+        factors = dict(_refit(failing, factors).select("carrier_code", "factor").collect())
     carriers = _refit(customers, factors).agg(
         *aliased(carriers="collect_list(struct(*))", base_rate="sum(exposure) / sum(deliveries)")
     )

@@ -120,4 +120,4 @@ class DailyVolume:
         counted = deliveries.withColumn("deliveries", F.lit(1))
         totals = add_up(counted, ["day", "company"], VOLUME_FIGURES)
         labelled = totals.withColumn("last_load", F.expr(f"map({paired})[day]"))
-        replace_partitions(published(labelled), f"{self.store}/totals", ["day"])
+        replace_partitions(published(labelled), f"{self.store}/totals", ["day"], all_small=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is spread over all shuffle partitions if it may hold this share of the rows.
-HOT_SHARE = 0.002
+HOT_SHARE = 0.005
 
 Lookup = tuple[DataFrame, Sequence[str]]
 
@@ -19,23 +19,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows whose key is not in ``wanted``, if that can be done without a shuffle.
+def narrowed_to(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """Drop rows whose ``key`` is no ``wanted_key`` of ``wanted``, if that needs no shuffle.
 
-    This only saves work ahead of a join on the same key. With too many keys to broadcast, all rows
-    are returned and the join drops them.
+    This only saves work ahead of a join on the same key. If ``wanted`` is too large to broadcast,
+    all rows are returned and the join drops them.
     """
     if not fits_broadcast(wanted):
         return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return rows.join(F.broadcast(wanted.selectExpr(f"{wanted_key} AS {key}")), key, "left_semi")
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join lookups that have one row per key, however unevenly ``rows`` use those keys.
 
     A small lookup is broadcast. For the others, one pass without a shuffle finds the hot keys, and
-    only those are salted. Adaptive execution cannot do this by itself: it splits a skewed partition
-    only if neither side of the join is aggregated in the same stage.
+    only those are salted. Adaptive execution splits a skewed join only if neither side is
+    aggregated in the same stage; the salt gives both their own shuffle, so it evens out the rest.
     """
     small, large = [], []
     for lookup in lookups:
@@ -57,7 +57,9 @@ def maybe_frequent(
     """
     hashes = [f"xxhash64({', '.join(keys)})" for keys in key_sets]
     hashed = rows.selectExpr(*(f"{value} AS key_{n}" for n, value in enumerate(hashes)))
-    frequent = hashed.freqItems(hashed.columns, share).first()
+    # One set of counters per core, not per file split: a single task has to merge them all.
+    per_core = hashed.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    frequent = per_core.freqItems(hashed.columns, share).first()
     return [
         F.expr(f"{value} IN ({', '.join(map(str, found))})" if found else "false")
         for value, found in zip(hashes, frequent)

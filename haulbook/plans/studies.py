@@ -1,4 +1,4 @@
-"""Queries that trace, estimate and model. Those that store a model take an output folder."""
+"""Queries that trace, estimate and model. Those that store something take an output folder."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ from haulbook.analytics import (
 from haulbook.functions.exact import published
 from haulbook.operators.execution import materialize, new_workspace
 from haulbook.settings import DEFAULTS, Settings
+from haulbook.sources.files import Journal
 from haulbook.sources.store import write_table
 from haulbook.staging.inputs import Inputs
 from haulbook.staging.invoices import departures
@@ -94,15 +95,18 @@ def redelivery_risk_model(
     path = _place(spark, output, "risk_model")
     risk.train(examples).write().overwrite().save(path)
     scored = materialize(risk.score(PipelineModel.load(path), examples))
-    log.info("redelivery risk: area under the ROC curve %s", risk.area_under_roc(scored))
+    area = risk.area_under_roc(scored)
+    log.info("redelivery risk: area under the ROC curve %s", area)
+    Journal(spark, f"{path}_evaluations").append({"area_under_roc": area})
     return scored
 
 
-def delivery_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each region's deliveries of the latest four weeks, beside a forecast made without them."""
     inputs = Inputs(spark, folder)
     tested = materialize(forecast.backtest(forecast.daily_deliveries(inputs.volume, inputs.rules)))
-    for row in sorted(forecast.errors(tested).collect()):
+    errors = write_table(forecast.errors(tested), _place(spark, output, "forecast_errors"))
+    for row in sorted(errors.collect()):
         log.info("forecast of %s: %d deliveries, off by %.0f (the average is off by %.0f)", *row)
     return tested.drop("average")
 

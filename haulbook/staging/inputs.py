@@ -49,7 +49,8 @@ class Inputs:
                 return str(problem)
             return None
 
-        found = run_together(self.spark, {name: partial(problem_with, name) for name in names})
+        unopened = (name for name in names if name not in self._sources)
+        found = run_together(self.spark, {name: partial(problem_with, name) for name in unopened})
         if any(found.values()):
             raise SourceError("\n".join(filter(None, found.values())))
         return self
@@ -104,6 +105,7 @@ class Inputs:
     @cached_property
     def redeliveries(self) -> DataFrame:
         """The incidents that count as redeliveries."""
+        self.require("occurrences", "invoices", "rule_lists")
         return occurrences.redeliveries(self.charged_incidents, self.carrier_names, self.rules)
 
     @cached_property

@@ -50,7 +50,7 @@ def redelivery_incidents(occurrences: DataFrame, settings: Settings) -> DataFram
 
 def departures_for(rows: DataFrame, invoices: DataFrame) -> DataFrame:
     """Departures that include all those the incidents in ``rows`` could match."""
-    return departures(narrowed_to(invoices, project(rows, nff="invoice_no")))
+    return departures(narrowed_to(invoices, "nff", rows, "invoice_no"))
 
 
 def nearest_departures(rows: DataFrame, departed: DataFrame, settings: Settings) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulbook.functions.periods import is_on, month_key, months_of
-from haulbook.operators.rollup import stacked
-from haulbook.sources.store import empty_table, read_stored, replace_partitions
+from haulbook.sources import files
+from haulbook.sources.store import read_stored, replace_partitions
 
 
 class BatchLog:
@@ -32,8 +32,7 @@ class BatchLog:
 
     def on(self, days: list[date]) -> DataFrame:
         """The rows of some days. Other months are not even listed."""
-        months = (
-            read_stored(self.spark, f"{self.path}/month_key={month}", self.schema)
-            for month in months_of(days)
-        )
-        return stacked([empty_table(self.spark, self.schema), *months]).where(is_on(days))
+        folders = (f"{self.path}/month_key={month}" for month in months_of(days))
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*present).where(is_on(days))

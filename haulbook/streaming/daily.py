@@ -17,7 +17,7 @@ from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.merging import MergedTable, replacing
 from haulbook.staging.fleet import FLEET_COUNTS, fleet
 from haulbook.staging.trips import TRIP_SUMS, all_trips, trip_facts
-from haulbook.streaming.runner import start_stream
+from haulbook.streaming.runner import small_state, start_stream
 
 
 class DayFigures:
@@ -63,7 +63,8 @@ class TripFigures(DayFigures):
             .withColumn("cost_per_kg", ratio("freight", "weight"))
             .withColumn("occupancy_pct", percent("weight", "capacity"))
         )
-        return start_stream(figures, self.replace, self.store, every)
+        with small_state(self.spark):
+            return start_stream(figures, self.replace, self.store, every)
 
 
 class FleetUse(DayFigures):
@@ -78,4 +79,5 @@ class FleetUse(DayFigures):
         """Follow both vehicle streams. A use waits in the state until its day has an offer."""
         counts = add_up(fleet(offered, used).where("carrier IS NOT NULL"), self.key, FLEET_COUNTS)
         figures = with_used_pct(counts.where("offered > 0"))
-        return start_stream(figures, self.replace, self.store, every)
+        with small_state(self.spark):
+            return start_stream(figures, self.replace, self.store, every)

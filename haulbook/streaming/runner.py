@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.sources.layouts import LAYOUTS
 
+SMALL_STATE_PARTITIONS = 8
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(
     spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None
@@ -31,3 +35,18 @@ def start_stream(
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", f"{store}/progress").start()
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give a stream started in this block few state partitions.
+
+    A stream keeps the shuffle partitions that it first started with, and commits a file for each in
+    every batch. The thousands that suit the batch jobs would swamp a state of a few rows per day.
+    """
+    usual = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, min(int(usual), SMALL_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, usual)

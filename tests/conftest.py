@@ -14,12 +14,19 @@ from haulbook.session import build_session
 from tests.odd_rows import odd_tables
 from tests.support import AS_IF_LARGE, configured, write_inputs
 
+# Tiny tables never run long enough to repay the optimising JIT compiler.
+SMALL_DATA = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    session = build_session("local[*]", SMALL_DATA)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -31,7 +31,7 @@ TOWNS = [
 ]
 POSTAL_CODES = ["1310100", "01310-100", "1310100.0", "07000000", "123456789", "0", "S/CEP", None]
 NAMES = ["SHOP", "shop ", f"BAR{WIDE_SPACE}", "BAR", "OWN PLANT", " own plant", "OWN LAB", "", None]
-LEGAL_NAMES = [*NAMES, 'BAR "DO ZÉ", LTDA', "TWO\nLINES", "BACK\\SLASH; ME"]
+LEGAL_NAMES = [*NAMES, 'BAR "DO ZÉ", LTDA', "TWO\nLINES", "CR\r\nLF\rCR", "BACK\\SLASH; ME"]
 PLATES = ["AAA-0001", " aaa 0001", "BBB0002", "-", "", None]
 VEHICLES = ["VAN", "VAN", "van", f"VAN{NBSP}", "TRUCK", "TOTAL", "TT", "", None]
 REASONS = [*["FORA DE HORARIO"] * 5, "fora de horario", "FORA DE HORÁRIO", "Água", "N/A", "", None]

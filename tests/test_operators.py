@@ -65,9 +65,9 @@ def test_a_hot_key_is_spread_over_tasks_and_keeps_every_row(spark, without_broad
 
 def test_rows_are_narrowed_only_by_a_side_that_fits_a_broadcast(spark, request):
     rows, wanted = spark.range(10), spark.range(3)
-    assert narrowed_to(rows, wanted).count() == 3
+    assert narrowed_to(rows, "id", wanted, "id").count() == 3
     request.getfixturevalue("without_broadcast")
-    assert narrowed_to(rows, wanted).count() == 10
+    assert narrowed_to(rows, "id", wanted, "id").count() == 10
 
 
 def test_numbers_run_on_across_partitions_in_code_point_order(spark, without_broadcast):

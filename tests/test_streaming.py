@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from haulbook.staging.inputs import Inputs
-from haulbook.statements import expand
+from haulbook.statements import statement
 from haulbook.streaming.cube import VolumeCube
 from haulbook.streaming.daily import FleetUse, TripFigures
 from haulbook.streaming.distinct import DeliveryCounts, RedeliveryCounts
@@ -17,52 +17,18 @@ from haulbook.streaming.matching import DepartureMatches
 from haulbook.streaming.runner import read_arrivals
 from tests.support import assert_matches_sql, checked_concurrently, rows_of, stopping, write_source
 
-# Each stream's class, streamed tables, static arguments, and the batch result that it must reach.
+# By the statement of the result it must reach: a stream's class, tables and static arguments.
 STREAMS = {
-    "trips": (
-        TripFigures,
-        ["trips", "trips_b"],
-        lambda static: [],
-        """SELECT operator, try_cast(period AS DATE) AS day, vehicles, weight, capacity, freight,
-                  stops, cost_per_kg, occupancy_pct
-           FROM {{trip_grains}} WHERE is_total AND operator != 'both' AND length(period) = 10""",
-    ),
-    "fleet": (
-        FleetUse,
-        ["fleet_offered", "fleet_used"],
-        lambda static: [],
-        """SELECT try_cast(period AS DATE) AS day, name AS carrier, offered, used, used_pct
-           FROM {{fleet_grains}} WHERE dimension = 'carrier' AND period != 'all'""",
-    ),
-    "deliveries": (
-        DeliveryCounts,
-        ["invoices"],
-        lambda static: [static.rules],
-        """SELECT operator, day, carrier_code, count(DISTINCT customer) AS deliveries
-           FROM {{delivery_rows}} GROUP BY ALL""",
-    ),
-    "redeliveries": (
+    "daily_trip_figures": (TripFigures, ["trips", "trips_b"], lambda static: []),
+    "daily_fleet_use": (FleetUse, ["fleet_offered", "fleet_used"], lambda static: []),
+    "daily_delivery_counts": (DeliveryCounts, ["invoices"], lambda static: [static.rules]),
+    "daily_redelivery_counts": (
         RedeliveryCounts,
         ["occurrences"],
         lambda static: [static.source("invoices"), static.rules],
-        """SELECT operator, day, carrier, count(*) AS occurrences,
-                  count(DISTINCT customer) AS redeliveries, sum(weight)::DOUBLE AS weight
-           FROM {{redelivery_rows}} GROUP BY ALL""",
-    ),
-    "cube": (
-        VolumeCube,
-        ["invoices"],
-        lambda static: [static.rules],
-        "SELECT * EXCLUDE (carrier_label, region) FROM {{national_volume_job}}",
-    ),
-    "matches": (
-        DepartureMatches,
-        ["occurrences", "invoices"],
-        lambda static: [],
-        """SELECT DISTINCT company, invoice_no, customer, day, day - gap_days AS departure_day,
-                  carrier_code, plate
-           FROM {{asof_departure}} WHERE gap_days IS NOT NULL""",
     ),
+    "volume_cells": (VolumeCube, ["invoices"], lambda static: [static.rules]),
+    "departure_matches": (DepartureMatches, ["occurrences", "invoices"], lambda static: []),
 }
 PARTS = 3
 
@@ -78,7 +44,7 @@ def replays(request, spark, folders, tmp_path_factory):
     root, folder = tmp_path_factory.mktemp("streams"), folders["odd"]
 
     def replay(name: str) -> None:
-        keeper, tables, static, expected = STREAMS[name]
+        keeper, tables, static = STREAMS[name]
         landing, store = root / name / "landing", str(root / name / "store")
 
         def run(kept) -> None:
@@ -99,7 +65,7 @@ def replays(request, spark, folders, tmp_path_factory):
 
         resumed = keeper(spark, store)
         run(resumed)
-        assert_matches_sql(resumed.read(), expand(expected), folder)
+        assert_matches_sql(resumed.read(), statement(name), folder)
 
     yield from checked_concurrently(request, replay)
 
