@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.operators.execution import materialize
+from haulbook.operators.execution import materialize_observing
 from haulbook.operators.rollup import side_by_side
 from haulbook.operators.rows import aliased, project
 from haulbook.reports.volume import DELIVERY_KEY
@@ -20,9 +20,9 @@ MONTH_END_FROM = 25
 def daily_deliveries(volume: DataFrame, rules: Rules) -> DataFrame:
     """Each region's deliveries on every calendar day, with the day's ``age`` before the latest."""
     deliveries = project(volume, *DELIVERY_KEY, region=region(rules)).distinct()
-    counts = materialize(deliveries.groupBy("region", "day").agg(*aliased(deliveries="count(*)")))
-    span = counts.agg(F.min("day"), F.max("day")).first()
-    first, last = (F.lit(day).cast("date") for day in span)
+    counted = deliveries.groupBy("region", "day").agg(*aliased(deliveries="count(*)"))
+    counts, span = materialize_observing(counted, first="min(day)", last="max(day)")
+    first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
     regions = counts.select("region").distinct()
     calendar = regions.withColumn("day", F.explode(F.sequence(first, last)))
     days = side_by_side(["region", "day"], counts, calendar)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.operators.execution import materialize
+from haulbook.operators.execution import materialize, materialize_observing
 from haulbook.operators.rollup import stacked
 from haulbook.operators.rows import aliased, project
 from haulbook.staging.customers import days_with_channel
@@ -22,6 +22,9 @@ CATEGORIES = ("operator", "carrier", "channel", "weekday")
 QUANTITIES = ("log_documents", "log_weight", "log_customer_rate")
 HASHED_FEATURES = 4096
 
+# Quantities are rounded to this step, so that the distinct examples do not grow with the history.
+LOG_STEP = 0.25
+
 # A customer's own failure rate is pulled towards this one, as if by so many earlier deliveries.
 PRIOR_RATE = 0.05
 PRIOR_DELIVERIES = 15
@@ -42,8 +45,9 @@ def examples(
         *aliased(carrier="min(carrier_code)", documents="count(*)", weight="sum(weight)")
     )
     failures = project(redeliveries, *DELIVERY, redelivered="true").distinct()
-    outcomes = materialize(visits.join(failures, list(DELIVERY), "left").fillna(False))
-    latest = F.lit(outcomes.agg(F.max("day")).first()[0]).cast("date")
+    labelled = visits.join(failures, ["customer", "day", "operator"], "left").fillna(False)
+    outcomes, seen = materialize_observing(labelled, latest="max(day)")
+    latest = F.lit(seen["latest"]).cast("date")
 
     earlier_days = (
         Window.partitionBy("customer")
@@ -57,6 +61,11 @@ def examples(
         .withColumn("failed", F.expr("count_if(redelivered AND NOT is_scored)").over(earlier_days))
     )
     relative_rate = f"(failed / {PRIOR_RATE}D + {PRIOR_DELIVERIES}) / (seen + {PRIOR_DELIVERIES})"
+    logarithms = {
+        "log_documents": "ln(documents)",
+        "log_weight": "log1p(greatest(double(weight), 0))",
+        "log_customer_rate": f"ln({relative_rate})",
+    }
     return project(
         history,
         *DELIVERY,
@@ -65,25 +74,25 @@ def examples(
         "channel",
         carrier="string(carrier)",
         weekday="string(dayofweek(day))",
-        log_documents="ln(documents)",
-        log_weight="log1p(greatest(double(weight), 0))",
-        log_customer_rate=f"ln({relative_rate})",
+        **{name: f"rint({value} / {LOG_STEP}) * {LOG_STEP}" for name, value in logarithms.items()},
     )
 
 
 def train(rows: DataFrame) -> PipelineModel:
     """Fit a logistic regression to the ``examples`` that are not scored.
 
-    One featureless success and one failure are added, so that there is a model, with finite odds,
-    even when history is empty or has a single outcome.
+    Equal examples are counted first, so the solver's passes do not read the history again. One
+    featureless success and one failure are added, so that there is a model, with finite odds, even
+    when history is empty or has a single outcome.
     """
     pair = rows.sparkSession.range(2, numPartitions=1)
     neutral = project(pair, redelivered="id = 1", **dict.fromkeys(QUANTITIES, "0D"))
-    training = stacked([rows.where("NOT is_scored"), neutral])
+    history = stacked([rows.where("NOT is_scored"), neutral])
+    training = materialize(history.groupBy(*CATEGORIES, *QUANTITIES, "redelivered").count())
     hasher = FeatureHasher(
         inputCols=[*CATEGORIES, *QUANTITIES], outputCol="features", numFeatures=HASHED_FEATURES
     )
-    regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4)
     labelled = training.withColumn("label", F.col("redelivered").cast("double"))
     return Pipeline(stages=[hasher, regression]).fit(labelled)
 

@@ -8,25 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.exact import ratio
-from haulbook.operators.execution import materialize
+from haulbook.operators.execution import materialize_observing
+from haulbook.operators.rollup import add_up
 from haulbook.operators.rows import aliased, project
+from haulbook.reports.volume import DELIVERY_KEY
 
 SEGMENTS = 5
 FEATURES = {"frequency": "log1p(deliveries)", "heaviness": "log1p(greatest(mean_weight, 0))"}
 
+# In standard deviations. The features are logarithms, so their range bounds the number of cells.
+GRID_STEP = 0.02
+
 Centre = tuple[float, float]
 
 
 def profiles(volume: DataFrame) -> DataFrame:
     """Each coded customer's deliveries and mean weight, and their standardised logarithms."""
-    totals = volume.where("customer_key != ''").groupBy("customer_key").agg(
-        *aliased(deliveries="count(DISTINCT day, carrier_key)", weight="sum(weight)")
-    )
-    customers = materialize(
-        project(totals, "customer_key", "deliveries", mean_weight=ratio("weight", "deliveries"))
+    visits = add_up(volume.where("customer_key != ''"), DELIVERY_KEY, ["weight"])
+    totals = visits.groupBy("customer_key").agg(
+        *aliased(deliveries="count(*)", mean_weight=ratio("sum(weight)", "count(*)"))
     )
     moments = {name: f"array(avg({raw}), stddev_pop({raw}))" for name, raw in FEATURES.items()}
-    scales = customers.agg(*aliased(**moments)).first().asDict()
+    customers, scales = materialize_observing(totals, **moments)
     return customers.withColumns(
         {
             name: (F.expr(FEATURES[name]) - mean) / spread if spread else F.lit(0.0)
@@ -40,18 +43,30 @@ def fit_centres(customers: DataFrame, segments: int = SEGMENTS) -> list[Centre]:
 
     Every centre has customers, and there are fewer than ``segments`` only if the profiles are.
     """
-    points = materialize(customers.groupBy(*FEATURES).count())
-    centres = [tuple(point) for point in points.drop("count").take(segments + 1)]
-    if len(centres) > segments:
-        clustering = KMeans(k=segments, weightCol="count", maxIter=60, tol=0.005, seed=1)
-        model = clustering.fit(points.withColumn("features", array_to_vector(F.array(*FEATURES))))
-        centres = _in_use(points, [tuple(centre.tolist()) for centre in model.clusterCenters()])
-        while len(centres) < segments:
-            worst_fit = points.orderBy(F.array_min(_distances(centres)).desc(), *FEATURES).first()
-            centres = _in_use(points, [*centres, tuple(worst_fit[: len(FEATURES)])])
+    centres = _in_use(customers, _cluster(customers, segments))
+    while 0 < len(centres) < segments:
+        misfits = project(customers, *FEATURES, misfit=F.array_min(_distances(centres)))
+        worst = misfits.where("misfit > 0").orderBy(F.desc("misfit"), *FEATURES).first()
+        if worst is None:
+            break
+        centres = _in_use(customers, [*centres, tuple(worst[name] for name in FEATURES)])
     return sorted(centres)
 
 
+def _cluster(customers: DataFrame, segments: int) -> list[Centre]:
+    """Cluster the cells of a fine grid, so that the passes do not read the customers again."""
+    grid = customers.groupBy(*(F.expr(f"floor({name} / {GRID_STEP}D)") for name in FEATURES))
+    means = F.array(*map(F.avg, FEATURES))
+    cells, seen = materialize_observing(
+        grid.agg(*aliased(mean=means, customers="count(*)")), size="count(*)"
+    )
+    if seen["size"] <= segments:
+        return [tuple(cell.mean) for cell in cells.collect()]
+    clustering = KMeans(k=segments, weightCol="customers", maxIter=60, tol=0.005, seed=1)
+    model = clustering.fit(project(cells, "customers", features=array_to_vector("mean")))
+    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+
+
 def centre_table(spark: SparkSession, centres: list[Centre]) -> DataFrame:
     """The centres as rows, in standardised units."""
     listed = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
@@ -74,6 +89,6 @@ def _distances(centres: list[Centre]) -> Column:
     return F.expr(f"CAST(array({', '.join(squares)}) AS ARRAY<DOUBLE>)")
 
 
-def _in_use(points: DataFrame, centres: list[Centre]) -> list[Centre]:
-    chosen = assign(points, centres).select("segment").distinct().collect()
+def _in_use(customers: DataFrame, centres: list[Centre]) -> list[Centre]:
+    chosen = assign(customers, centres).select("segment").distinct().collect()
     return [centres[row.segment] for row in sorted(chosen)]

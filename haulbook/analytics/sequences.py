@@ -12,14 +12,14 @@ from haulbook.operators.execution import materialize
 from haulbook.operators.joins import join_lookups
 from haulbook.operators.rollup import add_up
 from haulbook.operators.rows import aliased
-from haulbook.staging.invoices import INVOICE_KEY
+from haulbook.staging.invoices import BY_INVOICE, INVOICE_KEY
 
 EPISODE_GAP_DAYS = 7
 
 
 def invoice_attempts(departures: DataFrame) -> DataFrame:
     """The invoices that left on several days, with their waits and changes of carrier."""
-    in_order = Window.partitionBy(*INVOICE_KEY).orderBy("day")
+    in_order = Window.partitionBy(*BY_INVOICE).orderBy("day")
     steps = departures.withColumns(
         {
             "waited": F.datediff("day", F.lag("day").over(in_order)),

@@ -44,18 +44,38 @@ def _unpadded(cell: str) -> str:
     return f"btrim({cell}, '{_ASCII_SPACES}{_WIDE_SPACES}')"
 
 
+def _has_ends_within(cell: str, lowest: str, highest: str) -> str:
+    """Whether the first and last bytes are in an ASCII range. Far cheaper than a pattern."""
+    starts = f"{cell} >= '{lowest}' AND {cell} < '{chr(ord(highest) + 1)}'"
+    last_byte = f"substr(binary({cell}), -1)"
+    return f"{starts} AND {last_byte} >= binary('{lowest}') AND {last_byte} <= binary('{highest}')"
+
+
 def _trimmed(cell: str) -> str:
-    is_ascii = f"length({cell}) = octet_length({cell})"
-    return f"IF({is_ascii}, btrim({cell}, '{_ASCII_SPACES}'), {_unpadded(cell)})"
+    return f"IF({_has_ends_within(cell, '!', 'z')}, {cell}, {_unpadded(cell)})"
 
 
-def _number(cell: str) -> str:
+def _matching(cell: str, pattern: str) -> str:
+    """The trimmed text if all of it matches the pattern, else null."""
     return f"""CASE
-        WHEN {_is_exactly(cell, _NUMBER_PATTERN)} THEN try_cast({cell} AS {NUMBER_TYPE})
-        WHEN {_is_padded(cell, _NUMBER_PATTERN)} THEN try_cast({_unpadded(cell)} AS {NUMBER_TYPE})
+        WHEN {_is_exactly(cell, pattern)} THEN {cell}
+        WHEN {_is_padded(cell, pattern)} THEN {_unpadded(cell)}
     END"""
 
 
+def _number(cell: str) -> str:
+    return f"try_cast({_matching(cell, _NUMBER_PATTERN)} AS {NUMBER_TYPE})"
+
+
+def _bare_digits(cell: str) -> str:
+    """The number in a cell that holds nothing but digits, else null."""
+    is_likely = (
+        f"octet_length({cell}) <= 12 AND NOT contains({cell}, '.') "
+        f"AND {_has_ends_within(cell, '0', '9')}"
+    )
+    return f"IF({is_likely}, try_cast({cell} AS BIGINT), NULL)"
+
+
 def _without_float_suffix(cell: str) -> str:
     return rf"regexp_replace({_trimmed(cell)}, r'\.0\z', '')"
 
@@ -107,34 +127,20 @@ def double_amount(cell: str) -> Column:
 
 def code(cell: str) -> Column:
     """The whole number in a text cell: '123.0' and '00123' are 123, and '3.188' is null."""
-    return F.expr(
-        f"""CASE
-            WHEN {_is_exactly(cell, "[0-9]{1,12}")} THEN CAST({cell} AS BIGINT)
-            WHEN {_number(cell)} % 1 = 0 THEN CAST({_number(cell)} AS BIGINT)
-        END"""
-    )
+    whole = f"IF({_number(cell)} % 1 = 0, CAST({_number(cell)} AS BIGINT), NULL)"
+    return F.expr(f"coalesce({_bare_digits(cell)}, {whole})")
 
 
 def number_text(cell: str) -> Column:
     """The cell's number without needless zeros: '03' and '3.0' give '3', '2.50' gives '2.5'."""
     six_places = f"CAST({_number(cell)} AS STRING)"
     shortest = f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {six_places}))"
-    return F.expr(f"IF({_is_exactly(cell, '[1-9][0-9]{0,11}')}, {cell}, {shortest})")
+    return F.expr(f"IF({cell} >= '1' AND {_bare_digits(cell)} IS NOT NULL, {cell}, {shortest})")
 
 
 def day(cell: str) -> Column:
     """The real date in 'yyyy-MM-dd' text, ignoring a time after it."""
-    is_bare = (
-        f"octet_length({cell}) = 10 AND {cell} >= '{FIRST_DAY}' AND {cell} <= '{LAST_DAY}' "
-        f"AND instr({cell}, '-') = 5 AND substr({cell}, 8, 1) = '-' "
-        f"AND contains('0123456789', substr({cell}, 10))"
-    )
-    return F.expr(
-        f"""try_cast(CASE
-            WHEN {is_bare} THEN {cell}
-            WHEN {_is_padded(cell, _DAY_PATTERN)} THEN left({_unpadded(cell)}, 10)
-        END AS DATE)"""
-    )
+    return F.expr(f"try_cast({_matching(cell, _DAY_PATTERN)} AS DATE)")
 
 
 def day_or_serial(cell: str) -> Column:

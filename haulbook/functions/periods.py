@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ALL = "all"
@@ -45,10 +45,9 @@ def period_day() -> Column:
     return F.when(is_day(), F.expr("CAST(period AS DATE)"))
 
 
-def days_in(rows: DataFrame, offsets: Iterable[int] = (0,)) -> list[date]:
-    """The days that lie so many days from a row's day. The calendar bounds their number."""
-    present = [row.day for row in rows.select("day").distinct().collect()]
-    return sorted({day + timedelta(offset) for offset in offsets for day in present})
+def days_within(days: Iterable[date], before: int = 0, after: int = 0) -> list[date]:
+    """The days, with those up to so many days before or after one of them."""
+    return sorted({day + timedelta(step) for day in days for step in range(-before, after + 1)})
 
 
 def months_of(days: Iterable[date]) -> list[str]:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.periods import is_day, is_month, month_key, period_day
-from haulbook.jobs.volume import national_volume_job
+from haulbook.jobs.volume import encoded_cube
 from haulbook.operators.execution import materialize, new_workspace, run_together
-from haulbook.operators.rollup import BOTH, side_by_side, stacked
+from haulbook.operators.rollup import BOTH, add_up, side_by_side, stacked
 from haulbook.operators.rows import project
 from haulbook.reports import quality, redeliveries, trips
 from haulbook.settings import DEFAULTS, Settings
@@ -53,7 +53,7 @@ def report_reconciliation(
     sides = run_together(
         spark,
         {
-            "volume": lambda: _volume_check(inputs, national_volume_job(spark, folder)),
+            "volume": lambda: _volume_check(inputs),
             "others": lambda: materialize(_distribution_checks(inputs)),
         },
     )
@@ -65,11 +65,14 @@ def _check(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
     return months.selectExpr(f"'{name}' AS check_name", "*")
 
 
-def _volume_check(inputs: Inputs, cube: DataFrame) -> DataFrame:
+def _volume_check(inputs: Inputs) -> DataFrame:
+    facts, dimensions = encoded_cube(inputs, output=None)
+    calendar = dimensions.codes("day", "day_code")
+    stored_days = add_up(facts, ["day_code"], ["invoices"]).join(calendar, "day_code")
     return _check(
         "volume_rows",
         project(inputs.volume, month_key=month_key(), expected="1L"),
-        project(cube, month_key=month_key(), actual="invoices"),
+        project(stored_days, month_key=month_key(), actual="invoices"),
     )
 
 
@@ -80,7 +83,8 @@ def _distribution_checks(inputs: Inputs) -> DataFrame:
     reasons = redeliveries.by_reason(failed).where(of_both & is_month() & late)
     bands = redeliveries.by_weight_band(failed, settings).where(of_both)
     served = inputs.deliveries.select(*DELIVERY).distinct()
-    rates = redeliveries.rate(failed, inputs.deliveries).where(of_both & is_day())
+    delivery_days = redeliveries.daily_deliveries(inputs.deliveries)
+    rates = redeliveries.rate(failed, delivery_days).where(of_both & is_day())
     identified = inputs.trips.where("trip_id IS NOT NULL")
     vehicle_lines = of_both & is_month() & F.expr("NOT is_total")
     grains = trips.operator_grains(inputs.trip_facts).where(vehicle_lines)

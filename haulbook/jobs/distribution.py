@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.periods import is_all
 from haulbook.jobs.runlog import logged_run
-from haulbook.operators.execution import materialize, run_together
+from haulbook.operators.execution import materialize_all
 from haulbook.operators.rollup import BOTH, OPERATORS, for_each, side_by_side
 from haulbook.operators.rows import project
 from haulbook.reports import fleet, geography, orders, periods, plates, quality, redeliveries, trips
@@ -53,36 +52,36 @@ def distribution_report_job(
         return headline(stored)
 
 
-def _shared_tables(inputs: Inputs) -> dict[str, DataFrame]:
-    """What several reports read, reduced as far as all of them allow and computed only once."""
-    shared = {
-        "trips": trips.condensed(inputs.trip_facts),
-        "fleet": fleet.condensed(inputs.fleet),
-        "charged": inputs.charged_incidents,
-        "names": inputs.carrier_names,
-        "channels": inputs.channels,
-        "served": inputs.deliveries.select(*DELIVERY, *plates.VEHICLE).distinct(),
-    }
-    return run_together(inputs.spark, {n: partial(materialize, rows) for n, rows in shared.items()})
-
-
 def _report_builders(inputs: Inputs) -> dict[str, Callable[[], DataFrame]]:
-    """The stored tables by name, the slowest first."""
-    rules, settings, shared = inputs.rules, inputs.settings, _shared_tables(inputs)
-    facts, vehicles = shared["trips"], shared["fleet"]
-    served, channels = shared["served"], shared["channels"]
-    charged, names = shared["charged"], shared["names"]
-    failed = materialize(occurrences.redeliveries(charged, names, rules))
-    plate_days = materialize(plates.plate_deliveries(failed, served))
+    """The stored tables by name, the slowest first.
+
+    What several of them read is computed once, reduced as far as all its readers allow.
+    """
+    rules, settings = inputs.rules, inputs.settings
+    charged, served, names, channels, facts, vehicles = materialize_all(
+        inputs.charged_incidents,
+        inputs.deliveries.select(*DELIVERY, *plates.VEHICLE).distinct(),
+        inputs.carrier_names,
+        inputs.channels,
+        trips.condensed(inputs.trip_facts),
+        fleet.condensed(inputs.fleet),
+    )
+    countable = occurrences.redeliveries(charged, names, rules)
+    failed, carrier_days, channel_days, plate_days = materialize_all(
+        countable,
+        redeliveries.daily_deliveries(served, "carrier"),
+        redeliveries.daily_channel_deliveries(served, channels),
+        plates.plate_deliveries(countable, redeliveries.count_by_day(served, *plates.VEHICLE)),
+    )
     return {
-        "geo_daily": lambda: geography.daily(inputs.source("invoices"), rules, settings),
         "redelivery_by_plate": lambda: plates.by_plate(failed, plate_days),
+        "geo_daily": lambda: geography.daily(inputs.source("invoices"), rules, settings),
         "redelivery_by_channel": lambda: redeliveries.by_channel(
-            failed, served, channels, settings
+            failed, channel_days, channels, settings
         ),
-        "delivery_counts": lambda: redeliveries.delivery_counts(served, channels),
-        "redelivery_rate": lambda: redeliveries.rate(failed, served),
-        "redelivery_by_carrier": lambda: redeliveries.by_carrier(failed, served),
+        "delivery_counts": lambda: redeliveries.delivery_counts(carrier_days, channel_days),
+        "redelivery_rate": lambda: redeliveries.rate(failed, channel_days),
+        "redelivery_by_carrier": lambda: redeliveries.by_carrier(failed, carrier_days),
         "redelivery_by_reason": lambda: redeliveries.by_reason(failed),
         "redelivery_by_carrier_reason": lambda: redeliveries.by_carrier_reason(failed),
         "redelivery_weight_band": lambda: redeliveries.by_weight_band(failed, settings),

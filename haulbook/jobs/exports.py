@@ -16,7 +16,7 @@ from haulbook.operators.rows import aliased, project
 from haulbook.reports import fleet, geography, periods, redeliveries, trips
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources import files
-from haulbook.sources.store import read_stored, write_table
+from haulbook.sources.store import balanced, dealt_out, read_stored, write_table
 from haulbook.staging.inputs import Inputs
 
 # The published form of each record set. Its readers declare this schema instead of inferring one.
@@ -52,6 +52,7 @@ CONTROL_COLUMNS = {
 }
 
 SERIES_SCHEMA = "series string, day date, month_key string, figure double"
+SERIES_FOLDERS = ("series", "month_key")
 
 
 def record_set_export(
@@ -66,9 +67,10 @@ def record_set_export(
         "trips", "trips_b", "occurrences", "invoices", "fleet_offered", "fleet_used", "rule_lists"
     )
     failed = materialize(inputs.redeliveries.drop("invoice_no", "plate"))
+    carrier_days = redeliveries.daily_deliveries(inputs.deliveries, "carrier")
     builders = {
         "geo_daily": lambda: geography.daily(inputs.source("invoices"), inputs.rules, settings),
-        "redelivery_by_carrier": lambda: redeliveries.by_carrier(failed, inputs.deliveries),
+        "redelivery_by_carrier": lambda: redeliveries.by_carrier(failed, carrier_days),
         "redelivery_weight_band": lambda: redeliveries.by_weight_band(failed, settings),
         "trip_grains": lambda: trips.operator_grains(inputs.trip_facts),
         "fleet_grains": lambda: fleet.grains(inputs.fleet),
@@ -96,7 +98,8 @@ def write_record_set(report: DataFrame, output: str, name: str) -> None:
         records = report.where(is_day()).withColumn("month_key", month_key(period_day()))
     else:
         records = report.withColumn("month_key", month_key())
-    write_table(published(records), f"{output}/{name}", ["month_key"], "json")
+    by_month = balanced(published(records), "month_key")
+    write_table(by_month, f"{output}/{name}", ["month_key"], "json")
 
 
 def read_record_set(
@@ -122,7 +125,7 @@ def latest_month_series(
     inputs = Inputs(spark, folder, settings)
     utilisation = fleet.utilisation(inputs.fleet, settings)
     series = periods.day_series(inputs.trip_facts, inputs.redeliveries, utilisation)
-    write_table(series, path, ["series", "month_key"])
+    write_table(dealt_out(series, *SERIES_FOLDERS), path, SERIES_FOLDERS)
     return read_month_series(spark, path)
 
 

@@ -17,7 +17,7 @@ from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.headers import MissingColumns
 from haulbook.sources.layouts import LAYOUTS, MANIFESTS, ORDERS_PLANNED, TRIPS
 from haulbook.sources.sheets import read_sheets
-from haulbook.sources.store import write_table
+from haulbook.sources.store import balanced, write_table
 from haulbook.staging.manifests import MANIFEST_AMOUNTS, manifests
 from haulbook.staging.orders import vehicle_orders
 from haulbook.staging.trips import trips_of_a
@@ -61,7 +61,7 @@ def ingest_trip_sheets(
 ) -> DataFrame:
     """Store operator a's schedule sheets as the table ``trips``, divided by month."""
     typed = trips_of_a(read_sheets(spark, sheets, TRIPS), settings).drop("operator")
-    by_month = typed.withColumn("month_key", month_key())
+    by_month = balanced(typed.withColumn("month_key", month_key()), "month_key")
     stored = write_table(by_month, f"{output}/trips", ["month_key"])
     return published(stored.drop("month_key"))
 

@@ -7,19 +7,20 @@ compared with the stored match, and never with the departures that it has alread
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.cells import NO_PLATE
-from haulbook.functions.periods import days_in, is_on, month_key, months_of
-from haulbook.operators.execution import materialize
+from haulbook.functions.periods import days_within, is_on, month_key, months_of
+from haulbook.operators.execution import materialize, materialize_with_days
 from haulbook.operators.rollup import stacked
 from haulbook.operators.rows import first_per_key, project
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.merging import MergedTable
-from haulbook.staging.invoices import departures
+from haulbook.staging.invoices import BY_INVOICE, departures
 from haulbook.staging.occurrences import (
     OCCURRENCE_KEY,
     departures_for,
@@ -31,6 +32,7 @@ MATCH_SCHEMA = (
     "company string, invoice_no bigint, customer bigint, day date, gap_days int, row_no bigint, "
     "carrier_code bigint, plate string, month_key string"
 )
+_BY_KEY = (*BY_INVOICE, "day")
 _ATTRIBUTION = ("gap_days", "carrier_code", "plate")
 _RANK = "struct(gap_days IS NULL, gap_days, row_no)"
 
@@ -51,48 +53,40 @@ class MatchStore:
         """Every stored key with ``gap_days``, ``carrier_code`` and ``plate``, matched or not."""
         return self.table.read().select(*OCCURRENCE_KEY, *_ATTRIBUTION)
 
-    def for_new_occurrences(self, keys: DataFrame, departed: DataFrame) -> DataFrame:
-        """Candidates that enter ``occurrence_keys``, each with its match among ``departed``."""
-        unmatched = keys.withColumn("plate", F.lit(NO_PLATE))
-        return stacked([nearest_departures(keys, departed, self.settings), unmatched])
-
-    def for_new_departures(self, departed: DataFrame) -> DataFrame:
-        """Candidates among ``departed`` for the stored keys, read from nearby months only."""
-        window = range(self.settings.departure_window_days + 1)
-        reachable = self._stored_on(days_in(departed, window))
-        return nearest_departures(reachable, departed, self.settings)
+    def reachable_from(self, departure_days: Iterable[date]) -> DataFrame:
+        """The stored rows that departures on these days could match, read from nearby months."""
+        days = days_within(departure_days, after=self.settings.departure_window_days)
+        return self.table.read(months_of(days)).where(is_on(days))
 
-    def upsert(self, candidates: DataFrame) -> None:
-        """Keep for each key the best of its stored match and its candidates."""
-        self.table.merge(candidates.withColumn("month_key", month_key()), _best_match_wins)
+    def match(self, keys: DataFrame, departed: DataFrame) -> None:
+        """Store ``occurrence_keys``, each with the best of its stored match and ``departed``."""
+        unmatched = keys.withColumn("plate", F.lit(NO_PLATE))
+        self._keep_best(stacked([nearest_departures(keys, departed, self.settings), unmatched]))
 
     def enter(self, occurrences: DataFrame, invoices: DataFrame) -> None:
         """Store occurrence rows with their matches among the invoice rows known so far."""
         rows = incidents(occurrences)
-        self.upsert(self.for_new_occurrences(occurrence_keys(rows), departures_for(rows, invoices)))
+        self.match(occurrence_keys(rows), departures_for(rows, invoices))
 
     def restate(self, late_invoices: DataFrame) -> DataFrame:
         """Apply late invoice rows, and return the old and new values of each match that changed."""
-        candidates = materialize(self.for_new_departures(materialize(departures(late_invoices))))
-        stored = self._stored_on(days_in(candidates))
-        changed = " OR ".join(f"old_{name} IS DISTINCT FROM new_{name}" for name in _ATTRIBUTION)
-        corrections = materialize(
-            _labelled(stored, "old")
-            .join(_labelled(candidates, "new"), list(OCCURRENCE_KEY))
-            .where(f"new_rank < old_rank AND ({changed})")
-            .drop("old_rank", "new_rank")
+        departed, days = materialize_with_days(departures(late_invoices))
+        stored = self.reachable_from(days)
+        candidates = nearest_departures(stored, departed, self.settings)
+        old = {f"old_{name}": name for name in _ATTRIBUTION}
+        better = materialize(
+            project(stored, *OCCURRENCE_KEY, **old, old_rank=_RANK)
+            .join(candidates, list(_BY_KEY))
+            .where(f"{_RANK} < old_rank")
         )
-        self.upsert(candidates)
-        return corrections
+        self._keep_best(better.select(*candidates.columns))
+        changed = " OR ".join(f"old_{name} IS DISTINCT FROM {name}" for name in _ATTRIBUTION)
+        new = {f"new_{name}": name for name in _ATTRIBUTION}
+        return project(better.where(changed), *OCCURRENCE_KEY, *old, **new)
 
-    def _stored_on(self, days: list[date]) -> DataFrame:
-        return self.table.read().where(F.col("month_key").isin(months_of(days)) & is_on(days))
-
-
-def _labelled(matches: DataFrame, side: str) -> DataFrame:
-    columns = {f"{side}_{name}": name for name in _ATTRIBUTION}
-    return project(matches, *OCCURRENCE_KEY, **columns, **{f"{side}_rank": _RANK})
+    def _keep_best(self, candidates: DataFrame) -> None:
+        self.table.merge(candidates.withColumn("month_key", month_key()), _best_match_wins)
 
 
 def _best_match_wins(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    return first_per_key(stored.unionByName(candidates), [*OCCURRENCE_KEY, "month_key"], _RANK)
+    return first_per_key(stored.unionByName(candidates), [*_BY_KEY, "month_key"], _RANK)

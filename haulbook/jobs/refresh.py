@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.exact import published
-from haulbook.functions.periods import days_in, is_on
+from haulbook.functions.periods import is_on
 from haulbook.operators.rollup import add_up, stacked
 from haulbook.reports.volume import DELIVERY_KEY, VOLUME_FIGURES, VOLUME_SUMS
 from haulbook.sources import files
 from haulbook.sources.headers import SourceError
 from haulbook.sources.layouts import INVOICES
 from haulbook.sources.rules import Rules
-from haulbook.sources.store import read_stored, replace_partitions, write_table
+from haulbook.sources.store import dealt_out, read_stored, replace_partitions, write_table
 from haulbook.sources.tables import conform
 from haulbook.staging.volume import VOLUME_COLUMNS, volume
 
@@ -101,7 +101,7 @@ class DailyVolume:
             {name: F.col(name).cast("decimal(38, 6)") for name in ("weight", "goods_value")}
         )
         stored = write_table(widened.sortWithinPartitions("day"), self._deliveries_path(number))
-        return [str(day) for day in days_in(stored)]
+        return sorted(str(row.day) for row in stored.select("day").distinct().collect())
 
     def _rebuild(self, days: set[str], loads: dict[str, dict]) -> None:
         sharing = {number: days.intersection(load["days"]) for number, load in loads.items()}
@@ -120,4 +120,4 @@ class DailyVolume:
         counted = deliveries.withColumn("deliveries", F.lit(1))
         totals = add_up(counted, ["day", "company"], VOLUME_FIGURES)
         labelled = totals.withColumn("last_load", F.expr(f"map({paired})[day]"))
-        replace_partitions(published(labelled), f"{self.store}/totals", ["day"], all_small=True)
+        replace_partitions(dealt_out(published(labelled), "day"), f"{self.store}/totals", ["day"])

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 import time
 import traceback
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from haulbook.functions.exact import published
 from haulbook.operators.execution import new_workspace, run_together
@@ -49,10 +50,12 @@ class Run(logging.Handler):
         log.info("%s: %s", self.job, ", ".join(f"{k} {v}" for k, v in figures.items()))
         self.figures.update(figures)
 
-    def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, table: DataFrame) -> DataFrame:
         """Replace a table of the output folder, and return it as stored."""
-        stored = write_table(published(table), f"{self.output}/{name}", partition_by)
-        self.row_counts[name] = stored.count()
+        written = Observation()
+        counted = published(table).observe(written, F.count("*").alias("rows"))
+        stored = write_table(counted, f"{self.output}/{name}")
+        self.row_counts[name] = written.get["rows"]
         log.info("%s: wrote %d rows to %s", self.job, self.row_counts[name], name)
         return stored
 

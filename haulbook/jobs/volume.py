@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.jobs.runlog import Run, logged_run
-from haulbook.operators.execution import materialize, run_together
+from haulbook.operators.execution import materialize, materialize_all, run_together
+from haulbook.operators.rollup import stacked
 from haulbook.operators.rows import aliased
 from haulbook.reports import cube, quality, volume
 from haulbook.sources.rules import Rules
@@ -31,7 +32,7 @@ def national_volume_job(spark: SparkSession, folder: str, output: str | None = N
         done = run_together(
             spark,
             {
-                "cube": lambda: store_cube(run, cells, rules),
+                "cube": lambda: _store_cube(run, cells, rules),
                 "doubts": lambda: _report_doubts(run, all_cells, rules),
                 "totals": lambda: run.note(**volume.totals(cells).first().asDict()),
             },
@@ -41,21 +42,30 @@ def national_volume_job(spark: SparkSession, folder: str, output: str | None = N
 
 def volume_encoded(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store just the cube and its dimensions, and return the cube with integer codes for text."""
-    with logged_run(spark, "volume_encoded", output) as run:
-        inputs = Inputs(spark, folder)
+    facts, _ = encoded_cube(Inputs(spark, folder), output)
+    return facts
+
+
+def encoded_cube(inputs: Inputs, output: str | None) -> tuple[DataFrame, cube.Dimensions]:
+    """Run just the steps of the volume job that store the cube, and return it as stored."""
+    with logged_run(inputs.spark, "volume_encoded", output) as run:
         cells = cube.cube_cells(inputs.volume)
         run.begin()
-        facts, _ = store_cube(run, materialize(cells), inputs.rules)
-        return facts
+        return _store_cube(run, materialize(cells), inputs.rules)
 
 
-def store_cube(run: Run, cells: DataFrame, rules: Rules) -> tuple[DataFrame, cube.Dimensions]:
+def _store_cube(run: Run, cells: DataFrame, rules: Rules) -> tuple[DataFrame, cube.Dimensions]:
     """Write the dimensions, then the facts coded by them; return both as stored."""
+    places, carrier_days = materialize_all(
+        cells.select(*cube.LOCATION).distinct(),
+        cells.select(*cube.FACT_CODES, *cube.CARRIER).distinct(),
+    )
+    texts = stacked([places, carrier_days])
     stored = run.write_all(
         {
-            "volume_carriers": lambda: cube.carriers(cells),
-            "volume_locations": lambda: cube.locations(cells, rules),
-            "volume_dictionaries": lambda: cube.dictionaries(cells, rules),
+            "volume_carriers": lambda: cube.carriers(carrier_days),
+            "volume_locations": lambda: cube.locations(places, rules),
+            "volume_dictionaries": lambda: cube.dictionaries(texts, rules),
         }
     )
     dimensions = cube.Dimensions(*stored.values())

@@ -6,10 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from datetime import date
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from haulbook.operators.rows import aliased
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
@@ -44,6 +48,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observing(
+    rows: DataFrame, **aggregates: Column | str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, also giving aggregates of bounded size that need no second pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *aliased(**aggregates))), observation.get
+
+
+def materialize_with_days(rows: DataFrame) -> tuple[DataFrame, list[date]]:
+    """Like ``materialize``, also giving the rows' distinct days, which the calendar bounds."""
+    kept, seen = materialize_observing(rows, days="collect_set(day)")
+    return kept, sorted(seen["days"])
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later joins are planned by its true size."""
     path = new_workspace(rows.sparkSession, "table")
@@ -61,3 +79,9 @@ def run_together(
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in running.items()}
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent tables at the same time."""
+    actions = {str(n): partial(materialize, rows) for n, rows in enumerate(tables)}
+    return list(run_together(tables[0].sparkSession, actions).values())

@@ -4,30 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.operators.rows import aliased, project
+
 # A key is spread over all shuffle partitions if it may hold this share of the rows.
 HOT_SHARE = 0.005
 
+# A bitmap takes one bit per key, so it still thins rows out for a table this many times too large.
+BITMAP_REACH = 50
+_BYTES_PER_WORD = 24
+
 Lookup = tuple[DataFrame, Sequence[str]]
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_size(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Catalyst's size estimate is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_size(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 def narrowed_to(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
-    """Drop rows whose ``key`` is no ``wanted_key`` of ``wanted``, if that needs no shuffle.
+    """Drop rows whose ``key`` is no ``wanted_key`` of ``wanted``, as far as that needs no shuffle.
 
-    This only saves work ahead of a join on the same key. If ``wanted`` is too large to broadcast,
-    all rows are returned and the join drops them.
+    This only saves work ahead of a join on the same key, which drops the rest. Few keys are
+    broadcast as they are. More are hashed into a bitmap of the size that may be broadcast, and
+    if they would fill even that, all rows are returned. The two keys must be of one type.
     """
-    if not fits_broadcast(wanted):
+    size, limit = _estimated_size(wanted), _broadcast_limit(rows.sparkSession)
+    keys = project(wanted, **{key: wanted_key})
+    if size <= limit:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    if size > limit * BITMAP_REACH:
         return rows
-    return rows.join(F.broadcast(wanted.selectExpr(f"{wanted_key} AS {key}")), key, "left_semi")
+    word = f"pmod(shiftright(xxhash64({key}), 6), {max(1, limit // _BYTES_PER_WORD)})"
+    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    bitmap = keys.groupBy(*aliased(word_no=word)).agg(*aliased(word=f"bit_or({bit})"))
+    is_marked = F.expr(f"{word} = word_no AND word & {bit} != 0")
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:

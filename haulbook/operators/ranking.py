@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.operators.execution import materialize
+from haulbook.operators.rows import aliased, project
 
 Order = Sequence[Column | str]
 
@@ -21,22 +22,33 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, size: in
     return rows.withColumn("position", position).where(f"position <= {size}")
 
 
+def _sorted_into_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows with the ``slice`` of a distributed sort and a ``mark`` that counts up within it.
+
+    They are stored, because a second sort could choose other cuts.
+    """
+    marks = {"slice": F.spark_partition_id(), "mark": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(marks))
+
+
+def _extents(ordered: DataFrame, *by: str) -> DataFrame:
+    return ordered.groupBy(*by, "slice").agg(*aliased(first_mark="min(mark)", size="count(*)"))
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 0 without gaps. ``order`` must leave no ties.
 
-    A distributed sort cuts the rows into slices, and each slice starts where the one before it
-    ends. The sorted rows are stored first, because a second sort could choose other cuts.
+    Each slice of the sort starts where the one before it ends, so only their sizes are collected.
     """
-    marks = {"slice": F.spark_partition_id(), "mark": F.monotonically_increasing_id()}
-    ordered = materialize(rows.orderBy(*order).withColumns(marks))
-    slices = sorted(ordered.groupBy("slice").agg(F.min("mark"), F.count("*")).collect())
-    shifts = [0] * (slices[-1][0] + 1 if slices else 1)
+    ordered = _sorted_into_slices(rows, order)
+    slices = sorted(_extents(ordered).collect())
+    shifts = [0] * (slices[-1].slice + 1 if slices else 1)
     start = 0
     for index, first_mark, size in slices:
         shifts[index] = start - first_mark
         start += size
     shift = f"array({', '.join(f'{value}L' for value in shifts)})[slice]"
-    return ordered.withColumn(name, F.expr(f"mark + {shift}")).drop(*marks)
+    return project(ordered, *rows.columns, **{name: f"mark + {shift}"})
 
 
 def number_within(
@@ -44,13 +56,12 @@ def number_within(
 ) -> DataFrame:
     """Number the rows of each group from ``first``.
 
-    A group may be of any size. Their starts are broadcast, so the number of groups must be bounded,
-    as that of periods or of fixed labels is.
+    A group may be of any size. Its start in each slice is broadcast, so the number of groups must
+    be bounded, as that of periods or of fixed labels is.
     """
-    numbered = number_rows(rows, [*groups, *order], name)
-    starts = numbered.groupBy(*groups).agg(F.min(name).alias("group_start"))
-    return (
-        numbered.join(F.broadcast(starts), list(groups))
-        .withColumn(name, F.expr(f"{name} - group_start + {first}"))
-        .drop("group_start")
-    )
+    ordered = _sorted_into_slices(rows, [*groups, *order])
+    so_far = F.sum("size").over(Window.partitionBy(*groups).orderBy("slice"))
+    shift = so_far + F.expr(f"{first} - size - first_mark")
+    shifts = project(_extents(ordered, *groups), *groups, "slice", shift=shift)
+    shifted = ordered.join(F.broadcast(shifts), [*groups, "slice"])
+    return project(shifted, *rows.columns, **{name: "mark + shift"})

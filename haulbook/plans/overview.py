@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.exact import published
-from haulbook.operators.execution import materialize, run_together
+from haulbook.operators.execution import materialize, materialize_all
 from haulbook.reports import fleet, geography, periods, redeliveries, reviews
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.staging.fleet import vehicles
@@ -23,7 +23,8 @@ def available_periods(spark: SparkSession, folder: str, settings: Settings = DEF
 def period_kpis(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One line of trip, redelivery and fleet figures for every selectable operator and period."""
     inputs = Inputs(spark, folder, settings)
-    counts = redeliveries.counts(inputs.redeliveries, inputs.deliveries)
+    delivery_days = redeliveries.daily_deliveries(inputs.deliveries)
+    counts = redeliveries.counts(inputs.redeliveries, delivery_days)
     utilisation = fleet.utilisation(inputs.fleet, settings)
     return published(periods.kpis(inputs.trip_facts, counts, utilisation))
 
@@ -42,19 +43,15 @@ def target_review_report(
     inputs = Inputs(spark, folder, settings).require(
         "trips", "trips_b", "invoices", "occurrences", "customer_registry", "rule_lists"
     )
-    causes = inputs.redeliveries.select(*DELIVERY, "reason", "weight")
-    failed, served, areas = run_together(
-        spark,
-        {
-            "failed": lambda: materialize(causes),
-            "served": lambda: materialize(inputs.deliveries.select(*DELIVERY).distinct()),
-            "areas": lambda: geography.daily(inputs.source("invoices"), inputs.rules, settings),
-        },
-    ).values()
+    failed, channel_days, areas = materialize_all(
+        inputs.redeliveries.select(*DELIVERY, "reason", "weight"),
+        redeliveries.daily_channel_deliveries(inputs.deliveries, inputs.channels),
+        geography.area_deliveries(inputs.source("invoices"), inputs.rules, settings),
+    )
     return reviews.target_review(
         inputs.trip_facts,
-        redeliveries.counts(failed, served),
-        redeliveries.by_channel(failed, served, inputs.channels, settings),
+        redeliveries.counts(failed, channel_days),
+        redeliveries.by_channel(failed, channel_days, inputs.channels, settings),
         redeliveries.by_weight_band(failed, settings),
         areas,
         settings,

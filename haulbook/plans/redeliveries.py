@@ -14,13 +14,17 @@ from haulbook.staging.inputs import Inputs
 def redelivery_rate(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Redeliveries as a share of deliveries per operator and period, with each day's month."""
     inputs = Inputs(spark, folder, settings)
-    return published(redeliveries.rate(inputs.redeliveries, inputs.deliveries))
+    delivery_days = redeliveries.daily_deliveries(inputs.deliveries)
+    return published(redeliveries.rate(inputs.redeliveries, delivery_days))
 
 
 def delivery_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Deliveries by carrier and by sales channel: the denominators of the redelivery rates."""
     inputs = Inputs(spark, folder, settings)
-    return redeliveries.delivery_counts(inputs.deliveries, inputs.channels)
+    return redeliveries.delivery_counts(
+        redeliveries.daily_deliveries(inputs.deliveries, "carrier"),
+        redeliveries.daily_channel_deliveries(inputs.deliveries, inputs.channels),
+    )
 
 
 def redelivery_by_carrier(
@@ -28,7 +32,8 @@ def redelivery_by_carrier(
 ) -> DataFrame:
     """Each carrier's redeliveries, deliveries and rate per operator and period."""
     inputs = Inputs(spark, folder, settings)
-    return published(redeliveries.by_carrier(inputs.redeliveries, inputs.deliveries))
+    carrier_days = redeliveries.daily_deliveries(inputs.deliveries, "carrier")
+    return published(redeliveries.by_carrier(inputs.redeliveries, carrier_days))
 
 
 def redelivery_by_reason(
@@ -70,15 +75,17 @@ def redelivery_by_channel(
 ) -> DataFrame:
     """Redelivery count, weight and rate by sales channel, with the out-of-hours part."""
     inputs = Inputs(spark, folder, settings)
+    channel_days = redeliveries.daily_channel_deliveries(inputs.deliveries, inputs.channels)
     return published(
-        redeliveries.by_channel(inputs.redeliveries, inputs.deliveries, inputs.channels, settings)
+        redeliveries.by_channel(inputs.redeliveries, channel_days, inputs.channels, settings)
     )
 
 
 def plate_deliveries(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily deliveries of the vehicles that ever had a redelivery."""
     inputs = Inputs(spark, folder, settings)
-    return plates.plate_deliveries(inputs.redeliveries, inputs.deliveries)
+    vehicle_days = redeliveries.daily_deliveries(inputs.deliveries, *plates.VEHICLE)
+    return plates.plate_deliveries(inputs.redeliveries, vehicle_days)
 
 
 def redelivery_by_plate(
@@ -87,7 +94,8 @@ def redelivery_by_plate(
     """Vehicles and reasons ranked by redeliveries and rate, per operator and period."""
     inputs = Inputs(spark, folder, settings)
     failed = materialize(inputs.redeliveries.drop("invoice_no", "carrier_code", "weight"))
-    return plates.by_plate(failed, plates.plate_deliveries(failed, inputs.deliveries))
+    vehicle_days = redeliveries.daily_deliveries(inputs.deliveries, *plates.VEHICLE)
+    return plates.by_plate(failed, plates.plate_deliveries(failed, vehicle_days))
 
 
 def plate_filter_values(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from haulbook.functions import cells
 from haulbook.functions.text import mapped, town_title
 from haulbook.operators.execution import materialize
+from haulbook.operators.rollup import add_up
 from haulbook.operators.rows import aliased, project, with_required
 from haulbook.settings import Settings
 from haulbook.sources.rules import Rules
@@ -18,11 +19,15 @@ from haulbook.staging.invoices import is_of_company
 log = logging.getLogger(__name__)
 
 NO_ZONE = "Sem CEP"
+PLACE = ("operator", "day", "block", "area")
 
 
-def _addresses(invoices: DataFrame, settings: Settings) -> DataFrame:
-    at_home = invoices.where(F.col("uf") == settings.home_state)
-    return project(at_home, "*", city=cells.clean("cidade"), postal=cells.postal_code("cod_cep"))
+def _at_home(invoices: DataFrame, settings: Settings) -> DataFrame:
+    return invoices.where(F.col("uf") == settings.home_state)
+
+
+def _with_address(invoices: DataFrame) -> DataFrame:
+    return project(invoices, "*", city=cells.clean("cidade"), postal=cells.postal_code("cod_cep"))
 
 
 def with_area(addresses: DataFrame, rules: Rules) -> DataFrame:
@@ -42,44 +47,53 @@ def with_area(addresses: DataFrame, rules: Rules) -> DataFrame:
 
 def classified_addresses(invoices: DataFrame, rules: Rules, settings: Settings) -> DataFrame:
     """The block and area of each distinct town and postal code of the home state."""
-    return with_area(_addresses(invoices, settings).select("city", "postal").distinct(), rules)
+    addresses = _with_address(_at_home(invoices, settings))
+    return with_area(addresses.select("city", "postal").distinct(), rules)
 
 
 def _operator_rows(invoices: DataFrame, rules: Rules, settings: Settings) -> DataFrame:
     """Operator b's trip sheet has no addresses, so all that its carriers took stands in for it."""
-    coded = with_required(_addresses(invoices, settings), carrier_code=cells.code("transportadora"))
     carrier = F.col("carrier_code")
+    monitored = with_required(
+        _at_home(invoices, settings),
+        day=cells.day("data_saida"),
+        carrier_code=cells.code("transportadora"),
+    ).where(carrier.isin(rules.monitored_carriers))
     operators = F.array(
         F.when(is_of_company(settings.company_a) & carrier.isin(*rules.carriers_a), "a"),
         F.when(carrier.isin(*rules.carriers_b), "b"),
     )
-    tagged = coded.withColumn("operator", F.explode(operators)).where("operator IS NOT NULL")
+    tagged = monitored.withColumn("operator", F.explode(operators)).where("operator IS NOT NULL")
     return project(
-        with_area(with_required(tagged, day=cells.day("data_saida")), rules),
-        "operator",
-        "day",
-        "block",
-        "area",
+        with_area(_with_address(tagged), rules),
+        *PLACE,
         "nff",
         customer=cells.code("cod_cliente"),
         weight=cells.double_amount("peso_bruto"),
     )
 
 
+def area_deliveries(invoices: DataFrame, rules: Rules, settings: Settings) -> DataFrame:
+    """Just the deliveries and weight of ``daily``, without its costly count of invoice numbers."""
+    customers = add_up(_operator_rows(invoices, rules, settings), [*PLACE, "customer"], ["weight"])
+    return customers.groupBy(*PLACE).agg(
+        *aliased(deliveries="count(customer)", weight="round(sum(weight), 2)")
+    )
+
+
 def area_days(invoices: DataFrame, rules: Rules, settings: Settings) -> DataFrame:
     """Distinct customers, distinct invoice numbers and weight per operator, day and area.
 
     Rows without a block hold a day's customers over all areas. One pass lists the distinct values
     of all three counts, each spread over the cluster by that value.
     """
-    place = ["operator", "day", "block", "area"]
-    distinct_values = [[*place, "customer"], [*place, "nff"], ["operator", "day", "customer"]]
+    distinct_values = [[*PLACE, "customer"], [*PLACE, "nff"], ["operator", "day", "customer"]]
     listed = (
         _operator_rows(invoices, rules, settings)
-        .groupingSets(distinct_values, *place, "customer", "nff")
-        .agg(*aliased(weight="IF(grouping(nff) = 0, sum(weight), 0)"))
+        .groupingSets(distinct_values, *PLACE, "customer", "nff")
+        .agg(*aliased(weight="IF(grouping(nff) = 0, sum(weight), NULL)"))
     )
-    return listed.groupBy(*place).agg(
+    return listed.groupBy(*PLACE).agg(
         *aliased(
             deliveries="count(customer)", invoices="count(nff)", weight="round(sum(weight), 2)"
         )

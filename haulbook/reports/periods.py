@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from haulbook.functions.exact import percent, ratio
 from haulbook.functions.periods import ALL, is_all, is_day, month_key, period_day
 from haulbook.operators.execution import materialize
-from haulbook.operators.rollup import BOTH, OPERATORS, for_each, side_by_side, stacked
+from haulbook.operators.rollup import BOTH, OPERATORS, add_up, for_each, side_by_side, stacked
 from haulbook.operators.rows import project
-from haulbook.reports.redeliveries import VIEW, daily_redeliveries
+from haulbook.reports.redeliveries import VIEW, distinct_redeliveries
 from haulbook.reports.trips import headline_sums, period_totals
 
 
@@ -103,12 +103,9 @@ def day_series(trip_facts: DataFrame, redeliveries: DataFrame, utilisation: Data
         day="day",
         figure=ratio("freight", "weight"),
     )
-    failures = project(
-        daily_redeliveries(redeliveries).where(F.col("operator") == BOTH),
-        series="'redeliveries'",
-        day="day",
-        figure="redeliveries",
-    )
+    pairs = distinct_redeliveries(redeliveries).where(F.col("operator") == BOTH)
+    failure_days = add_up(pairs, ["day"], ["redeliveries"])
+    failures = project(failure_days, "day", series="'redeliveries'", figure="redeliveries")
     fleet_days = project(
         utilisation.where(is_day()), day=period_day(), fleet_offered="offered", fleet_used="used"
     )

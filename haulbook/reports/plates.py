@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 from haulbook.functions.exact import percent
 from haulbook.functions.text import dictionary_order
 from haulbook.operators.execution import materialize
+from haulbook.operators.joins import join_lookups
 from haulbook.operators.ranking import number_within
-from haulbook.operators.rollup import add_up, stacked
-from haulbook.operators.rows import aliased, project
-from haulbook.reports.redeliveries import VIEW, daily_deliveries, for_each_view
+from haulbook.operators.rollup import OPERATORS, add_up, for_each_period
+from haulbook.operators.rows import project
+from haulbook.reports.redeliveries import VIEW, for_each_view
 from haulbook.staging.invoices import DELIVERY
 
 VEHICLE = ("carrier", "plate")
 
 
-def plate_deliveries(redeliveries: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Daily deliveries of the vehicles that ever had a redelivery with a stated reason.
+def plate_deliveries(redeliveries: DataFrame, vehicle_days: DataFrame) -> DataFrame:
+    """Of the daily deliveries by ``VEHICLE``, those of vehicles with a redelivery for a reason.
 
     Deliveries are counted before the join, so a busy plate brings it only one row per day.
     """
-    key = ["operator", *VEHICLE]
+    key = ["plate", "carrier", "operator"]
     troubled = redeliveries.where("reason IS NOT NULL").select(*key).distinct()
-    days = daily_deliveries(deliveries, *VEHICLE).join(troubled, key, "left_semi")
+    days = vehicle_days.join(troubled, key, "left_semi")
     return days.select("operator", "day", *VEHICLE, "deliveries")
 
 
@@ -34,17 +35,18 @@ def by_plate(redeliveries: DataFrame, plate_days: DataFrame) -> DataFrame:
     ``plate_days`` is ``plate_deliveries``. Here, unlike elsewhere, operator 'both' is a plus b, and
     a vehicle without deliveries has no rate.
     """
-    line = [*VEHICLE, "reason"]
+    line, key = [*VEHICLE, "reason"], ["plate", "period", "carrier"]
     triples = redeliveries.where("reason IS NOT NULL").select(*DELIVERY, *line).distinct()
-    days = triples.groupBy("operator", "day", *line).agg(*aliased(redeliveries="count(*)"))
-    # Both sides are down to a vehicle's days, so they are shuffled together before the fan-out.
-    together = stacked([days, plate_days]).repartition(*VEHICLE)
-    sums = add_up(for_each_view(together), [*VIEW, *line], ["redeliveries", "deliveries"])
-    rated = (
-        sums.withColumn("deliveries", F.sum("deliveries").over(Window.partitionBy(*VEHICLE, *VIEW)))
-        .where("redeliveries > 0")
-        .withColumn("redelivery_pct", percent("redeliveries", "deliveries", or_null=True))
-    )
+    counted = for_each_view(project(triples, "operator", "day", *line, redeliveries="1L"))
+    lines = materialize(add_up(counted, [*VIEW, *line], ["redeliveries"]))
+
+    # The operators go side by side, which halves the fan-out of the far larger table.
+    own = {f"of_{name}": f"IF('{name}' IN (operator, 'both'), deliveries, 0)" for name in OPERATORS}
+    served = add_up(for_each_period(project(plate_days, "day", *VEHICLE, **own)), key, list(own))
+    chosen = "CASE operator WHEN 'a' THEN of_a WHEN 'b' THEN of_b ELSE of_both END"
+    rated = project(
+        join_lookups(lines, (served, key)), *lines.columns, deliveries=f"coalesce({chosen}, 0)"
+    ).withColumn("redelivery_pct", percent("redeliveries", "deliveries", or_null=True))
     worst_first = [F.desc("redeliveries"), F.desc_nulls_last("redelivery_pct"), *line]
     return number_within(materialize(rated), VIEW, worst_first, "position", first=1)
 

@@ -32,44 +32,49 @@ TOP_REASONS = 8
 TOP_CARRIER_REASONS = 50
 
 
-def daily_redeliveries(redeliveries: DataFrame, *by: str) -> DataFrame:
-    """Redeliveries per operator ('both' included), day and the columns in ``by``."""
+def distinct_redeliveries(redeliveries: DataFrame, *by: str) -> DataFrame:
+    """A count of 1 for each redelivery of each operator ('both' included) and value of ``by``."""
     pairs = for_operator_and_both(redeliveries.select(*DELIVERY, *by)).distinct()
-    return pairs.groupBy("operator", "day", *by).agg(*aliased(redeliveries="count(*)"))
+    return project(pairs, "operator", "day", *by, redeliveries="1L")
 
 
 def daily_deliveries(deliveries: DataFrame, *by: str) -> DataFrame:
     """Deliveries per operator ('a' and 'b' only), day and the columns in ``by``."""
-    return _count_deliveries(deliveries.select(*DELIVERY, *by).distinct(), *by)
+    return count_by_day(deliveries.select(*DELIVERY, *by).distinct(), *by)
 
 
-def _count_deliveries(triples: DataFrame, *by: str) -> DataFrame:
-    return triples.groupBy("operator", "day", *by).agg(*aliased(deliveries="count(*)"))
+def daily_channel_deliveries(deliveries: DataFrame, channels: DataFrame) -> DataFrame:
+    """``daily_deliveries`` by channel. A customer has one, so the channels add up to the day."""
+    triples = deliveries.select(*DELIVERY).distinct()
+    return count_by_day(days_with_channel(triples, channels), "channel")
 
 
-def _daily_channel_deliveries(deliveries: DataFrame, channels: DataFrame) -> DataFrame:
-    triples = deliveries.select(*DELIVERY).distinct()
-    return _count_deliveries(days_with_channel(triples, channels), "channel")
+def count_by_day(distinct_deliveries: DataFrame, *by: str) -> DataFrame:
+    """``daily_deliveries`` of rows that already hold each delivery once per value of ``by``."""
+    return distinct_deliveries.groupBy("operator", "day", *by).agg(*aliased(deliveries="count(*)"))
 
 
 def for_each_view(operator_days: DataFrame) -> DataFrame:
     """Fan figures that add up over operators out to 'both' and to every period."""
-    return for_each_period(for_operator_and_both(operator_days))
+    return for_operator_and_both(for_each_period(operator_days))
 
 
-def counts(redeliveries: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Redeliveries and deliveries of every operator and period; 'all' is always there."""
+def counts(redeliveries: DataFrame, delivery_days: DataFrame) -> DataFrame:
+    """Redeliveries and deliveries of every operator and period; 'all' is always there.
+
+    ``delivery_days`` is ``daily_deliveries``, in total or by channel.
+    """
     return side_by_side(
         VIEW,
-        for_each_period(daily_redeliveries(redeliveries)),
-        for_each_view(daily_deliveries(deliveries)),
-        fixed_keys(deliveries.sparkSession, operator=OPERATORS, period=[ALL]),
+        for_each_period(distinct_redeliveries(redeliveries)),
+        for_each_view(delivery_days.drop("channel")),
+        fixed_keys(redeliveries.sparkSession, operator=OPERATORS, period=[ALL]),
     )
 
 
-def rate(redeliveries: DataFrame, deliveries: DataFrame) -> DataFrame:
+def rate(redeliveries: DataFrame, delivery_days: DataFrame) -> DataFrame:
     """``counts`` with their rate. Each day also carries the figures of its month."""
-    rated = counts(redeliveries, deliveries).withColumn(
+    rated = counts(redeliveries, delivery_days).withColumn(
         "redelivery_pct", percent("redeliveries", "deliveries", places=2)
     )
     month_and_its_days = Window.partitionBy("operator", F.substring("period", 1, 7))
@@ -82,10 +87,9 @@ def rate(redeliveries: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def delivery_counts(deliveries: DataFrame, channels: DataFrame) -> DataFrame:
+def delivery_counts(carrier_days: DataFrame, channel_days: DataFrame) -> DataFrame:
     """Deliveries by carrier and by channel. A customer whom two carriers serve counts for each."""
-    carriers = daily_deliveries(deliveries, "carrier").where("carrier IS NOT NULL")
-    sides = {"carrier": carriers, "channel": _daily_channel_deliveries(deliveries, channels)}
+    sides = {"carrier": carrier_days.where("carrier IS NOT NULL"), "channel": channel_days}
     parts = (
         for_each_view(project(days, "operator", "day", "deliveries", dimension=f"'{by}'", name=by))
         for by, days in sides.items()
@@ -93,12 +97,12 @@ def delivery_counts(deliveries: DataFrame, channels: DataFrame) -> DataFrame:
     return side_by_side([*VIEW, "dimension", "name"], *parts)
 
 
-def by_carrier(redeliveries: DataFrame, deliveries: DataFrame) -> DataFrame:
+def by_carrier(redeliveries: DataFrame, carrier_days: DataFrame) -> DataFrame:
     """The rate of each carrier that had a redelivery. Carriers are matched by exact name."""
     sides = side_by_side(
         [*VIEW, "carrier"],
-        for_each_period(daily_redeliveries(redeliveries, "carrier")),
-        for_each_view(daily_deliveries(deliveries, "carrier")),
+        for_each_period(distinct_redeliveries(redeliveries, "carrier")),
+        for_each_view(carrier_days),
     )
     return sides.where("redeliveries > 0").withColumn(
         "redelivery_pct", percent("redeliveries", "deliveries", places=2)
@@ -107,8 +111,8 @@ def by_carrier(redeliveries: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def _stated(redeliveries: DataFrame, *by: str) -> DataFrame:
     """Redeliveries with a stated reason. A pair with two reasons counts under each."""
-    days = daily_redeliveries(redeliveries.where("reason IS NOT NULL"), *by)
-    return add_up(for_each_period(days), [*VIEW, *by], ["redeliveries"])
+    pairs = distinct_redeliveries(redeliveries.where("reason IS NOT NULL"), *by)
+    return add_up(for_each_period(pairs), [*VIEW, *by], ["redeliveries"])
 
 
 def by_reason(redeliveries: DataFrame) -> DataFrame:
@@ -154,7 +158,7 @@ def by_weight_band(redeliveries: DataFrame, settings: Settings) -> DataFrame:
 
 
 def by_channel(
-    redeliveries: DataFrame, deliveries: DataFrame, channels: DataFrame, settings: Settings
+    redeliveries: DataFrame, channel_days: DataFrame, channels: DataFrame, settings: Settings
 ) -> DataFrame:
     """Count, weight and rate of each channel that had a redelivery, with the out-of-hours part."""
     is_late = F.col("reason") == settings.out_of_hours_reason
@@ -163,23 +167,17 @@ def by_channel(
         .groupBy(*DELIVERY)
         .agg(*aliased(weight="sum(weight)", late_weight=F.sum(F.when(is_late, F.col("weight")))))
     )
-    days = (
-        days_with_channel(pairs, channels)
-        .groupBy("operator", "day", "channel")
-        .agg(
-            *aliased(
-                redeliveries="count(*)",
-                weight="sum(weight)",
-                out_of_hours="count(late_weight)",
-                out_of_hours_weight="sum(late_weight)",
-            )
-        )
-    )
-    sides = side_by_side(
-        [*VIEW, "channel"],
-        for_each_period(days),
-        for_each_view(_daily_channel_deliveries(deliveries, channels)),
+    failed = project(
+        days_with_channel(pairs, channels),
+        "operator",
+        "day",
+        "channel",
+        "weight",
+        redeliveries="1L",
+        out_of_hours="IF(late_weight IS NULL, 0L, 1L)",
+        out_of_hours_weight="late_weight",
     )
+    sides = side_by_side([*VIEW, "channel"], for_each_period(failed), for_each_view(channel_days))
     return sides.where("redeliveries > 0").select(
         *VIEW,
         "channel",

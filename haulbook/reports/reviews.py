@@ -39,8 +39,8 @@ def carrier_scorecard(failed: DataFrame, served: DataFrame, fleet: DataFrame) ->
     key = ["month_key", "carrier"]
 
     def failures(rows: DataFrame, *by: str) -> DataFrame:
-        days = redeliveries.daily_redeliveries(rows, *by).where(F.col("operator") == BOTH)
-        return _monthly(days.drop("operator"))
+        pairs = redeliveries.distinct_redeliveries(rows, *by).where(F.col("operator") == BOTH)
+        return _monthly(pairs.drop("operator"))
 
     counts = side_by_side(
         key,

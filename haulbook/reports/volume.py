@@ -24,7 +24,7 @@ from haulbook.operators.rows import project
 from haulbook.sources.rules import Rules
 from haulbook.staging.volume import region
 
-DELIVERY_KEY = ("day", "customer_key", "carrier_key")
+DELIVERY_KEY = ("customer_key", "day", "carrier_key")
 VOLUME_SUMS = ("invoices", "weight", "goods_value")
 VOLUME_FIGURES = ("invoices", "deliveries", "weight", "goods_value")
 LEVELS = ("country", "region", "state", "town")

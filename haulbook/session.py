@@ -18,6 +18,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The main job compiles several hundred classes, and its reports have many of them in common.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job ships classes of its own, and a class loader per session slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

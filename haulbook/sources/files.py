@@ -104,17 +104,3 @@ class Journal:
             else:
                 absent = middle
         return present
-
-
-class ScratchFolder:
-    """A folder under a fresh name, which only the run that made it can remove."""
-
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.spark = spark
-        self.name = f"_scratch-{uuid.uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
-
-    def remove(self) -> None:
-        """Delete the folder and what was written into it."""
-        system, location = _locate(self.spark, self.path)
-        system.delete(location, True)

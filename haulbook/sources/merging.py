@@ -1,38 +1,34 @@
-"""Upserts into plain partitioned Parquet that survive being stopped or repeated."""
+"""Upserts into partitioned Parquet that survive being stopped or repeated."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulbook.operators.execution import materialize
+from haulbook.operators.execution import materialize_observing
 from haulbook.operators.rollup import side_by_side
-from haulbook.sources.files import Journal, ScratchFolder
-from haulbook.sources.store import read_stored, replace_partitions, write_table
+from haulbook.sources.files import Journal
+from haulbook.sources.store import empty_table, replace_partitions
 
-# Takes the stored rows of the touched partitions and the changes; gives those partitions' new rows.
+# Takes the stored rows of the touched partitions and the changes; gives a row for each key of both.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def replacing(keys: Sequence[str]) -> Combine:
-    """Let a changed row take the place of the stored row with its key."""
-    return lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new)
-
-
 def adding(keys: Sequence[str]) -> Combine:
     """Add a changed row's measures to those of the stored row with its key."""
-    return lambda stored, new: side_by_side(keys, stored, new)
+    return lambda stored, changes: side_by_side(keys, stored, changes)
 
 
 class MergedTable:
     """A table that takes changes from one writer by rewriting just the partitions they touch.
 
-    New partitions are first written aside and noted in a journal, and only then put in place. A run
-    stopped before the note has changed nothing, and one stopped after it is finished by the next.
-    The partition column must have a bounded number of values, such as months or hash buckets.
+    Each partition has two folders, its slots. A merge writes into the idle ones and then notes in
+    a journal that they are current. Until that note it has changed nothing, and readers are never
+    disturbed by it. The partition column must have a bounded number of plain values, such as
+    months or hash buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str) -> None:
@@ -42,39 +38,32 @@ class MergedTable:
         self.partition = partition
         self._journal = Journal(spark, f"{path}/_merges")
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first merge."""
-        stored = read_stored(self.spark, self.path, self.schema)
-        last = self._journal.last()
-        if not last or last["finished"]:
-            return stored
-        untouched = stored.where(~F.col(self.partition).isin(last["partitions"]))
-        return untouched.unionByName(self._set_aside(last))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all partitions, or of those named, without listing the others."""
+        folders = [
+            f"{self.path}/{self.partition}={value}/slot={slot}"
+            for value, slot in self._last_merge()["slots"].items()
+            if partitions is None or value in partitions
+        ]
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def merge(self, changes: DataFrame, combine: Combine, batch: int | None = None) -> None:
         """Fold ``changes`` in. A stream gives its ``batch`` number, so that a replay is skipped."""
         # Evaluated even for a replay: a stateful stream commits its state as the batch is read.
-        changes = materialize(changes)
-        last = self._journal.last()
-        if last and not last["finished"]:
-            self._put_in_place(last)
-        if last and batch is not None and batch == last["batch"]:
-            return
-        touched = sorted(row[0] for row in changes.select(self.partition).distinct().collect())
-        if not touched:
+        partition = F.col(self.partition).cast("string")
+        changes, seen = materialize_observing(changes, partitions=F.collect_set(partition))
+        touched, last = seen["partitions"], self._last_merge()
+        if not touched or (batch is not None and batch == last["batch"]):
             return
-        stored = read_stored(self.spark, self.path, self.schema)
-        merged = combine(stored.where(F.col(self.partition).isin(touched)), changes)
-        scratch = ScratchFolder(self.spark, self.path)
-        write_table(merged.to(self.schema), f"{scratch.path}/rows")
-        note = {"batch": batch, "partitions": touched, "folder": scratch.name, "finished": False}
-        self._journal.append(note)
-        self._put_in_place(note)
-        scratch.remove()
-
-    def _set_aside(self, note: dict) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{note['folder']}/rows")
-
-    def _put_in_place(self, note: dict) -> None:
-        replace_partitions(self._set_aside(note), self.path, [self.partition])
-        self._journal.append({**note, "finished": True})
+        to_second = [value for value in touched if last["slots"].get(value) == 0]
+        merged = combine(self.read(touched), changes).to(self.schema)
+        slotted = merged.withColumn("slot", partition.isin(to_second).cast("int"))
+        replace_partitions(slotted, self.path, [self.partition, "slot"])
+        slots = {**last["slots"], **{value: int(value in to_second) for value in touched}}
+        self._journal.append({"batch": batch, "slots": slots})
+
+    def _last_merge(self) -> dict:
+        return self._journal.last() or {"batch": None, "slots": {}}

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from haulbook.functions import cells
 from haulbook.sources import files
 from haulbook.sources.headers import SourceError
-from haulbook.sources.sheets import CSV_DIALECT
+from haulbook.sources.sheets import CSV_DIALECT, separator_of
 
 RULE_SCHEMA = "list_name string, entry string, mapped_to string"
 
@@ -48,7 +48,8 @@ def read_rules(spark: SparkSession, folder: str) -> Rules:
     if files.exists(spark, f"{stem}.parquet"):
         table = reader.parquet(f"{stem}.parquet")
     elif files.exists(spark, f"{stem}.csv"):
-        table = reader.options(header=True, enforceSchema=False, **CSV_DIALECT).csv(f"{stem}.csv")
+        by_header = reader.options(header=True, enforceSchema=False, **CSV_DIALECT)
+        table = by_header.csv(f"{stem}.csv", sep=separator_of(spark, f"{stem}.csv"))
     else:
         raise SourceError(f"rule_lists: missing input {stem}.parquet (or .csv)")
     rows = table.withColumn("code", cells.code("entry")).take(MAX_RULES + 1)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions import cells
-from haulbook.operators.execution import materialize
+from haulbook.operators.execution import materialize, materialize_observing
 from haulbook.operators.joins import join_lookups
 from haulbook.operators.ranking import number_rows, top_per_group
 from haulbook.operators.rows import first_per_key, project
@@ -19,10 +19,13 @@ from haulbook.sources.store import empty_table
 
 log = logging.getLogger(__name__)
 
-MAX_COLUMNS = 64
+# Sheets are read this wide at first, and again twice as wide until a quarter is left blank.
+USUAL_WIDTH = 32
 MAX_HEADER_VARIANTS = 200
 _ROWS_PER_FILE_BITS = 33
 
+# Spreadsheets in a Brazilian locale export semicolons, since the comma is their decimal mark.
+SEPARATORS = (",", ";", "\t")
 CSV_DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -31,26 +34,32 @@ CSV_DIALECT = {
 }
 
 
-def read_sheets(spark: SparkSession, path: str, layout: Layout, separator: str = ",") -> DataFrame:
+def read_sheets(
+    spark: SparkSession, path: str, layout: Layout, separator: str | None = None
+) -> DataFrame:
     """The rows below the header of every CSV file under ``path``, with ``file`` added.
 
     Files may differ in the order and spelling of their headers. An empty cell is null, and cells
-    may hold quotes, separators and line breaks. Files are parsed in parallel and only once; just
-    the distinct header lines are collected, to be matched with the layout.
+    may hold quotes, separators and line breaks. Files are parsed in parallel; just the distinct
+    header lines are collected, to be matched with the layout.
     """
     if not files.has_data(spark, path):
         return absent_table(spark, path, layout).withColumn("file", F.lit(""))
-    records = materialize(_records(spark, path, separator))
-    headers = _header_lines(records, layout)
+    separator = separator or separator_of(spark, path, layout.title_lines)
+    records, headers = _records_and_headers(spark, path, layout, separator)
+    positions = _positions_by_variant(headers, layout)
     if ROW_NO in layout.fields:
         headers = number_rows(headers, ["file"], "file_no")
-    else:
-        headers = materialize(headers)
-    positions = _positions_by_variant(headers, layout)
     body = join_lookups(records, (headers.drop("header"), ["file"])).where("line > header_line")
     return project(body, "file", **{f.name: _value(f, positions) for f in layout.fields})
 
 
+def separator_of(spark: SparkSession, path: str, title_lines: int = 0) -> str:
+    """The separator that the sheets under ``path`` share, judged by the opening lines of one."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where("value != ''")
+    return max(SEPARATORS, key="".join(line.value for line in lines.take(title_lines + 1)).count)
+
+
 def absent_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """What stands in for a missing or empty source: no rows if it is optional, else an error."""
     if not layout.may_be_absent:
@@ -78,9 +87,22 @@ def warn_of_absent(layout: Layout, positions: dict[str, int | None]) -> None:
             log.warning("%s: no column %s; assuming %s per row", layout.name, field.name, assumed)
 
 
-def _records(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def _records_and_headers(
+    spark: SparkSession, path: str, layout: Layout, separator: str, width: int = USUAL_WIDTH
+) -> tuple[DataFrame, DataFrame]:
+    records = materialize(_records(spark, path, separator, width))
+    last_quarter = f"array_compact(slice(header, -{width // 4}, {width // 4}))"
+    headers, seen = materialize_observing(
+        _header_lines(records, layout), crowded=f"count_if(size({last_quarter}) > 0)"
+    )
+    if seen["crowded"]:
+        return _records_and_headers(spark, path, layout, separator, 2 * width)
+    return records, headers
+
+
+def _records(spark: SparkSession, path: str, separator: str, width: int) -> DataFrame:
     """Every record as an array. A multi-line file is never split, so ``line`` keeps its order."""
-    columns = [f"cell_{n}" for n in range(MAX_COLUMNS)]
+    columns = [f"cell_{n}" for n in range(width)]
     reader = spark.read.options(sep=separator, multiLine=True, recursiveFileLookup=True)
     sheets = reader.options(**CSV_DIALECT).csv(path, ", ".join(f"{c} string" for c in columns))
     return project(

@@ -35,27 +35,23 @@ def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return it as read from there."""
-    _writer(_balanced(rows, partition_by), partition_by, "static").save(path, file_format)
+    _writer(rows, partition_by, "static").save(path, file_format)
     return read_stored(rows.sparkSession, path, rows.schema, file_format)
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], all_small: bool = False
-) -> None:
-    """Replace the partitions that ``rows`` has, and leave the files of all others alone.
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``rows`` has, and leave the files of all others alone."""
+    _writer(rows, partition_by, "dynamic").parquet(path)
 
-    Small partitions cost per file and not per byte, so ``all_small`` shares them among all cores.
-    """
-    if all_small:
-        placed = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    else:
-        placed = _balanced(rows, partition_by)
-    _writer(placed, partition_by, "dynamic").parquet(path)
 
-
-def _balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def balanced(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Give a small partition one file, and still split a large one over many tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    return rows.hint("rebalance", *partition_by)
+
+
+def dealt_out(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Share partitions that are all small among the cores: they cost per file and not per byte."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> DataFrameWriter:

@@ -99,7 +99,8 @@ class Inputs:
     def charged_incidents(self) -> DataFrame:
         """All redelivery incidents, with the carrier code that each is charged to."""
         selected = occurrences.redelivery_incidents(self.source("occurrences"), self.settings)
-        departed = occurrences.departures_for(selected, self.source("invoices"))
+        own_invoices = invoices.of_operators(self.source("invoices"), self.settings)
+        departed = occurrences.departures_for(selected, own_invoices)
         return occurrences.with_carrier(selected, departed, self.settings)
 
     @cached_property

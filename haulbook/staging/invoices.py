@@ -17,6 +17,9 @@ DELIVERY = ("operator", "day", "customer")
 # Invoice numbers are reused, so one identifies nothing without its company and customer.
 INVOICE_KEY = ("company", "invoice_no", "customer")
 
+# The same key for grouping and joining. Sorts are fastest if the first column tells rows apart.
+BY_INVOICE = ("invoice_no", "customer", "company")
+
 
 def is_of_company(company: str) -> Column:
     """Whether an invoice is of a company, as a test of the stored integer that the scan can do."""
@@ -24,6 +27,11 @@ def is_of_company(company: str) -> Column:
     return F.expr(f"empresa = {int(company)}" if is_integer else "false")
 
 
+def of_operators(invoices: DataFrame, settings: Settings) -> DataFrame:
+    """The invoices of the two operators' companies."""
+    return invoices.where(is_of_company(settings.company_a) | is_of_company(settings.company_b))
+
+
 def _shipments(invoices: DataFrame) -> DataFrame:
     """The rows with a readable day, customer code and carrier code."""
     return with_required(
@@ -41,7 +49,7 @@ def deliveries(invoices: DataFrame, rules: Rules, settings: Settings) -> DataFra
     export does. Repeats stay: reports count distinct (operator, day, customer) triples.
     """
     of_a, of_b = is_of_company(settings.company_a), is_of_company(settings.company_b)
-    at_home = invoices.where((F.col("uf") == settings.home_state) & (of_a | of_b))
+    at_home = of_operators(invoices, settings).where(F.col("uf") == settings.home_state)
     carrier_code, name = F.col("carrier_code"), F.col("nome_transportadora")
     monitored = carrier_code.isin(*rules.carriers_a) | (of_b & carrier_code.isin(*rules.carriers_b))
     return project(
@@ -73,7 +81,8 @@ def departure_rows(invoices: DataFrame) -> DataFrame:
 
 def first_departures(rows: DataFrame) -> DataFrame:
     """Of ``departure_rows``, the first for each invoice and day."""
-    return first_per_key(rows, [*INVOICE_KEY, "day"])
+    firsts = first_per_key(rows, [*BY_INVOICE, "day"])
+    return firsts.select(*INVOICE_KEY, "day", "row_no", "carrier_code", "plate")
 
 
 def departures(invoices: DataFrame) -> DataFrame:

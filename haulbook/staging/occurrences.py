@@ -16,7 +16,7 @@ from haulbook.operators.joins import fits_broadcast, join_lookups, narrowed_to
 from haulbook.operators.rows import project, with_parsed
 from haulbook.settings import Settings
 from haulbook.sources.rules import Rules
-from haulbook.staging.invoices import INVOICE_KEY, departures
+from haulbook.staging.invoices import BY_INVOICE, INVOICE_KEY, departures
 
 OCCURRENCE_KEY = (*INVOICE_KEY, "day")
 
@@ -55,7 +55,7 @@ def departures_for(rows: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def nearest_departures(rows: DataFrame, departed: DataFrame, settings: Settings) -> DataFrame:
     """One row per occurrence key that has a departure within the window before it."""
-    return nearest_earlier(rows, departed, INVOICE_KEY, settings.departure_window_days)
+    return nearest_earlier(rows, departed, BY_INVOICE, settings.departure_window_days)
 
 
 def with_departure(rows: DataFrame, departed: DataFrame, settings: Settings) -> DataFrame:

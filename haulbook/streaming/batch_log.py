@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from haulbook.functions.periods import is_on, month_key, months_of
 from haulbook.sources import files
-from haulbook.sources.store import read_stored, replace_partitions
+from haulbook.sources.store import balanced, read_stored, replace_partitions
 
 
 class BatchLog:
@@ -24,13 +25,13 @@ class BatchLog:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a batch."""
         placed = rows.to(self.schema).withColumns({"month_key": month_key(), "batch": F.lit(batch)})
-        replace_partitions(placed, self.path, ["month_key", "batch"])
+        replace_partitions(balanced(placed, "month_key"), self.path, ["month_key", "batch"])
 
     def read(self) -> DataFrame:
         """All rows."""
         return read_stored(self.spark, self.path, self.schema)
 
-    def on(self, days: list[date]) -> DataFrame:
+    def on(self, days: Collection[date]) -> DataFrame:
         """The rows of some days. Other months are not even listed."""
         folders = (f"{self.path}/month_key={month}" for month in months_of(days))
         present = [folder for folder in folders if files.exists(self.spark, folder)]

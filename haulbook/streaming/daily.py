@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.exact import percent, published, ratio
 from haulbook.functions.periods import month_key
-from haulbook.operators.rollup import add_up
+from haulbook.operators.rollup import add_up, stacked
+from haulbook.operators.rows import first_per_key, project
 from haulbook.reports.fleet import with_used_pct
 from haulbook.settings import DEFAULTS, Settings
-from haulbook.sources.merging import MergedTable, replacing
+from haulbook.sources.merging import MergedTable
+from haulbook.sources.store import balanced
 from haulbook.staging.fleet import FLEET_COUNTS, fleet
 from haulbook.staging.trips import TRIP_SUMS, all_trips, trip_facts
 from haulbook.streaming.runner import small_state, start_stream
@@ -41,7 +43,11 @@ class DayFigures:
     def replace(self, figures: DataFrame, batch: int) -> None:
         """Store the figures that a batch has changed."""
         changes = published(figures).withColumn("month_key", month_key())
-        self.table.merge(changes, replacing(self.key), batch)
+        self.table.merge(changes, self._latest_wins, batch)
+
+    def _latest_wins(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        versions = stacked([project(changes, "*", age="0"), project(stored, "*", age="1")])
+        return balanced(first_per_key(versions, [*self.key, "month_key"], "age"), "month_key")
 
 
 class TripFigures(DayFigures):

@@ -11,8 +11,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.functions.periods import days_in, is_on
-from haulbook.operators.execution import materialize, materialize_as_table, run_together
+from haulbook.functions.periods import days_within, is_on
+from haulbook.operators.execution import (
+    materialize,
+    materialize_as_table,
+    materialize_with_days,
+    run_together,
+)
 from haulbook.operators.rows import aliased
 from haulbook.sources.rules import Rules
 from haulbook.staging import occurrences
@@ -35,10 +40,9 @@ class RecountedFigures(DayFigures):
 
     def append_and_recount(self, rows: DataFrame, batch: int) -> None:
         """Log the rows of a batch and bring the figures of their days up to date."""
-        rows = materialize(rows)
+        rows, days = materialize_with_days(rows)
         self.log.append(rows, batch)
-        touched = self.log.on(days_in(rows))
-        self.replace(touched.groupBy(*self.key).agg(*aliased(**self.figures)), batch)
+        self.replace(self.log.on(days).groupBy(*self.key).agg(*aliased(**self.figures)), batch)
 
 
 class DeliveryCounts(RecountedFigures):
@@ -93,11 +97,11 @@ class RedeliveryCounts(RecountedFigures):
                 "names": lambda: materialize(carrier_names(invoices)),
             },
         )
-        window = range(-self.settings.departure_window_days, 1)
+        window = self.settings.departure_window_days
 
         def charge(incidents: DataFrame, batch: int) -> None:
-            dated = materialize(incidents.where("day IS NOT NULL"))
-            nearby = known["departures"].where(is_on(days_in(dated, window)))
+            dated, days = materialize_with_days(incidents.where("day IS NOT NULL"))
+            nearby = known["departures"].where(is_on(days_within(days, before=window)))
             charged = occurrences.with_carrier(dated, nearby, self.settings)
             self.append_and_recount(occurrences.redeliveries(charged, known["names"], rules), batch)
 

@@ -8,11 +8,12 @@ batch is matched against the nearby days of the other side.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.functions.periods import days_in
+from haulbook.functions.periods import days_within
 from haulbook.jobs.matches import MatchStore, occurrence_keys
-from haulbook.operators.execution import materialize
+from haulbook.operators.execution import materialize_observing
 from haulbook.operators.rollup import stacked
 from haulbook.operators.rows import project
 from haulbook.settings import DEFAULTS, Settings
@@ -32,7 +33,7 @@ class DepartureMatches:
 
     def __init__(self, spark: SparkSession, store: str, settings: Settings = DEFAULTS) -> None:
         self.store = store
-        self.window = range(-settings.departure_window_days, 1)
+        self.window = settings.departure_window_days
         self.matches = MatchStore(spark, store, settings)
         self.departures = BatchLog(spark, f"{store}/departures", DEPARTURE_SCHEMA)
 
@@ -54,13 +55,13 @@ class DepartureMatches:
         return start_stream(both, self._match, self.store, every)
 
     def _match(self, arrivals: DataFrame, batch: int) -> None:
-        arrivals = materialize(arrivals)
-        keys = arrivals.where("carrier_code IS NULL").select(*OCCURRENCE_KEY)
-        departed = materialize(first_departures(arrivals.where("carrier_code IS NOT NULL")))
-        self.departures.append(departed, batch)
-        nearby = first_departures(self.departures.on(days_in(keys, self.window)))
-        candidates = [
-            self.matches.for_new_occurrences(keys, nearby),
-            self.matches.for_new_departures(departed),
-        ]
-        self.matches.upsert(stacked(candidates))
+        is_departure = F.col("carrier_code").isNotNull()
+        arrivals, days = materialize_observing(
+            arrivals,
+            departed=F.collect_set(F.when(is_departure, F.col("day"))),
+            entered=F.collect_set(F.when(~is_departure, F.col("day"))),
+        )
+        self.departures.append(arrivals.where(is_departure), batch)
+        waiting = [arrivals.where(~is_departure), self.matches.reachable_from(days["departed"])]
+        nearby = self.departures.on({*days["departed"], *days_within(days["entered"], self.window)})
+        self.matches.match(stacked(map(occurrence_keys, waiting)), first_departures(nearby))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -119,6 +120,18 @@ def test_both_ways_of_reading_a_double_are_exact(spark, values):
     assert read(spark, cells.double_amount, values, "double") == expected
 
 
+def test_the_quick_ways_of_reading_a_cell_agree_with_the_rules(spark):
+    marks = ["", "0", "1", "9", ".", "-", "e", "z", "~", "é", " ", "\t", "\0", "\x1f", "\x7f", NBSP]
+    texts = sorted({"".join(letters) for letters in product(marks, repeat=3)})
+    bare = [text.strip(f" \t{NBSP}") for text in texts]
+    is_number = re.compile(r"-?(\d+\.?\d*|\.\d+)(e\d)?").fullmatch
+    numbers = [Decimal(text) if is_number(text) else None for text in bare]
+    assert read(spark, cells.trimmed, texts) == bare
+    assert read(spark, cells.code, texts) == [None if n is None or n % 1 else n for n in numbers]
+    shortest = [None if n is None else f"{(n + 0).normalize():f}" for n in numbers]
+    assert read(spark, cells.number_text, texts) == shortest
+
+
 def test_no_single_typo_turns_a_day_into_another_format(spark):
     day = "2026-10-21"
     texts = [day[:n] + typo + day[n + 1 :] for n in range(10) for typo in "039- T+:.é"]

@@ -52,31 +52,49 @@ def test_a_merge_rewrites_only_what_it_touches_and_skips_a_replay(sums, tmp_path
     add(1, (1, 10, "x"), (3, 5, "z"))
     add(2)
     assert rows_of(table.read()) == [(1, 11, "x"), (2, 1, "y"), (3, 5, "z")]
-    assert files_in(tmp_path / "sums/part=y") == untouched
-    assert not list((tmp_path / "sums").glob("_scratch*"))
+    assert untouched and files_in(tmp_path / "sums/part=y") == untouched
 
 
 @pytest.mark.parametrize(
-    ("step", "after", "visible"),
-    [("write_table", True, 1), ("replace_partitions", False, 11), ("replace_partitions", True, 11)],
+    ("owner", "step", "after", "visible"),
+    [
+        (merging, "replace_partitions", False, 1),
+        (merging, "replace_partitions", True, 1),
+        (Journal, "append", True, 11),
+    ],
 )
-def test_a_stopped_merge_is_all_or_nothing_and_counts_once(sums, step, after, visible):
+def test_a_stopped_merge_is_all_or_nothing_and_counts_once(sums, owner, step, after, visible):
     table, add = sums
-    with stopping(merging, step, after), pytest.raises(Stopped):
+    with stopping(owner, step, after), pytest.raises(Stopped):
         add(1, (1, 10, "x"))
     assert rows_of(table.read()) == [(1, visible, "x"), (2, 1, "y")]
     add(1, (1, 10, "x"))
     assert rows_of(table.read()) == [(1, 11, "x"), (2, 1, "y")]
 
 
-def test_a_partition_lost_in_the_swap_is_restored_by_the_next_merge(sums, spark, tmp_path):
+def test_what_a_stopped_merge_left_half_written_is_never_read(sums, tmp_path):
     table, add = sums
-    with stopping(merging, "replace_partitions"), pytest.raises(Stopped):
-        add(1, (1, 10, "x"))
-    for path in (tmp_path / "sums/part=x").glob("part-*"):
-        path.unlink()
+    sound = files_in(tmp_path / "sums")
+    with stopping(merging, "replace_partitions", after=True), pytest.raises(Stopped):
+        add(1, (1, 10, "x"), (3, 5, "z"))
+    unfinished = files_in(tmp_path / "sums").keys() - sound.keys()
+    assert unfinished
+    for path in unfinished:
+        # Corrupted on purpose: reading it would raise.
+        Path(path).write_text("not parquet")
+    assert rows_of(table.read()) == [(1, 1, "x"), (2, 1, "y")]
+    add(1, (1, 10, "x"), (3, 5, "z"))
     add(2, (2, 2, "y"))
-    assert rows_of(spark.read.parquet(table.path)) == [(1, 11, "x"), (2, 3, "y")]
+    assert rows_of(table.read()) == [(1, 11, "x"), (2, 3, "y"), (3, 5, "z")]
+
+
+def test_a_reader_outlives_the_next_merge_and_old_versions_do_not_pile_up(sums, tmp_path):
+    table, add = sums
+    for batch in range(1, 4):
+        opened_before = table.read(["x"])
+        add(batch, (1, 1, "x"))
+        assert rows_of(opened_before) == [(1, batch, "x")]
+    assert len(files_in(tmp_path / "sums/part=x")) == 2
 
 
 @pytest.fixture

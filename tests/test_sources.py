@@ -156,6 +156,20 @@ def test_sheets_may_use_semicolons(spark, tmp_path):
     assert rows_of(found, "entrega_peso") == [("1,5",)]
 
 
+@pytest.mark.parametrize("separator", [";", "\t"])
+def test_the_separator_is_recognised_from_the_header(spark, tmp_path, separator):
+    lines = [["Cliente", "Município", "Estado", "Entrega Peso"], ["a,b,c,d", "itu", "sp", "1,5"]]
+    (tmp_path / "orders_pending.csv").write_text("\n".join(map(separator.join, lines)))
+    assert rows_of(pending_deliveries(spark, str(tmp_path))) == [("A,B,C,D", "ITU", "SP", 1.5)]
+
+
+def test_columns_are_found_however_wide_the_sheet_is(spark, tmp_path):
+    unused = [f"other {n}" for n in range(150)]
+    header = ["Data Saída", "Carro N", "Razão Social", "Peso", *unused, "Cidade"]
+    write_sheet(tmp_path / "a.csv", [header, ["2026-03-10", "1", "bar", "5", *unused, "itu"]])
+    assert rows_of(read_sheets(spark, str(tmp_path), ORDERS_PLANNED), "cidade") == [("itu",)]
+
+
 def test_pending_columns_are_found_under_any_spelling_or_the_sheet_is_refused(spark, tmp_path):
     assert pending_deliveries(spark, str(tmp_path)).isEmpty()
     columns = "CLIENTE string, `Município` string, estado string, `Entrega - Peso` string"
