@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions import cells
 from haulbook.functions.periods import month_key
-from haulbook.operators.joins import maybe_frequent
+from haulbook.operators.execution import one_task_per_core
 from haulbook.operators.rollup import add_up, for_each_period, for_month_and_all
 from haulbook.operators.rows import aliased, project
 from haulbook.sources.rules import Rules
@@ -24,6 +26,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 HEAVY_SHARE = 0.005
 
+# A frequent-items sketch with n counters overcounts by at most 3.5 / n of the rows.
+COUNTERS_PER_LEADER = 20
+
 
 def reach_summaries(volume: DataFrame, rules: Rules) -> DataFrame:
     """Per region and day: the invoice count, and HyperLogLog sketches of customers and deliveries.
@@ -66,8 +71,8 @@ def weight_quantiles(deliveries: DataFrame, channels: DataFrame) -> DataFrame:
 def heavy_keys(invoices: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The customers, invoices and plates that hold at least ``share`` of the export's rows.
 
-    A first pass keeps a few hundred counters per task, which no heavy key can escape. A second
-    counts just those candidates exactly. Neither shuffles the keys, most of which occur once.
+    One scan fills a frequent-items sketch per kind, and no key is shuffled. A ``row_count`` is
+    never too low, and is too high by less than a tenth of that share.
     """
     keys = project(
         invoices,
@@ -75,14 +80,15 @@ def heavy_keys(invoices: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         invoice=F.concat(cells.company_of_integer("empresa"), F.expr("'/' || nff")),
         plate=F.nullif(cells.plate("placa"), F.lit(cells.NO_PLATE)),
     )
-    tests = maybe_frequent(keys, [[kind] for kind in keys.columns], share)
-    suspects = project(
-        keys, **{kind: F.when(test, F.col(kind)) for kind, test in zip(keys.columns, tests)}
-    )
-    counted = (
-        suspects.unpivot([], None, "kind", "entry")
-        .where("entry IS NOT NULL")
-        .groupBy("kind", "entry")
-        .agg(*aliased(row_count="count(*)", total_rows=f"{invoices.count()}L"))
+    leaders = math.ceil(2 / share)
+    sketches = {
+        kind: f"approx_top_k({kind}, {leaders}, {leaders * COUNTERS_PER_LEADER})"
+        for kind in keys.columns
+    }
+    found = (
+        one_task_per_core(keys)
+        .agg(*aliased(total_rows="count(*)", **sketches))
+        .unpivot("total_rows", keys.columns, "kind", "leaders")
+        .selectExpr("kind", "inline(leaders) AS (entry, row_count)", "total_rows")
     )
-    return counted.where(f"row_count >= total_rows * {share}BD")
+    return found.where(f"entry IS NOT NULL AND row_count >= total_rows * {share}BD")

@@ -8,10 +8,11 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from haulbook.jobs.audit import dq_source_rows, report_reconciliation
+from haulbook.jobs.audit import dq_source_rows
 from haulbook.jobs.distribution import distribution_report_job
 from haulbook.jobs.document import report_json_document
 from haulbook.jobs.exports import latest_month_series, record_set_export
+from haulbook.jobs.reconciliation import report_reconciliation
 from haulbook.jobs.saving import freight_saving_job
 from haulbook.jobs.volume import national_volume_job, volume_encoded
 from haulbook.plans import (

@@ -2,6 +2,7 @@
 
 A reader takes a column name (or a SQL expression) and returns a native Spark expression. They run
 on every source row, so each tries the usual spelling of a cell before the general, slower rule.
+They are also kept short: a scan's readers end up in one method, which must stay easy to compile.
 """
 
 from __future__ import annotations
@@ -44,15 +45,9 @@ def _unpadded(cell: str) -> str:
     return f"btrim({cell}, '{_ASCII_SPACES}{_WIDE_SPACES}')"
 
 
-def _has_ends_within(cell: str, lowest: str, highest: str) -> str:
-    """Whether the first and last bytes are in an ASCII range. Far cheaper than a pattern."""
-    starts = f"{cell} >= '{lowest}' AND {cell} < '{chr(ord(highest) + 1)}'"
-    last_byte = f"substr(binary({cell}), -1)"
-    return f"{starts} AND {last_byte} >= binary('{lowest}') AND {last_byte} <= binary('{highest}')"
-
-
 def _trimmed(cell: str) -> str:
-    return f"IF({_has_ends_within(cell, '!', 'z')}, {cell}, {_unpadded(cell)})"
+    is_ascii = f"length({cell}) = octet_length({cell})"
+    return f"btrim({cell}, IF({is_ascii}, '{_ASCII_SPACES}', '{_ASCII_SPACES}{_WIDE_SPACES}'))"
 
 
 def _matching(cell: str, pattern: str) -> str:
@@ -67,13 +62,10 @@ def _number(cell: str) -> str:
     return f"try_cast({_matching(cell, _NUMBER_PATTERN)} AS {NUMBER_TYPE})"
 
 
-def _bare_digits(cell: str) -> str:
-    """The number in a cell that holds nothing but digits, else null."""
-    is_likely = (
-        f"octet_length({cell}) <= 12 AND NOT contains({cell}, '.') "
-        f"AND {_has_ends_within(cell, '0', '9')}"
-    )
-    return f"IF({is_likely}, try_cast({cell} AS BIGINT), NULL)"
+def _unusual_number(cell: str) -> str:
+    """Like ``_number`` in less code, for cells that a quicker test has already passed over."""
+    text = f"IF({_is_padded(cell, _NUMBER_PATTERN)}, {_unpadded(cell)}, NULL)"
+    return f"try_cast({text} AS {NUMBER_TYPE})"
 
 
 def _without_float_suffix(cell: str) -> str:
@@ -127,15 +119,19 @@ def double_amount(cell: str) -> Column:
 
 def code(cell: str) -> Column:
     """The whole number in a text cell: '123.0' and '00123' are 123, and '3.188' is null."""
-    whole = f"IF({_number(cell)} % 1 = 0, CAST({_number(cell)} AS BIGINT), NULL)"
-    return F.expr(f"coalesce({_bare_digits(cell)}, {whole})")
+    return F.expr(
+        f"""CASE
+            WHEN {_is_exactly(cell, "[0-9]{1,12}")} THEN CAST({cell} AS BIGINT)
+            WHEN {_unusual_number(cell)} % 1 = 0 THEN CAST({_unusual_number(cell)} AS BIGINT)
+        END"""
+    )
 
 
 def number_text(cell: str) -> Column:
     """The cell's number without needless zeros: '03' and '3.0' give '3', '2.50' gives '2.5'."""
-    six_places = f"CAST({_number(cell)} AS STRING)"
+    six_places = f"CAST({_unusual_number(cell)} AS STRING)"
     shortest = f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {six_places}))"
-    return F.expr(f"IF({cell} >= '1' AND {_bare_digits(cell)} IS NOT NULL, {cell}, {shortest})")
+    return F.expr(f"IF({_is_exactly(cell, '[1-9][0-9]{0,11}')}, {cell}, {shortest})")
 
 
 def day(cell: str) -> Column:

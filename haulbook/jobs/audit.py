@@ -1,4 +1,4 @@
-"""Accounting for every source row, and checking that the finished reports close."""
+"""Accounting for every source row, and setting the rejected ones aside."""
 
 from __future__ import annotations
 
@@ -7,17 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.functions.periods import is_day, is_month, month_key, period_day
-from haulbook.jobs.volume import encoded_cube
-from haulbook.operators.execution import materialize, new_workspace, run_together
-from haulbook.operators.rollup import BOTH, add_up, side_by_side, stacked
+from haulbook.operators.execution import new_workspace, run_together
+from haulbook.operators.rollup import side_by_side, stacked
 from haulbook.operators.rows import project
-from haulbook.reports import quality, redeliveries, trips
-from haulbook.settings import DEFAULTS, Settings
+from haulbook.reports import quality
 from haulbook.sources.layouts import LAYOUTS
 from haulbook.sources.store import write_table
 from haulbook.staging.inputs import Inputs
-from haulbook.staging.invoices import DELIVERY
 
 
 def dq_source_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -38,68 +34,3 @@ def dq_source_rows(spark: SparkSession, folder: str, output: str | None = None)
 
     tallies = run_together(spark, {source: partial(set_aside, source) for source in LAYOUTS})
     return side_by_side(["source", "outcome"], *tallies.values()).where("row_count > 0")
-
-
-def report_reconciliation(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Set four finished reports against what they should add up to, month by month.
-
-    Every difference is 0, but for 'vehicle_rows', where it counts the trips without a vehicle type.
-    """
-    inputs = Inputs(spark, folder, settings).require(
-        "trips", "trips_b", "occurrences", "invoices", "rule_lists"
-    )
-    sides = run_together(
-        spark,
-        {
-            "volume": lambda: _volume_check(inputs),
-            "others": lambda: materialize(_distribution_checks(inputs)),
-        },
-    )
-    return stacked(sides.values()).withColumn("difference", F.expr("expected - actual"))
-
-
-def _check(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
-    months = side_by_side(["month_key"], expected, actual)
-    return months.selectExpr(f"'{name}' AS check_name", "*")
-
-
-def _volume_check(inputs: Inputs) -> DataFrame:
-    facts, dimensions = encoded_cube(inputs, output=None)
-    calendar = dimensions.codes("day", "day_code")
-    stored_days = add_up(facts, ["day_code"], ["invoices"]).join(calendar, "day_code")
-    return _check(
-        "volume_rows",
-        project(inputs.volume, month_key=month_key(), expected="1L"),
-        project(stored_days, month_key=month_key(), actual="invoices"),
-    )
-
-
-def _distribution_checks(inputs: Inputs) -> DataFrame:
-    settings, of_both = inputs.settings, F.col("operator") == BOTH
-    failed = materialize(inputs.redeliveries.select(*DELIVERY, "reason", "weight"))
-    late = F.col("reason") == settings.out_of_hours_reason
-    reasons = redeliveries.by_reason(failed).where(of_both & is_month() & late)
-    bands = redeliveries.by_weight_band(failed, settings).where(of_both)
-    served = inputs.deliveries.select(*DELIVERY).distinct()
-    delivery_days = redeliveries.daily_deliveries(inputs.deliveries)
-    rates = redeliveries.rate(failed, delivery_days).where(of_both & is_day())
-    identified = inputs.trips.where("trip_id IS NOT NULL")
-    vehicle_lines = of_both & is_month() & F.expr("NOT is_total")
-    grains = trips.operator_grains(inputs.trip_facts).where(vehicle_lines)
-    checks = {
-        "weight_bands": (
-            project(reasons, month_key="period", expected="redeliveries"),
-            project(bands, month_key=month_key(), actual="redeliveries"),
-        ),
-        "delivery_days": (
-            project(served, month_key=month_key(), expected="1L"),
-            project(rates, month_key=month_key(period_day()), actual="deliveries"),
-        ),
-        "vehicle_rows": (
-            project(identified, month_key=month_key(), expected="1L"),
-            project(grains, month_key="period", actual="vehicles"),
-        ),
-    }
-    return stacked(_check(name, *sides) for name, sides in checks.items())

@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.jobs.distribution import distribution_report_job
-from haulbook.jobs.runlog import run_journal
-from haulbook.operators.execution import new_workspace, run_together
+from haulbook.jobs.runlog import finished_tables
+from haulbook.operators.execution import new_workspace
 from haulbook.operators.ranking import number_rows
 from haulbook.operators.rollup import OPERATORS, stacked, with_group_figure
 from haulbook.operators.rows import project
 from haulbook.reports.trips import BANDS, SEGMENTS
 from haulbook.settings import DEFAULTS, Settings
-from haulbook.sources.headers import SourceError
 
 
 class Placement(NamedTuple):
@@ -77,13 +76,7 @@ def report_json_document(
 
 def write_document(spark: SparkSession, output: str) -> DataFrame:
     """Write ``document`` beside the tables of a finished run of the main job."""
-    last_run = run_journal(spark, output).last()
-    if not last_run or last_run["status"] != "succeeded":
-        raise SourceError(f"{output} holds no finished run of the distribution report")
-    tables = run_together(
-        spark, {name: lambda n=name: spark.read.parquet(f"{output}/{n}") for name in PLACEMENTS}
-    )
-    lines = document_lines(spark, tables)
+    lines = document_lines(spark, finished_tables(spark, output, PLACEMENTS))
     lines.select("text").write.mode("overwrite").text(f"{output}/document")
     return lines
 

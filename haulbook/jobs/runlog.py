@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 import traceback
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.exact import published
 from haulbook.operators.execution import new_workspace, run_together
-from haulbook.sources.files import Journal
+from haulbook.sources.files import Journal, exists
+from haulbook.sources.headers import SourceError
 from haulbook.sources.store import write_table
 
 log = logging.getLogger(__name__)
@@ -50,11 +51,11 @@ class Run(logging.Handler):
         log.info("%s: %s", self.job, ", ".join(f"{k} {v}" for k, v in figures.items()))
         self.figures.update(figures)
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
+    def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table of the output folder, and return it as stored."""
         written = Observation()
         counted = published(table).observe(written, F.count("*").alias("rows"))
-        stored = write_table(counted, f"{self.output}/{name}")
+        stored = write_table(counted, f"{self.output}/{name}", partition_by)
         self.row_counts[name] = written.get["rows"]
         log.info("%s: wrote %d rows to %s", self.job, self.row_counts[name], name)
         return stored
@@ -73,6 +74,20 @@ def run_journal(spark: SparkSession, output: str) -> Journal:
     return Journal(spark, f"{output}/{RUN_LOG}")
 
 
+def finished_tables(
+    spark: SparkSession, output: str, names: Collection[str]
+) -> dict[str, DataFrame]:
+    """Open tables of an output folder, unless its latest run failed, stopped or is still going."""
+    last_run = run_journal(spark, output).last()
+    if not last_run or last_run["status"] != "succeeded":
+        raise SourceError(f"{output} holds no finished run")
+    missing = [name for name in names if not exists(spark, f"{output}/{name}")]
+    if missing:
+        raise SourceError(f"{output} lacks the tables {', '.join(missing)}")
+    opening = {name: partial(spark.read.parquet, f"{output}/{name}") for name in names}
+    return run_together(spark, opening)
+
+
 @contextmanager
 def logged_run(spark: SparkSession, job: str, output: str | None) -> Iterator[Run]:
     """Run a job's steps, then record their time, row counts, warnings and any error."""

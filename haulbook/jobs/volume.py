@@ -12,11 +12,19 @@ from haulbook.operators.rollup import stacked
 from haulbook.operators.rows import aliased
 from haulbook.reports import cube, quality, volume
 from haulbook.sources.rules import Rules
+from haulbook.sources.store import read_stored
 from haulbook.staging.inputs import Inputs
 from haulbook.staging.volume import is_internal
 
 log = logging.getLogger(__name__)
 
+CARRIER_SCHEMA = "carrier_id bigint, carrier_key string, carrier_name string, carrier_label string"
+LOCATION_SCHEMA = (
+    "location_id bigint, customer_key string, customer_name string, uf string, city string, "
+    "region string"
+)
+ENTRY_SCHEMA = "entry string, entry_code bigint"
+
 
 def national_volume_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the cube, its dimensions and its warnings, and return the stored cube decoded.
@@ -32,44 +40,54 @@ def national_volume_job(spark: SparkSession, folder: str, output: str | None = N
         done = run_together(
             spark,
             {
-                "cube": lambda: _store_cube(run, cells, rules),
+                "facts": lambda: store_cube(run, cells, rules),
                 "doubts": lambda: _report_doubts(run, all_cells, rules),
                 "totals": lambda: run.note(**volume.totals(cells).first().asDict()),
             },
         )
-        return cube.decode(*done["cube"])
+        return cube.decode(done["facts"], read_dimensions(spark, run.output))
 
 
 def volume_encoded(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store just the cube and its dimensions, and return the cube with integer codes for text."""
-    facts, _ = encoded_cube(Inputs(spark, folder), output)
-    return facts
-
-
-def encoded_cube(inputs: Inputs, output: str | None) -> tuple[DataFrame, cube.Dimensions]:
-    """Run just the steps of the volume job that store the cube, and return it as stored."""
-    with logged_run(inputs.spark, "volume_encoded", output) as run:
+    with logged_run(spark, "volume_encoded", output) as run:
+        inputs = Inputs(spark, folder)
         cells = cube.cube_cells(inputs.volume)
         run.begin()
-        return _store_cube(run, materialize(cells), inputs.rules)
+        return store_cube(run, materialize(cells), inputs.rules)
 
 
-def _store_cube(run: Run, cells: DataFrame, rules: Rules) -> tuple[DataFrame, cube.Dimensions]:
-    """Write the dimensions, then the facts coded by them; return both as stored."""
+def store_cube(run: Run, cells: DataFrame, rules: Rules) -> DataFrame:
+    """Write the dimensions, then the facts coded by them, and return the facts as stored."""
     places, carrier_days = materialize_all(
         cells.select(*cube.LOCATION).distinct(),
         cells.select(*cube.FACT_CODES, *cube.CARRIER).distinct(),
     )
     texts = stacked([places, carrier_days])
-    stored = run.write_all(
+    run_together(
+        run.spark,
         {
-            "volume_carriers": lambda: cube.carriers(carrier_days),
-            "volume_locations": lambda: cube.locations(places, rules),
-            "volume_dictionaries": lambda: cube.dictionaries(texts, rules),
-        }
+            "carriers": lambda: run.write("volume_carriers", cube.carriers(carrier_days)),
+            "locations": lambda: run.write("volume_locations", cube.locations(places, rules)),
+            "dictionaries": lambda: run.write(
+                "volume_dictionaries", cube.dictionaries(texts, rules), ["dimension"]
+            ),
+        },
+    )
+    return run.write("volume_encoded", cube.encode(cells, read_dimensions(run.spark, run.output)))
+
+
+def read_dimensions(spark: SparkSession, output: str) -> cube.Dimensions:
+    """The dimensions stored in an output folder, with which its ``volume_encoded`` is decoded."""
+    dictionaries = {
+        name: read_stored(spark, f"{output}/volume_dictionaries/dimension={name}", ENTRY_SCHEMA)
+        for name in (*cube.FACT_CODES, *cube.LOCATION_CODES)
+    }
+    return cube.Dimensions(
+        read_stored(spark, f"{output}/volume_carriers", CARRIER_SCHEMA),
+        read_stored(spark, f"{output}/volume_locations", LOCATION_SCHEMA),
+        dictionaries,
     )
-    dimensions = cube.Dimensions(*stored.values())
-    return run.write("volume_encoded", cube.encode(cells, dimensions)), dimensions
 
 
 def _report_doubts(run: Run, all_cells: DataFrame, rules: Rules) -> None:

@@ -69,6 +69,11 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """For sketches of a whole table, which a single task merges: one per core, not per split."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

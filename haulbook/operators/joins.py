@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.operators.execution import one_task_per_core
 from haulbook.operators.rows import aliased, project
 
 # A key is spread over all shuffle partitions if it may hold this share of the rows.
@@ -62,7 +63,7 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     small, large = [], []
     for lookup in lookups:
         (small if fits_broadcast(lookup[0]) else large).append(lookup)
-    hot_tests = maybe_frequent(rows, [keys for _, keys in large], HOT_SHARE) if large else []
+    hot_tests = _maybe_frequent(rows, [keys for _, keys in large], HOT_SHARE) if large else []
     for (lookup, keys), is_hot in zip(large, hot_tests):
         rows = _salted_join(rows, lookup, keys, is_hot)
     for lookup, keys in small:
@@ -70,7 +71,7 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return rows
 
 
-def maybe_frequent(
+def _maybe_frequent(
     rows: DataFrame, key_sets: Sequence[Sequence[str]], share: float
 ) -> list[Column]:
     """For each set of key columns, a test that every key holding ``share`` of the rows passes.
@@ -79,9 +80,7 @@ def maybe_frequent(
     """
     hashes = [f"xxhash64({', '.join(keys)})" for keys in key_sets]
     hashed = rows.selectExpr(*(f"{value} AS key_{n}" for n, value in enumerate(hashes)))
-    # One set of counters per core, not per file split: a single task has to merge them all.
-    per_core = hashed.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    frequent = per_core.freqItems(hashed.columns, share).first()
+    frequent = one_task_per_core(hashed).freqItems(hashed.columns, share).first()
     return [
         F.expr(f"{value} IN ({', '.join(map(str, found))})" if found else "false")
         for value, found in zip(hashes, frequent)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,17 +33,19 @@ LOCATION_CODES = {
 
 
 class Dimensions(NamedTuple):
-    """The results of ``carriers``, ``locations`` and ``dictionaries``."""
+    """The results of ``carriers``, ``locations`` and ``dictionaries``.
+
+    Each dictionary is a table of its own, so that the short ones are broadcast at any scale.
+    """
 
     carriers: DataFrame
     locations: DataFrame
-    dictionaries: DataFrame
+    dictionaries: Mapping[str, DataFrame]
 
     def codes(self, dimension: str, code: str) -> DataFrame:
         """One dictionary as a lookup between the cube's column and its code column."""
         value = "try_cast(entry AS DATE)" if dimension == "day" else "entry"
-        entries = self.dictionaries.where(f"dimension = '{dimension}'")
-        return project(entries, **{dimension: value, code: "entry_code"})
+        return project(self.dictionaries[dimension], **{dimension: value, code: "entry_code"})
 
 
 def cube_cells(volume: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions import cells
-from haulbook.operators.execution import materialize, materialize_observing
+from haulbook.operators.execution import materialize, materialize_as_table, materialize_observing
 from haulbook.operators.joins import join_lookups
 from haulbook.operators.ranking import number_rows, top_per_group
 from haulbook.operators.rows import first_per_key, project
@@ -50,7 +50,8 @@ def read_sheets(
     positions = _positions_by_variant(headers, layout)
     if ROW_NO in layout.fields:
         headers = number_rows(headers, ["file"], "file_no")
-    body = join_lookups(records, (headers.drop("header"), ["file"])).where("line > header_line")
+    per_file = materialize_as_table(headers.drop("header"))
+    body = join_lookups(records, (per_file, ["file"])).where("line > header_line")
     return project(body, "file", **{f.name: _value(f, positions) for f in layout.fields})
 
 

@@ -21,7 +21,7 @@ from haulbook.operators.execution import (
 from haulbook.operators.rows import aliased
 from haulbook.sources.rules import Rules
 from haulbook.staging import occurrences
-from haulbook.staging.invoices import carrier_names, deliveries, departures
+from haulbook.staging.invoices import carrier_names, deliveries, departures, of_operators
 from haulbook.streaming.batch_log import BatchLog
 from haulbook.streaming.daily import DayFigures
 from haulbook.streaming.runner import start_stream
@@ -89,7 +89,7 @@ class RedeliveryCounts(RecountedFigures):
         The invoices are reduced to departures once and kept in day order, so that a batch reads
         only the days it can match.
         """
-        in_day_order = departures(invoices).sortWithinPartitions("day")
+        in_day_order = departures(of_operators(invoices, self.settings)).sortWithinPartitions("day")
         known = run_together(
             self.spark,
             {

@@ -58,6 +58,15 @@ def test_heavy_keys_are_found_among_many_light_ones(spark, inputs):
     assert rows_of(found) == [("customer", "77777", 15, 3000)]
 
 
+def test_heavy_keys_stay_close_when_the_keys_outnumber_the_counters(spark, folders):
+    exact = {row[:2]: row[2:] for row in query_rows("FROM {{approx_heavy_keys}}", folders["large"])}
+    found = studies.approx_heavy_keys(spark, folders["large"]).collect()
+    assert exact.keys() <= {row[:2] for row in found}
+    for row in found:
+        true_count, total = exact.get(row[:2], (0.005 * row.total_rows, row.total_rows))
+        assert row.total_rows == total and 0 <= row.row_count - true_count < 0.0005 * total
+
+
 def test_identity_needs_both_a_name_and_a_postal_code(spark, inputs):
     chained = [(5, "BAR", "100"), (3, "bar ", "00000-100"), (3, "PUB", "200"), (4, "PUB", "200.0")]
     sightings = [*chained, (6, "PUB", "0"), (7, "PUB", None), (8, "", "200"), (9, None, "200")]

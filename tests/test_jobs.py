@@ -12,6 +12,7 @@ from haulbook.jobs import exports
 from haulbook.jobs.audit import dq_source_rows
 from haulbook.jobs.distribution import distribution_report_job
 from haulbook.jobs.document import PLACEMENTS, write_document
+from haulbook.jobs.reconciliation import report_reconciliation
 from haulbook.jobs.runlog import run_journal
 from haulbook.jobs.saving import freight_saving_job
 from haulbook.jobs.volume import national_volume_job
@@ -72,6 +73,24 @@ def test_the_documents_parts_join_into_json_with_every_record(spark, report, wit
         assert sorted(map(canonical, found)) == sorted(map(canonical, stored))
 
 
+def test_reconciliation_finds_stored_tables_that_lag_behind_their_sources(spark, inputs, tmp_path):
+    tables = {"invoices": [{}], "occurrences": [{}], "trips": [{}]}
+    folder, output = inputs(**tables), str(tmp_path / "out")
+    distribution_report_job(spark, folder, output)
+    with pytest.raises(SourceError, match="lacks the tables volume_encoded"):
+        report_reconciliation(spark, folder, output)
+    national_volume_job(spark, folder, output)
+    assert rows_of(report_reconciliation(spark, folder, output), "difference") == [(0,)] * 4
+
+    grown = inputs(**{**tables, "invoices": [{}, {}, {"cod_cliente": "8"}]})
+    assert rows_of(report_reconciliation(spark, grown, output), "check_name", "difference") == [
+        ("delivery_days", 1),
+        ("vehicle_rows", 0),
+        ("volume_rows", 2),
+        ("weight_bands", 0),
+    ]
+
+
 def test_no_document_is_made_without_a_finished_run(spark, tmp_path):
     with pytest.raises(SourceError, match="no finished run"):
         write_document(spark, str(tmp_path))
