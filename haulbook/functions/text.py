@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -15,9 +16,7 @@ _PARTICLE_START = r" D(?=(?:a|as|e|o|os) )"
 
 def mapped(text: Column, mapping: Mapping[str, str], otherwise: Column) -> Column:
     """Look ``text`` up in a short mapping that is compiled into the plan."""
-    if not mapping:
-        return otherwise
-    table = F.create_map(*(F.lit(side) for pair in mapping.items() for side in pair))
+    table = F.from_json(F.lit(json.dumps(dict(mapping))), "map<string, string>")
     return F.coalesce(F.try_element_at(table, text), otherwise)
 
 

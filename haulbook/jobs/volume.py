@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.jobs.runlog import Run, logged_run
+from haulbook.jobs.runlog import Run, finished_tables, logged_run
 from haulbook.operators.execution import materialize, materialize_all, run_together
 from haulbook.operators.rollup import stacked
 from haulbook.operators.rows import aliased
@@ -77,6 +77,12 @@ def store_cube(run: Run, cells: DataFrame, rules: Rules) -> DataFrame:
     return run.write("volume_encoded", cube.encode(cells, read_dimensions(run.spark, run.output)))
 
 
+def read_cube(spark: SparkSession, output: str) -> DataFrame:
+    """The decoded cube of a finished run. Filtered or not, it feeds all of ``reports.volume``."""
+    (facts,) = finished_tables(spark, output, ["volume_encoded"]).values()
+    return cube.decode(facts, read_dimensions(spark, output))
+
+
 def read_dimensions(spark: SparkSession, output: str) -> cube.Dimensions:
     """The dimensions stored in an output folder, with which its ``volume_encoded`` is decoded."""
     dictionaries = {

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.exact import published
+from haulbook.operators.rollup import stacked
+from haulbook.operators.rows import project
 from haulbook.reports import quality
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.staging.inputs import Inputs
+from haulbook.staging.occurrences import redelivery_incidents
 
 
 def internal_customer_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +36,24 @@ def dq_redelivery(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     """How redelivery occurrences found their carrier, and how many were lost on the way."""
     inputs = Inputs(spark, folder, settings)
     return quality.attribution_funnel(inputs.charged_incidents, inputs.carrier_names, inputs.rules)
+
+
+def departure_gaps(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How long after departure redeliveries are entered, up to twice the matching window."""
+    window = settings.departure_window_days
+    inputs = Inputs(spark, folder, replace(settings, departure_window_days=2 * window))
+    return quality.departure_gaps(inputs.charged_incidents, window)
+
+
+def thin_source_days(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Days on which a source is missing or far thinner than usual, which distorts the rates."""
+    inputs = Inputs(spark, folder, settings)
+    tables = {
+        "invoices": inputs.deliveries,
+        "occurrences": redelivery_incidents(inputs.source("occurrences"), settings),
+        "trips": inputs.trips,
+    }
+    own = [project(rows, "day", feed=f"'{name}_' || operator") for name, rows in tables.items()]
+    fleet = project(inputs.fleet, "day", feed="IF(offered > 0, 'fleet_offered', 'fleet_used')")
+    feeds = [f"{name}_{operator}" for name in tables for operator in "ab"]
+    return quality.thin_days(stacked([*own, fleet]), [*feeds, "fleet_offered", "fleet_used"])

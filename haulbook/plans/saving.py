@@ -36,3 +36,8 @@ def saving_by_city(spark: SparkSession, folder: str) -> DataFrame:
 def saving_top_cities(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve destinations that saved most, by month and overall."""
     return published(saving.top_cities(saving.by_city(_lines(spark, folder))))
+
+
+def dedicated_break_even(spark: SparkSession, folder: str) -> DataFrame:
+    """The load from which each vehicle type pays, and what the lighter loads have lost."""
+    return published(saving.break_even(_lines(spark, folder)))

@@ -59,6 +59,11 @@ def redelivery_base(spark: SparkSession, folder: str, settings: Settings = DEFAU
     return published(_with_channel_before_weight(materialize(inputs.redeliveries), inputs.channels))
 
 
+def stage_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated vehicle of the two fleet sheets, counted as offered or as used."""
+    return Inputs(spark, folder).fleet
+
+
 def stage_vehicle_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Dedicated and planned orders, with their mixed date forms and car numbers made uniform."""
     inputs = Inputs(spark, folder)

@@ -36,6 +36,11 @@ def volume_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     return published(volume.by_carrier(Inputs(spark, folder).volume))
 
 
+def volume_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's national volume and share of the weight, by month and overall."""
+    return published(volume.by_customer(Inputs(spark, folder).volume))
+
+
 def volume_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """National volume drilled down to region, state and town, by month and overall."""
     inputs = Inputs(spark, folder)

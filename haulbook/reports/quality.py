@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions import cells
+from haulbook.functions.exact import percent
 from haulbook.operators.joins import join_lookups
 from haulbook.operators.rollup import add_up, fixed_keys, side_by_side
 from haulbook.operators.rows import aliased, project
@@ -123,6 +125,42 @@ def attribution_funnel(charged: DataFrame, names: DataFrame, rules: Rules) -> Da
     return side_by_side(["operator"], project(tallies, "operator", **counts), always)
 
 
+def departure_gaps(matched: DataFrame, window_days: int) -> DataFrame:
+    """Each operator's incidents by days since their departure; null where none was found.
+
+    ``typed_otherwise`` counts those typed with another carrier than the departure's.
+    ``covered_pct`` is the share that a window of this length would match.
+    """
+    gaps = matched.groupBy("operator", "gap_days").agg(
+        *aliased(occurrences="count(*)", typed_otherwise="count_if(typed_carrier != carrier_code)")
+    )
+    own = Window.partitionBy("operator")
+    running = gaps.withColumns(
+        {
+            "covered": F.sum("occurrences").over(own.orderBy(F.asc_nulls_last("gap_days"))),
+            "entered": F.sum("occurrences").over(own),
+        }
+    )
+    return project(
+        running,
+        *gaps.columns,
+        in_window=f"coalesce(gap_days <= {window_days}, false)",
+        covered_pct=F.when(F.isnotnull("gap_days"), percent("covered", "entered")),
+    )
+
+
+def thin_days(rows: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """The days on which a ``feed`` has fewer than half the rows it usually has on that weekday.
+
+    Usual is the median over the days on which any of the ``feeds`` has rows.
+    """
+    counts = {feed: f"count_if(feed = '{feed}')" for feed in feeds}
+    days = rows.where("day IS NOT NULL").groupBy("day").agg(*aliased(**counts))
+    usual = F.median("row_count").over(Window.partitionBy("feed", F.dayofweek("day")))
+    judged = days.unpivot("day", list(feeds), "feed", "row_count").withColumn("usual_rows", usual)
+    return judged.where("2 * row_count < usual_rows")
+
+
 def with_outcome(source: str, rows: DataFrame) -> DataFrame:
     """A source's rows unchanged, each with the first reason to reject it or else 'kept'."""
     if source != "customer_registry":

@@ -21,6 +21,10 @@ WHOLE_PERIOD_LABEL = "Período completo"
 TOTAL_LABEL = "TT"
 TOP_CITIES = 12
 
+# Loads are compared in steps of weight. Those heavier than any vehicle allows share the last one.
+WEIGHT_STEP_KG = 100
+HEAVIEST_LOAD_KG = 60_000
+
 _SUMS = ("manifests", "invoices", "vehicles", "weight", "dedicated_cost", "ltl_cost", "saving")
 
 
@@ -108,3 +112,33 @@ def top_cities(cities: DataFrame, size: int = TOP_CITIES) -> DataFrame:
         "saving",
         relative_pct=percent("saving", "best"),
     )
+
+
+def break_even(lines: DataFrame) -> DataFrame:
+    """For each vehicle type, the load below which LTL shipping would have been cheaper overall.
+
+    A load is a manifest's lines of one day, weighed per vehicle. Had the ``lighter_loads`` gone by
+    LTL, the saving would be larger by ``avoidable_loss``, and no other limit would add more.
+    """
+    saved = lines.withColumn("saving", F.expr("ltl_cost - dedicated_cost"))
+    loads = add_up(saved, ["manifest", "day", "vehicle"], ["weight", "vehicles", "saving"])
+    step = f"greatest(weight, 0) DIV (greatest(vehicles, 1) * {WEIGHT_STEP_KG})"
+    limit = f"least(({step} + 1) * {WEIGHT_STEP_KG}, {HEAVIEST_LOAD_KG})"
+    stepped = project(loads, "vehicle", "saving", limit_kg=limit, loads="1L")
+    lightest_first = Window.partitionBy("vehicle").orderBy("limit_kg")
+    limits = project(
+        add_up(stepped, ["vehicle", "limit_kg"], ["loads", "saving"]),
+        "*",
+        loads_below=F.sum("loads").over(lightest_first),
+        saving_below=F.sum("saving").over(lightest_first),
+    )
+    worst = "IF(saving_below < 0, struct(saving_below, limit_kg), NULL)"
+    return limits.groupBy("vehicle").agg(
+        *aliased(
+            loads="sum(loads)",
+            saving="sum(saving)",
+            break_even_kg=f"coalesce(min_by(limit_kg, {worst}), 0)",
+            lighter_loads=f"coalesce(min_by(loads_below, {worst}), 0)",
+            avoidable_loss="-least(min(saving_below), 0)",
+        )
+    )

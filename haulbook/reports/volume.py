@@ -45,11 +45,20 @@ def by_company(volume: DataFrame) -> DataFrame:
 
 def by_carrier(volume: DataFrame) -> DataFrame:
     """Volume of each carrier code by month and overall, with its share of the national weight."""
+    return _national_shares(volume, "carrier_key")
+
+
+def by_customer(volume: DataFrame) -> DataFrame:
+    """Like ``by_carrier``, for each customer code over all its names and addresses."""
+    return _national_shares(volume, "customer_key")
+
+
+def _national_shares(volume: DataFrame, key: str) -> DataFrame:
     deliveries = add_up(volume, DELIVERY_KEY, VOLUME_SUMS).withColumns(
         {"month_key": month_key(), "deliveries": F.lit(1)}
     )
-    months = for_month_and_all(add_up(deliveries, ["month_key", "carrier_key"], VOLUME_FIGURES))
-    table = materialize(add_up(months, ["period", "carrier_key"], VOLUME_FIGURES))
+    months = for_month_and_all(add_up(deliveries, ["month_key", key], VOLUME_FIGURES))
+    table = materialize(add_up(months, ["period", key], VOLUME_FIGURES))
     shares = with_group_figure(table, ["period"], national="sum(weight)")
     return shares.withColumn("weight_pct", percent("weight", "national")).drop("national")
 

@@ -15,8 +15,8 @@ from haulbook.jobs.document import PLACEMENTS, write_document
 from haulbook.jobs.reconciliation import report_reconciliation
 from haulbook.jobs.runlog import run_journal
 from haulbook.jobs.saving import freight_saving_job
-from haulbook.jobs.volume import national_volume_job
-from haulbook.reports import saving
+from haulbook.jobs.volume import national_volume_job, read_cube
+from haulbook.reports import saving, volume
 from haulbook.sources.headers import SourceError
 from haulbook.staging.volume import VOLUME_COLUMNS
 from haulbook.statements import statement
@@ -142,6 +142,18 @@ def test_the_volume_job_needs_only_its_columns_and_logs_what_closes(spark, input
         national_volume_job(spark, lacking, str(tmp_path / "unused"))
 
 
+def test_any_cut_of_the_stored_cube_has_its_deliveries_counted_anew(spark, inputs, tmp_path):
+    rows = [{}, {"cidade": "ITU"}, {"empresa": 30}, {"uf": "BA", "cod_cliente": "8"}]
+    national_volume_job(spark, inputs(invoices=rows), str(tmp_path / "out"))
+    south_east = read_cube(spark, str(tmp_path / "out")).where("region = 'Sudeste'")
+    overall = volume.by_company(south_east).where("period = 'all'")
+    assert rows_of(overall, "company", "invoices", "deliveries") == [
+        ("09", 2, 1),
+        ("30", 1, 1),
+        ("TOTAL", 3, 1),
+    ]
+
+
 def test_the_saving_job_reports_what_it_assumed_and_dropped(spark, inputs, tmp_path):
     full = inputs(manifests=[{"modelo_veiculo": "vuc"}, {"qtd_veiculos": "5"}, {"data_saida": ""}])
     kept = [n for n in pq.read_schema(f"{full}/manifests.parquet").names if n != "qtd_veiculos"]

@@ -226,6 +226,41 @@ def test_only_cities_that_save_in_total_are_ranked(spark, inputs):
     ]
 
 
+def test_break_even_weighs_a_manifests_towns_together_and_per_vehicle(spark, inputs):
+    columns = ("num_romaneio", "peso_bruto", "qtd_veiculos", "frete_dedicado", "frete_fracionado")
+    lines = [
+        ("1", "50", "1", "300", "350"),
+        ("2", "500", "2", "600", "400"),
+        ("3", "200", "1", "300", "200"),
+        ("3", "100", None, None, "200"),
+    ]
+    rows = [*(dict(zip(columns, line)) for line in lines), {"modelo_veiculo": "VUC"}]
+    assert rows_of(saving.dedicated_break_even(spark, inputs(manifests=rows))) == [
+        ("VAN", 3, -50, 300, 2, 150),
+        ("VUC", 1, 100, 0, 0, 0),
+    ]
+
+
+def test_gaps_show_what_a_longer_window_would_match(spark, inputs):
+    entered = [("10", "100"), ("10", "200"), ("19", "100"), ("25", "100")]
+    rows = [{"data_inclusao": f"2026-03-{day}", "transp": typed} for day, typed in entered]
+    assert rows_of(quality.departure_gaps(spark, inputs(invoices=[{}], occurrences=rows))) == [
+        ("a", None, 1, 0, False, None),
+        ("a", 0, 2, 1, True, 50),
+        ("a", 9, 1, 0, False, 75),
+    ]
+
+
+def test_a_missing_day_is_thin_but_a_weekday_that_is_always_idle_is_not(spark, inputs):
+    mondays = ["2026-03-02", "2026-03-09", "2026-03-16"]
+    folder = inputs(
+        trips=[{"data_rota": day} for day in (*mondays, "2026-03-08")],
+        invoices=[{"data_saida": day} for day in mondays[1:] * 3],
+    )
+    thin = quality.thin_source_days(spark, folder)
+    assert rows_of(thin) == [(date(2026, 3, 2), "invoices_a", 0, 3)]
+
+
 def test_settings_change_what_is_monitored(spark, inputs):
     folder = inputs(
         invoices=[{"uf": "MG", "empresa": 105, "data_saida": "2026-03-01"}, {}],

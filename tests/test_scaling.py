@@ -23,6 +23,9 @@ SIZE_DEPENDENT = (
     "customer_identity_groups",
 )
 
+# The JVM only ever interprets a method with more bytecode than this.
+JIT_LIMIT_BYTES = 8000
+
 
 @pytest.fixture(scope="module", autouse=True)
 def as_if_large(spark):
@@ -78,3 +81,13 @@ def test_a_report_reads_only_the_columns_it_shows(plan_of):
 
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("top_carrier_reasons"))
+
+
+@pytest.mark.parametrize(
+    "name", ["stage_volume", "stage_deliveries", "redelivery_by_carrier", "dq_volume", "trip_kpis"]
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, folders, capsys, name):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        QUERIES[name](spark, folders["sample"]).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < JIT_LIMIT_BYTES
