@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions import cells
 from haulbook.functions.periods import month_key
-from haulbook.operators.execution import one_task_per_core
+from haulbook.operators.execution import in_fewer_tasks
 from haulbook.operators.rollup import add_up, for_each_period, for_month_and_all
 from haulbook.operators.rows import aliased, project
 from haulbook.sources.rules import Rules
@@ -86,7 +86,7 @@ def heavy_keys(invoices: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         for kind in keys.columns
     }
     found = (
-        one_task_per_core(keys)
+        in_fewer_tasks(keys)
         .agg(*aliased(total_rows="count(*)", **sketches))
         .unpivot("total_rows", keys.columns, "kind", "leaders")
         .selectExpr("kind", "inline(leaders) AS (entry, row_count)", "total_rows")

@@ -71,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("name", choices=QUERIES, metavar="name")
     run.add_argument("input", help="folder of source tables")
-    run.add_argument("--output", help="folder for the tables or models that a job stores")
+    run.add_argument("--output", help="folder of the tables or models that a job stores or checks")
 
     sheets = command("ingest", _ingest)
     sheets.add_argument("kind", choices=("trips", "orders", "manifests"))
@@ -164,6 +164,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.period and {"period", "day", "month_key"}.isdisjoint(result.columns):
+        raise SystemExit("this result has no periods, so --period does not apply")
+    if options.operator and "operator" not in result.columns:
+        raise SystemExit("this result has no operators, so --operator does not apply")
     if options.period:
         result = in_period(result, options.period)
     if options.operator:

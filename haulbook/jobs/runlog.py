@@ -10,11 +10,10 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.exact import published
-from haulbook.operators.execution import new_workspace, run_together
+from haulbook.operators.execution import materialize_observing, new_workspace, run_together
 from haulbook.sources.files import Journal, exists
 from haulbook.sources.headers import SourceError
 from haulbook.sources.store import write_table
@@ -53,10 +52,9 @@ class Run(logging.Handler):
 
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table of the output folder, and return it as stored."""
-        written = Observation()
-        counted = published(table).observe(written, F.count("*").alias("rows"))
-        stored = write_table(counted, f"{self.output}/{name}", partition_by)
-        self.row_counts[name] = written.get["rows"]
+        store = partial(write_table, path=f"{self.output}/{name}", partition_by=partition_by)
+        stored, written = materialize_observing(published(table), store, rows="count(*)")
+        self.row_counts[name] = written["rows"]
         log.info("%s: wrote %d rows to %s", self.job, self.row_counts[name], name)
         return stored
 

@@ -8,6 +8,8 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from haulbook.operators.rows import aliased
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_ACTIONS = 8
+OBSERVATION_WAIT_SECONDS = 10
 
 Result = TypeVar("Result")
 
@@ -49,11 +53,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_observing(
-    rows: DataFrame, **aggregates: Column | str
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, /, **named: Column | str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, also giving aggregates of bounded size that need no second pass."""
-    observation = Observation()
-    return materialize(rows.observe(observation, *aliased(**aggregates))), observation.get
+    """Store ``rows`` with ``keep``, and work out aggregates of bounded size in the same pass.
+
+    Spark reports them through an event queue, from which a busy application may drop them. They
+    are then worked out from the stored rows instead.
+    """
+    observation, reported = Observation(), SimpleQueue()
+    kept = keep(rows.observe(observation, *aliased(**named)))
+    Thread(target=lambda: reported.put(observation.get), daemon=True).start()
+    try:
+        return kept, reported.get(timeout=OBSERVATION_WAIT_SECONDS)
+    except Empty:
+        return kept, kept.agg(*aliased(**named)).first().asDict()
 
 
 def materialize_with_days(rows: DataFrame) -> tuple[DataFrame, list[date]]:
@@ -69,9 +82,15 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def one_task_per_core(rows: DataFrame) -> DataFrame:
-    """For sketches of a whole table, which a single task merges: one per core, not per split."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """For sketches of a whole table: a single task merges them, and one per split is too many."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
 def run_together(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.execution import one_task_per_core
+from haulbook.operators.execution import in_fewer_tasks, shuffle_partitions
 from haulbook.operators.rows import aliased, project
 
 # A key is spread over all shuffle partitions if it may hold this share of the rows.
@@ -63,7 +63,7 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     small, large = [], []
     for lookup in lookups:
         (small if fits_broadcast(lookup[0]) else large).append(lookup)
-    hot_tests = _maybe_frequent(rows, [keys for _, keys in large], HOT_SHARE) if large else []
+    hot_tests = _hot_key_tests(rows, [keys for _, keys in large]) if large else []
     for (lookup, keys), is_hot in zip(large, hot_tests):
         rows = _salted_join(rows, lookup, keys, is_hot)
     for lookup, keys in small:
@@ -71,16 +71,14 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return rows
 
 
-def _maybe_frequent(
-    rows: DataFrame, key_sets: Sequence[Sequence[str]], share: float
-) -> list[Column]:
-    """For each set of key columns, a test that every key holding ``share`` of the rows passes.
+def _hot_key_tests(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column]:
+    """For each set of key columns, a test that every key with ``HOT_SHARE`` of the rows passes.
 
-    At most ``1 / share`` keys pass it. They are found in one scan, with no shuffle of the keys.
+    At most ``1 / HOT_SHARE`` keys pass it. They are found in one scan, with no shuffle of the keys.
     """
     hashes = [f"xxhash64({', '.join(keys)})" for keys in key_sets]
     hashed = rows.selectExpr(*(f"{value} AS key_{n}" for n, value in enumerate(hashes)))
-    frequent = one_task_per_core(hashed).freqItems(hashed.columns, share).first()
+    frequent = in_fewer_tasks(hashed).freqItems(hashed.columns, HOT_SHARE).first()
     return [
         F.expr(f"{value} IN ({', '.join(map(str, found))})" if found else "false")
         for value, found in zip(hashes, frequent)
@@ -90,8 +88,7 @@ def _maybe_frequent(
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column
 ) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, partitions).otherwise(1)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     # The input partition tells even exact copies apart, and is the same when a task is retried.
     salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *keys), salts))
     spread = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -23,9 +23,10 @@ class BatchLog:
         self.schema = StructType.fromDDL(schema)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of a batch."""
+        """Add the rows of a batch in day order, so that a read of some days skips the rest."""
         placed = rows.to(self.schema).withColumns({"month_key": month_key(), "batch": F.lit(batch)})
-        replace_partitions(balanced(placed, "month_key"), self.path, ["month_key", "batch"])
+        in_order = balanced(placed, "month_key").sortWithinPartitions("month_key", "batch", "day")
+        replace_partitions(in_order, self.path, ["month_key", "batch"])
 
     def read(self) -> DataFrame:
         """All rows."""

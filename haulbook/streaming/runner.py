@@ -8,10 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from haulbook.operators.execution import PARTITIONS_SETTING, shuffle_partitions
 from haulbook.sources.layouts import LAYOUTS
 
 SMALL_STATE_PARTITIONS = 8
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def read_arrivals(
@@ -44,9 +44,9 @@ def small_state(spark: SparkSession) -> Iterator[None]:
     A stream keeps the shuffle partitions that it first started with, and commits a file for each in
     every batch. The thousands that suit the batch jobs would swamp a state of a few rows per day.
     """
-    usual = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, min(int(usual), SMALL_STATE_PARTITIONS))
+    usual = shuffle_partitions(spark)
+    spark.conf.set(PARTITIONS_SETTING, min(usual, SMALL_STATE_PARTITIONS))
     try:
         yield
     finally:
-        spark.conf.set(_PARTITIONS_SETTING, usual)
+        spark.conf.set(PARTITIONS_SETTING, usual)

@@ -24,6 +24,12 @@ def test_run_applies_settings_and_filters(spark, inputs, tmp_path):
     assert rows_of(saved, "vehicle", "weight") == [("TOTAL", 1500), ("VAN", 1500)]
 
 
+@pytest.mark.parametrize("option", [["--period", "all"], ["--operator", "a"]])
+def test_a_filter_that_does_not_fit_the_result_is_named(inputs, option):
+    with pytest.raises(SystemExit, match=f"{option[0]} does not apply"):
+        main(["run", "customer_channel", inputs(), *option])
+
+
 def test_a_refused_input_ends_with_status_one(tmp_path, caplog):
     assert main(["run", "freight_saving_job", str(tmp_path), "--output", f"{tmp_path}/out"]) == 1
     assert "manifests: missing input" in caplog.text

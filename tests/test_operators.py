@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from haulbook.operators import execution
 from haulbook.operators.asof import nearest_earlier
 from haulbook.operators.components import connected_components
 from haulbook.operators.execution import materialize_with_days, run_together, shared_folder
@@ -85,6 +86,12 @@ def test_observed_aggregates_are_there_even_without_rows(spark):
     assert materialize_with_days(days.distinct().where("year(day) = 2000"))[1] == []
 
 
+def test_aggregates_that_are_never_reported_come_from_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(execution, "Thread", Mock())
+    monkeypatch.setattr(execution, "OBSERVATION_WAIT_SECONDS", 0.01)
+    assert execution.materialize_observing(spark.range(5), total="sum(id)")[1] == {"total": 10}
+
+
 def test_numbers_run_on_across_partitions_in_code_point_order(spark, without_broadcast):
     words = [f"{letter}{n}" for letter in "aZé😀Ｚ" for n in range(120)]
     random.Random(0).shuffle(words)
