@@ -149,12 +149,13 @@ def day_or_serial(cell: str) -> Column:
 
 def company(cell: str) -> Column:
     """A company code typed as text, in its form of at least two characters: ' 9.0' is '09'."""
-    return F.expr(_zero_padded(_without_float_suffix(cell), 2))
+    repaired = _zero_padded(_without_float_suffix(cell), 2)
+    return F.expr(f"IF({_is_exactly(cell, '[0-9]{2,}')}, {cell}, {repaired})")
 
 
 def company_of_integer(cell: str) -> Column:
     """A company code held as an integer, in the same form as ``company``."""
-    return F.expr(_zero_padded(f"CAST({cell} AS STRING)", 2))
+    return F.expr(f"IF({cell} >= 0 AND {cell} < 10, '0', '') || CAST({cell} AS STRING)")
 
 
 def postal_code(cell: str) -> Column:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulbook.functions.periods import ALL, month_key
+from haulbook.functions.periods import ALL
 from haulbook.operators.rows import aliased
 
 BOTH = "both"
@@ -51,8 +51,8 @@ def for_each(rows: DataFrame, name: str, options: Sequence[str]) -> DataFrame:
 
 def for_each_period(rows: DataFrame) -> DataFrame:
     """Replace ``day`` with ``period``: each row counts for its day, its month and 'all'."""
-    periods = F.array(F.expr("CAST(day AS STRING)"), month_key(), F.lit(ALL))
-    return rows.withColumn("period", F.explode(periods)).drop("day")
+    periods = F.expr(f"explode(array(day, left(day, 7), '{ALL}'))")
+    return rows.withColumn("day", F.expr("string(day)")).withColumn("period", periods).drop("day")
 
 
 def for_month_and_all(rows: DataFrame) -> DataFrame:
