@@ -58,6 +58,16 @@ def partition_values(spark: SparkSession, table: str) -> list[str]:
     return sorted(name.partition("=")[2] for name in folders)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. One that is already there is never replaced."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class Journal:
     """Numbered JSON records in a folder. A record is there whole or not at all."""
 
@@ -67,14 +77,11 @@ class Journal:
 
     def append(self, record: dict) -> None:
         """Add a record after the last one."""
-        system, draft = _locate(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
-            stream.write(json.dumps(record, ensure_ascii=False, indent=1, default=str).encode())
-        finally:
-            stream.close()
-        path = self._path(self._length() + 1)
-        if not system.rename(draft, _locate(self.spark, path)[1]):
+        draft, path = f"{self.folder}/_draft-{uuid.uuid4().hex}", self._path(self._length() + 1)
+        content = json.dumps(record, ensure_ascii=False, indent=1, default=str)
+        write_bytes(self.spark, draft, content.encode())
+        system, location = _locate(self.spark, draft)
+        if not system.rename(location, _locate(self.spark, path)[1]):
             raise OSError(f"could not write {path}; is another run using the same folder?")
 
     def last(self) -> dict | None:

@@ -248,8 +248,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 
 def _views_of(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in (*LAYOUTS, "rule_lists"):
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
