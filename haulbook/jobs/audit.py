@@ -13,6 +13,7 @@ from haulbook.operators.rows import project
 from haulbook.reports import quality
 from haulbook.sources.layouts import LAYOUTS
 from haulbook.sources.store import write_table
+from haulbook.sources.tables import read_table
 from haulbook.staging.inputs import Inputs
 
 
@@ -25,9 +26,10 @@ def dq_source_rows(spark: SparkSession, folder: str, output: str | None = None)
     inputs = Inputs(spark, folder).require(*LAYOUTS)
 
     def set_aside(source: str) -> DataFrame:
-        rows = inputs.source(source)
+        rows = read_table(spark, inputs.folder, LAYOUTS[source], with_original=True)
         rejected = quality.with_outcome(source, rows).where(f"outcome != '{quality.KEPT}'")
-        stored = write_table(rejected, f"{output}/quarantine/{source}")
+        unchanged = F.inline(F.array(F.col("original").withField("outcome", F.col("outcome"))))
+        stored = write_table(rejected.select(unchanged), f"{output}/quarantine/{source}")
         moves = f"stack(2, outcome, 1L, '{quality.KEPT}', -1L) AS (outcome, row_count)"
         offered = project(rows, outcome=f"'{quality.KEPT}'", row_count="1L")
         return stacked([offered, stored.selectExpr(moves)]).withColumn("source", F.lit(source))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 
 class SourceError(ValueError):
@@ -37,6 +38,12 @@ def fold(header: str) -> str:
     return "".join(letter for letter in letters if letter.isascii() and letter.isalnum())
 
 
+@cache
+def folded_letters() -> dict[str, str]:
+    """What ``fold`` makes of each character that it does not drop, for doing the same in Spark."""
+    return {letter: plain for letter in map(chr, range(0x20000)) if (plain := fold(letter))}
+
+
 @dataclass(frozen=True)
 class Layout:
     """The columns of a source table and the shape of its exported sheets."""

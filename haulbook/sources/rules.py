@@ -10,13 +10,10 @@ from pyspark.sql import SparkSession
 
 from haulbook.functions import cells
 from haulbook.sources import files
-from haulbook.sources.headers import SourceError
-from haulbook.sources.sheets import CSV_DIALECT, separator_of
+from haulbook.sources.headers import Field, Layout, SourceError
+from haulbook.sources.sheets import read_sheets
 
-RULE_SCHEMA = "list_name string, entry string, mapped_to string"
-
-# The lists are kept by hand and compiled into the plans. A table this long is the wrong file.
-MAX_RULES = 20_000
+RULE_LISTS = Layout("rule_lists", (Field("list_name"), Field("entry"), Field("mapped_to")))
 
 
 @dataclass(frozen=True)
@@ -44,17 +41,14 @@ class Rules:
 def read_rules(spark: SparkSession, folder: str) -> Rules:
     """Load ``rule_lists.parquet``, or else ``rule_lists.csv``, from an input folder."""
     stem = f"{folder}/rule_lists"
-    reader = spark.read.schema(RULE_SCHEMA)
     if files.exists(spark, f"{stem}.parquet"):
-        table = reader.parquet(f"{stem}.parquet")
+        table = spark.read.schema(RULE_LISTS.schema).parquet(f"{stem}.parquet")
     elif files.exists(spark, f"{stem}.csv"):
-        by_header = reader.options(header=True, enforceSchema=False, **CSV_DIALECT)
-        table = by_header.csv(f"{stem}.csv", sep=separator_of(spark, f"{stem}.csv"))
+        table = read_sheets(spark, f"{stem}.csv", RULE_LISTS)
     else:
         raise SourceError(f"rule_lists: missing input {stem}.parquet (or .csv)")
-    rows = table.withColumn("code", cells.code("entry")).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise SourceError(f"rule_lists: over {MAX_RULES} entries")
+    # The lists are configuration, kept by hand, and do not grow with the data.
+    rows = table.withColumn("code", cells.code("entry")).collect()
     if any(row.list_name is None or row.entry is None for row in rows):
         raise SourceError("rule_lists: every row needs the columns list_name and entry")
 

@@ -3,27 +3,38 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions import cells
-from haulbook.operators.execution import materialize, materialize_as_table, materialize_observing
+from haulbook.functions.text import mapped
+from haulbook.operators.execution import materialize_as_table, materialize_observing
 from haulbook.operators.joins import join_lookups
 from haulbook.operators.ranking import number_rows, top_per_group
+from haulbook.operators.rollup import stacked
 from haulbook.operators.rows import first_per_key, project
 from haulbook.sources import files
-from haulbook.sources.headers import Field, Layout, SourceError
+from haulbook.sources.headers import Field, Layout, SourceError, folded_letters
 from haulbook.sources.layouts import ROW_NO
 from haulbook.sources.store import empty_table
 
 log = logging.getLogger(__name__)
 
-# Sheets are read this wide at first, and again twice as wide until a quarter is left blank.
-USUAL_WIDTH = 32
-MAX_HEADER_VARIANTS = 200
 _ROWS_PER_FILE_BITS = 33
 
+# The cells up to the last filled one, in which a blank one is named after its position.
+_HEADER_NAMES = """transform(
+    slice(cells, 1, array_max(transform(cells, (cell, n) -> IF(cell != '', n + 1, 0)))),
+    (cell, n) -> IF(cell != '', cell, 'column ' || (n + 1)))"""
+
+# The reader takes a file's first line break for its line end. If that is a bare line feed inside a
+# header cell, the carriage returns of the true line ends stay behind in the last column.
+_STRAY_RETURN = r"array_position(transform(cells, cell -> endswith(cell, '\r')), true) - 1"
+_WITHOUT_STRAY_RETURN = r"""IF(return_at < 0, cells, transform(cells, (cell, n) ->
+    IF(n = return_at, nullif(trim(TRAILING '\r' FROM cell), ''), cell)))"""
+
 # Spreadsheets in a Brazilian locale export semicolons, since the comma is their decimal mark.
 SEPARATORS = (",", ";", "\t")
 CSV_DIALECT = {
@@ -37,28 +48,36 @@ CSV_DIALECT = {
 def read_sheets(
     spark: SparkSession, path: str, layout: Layout, separator: str | None = None
 ) -> DataFrame:
-    """The rows below the header of every CSV file under ``path``, with ``file`` added.
+    """The rows below the header of every CSV file under ``path``, with ``file`` and ``cells``.
 
-    Files may differ in the order and spelling of their headers. An empty cell is null, and cells
-    may hold quotes, separators and line breaks. Files are parsed in parallel; just the distinct
-    header lines are collected, to be matched with the layout.
+    Files may differ in separator and width, and in the order and spelling of their headers. One
+    without a filled cell is skipped. An empty cell is null, and cells may hold quotes, separators
+    and line breaks. Files are parsed in parallel, and their columns are found by Spark.
     """
     if not files.has_data(spark, path):
-        return absent_table(spark, path, layout).withColumn("file", F.lit(""))
-    separator = separator or separator_of(spark, path, layout.title_lines)
-    records, headers = _records_and_headers(spark, path, layout, separator)
-    positions = _positions_by_variant(headers, layout)
-    if ROW_NO in layout.fields:
-        headers = number_rows(headers, ["file"], "file_no")
-    per_file = materialize_as_table(headers.drop("header"))
-    body = join_lookups(records, (per_file, ["file"])).where("line > header_line")
-    return project(body, "file", **{f.name: _value(f, positions) for f in layout.fields})
-
-
-def separator_of(spark: SparkSession, path: str, title_lines: int = 0) -> str:
-    """The separator that the sheets under ``path`` share, judged by the opening lines of one."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where("value != ''")
-    return max(SEPARATORS, key="".join(line.value for line in lines.take(title_lines + 1)).count)
+        return _no_sheets(spark, path, layout)
+    dialects, seen = materialize_observing(
+        _dialects(spark, path, layout, [separator] if separator else SEPARATORS),
+        materialize_as_table,
+        separators="collect_set(separator)",
+        width="nvl(max(width), 1)",
+    )
+    separators, width, needed = seen["separators"] or SEPARATORS[:1], 0, seen["width"]
+    # A header cell with a line break in it hides part of the width from a count by lines.
+    while width < needed:
+        width = needed
+        records = materialize_as_table(_all_records(spark, path, dialects, separators, width))
+        openings, seen = materialize_observing(
+            _openings(records.where("exists(cells, cell -> trim(cell) != '')"), layout),
+            width="max(width)",
+        )
+        if seen["width"] is None:
+            return _no_sheets(spark, path, layout)
+        needed = seen["width"]
+    headers = _located(_best_named(openings, layout, "line"), layout)
+    body = join_lookups(records, (headers, ["file"])).where("line > header_line")
+    body = body.withColumn("cells", F.expr(_WITHOUT_STRAY_RETURN))
+    return project(body, "file", "cells", **{field.name: _value(field) for field in layout.fields})
 
 
 def absent_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -80,7 +99,7 @@ def typed(field: Field, text: str) -> Column:
     return F.coalesce(digits, cells.code(text)).try_cast(field.type)
 
 
-def warn_of_absent(layout: Layout, positions: dict[str, int | None]) -> None:
+def warn_of_absent(layout: Layout, positions: Mapping[str, int | None]) -> None:
     """Say what is assumed for each optional column that a source lacks."""
     for field in layout.fields:
         if positions[field.name] is None and field != ROW_NO:
@@ -88,70 +107,106 @@ def warn_of_absent(layout: Layout, positions: dict[str, int | None]) -> None:
             log.warning("%s: no column %s; assuming %s per row", layout.name, field.name, assumed)
 
 
-def _records_and_headers(
-    spark: SparkSession, path: str, layout: Layout, separator: str, width: int = USUAL_WIDTH
-) -> tuple[DataFrame, DataFrame]:
-    records = materialize(_records(spark, path, separator, width))
-    last_quarter = f"array_compact(slice(header, -{width // 4}, {width // 4}))"
-    headers, seen = materialize_observing(
-        _header_lines(records, layout), crowded=f"count_if(size({last_quarter}) > 0)"
-    )
-    if seen["crowded"]:
-        return _records_and_headers(spark, path, layout, separator, 2 * width)
-    return records, headers
+def _no_sheets(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    return project(absent_table(spark, path, layout), "*", file="''", cells="array('')")
+
+
+def _openings(lines: DataFrame, layout: Layout) -> DataFrame:
+    return top_per_group(lines, ["file"], ["line"], layout.title_lines + 1)
+
+
+def _best_named(openings: DataFrame, layout: Layout, ties: str) -> DataFrame:
+    """Each file's header: the one of its opening rows of ``cells`` that names most fields.
+
+    Counting the title lines is not enough, because those that are blank have been skipped.
+    """
+
+    def fold(header: Column) -> Column:
+        letters = F.regexp_extract_all(header, F.lit(r"[\p{Alnum}\P{ASCII}]"), 0)
+        plain = F.transform(letters, lambda letter: mapped(letter, folded_letters(), F.lit("")))
+        return F.concat_ws("", plain)
+
+    known = F.lit([spelling for field in layout.fields for spelling in layout.spellings(field)])
+    named = openings.withColumn("header", F.expr(_HEADER_NAMES))
+    folded = named.withColumn("folded", F.transform("header", fold))
+    scored = folded.withColumn("named", F.size(F.array_intersect("folded", known)))
+    return first_per_key(scored, ["file"], order=f"struct(-named, {ties})")
+
+
+def _dialects(
+    spark: SparkSession, path: str, layout: Layout, separators: Sequence[str]
+) -> DataFrame:
+    """Each file's ``separator``, under which a line names most fields, and that line's ``width``."""
+    text = spark.read.text(path, recursiveFileLookup=True).where(r"value RLIKE r'[^,;\s\uFEFF]'")
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id())"
+    lines = project(text, "value", file="_metadata.file_path", line=place)
+    tried = _openings(lines, layout).withColumn("separator", F.explode(F.lit(list(separators))))
+    cut = project(tried, "*", cells="split(value, separator)", width="size(cells)")
+    return _best_named(cut, layout, "-width, line, separator").select("file", "separator", "width")
+
+
+def _all_records(
+    spark: SparkSession, path: str, dialects: DataFrame, separators: Sequence[str], width: int
+) -> DataFrame:
+    """A reader takes one separator, so mixed files are read once for each and then sorted out."""
+    records = stacked(_records(spark, path, separator, width) for separator in separators)
+    if len(separators) > 1:
+        own = project(dialects, "file", own_separator="separator")
+        records = join_lookups(records, (own, ["file"])).where("separator = own_separator")
+    return records.select("file", "line", "cells", "width")
 
 
 def _records(spark: SparkSession, path: str, separator: str, width: int) -> DataFrame:
-    """Every record as an array. A multi-line file is never split, so ``line`` keeps its order."""
+    """Every record's first cells, and a ``width`` that holds them all.
+
+    A multi-line file is never split, so ``line`` keeps its order.
+    """
     columns = [f"cell_{n}" for n in range(width)]
     reader = spark.read.options(sep=separator, multiLine=True, recursiveFileLookup=True)
-    sheets = reader.options(**CSV_DIALECT).csv(path, ", ".join(f"{c} string" for c in columns))
+    reader = reader.options(columnNameOfCorruptRecord="uneven", **CSV_DIALECT)
     return project(
-        sheets,
+        reader.csv(path, ", ".join(f"{name} string" for name in (*columns, "uneven"))),
         file="_metadata.file_path",
         line="monotonically_increasing_id()",
         cells=f"array({', '.join(columns)})",
+        separator=F.lit(separator),
+        width=F.coalesce(F.regexp_count("uneven", F.lit(separator)) + 1, F.lit(width)),
     )
 
 
-def _header_lines(records: DataFrame, layout: Layout) -> DataFrame:
-    """Each file's header: the one of its first lines that names most fields.
-
-    Counting the title lines is not enough, because a CSV reader skips those that are blank.
-    """
-    known = F.lit([spelling for field in layout.fields for spelling in layout.spellings(field)])
-    folded = F.expr("transform(cells, cell -> regexp_replace(upper(cell), '[^A-Z0-9]', ''))")
-    openings = top_per_group(records, ["file"], ["line"], layout.title_lines + 1)
-    scored = openings.withColumn("named", F.size(F.array_intersect(folded, known)))
-    best = first_per_key(scored, ["file"], order="struct(-named, line)")
-    return project(best, "file", header_line="line", header="cells", variant="md5(to_json(cells))")
-
-
-def _positions_by_variant(headers: DataFrame, layout: Layout) -> dict[str, dict[str, int | None]]:
-    variants = headers.select("variant", "header").distinct().take(MAX_HEADER_VARIANTS + 1)
-    if len(variants) > MAX_HEADER_VARIANTS:
-        raise SourceError(f"{layout.name}: over {MAX_HEADER_VARIANTS} different header lines")
-    positions = {variant: layout.locate(_header_names(header)) for variant, header in variants}
-    for found in positions.values():
-        warn_of_absent(layout, found)
-    return positions
-
-
-def _header_names(header: list[str | None]) -> list[str]:
-    """The headers up to the last filled one; a blank one is named after its position."""
-    width = max((n for n, name in enumerate(header, start=1) if name), default=0)
-    return [name or f"column {n}" for n, name in enumerate(header[:width], start=1)]
+def _located(headers: DataFrame, layout: Layout) -> DataFrame:
+    """Each file's ``header_line`` and where it keeps each field, by the rule of ``Layout.locate``."""
+
+    def position(field: Field) -> str:
+        spellings = layout.spellings(field)
+        found = [f"array_position(folded, '{spelling}')" for spelling in spellings]
+        if layout.by_prefix:
+            starts_so = f"transform(folded, header -> header RLIKE '^({'|'.join(spellings)})')"
+            found.append(f"array_position({starts_so}, true)")
+        return f"int(coalesce({', '.join(f'nullif({place}, 0)' for place in found)}) - 1)"
+
+    places = {f"at_{field.name}": position(field) for field in layout.fields}
+    places["return_at"] = _STRAY_RETURN
+    required = ", ".join(f"at_{field.name}" for field in layout.fields if not field.optional)
+    located, seen = materialize_observing(
+        project(headers, "file", "header", header_line="line", **places),
+        materialize_as_table,
+        lacking=f"min(IF(exists(array({required}), at -> at IS NULL), header, NULL))",
+        **{field.name: f"IF(every(at_{field.name} IS NOT NULL), 0, NULL)" for field in layout.fields},
+    )
+    if seen["lacking"]:
+        layout.locate(seen["lacking"])
+    warn_of_absent(layout, seen)
+    if ROW_NO in layout.fields:
+        return materialize_as_table(number_rows(located.drop("header"), ["file"], "file_no"))
+    return located.drop("header")
 
 
-def _value(field: Field, positions: dict[str, dict[str, int | None]]) -> Column:
+def _value(field: Field) -> Column:
     """A field's cell, taken from wherever the row's own file keeps it."""
     if field == ROW_NO:
         absent = F.expr(f"shiftleft(file_no, {_ROWS_PER_FILE_BITS}) + line - header_line")
     else:
         absent = F.lit(field.default).cast(field.type)
-    found = {key: at[field.name] for key, at in positions.items() if at[field.name] is not None}
-    if not found:
-        return absent
-    branches = " ".join(f"WHEN '{variant}' THEN {position}" for variant, position in found.items())
-    present = typed(field, f"get(cells, CASE variant {branches} END)")
-    return F.when(F.col("variant").isin(list(found)), present).otherwise(absent)
+    present = typed(field, f"get(cells, at_{field.name})")
+    return F.when(F.isnotnull(f"at_{field.name}"), present).otherwise(absent)

@@ -11,33 +11,40 @@ from haulbook.sources.headers import Field, Layout, MissingColumns
 from haulbook.sources.layouts import ROW_NO
 
 
-def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, layout: Layout, with_original: bool = False
+) -> DataFrame:
     """Read ``<table>.parquet`` or else ``<table>.csv``, either a file or a folder of files.
 
     The result has exactly the layout's columns and types. ``SourceError`` names what is missing.
+    ``with_original`` adds the struct ``original``: the row as stored, or a sheet's file and cells.
     """
     stem = f"{folder}/{layout.name}"
     if files.has_data(spark, f"{stem}.parquet"):
         table = spark.read.parquet(f"{stem}.parquet")
         try:
-            return conform(table, layout)
+            return conform(table, layout, with_original)
         except MissingColumns:
             if not (layout.may_be_absent and table.isEmpty()):
                 raise
     elif files.has_data(spark, f"{stem}.csv"):
-        return sheets.read_sheets(spark, f"{stem}.csv", layout).drop("file")
-    return sheets.absent_table(spark, f"{stem}.parquet", layout)
+        rows = sheets.read_sheets(spark, f"{stem}.csv", layout)
+        original = {"original": F.struct("file", "cells")} if with_original else {}
+        return rows.withColumns(original).drop("file", "cells")
+    return conform(sheets.absent_table(spark, f"{stem}.parquet", layout), layout, with_original)
 
 
-def conform(table: DataFrame, layout: Layout) -> DataFrame:
+def conform(table: DataFrame, layout: Layout, with_original: bool = False) -> DataFrame:
     """Give a table the layout's column names and types, or raise ``MissingColumns``."""
-    if table.dtypes == [(field.name, field.type) for field in layout.fields]:
+    original = {"original": "struct(*)"} if with_original else {}
+    if table.dtypes == [(field.name, field.type) for field in layout.fields] and not original:
         return table
     positions = layout.locate(table.columns)
     if ROW_NO in layout.fields and positions[ROW_NO.name] is None:
         raise MissingColumns(layout.name, [ROW_NO.name], table.columns)
     sheets.warn_of_absent(layout, positions)
-    return project(table, **{f.name: _column(table, f, positions[f.name]) for f in layout.fields})
+    columns = {field.name: _column(table, field, positions[field.name]) for field in layout.fields}
+    return project(table, **columns, **original)
 
 
 def _column(table: DataFrame, field: Field, position: int | None) -> Column | str:

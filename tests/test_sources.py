@@ -13,7 +13,7 @@ from haulbook import Settings
 from haulbook.jobs import ingest
 from haulbook.plans.trips import pending_deliveries
 from haulbook.sources import rules
-from haulbook.sources.headers import MissingColumns, SourceError
+from haulbook.sources.headers import MissingColumns
 from haulbook.sources.layouts import INVOICES, LAYOUTS, MANIFESTS, OCCURRENCES, ORDERS_PLANNED
 from haulbook.sources.sheets import read_sheets
 from haulbook.sources.tables import conform, read_table
@@ -115,7 +115,9 @@ def test_order_sheets_keep_awkward_names_and_are_numbered_in_file_order(spark, t
     ]
 
 
-@pytest.mark.parametrize("content", [None, "", "\n", "Data Saida,Carro N,Razao Social,Peso\n"])
+@pytest.mark.parametrize(
+    "content", [None, "", "\n", ",,,\n,,,\n", '"";" "\n', "Data Saida,Carro N,Razao Social,Peso\n"]
+)
 def test_a_missing_or_empty_order_sheet_gives_an_empty_typed_table(spark, tmp_path, content):
     if content is not None:
         (tmp_path / "in").mkdir()
@@ -170,6 +172,29 @@ def test_columns_are_found_however_wide_the_sheet_is(spark, tmp_path):
     assert rows_of(read_sheets(spark, str(tmp_path), ORDERS_PLANNED), "cidade") == [("itu",)]
 
 
+@pytest.mark.parametrize("weight", ["Peso", "Peso\n(kg)"])
+def test_columns_behind_a_run_of_blank_ones_are_found(spark, tmp_path, weight):
+    header = ["Data Saída", "Carro N", "Razão Social", weight, *[""] * 30, "Cidade", "UF"]
+    write_sheet(tmp_path / "a.csv", [header, ["2026-03-10", "1", "bar", *[""] * 31, "itu", "sp"]])
+    found = read_sheets(spark, str(tmp_path), ORDERS_PLANNED)
+    assert rows_of(found, "cidade", "uf") == [("itu", "sp")]
+
+
+def test_every_file_has_its_own_header_and_separator(spark, tmp_path):
+    for n in range(201):
+        header = ["Cliente", f"note {n}", "Município", "Estado", "Entrega Peso"]
+        lines = [line[:: 1 if n % 2 else -1] for line in (header, [f"c{n}", "", "itu", "sp", "5"])]
+        (tmp_path / f"{n}.csv").write_text("\n".join(map(",;\t"[n % 3].join, lines)))
+    (tmp_path / "cleared.csv").write_text(";;;\n")
+    found = read_sheets(spark, str(tmp_path), LAYOUTS["orders_pending"])
+    assert rows_of(found, "cliente", "entrega_peso") == sorted((f"c{n}", "5") for n in range(201))
+
+
+def test_a_cleared_pending_sheet_has_no_rows(spark, tmp_path):
+    (tmp_path / "orders_pending.csv").write_text(",,,\n")
+    assert pending_deliveries(spark, str(tmp_path)).isEmpty()
+
+
 def test_pending_columns_are_found_under_any_spelling_or_the_sheet_is_refused(spark, tmp_path):
     assert pending_deliveries(spark, str(tmp_path)).isEmpty()
     columns = "CLIENTE string, `Município` string, estado string, `Entrega - Peso` string"
@@ -187,15 +212,14 @@ def test_a_parquet_source_needs_its_row_numbers(spark, inputs):
         conform(invoices.drop("row_no"), INVOICES)
 
 
-def test_rules_load_from_csv_and_their_size_is_checked(spark, inputs, tmp_path, monkeypatch):
+def test_rules_load_from_csv_however_many_they_are(spark, inputs, tmp_path):
     write_sheet(tmp_path / "rule_lists.csv", [("list_name", "entry", "mapped_to"), *RULES])
     loaded = rules.read_rules(spark, str(tmp_path))
     assert loaded == rules.read_rules(spark, inputs())
     assert loaded.monitored_carriers == [100, 200, 300, 400]
     assert "XX" not in loaded.state_regions
-    monkeypatch.setattr(rules, "MAX_RULES", 5)
-    with pytest.raises(SourceError, match="over 5 entries"):
-        rules.read_rules(spark, str(tmp_path))
+    towns = [("coast_town", f"TOWN {n}", None) for n in range(25_000)]
+    assert len(rules.read_rules(spark, inputs(rules=towns)).coast_towns) == 25_000
 
 
 @pytest.mark.parametrize(
