@@ -11,6 +11,9 @@ from haulbook.operators.rows import aliased, project
 # A feature is collinear if the earlier ones leave less than this share of its variance unexplained.
 COLLINEAR_SHARE = 1e-11
 
+# Merging partial aggregates leaves rounding noise, well below this share of the mean square.
+NOISE_SHARE = 1e-20
+
 
 def fit_per_group(
     rows: DataFrame, group: str, features: Sequence[str], target: str, min_rows: int = 0
@@ -18,21 +21,20 @@ def fit_per_group(
     """One row per group, with ``observations``, ``intercept`` and ``per_<feature>`` coefficients.
 
     Only means and covariances are shuffled, so the size of a group does not matter. The normal
-    equations are then solved by Gauss-Jordan elimination over columns. A collinear feature gets
-    coefficient 0, which leaves the fitted values as they are. A group with fewer than ``min_rows``
-    rows is fitted by its mean.
+    equations are then solved by Gauss-Jordan elimination over columns. A constant or collinear
+    feature gets coefficient 0, which leaves the fitted values as they are. A group with fewer than
+    ``min_rows`` rows is fitted by its mean.
     """
     terms = [*features, target]
     means = {f"mean_{term}": f"avg(double({term}))" for term in terms}
-    variances = {f"variance_{name}": f"covar_pop({name}, {name})" for name in features}
+    floors = {f"floor_{name}": _pivot_floor(name) for name in features}
     system = {f"{row}_{term}": f"covar_pop({row}, {term})" for row in features for term in terms}
-    moments = aliased(observations="count(*)", **means, **variances, **system)
+    moments = aliased(observations="count(*)", **means, **floors, **system)
     solved = rows.groupBy(group).agg(*moments)
-    carried = [group, "observations", *means, *variances]
+    carried = [group, "observations", *means, *floors]
 
     for pivot in features:
-        is_independent = f"{pivot}_{pivot} > {COLLINEAR_SHARE} * variance_{pivot}"
-        usable = f"observations >= {min_rows} AND {is_independent}"
+        usable = f"observations >= {min_rows} AND {pivot}_{pivot} > floor_{pivot}"
         scaled = {term: f"IF({usable}, {pivot}_{term} / {pivot}_{pivot}, 0)" for term in terms}
         system = {
             f"{row}_{term}": value if row == pivot else f"{row}_{term} - {row}_{pivot} * {value}"
@@ -45,3 +47,10 @@ def fit_per_group(
     slopes = {f"per_{name}": f"{name}_{target}" for name in features}
     intercept = f"mean_{target} - ({explained})"
     return project(solved, group, "observations", intercept=intercept, **slopes)
+
+
+def _pivot_floor(feature: str) -> str:
+    """The unexplained variance that a feature must exceed; null if it has only one value."""
+    collinear = f"{COLLINEAR_SHARE} * covar_pop({feature}, {feature})"
+    noise = f"{NOISE_SHARE} * avg(pow({feature}, 2))"
+    return f"IF(min({feature}) < max({feature}), {collinear} + {noise}, NULL)"

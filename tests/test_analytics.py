@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from haulbook.plans import studies
-from tests.support import query_rows, rows_of
+from tests.support import query_rows, rows_of, write_source
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +134,29 @@ def test_expected_freight_matches_numpy(spark, folders, folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/freight_models").count() == len(by_vehicle)
 
 
+@pytest.mark.parametrize("files", [1, 2, 7])
+def test_a_constant_input_does_not_upset_the_fit_in_any_number_of_files(spark, inputs, files):
+    noise, rows, expected = np.random.default_rng(5), [], {}
+    for constant, vehicle in enumerate(["WEIGHT", "STOPS", "BAND"]):
+        values = noise.integers([500, 1, 0], [9000, 30, 2], (98, 3))
+        values[:, constant] = [1001, 7, 1][constant]
+        paid = (values @ [0.4, 7, 90] + noise.normal(300, 20, 98)).round(2)
+        design = np.column_stack([np.ones(98), values])
+        fitted = design @ np.linalg.lstsq(design, paid)[0]
+        expected[vehicle] = paid.sum(), paid.sum(), np.sqrt(np.mean((paid - fitted) ** 2))
+        for (weight, stops, far), freight in zip(values, paid):
+            cells = {"peso": weight, "entregas": stops, "faixa": 1 + 2 * far, "custo_frete": freight}
+            rows.append({"veiculo": vehicle, **{name: str(cell) for name, cell in cells.items()}})
+    sheet = Path(inputs(), "trips.parquet")
+    sheet.unlink()
+    for part in range(files):
+        write_source(sheet / f"{part}.parquet", "trips", rows[part::files])
+    found = studies.trip_freight_model(spark, str(sheet.parent)).collect()
+    assert len(found) == 3
+    for row in found:
+        assert row[3:] == pytest.approx(expected[row.vehicle], rel=1e-9)
+
+
 def test_risk_ranks_and_sizes_the_failures_of_held_out_days(spark, folders, tmp_path):
     scored = studies.redelivery_risk_model(spark, folders["large"], str(tmp_path)).collect()
     expected = query_rows(
