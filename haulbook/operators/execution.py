@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
-from queue import Empty, SimpleQueue
-from threading import Thread
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -60,18 +59,20 @@ def materialize_observing(
     Spark reports them through an event queue, from which a busy application may drop them. They
     are then worked out from the stored rows instead.
     """
-    observation, reported = Observation(), SimpleQueue()
+    observation = Observation()
     kept = keep(rows.observe(observation, *aliased(**named)))
-    Thread(target=lambda: reported.put(observation.get), daemon=True).start()
-    try:
-        return kept, reported.get(timeout=OBSERVATION_WAIT_SECONDS)
-    except Empty:
-        return kept, kept.agg(*aliased(**named)).first().asDict()
+    # ``Observation.get`` has no time limit, so it is asked only once the answer is there.
+    answer, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if answer.isCompleted():
+            return kept, observation.get
+        time.sleep(0.002)
+    return kept, kept.agg(*aliased(**named)).first().asDict()
 
 
 def materialize_with_days(rows: DataFrame) -> tuple[DataFrame, list[date]]:
-    """Like ``materialize``, also giving the rows' distinct days, which the calendar bounds."""
-    kept, seen = materialize_observing(rows, days="collect_set(day)")
+    """``materialize_as_table``, also giving the rows' distinct days, which the calendar bounds."""
+    kept, seen = materialize_observing(rows, materialize_as_table, days="collect_set(day)")
     return kept, sorted(seen["days"])
 
 
@@ -105,7 +106,9 @@ def run_together(
         return {name: future.result() for name, future in running.items()}
 
 
-def materialize_all(*tables: DataFrame) -> list[DataFrame]:
-    """``materialize`` independent tables at the same time."""
-    actions = {str(n): partial(materialize, rows) for n, rows in enumerate(tables)}
+def materialize_all(
+    *tables: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> list[DataFrame]:
+    """Store independent tables with ``keep``, all at the same time."""
+    actions = {str(n): partial(keep, rows) for n, rows in enumerate(tables)}
     return list(run_together(tables[0].sparkSession, actions).values())

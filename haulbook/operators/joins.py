@@ -8,15 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.operators.execution import in_fewer_tasks, shuffle_partitions
-from haulbook.operators.rows import aliased, project
+from haulbook.operators.rows import project
 
 # A key is spread over all shuffle partitions if it may hold this share of the rows.
 HOT_SHARE = 0.005
 
-# A bitmap takes one bit per key, so it still thins rows out for a table this many times too large.
-BITMAP_REACH = 50
-_BYTES_PER_WORD = 24
-
 Lookup = tuple[DataFrame, Sequence[str]]
 
 
@@ -36,21 +32,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def narrowed_to(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
     """Drop rows whose ``key`` is no ``wanted_key`` of ``wanted``, as far as that needs no shuffle.
 
-    This only saves work ahead of a join on the same key, which drops the rest. Few keys are
-    broadcast as they are. More are hashed into a bitmap of the size that may be broadcast, and
-    if they would fill even that, all rows are returned. The two keys must be of one type.
+    This only saves work ahead of a join on the same key, which drops the rest. So if the keys are
+    too many to broadcast, all rows are returned and that join is the only one to shuffle them.
     """
-    size, limit = _estimated_size(wanted), _broadcast_limit(rows.sparkSession)
-    keys = project(wanted, **{key: wanted_key})
-    if size <= limit:
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    if size > limit * BITMAP_REACH:
+    if not fits_broadcast(wanted):
         return rows
-    word = f"pmod(shiftright(xxhash64({key}), 6), {max(1, limit // _BYTES_PER_WORD)})"
-    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
-    bitmap = keys.groupBy(*aliased(word_no=word)).agg(*aliased(word=f"bit_or({bit})"))
-    is_marked = F.expr(f"{word} = word_no AND word & {bit} != 0")
-    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return rows.join(F.broadcast(project(wanted, **{key: wanted_key})), key, "left_semi")
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:

@@ -9,6 +9,7 @@ from haulbook.operators.execution import materialize
 from haulbook.reports import geography, plates, redeliveries
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.staging.inputs import Inputs
+from haulbook.staging.invoices import DELIVERY
 
 
 def redelivery_rate(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -21,9 +22,10 @@ def redelivery_rate(spark: SparkSession, folder: str, settings: Settings = DEFAU
 def delivery_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Deliveries by carrier and by sales channel: the denominators of the redelivery rates."""
     inputs = Inputs(spark, folder, settings)
+    served = materialize(inputs.deliveries.select(*DELIVERY, "carrier").distinct())
     return redeliveries.delivery_counts(
-        redeliveries.daily_deliveries(inputs.deliveries, "carrier"),
-        redeliveries.daily_channel_deliveries(inputs.deliveries, inputs.channels),
+        redeliveries.count_by_day(served, "carrier"),
+        redeliveries.daily_channel_deliveries(served, inputs.channels),
     )
 
 

@@ -11,10 +11,10 @@ from haulbook.functions import cells
 from haulbook.functions.text import mapped, town_title
 from haulbook.operators.execution import materialize
 from haulbook.operators.rollup import add_up
-from haulbook.operators.rows import aliased, project, with_required
+from haulbook.operators.rows import aliased, project
 from haulbook.settings import Settings
 from haulbook.sources.rules import Rules
-from haulbook.staging.invoices import is_of_company
+from haulbook.staging.invoices import is_of_company, with_codes
 
 log = logging.getLogger(__name__)
 
@@ -54,11 +54,8 @@ def classified_addresses(invoices: DataFrame, rules: Rules, settings: Settings)
 def _operator_rows(invoices: DataFrame, rules: Rules, settings: Settings) -> DataFrame:
     """Operator b's trip sheet has no addresses, so all that its carriers took stands in for it."""
     carrier = F.col("carrier_code")
-    monitored = with_required(
-        _at_home(invoices, settings),
-        day=cells.day("data_saida"),
-        carrier_code=cells.code("transportadora"),
-    ).where(carrier.isin(rules.monitored_carriers))
+    dated = with_codes(_at_home(invoices, settings)).where("day IS NOT NULL")
+    monitored = dated.where(carrier.isin(rules.monitored_carriers))
     operators = F.array(
         F.when(is_of_company(settings.company_a) & carrier.isin(*rules.carriers_a), "a"),
         F.when(carrier.isin(*rules.carriers_b), "b"),
@@ -68,7 +65,7 @@ def _operator_rows(invoices: DataFrame, rules: Rules, settings: Settings) -> Dat
         with_area(_with_address(tagged), rules),
         *PLACE,
         "nff",
-        customer=cells.code("cod_cliente"),
+        "customer",
         weight=cells.double_amount("peso_bruto"),
     )
 

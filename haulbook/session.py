@@ -12,6 +12,8 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parquet takes far more room once decoded, which matters when a broadcast is chosen by size.
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation triples the time to build a plan.

@@ -6,7 +6,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.operators.execution import run_together
+from haulbook.operators.execution import materialize_all, materialize_as_table, run_together
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.headers import SourceError
 from haulbook.sources.layouts import INVOICES, LAYOUTS
@@ -55,6 +55,12 @@ class Inputs:
             raise SourceError("\n".join(filter(None, found.values())))
         return self
 
+    def parse_once(self) -> None:
+        """Store invoices and incidents as narrow typed tables, for a job that reads them often."""
+        tables = invoices.narrow(self.source("invoices"), self.settings), self.redelivery_incidents
+        stored = materialize_all(*tables, keep=materialize_as_table)
+        self._sources["invoices"], self.redelivery_incidents = stored
+
     @cached_property
     def rules(self) -> Rules:
         """The rule lists."""
@@ -95,13 +101,22 @@ class Inputs:
         """One sales channel per customer."""
         return customers.first_registrations(self.source("customer_registry")).drop("row_no")
 
+    @cached_property
+    def redelivery_incidents(self) -> DataFrame:
+        """The operators' incidents in the home state whose motive is a redelivery."""
+        return occurrences.redelivery_incidents(self.source("occurrences"), self.settings)
+
+    @cached_property
+    def departures_of_incidents(self) -> DataFrame:
+        """Departures that include all those of the redelivery incidents' invoices."""
+        own_invoices = invoices.of_operators(self.source("invoices"), self.settings)
+        return occurrences.departures_for(self.redelivery_incidents, own_invoices)
+
     @cached_property
     def charged_incidents(self) -> DataFrame:
         """All redelivery incidents, with the carrier code that each is charged to."""
-        selected = occurrences.redelivery_incidents(self.source("occurrences"), self.settings)
-        own_invoices = invoices.of_operators(self.source("invoices"), self.settings)
-        departed = occurrences.departures_for(selected, own_invoices)
-        return occurrences.with_carrier(selected, departed, self.settings)
+        departed = self.departures_of_incidents
+        return occurrences.with_carrier(self.redelivery_incidents, departed, self.settings)
 
     @cached_property
     def redeliveries(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions import cells
 from haulbook.functions.text import mapped
-from haulbook.operators.rows import first_per_key, project, with_required
+from haulbook.operators.rows import first_per_key, project, with_parsed, with_required
 from haulbook.settings import Settings
 from haulbook.sources.rules import Rules
 
@@ -32,9 +32,11 @@ def of_operators(invoices: DataFrame, settings: Settings) -> DataFrame:
     return invoices.where(is_of_company(settings.company_a) | is_of_company(settings.company_b))
 
 
-def _shipments(invoices: DataFrame) -> DataFrame:
-    """The rows with a readable day, customer code and carrier code."""
-    return with_required(
+def with_codes(invoices: DataFrame) -> DataFrame:
+    """Add ``day``, ``customer`` and ``carrier_code``, null if unreadable, unless they are there."""
+    if "carrier_code" in invoices.columns:
+        return invoices
+    return with_parsed(
         invoices,
         day=cells.day("data_saida"),
         customer=cells.code("cod_cliente"),
@@ -42,6 +44,26 @@ def _shipments(invoices: DataFrame) -> DataFrame:
     )
 
 
+def narrow(invoices: DataFrame, settings: Settings) -> DataFrame:
+    """What the distribution reports read of the export, with its codes parsed.
+
+    Addresses and weights matter only in the home state, and are left out elsewhere.
+    """
+    at_home = F.col("uf") == settings.home_state
+    return project(
+        with_codes(invoices),
+        *("row_no", "empresa", "nff", "day", "customer", "carrier_code"),
+        *("transportadora", "nome_transportadora", "placa", "uf"),
+        **{name: F.when(at_home, F.col(name)) for name in ("cidade", "cod_cep", "peso_bruto")},
+    )
+
+
+def _shipments(invoices: DataFrame) -> DataFrame:
+    """The rows with a readable day, customer code and carrier code."""
+    readable = "day IS NOT NULL AND customer IS NOT NULL AND carrier_code IS NOT NULL"
+    return with_codes(invoices).where(readable)
+
+
 def deliveries(invoices: DataFrame, rules: Rules, settings: Settings) -> DataFrame:
     """The home-state invoice rows that each operator sent with a monitored carrier.
 

@@ -60,15 +60,17 @@ def nearest_departures(rows: DataFrame, departed: DataFrame, settings: Settings)
 
 def with_departure(rows: DataFrame, departed: DataFrame, settings: Settings) -> DataFrame:
     """Add ``gap_days``, ``carrier_code`` and ``plate`` to every incident, matched or not."""
-    matches = nearest_departures(rows, departed, settings).drop("row_no")
-    # A join's size cannot be estimated, but there is at most one match per incident.
-    if fits_broadcast(rows):
-        matched = rows.join(F.broadcast(matches), list(OCCURRENCE_KEY), "left")
-    else:
-        matched = join_lookups(rows, (matches, OCCURRENCE_KEY))
+    matched = with_matches(rows, nearest_departures(rows, departed, settings))
     return matched.fillna({"plate": cells.NO_PLATE})
 
 
+def with_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """Left-join one match per occurrence key. Among few incidents, no key is worth salting."""
+    if fits_broadcast(rows):
+        return rows.join(matches.drop("row_no"), [*BY_INVOICE, "day"], "left")
+    return join_lookups(rows, (matches.drop("row_no"), OCCURRENCE_KEY))
+
+
 def with_carrier(rows: DataFrame, departed: DataFrame, settings: Settings) -> DataFrame:
     """Like ``with_departure``, falling back on the typed carrier where no departure matches."""
     matched = with_departure(rows, departed, settings)

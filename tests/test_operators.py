@@ -20,7 +20,7 @@ from haulbook.operators.least_squares import fit_per_group
 from haulbook.operators.ranking import number_rows, number_within
 from haulbook.operators.rollup import first_seen_depth
 from haulbook.operators.rows import first_per_key
-from tests.support import configured, frame, rows_of
+from tests.support import frame, rows_of
 
 
 def test_first_row_per_key_is_taken_whole_even_with_nulls(spark):
@@ -71,14 +71,6 @@ def test_rows_are_narrowed_only_by_a_side_that_fits_a_broadcast(spark, request):
     assert narrowed_to(rows, "id", wanted, "id").count() == 10
 
 
-def test_keys_too_many_to_broadcast_still_narrow_rows_and_lose_none(spark):
-    rows, wanted = spark.range(-5000, 5000), spark.range(-5000, 5000, 10)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4000"}):
-        kept = [row.id for row in narrowed_to(rows, "id", wanted, "id").collect()]
-    assert set(kept) >= set(range(-5000, 5000, 10))
-    assert 1000 < len(kept) == len(set(kept)) < 2500
-
-
 def test_observed_aggregates_are_there_even_without_rows(spark):
     days = frame(spark, [(date(1900, 1, 1),), (None,), (date(2199, 12, 31),)] * 2, "day date")
     kept, found = materialize_with_days(days)
@@ -87,8 +79,7 @@ def test_observed_aggregates_are_there_even_without_rows(spark):
 
 
 def test_aggregates_that_are_never_reported_come_from_the_stored_rows(spark, monkeypatch):
-    monkeypatch.setattr(execution, "Thread", Mock())
-    monkeypatch.setattr(execution, "OBSERVATION_WAIT_SECONDS", 0.01)
+    monkeypatch.setattr(execution, "OBSERVATION_WAIT_SECONDS", 0)
     assert execution.materialize_observing(spark.range(5), total="sum(id)")[1] == {"total": 10}
 
 
