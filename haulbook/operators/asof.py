@@ -1,13 +1,13 @@
-"""A bounded as-of join on calendar days."""
+"""As-of joins on calendar days."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.operators.rows import first_per_key
+from haulbook.operators.rows import first_per_key, project
 
 
 def nearest_earlier(
@@ -31,3 +31,22 @@ def nearest_earlier(
     )
     found = wanted.join(history.withColumnRenamed("day", "earlier_day"), [*keys, "earlier_day"])
     return first_per_key(found.drop("earlier_day"), [*keys, "day"], order="gap_days")
+
+
+def nearest_at_any_gap(events: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``nearest_earlier`` without a limit. Failing an earlier row, it takes the next later one.
+
+    The gap is then negative. Both sides have one row per key and day, so the calendar bounds the
+    rows that a key sorts.
+    """
+    carried = [name for name in history.columns if name not in (*keys, "day")]
+    asked = events.select(*keys, "day").dropna().distinct()
+    known = project(history, *keys, "day", entry=F.struct("day", *carried))
+    entry, in_order = F.last("entry", ignorenulls=True), Window.partitionBy(*keys).orderBy
+    nearest = F.coalesce(entry.over(in_order("day")), entry.over(in_order(F.desc("day"))))
+    lined_up = asked.unionByName(known, allowMissingColumns=True).withColumn("nearest", nearest)
+    return project(
+        lined_up.where("entry IS NULL AND nearest IS NOT NULL"),
+        *(*keys, "day", *(f"nearest.{name}" for name in carried)),
+        gap_days="datediff(day, nearest.day)",
+    )

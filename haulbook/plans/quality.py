@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.exact import published
+from haulbook.operators.asof import nearest_at_any_gap
 from haulbook.operators.rollup import stacked
 from haulbook.operators.rows import project
 from haulbook.reports import quality
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.staging.inputs import Inputs
-from haulbook.staging.occurrences import redelivery_incidents
+from haulbook.staging.invoices import BY_INVOICE
+from haulbook.staging.occurrences import with_matches
 
 
 def internal_customer_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,10 +39,12 @@ def dq_redelivery(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 
 
 def departure_gaps(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How long after departure redeliveries are entered, up to twice the matching window."""
-    window = settings.departure_window_days
-    inputs = Inputs(spark, folder, replace(settings, departure_window_days=2 * window))
-    return quality.departure_gaps(inputs.charged_incidents, window)
+    """How long after departure redeliveries are entered, whatever the matching window."""
+    inputs = Inputs(spark, folder, settings)
+    selected = inputs.redelivery_incidents
+    nearest = nearest_at_any_gap(selected, inputs.departures_of_incidents, BY_INVOICE)
+    matched = with_matches(selected, nearest)
+    return quality.departure_gaps(matched, settings.departure_window_days)
 
 
 def thin_source_days(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,7 +52,7 @@ def thin_source_days(spark: SparkSession, folder: str, settings: Settings = DEFA
     inputs = Inputs(spark, folder, settings)
     tables = {
         "invoices": inputs.deliveries,
-        "occurrences": redelivery_incidents(inputs.source("occurrences"), settings),
+        "occurrences": inputs.redelivery_incidents,
         "trips": inputs.trips,
     }
     own = [project(rows, "day", feed=f"'{name}_' || operator") for name, rows in tables.items()]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.exact import published
 from haulbook.reports import saving
+from haulbook.settings import DEFAULTS, Settings
 from haulbook.staging.inputs import Inputs
 
 
@@ -38,6 +39,8 @@ def saving_top_cities(spark: SparkSession, folder: str) -> DataFrame:
     return published(saving.top_cities(saving.by_city(_lines(spark, folder))))
 
 
-def dedicated_break_even(spark: SparkSession, folder: str) -> DataFrame:
+def dedicated_break_even(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The load from which each vehicle type pays, and what the lighter loads have lost."""
-    return published(saving.break_even(_lines(spark, folder)))
+    return published(saving.break_even(_lines(spark, folder), settings.break_even_step_kg))

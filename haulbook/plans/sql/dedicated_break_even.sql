@@ -1,7 +1,7 @@
 WITH load AS (
     SELECT vehicle, sum(ltl_cost - dedicated_cost) AS saving,
-           least((floor(greatest(sum(weight), 0))::BIGINT // greatest(sum(vehicles), 1) // 100 + 1)
-                 * 100, 60000) AS limit_kg
+           (floor(greatest(sum(weight), 0))::BIGINT // greatest(sum(vehicles), 1) // 100 + 1)
+               * 100 AS limit_kg
     FROM {{saving_lines}}
     GROUP BY manifest, day, vehicle
 )

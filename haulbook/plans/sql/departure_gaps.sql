@@ -7,14 +7,14 @@ WITH incident AS (
     FROM incident o
     LEFT JOIN {{departures_where true}} d
       ON o.company = d.company AND o.invoice_no = d.invoice_no AND o.customer = d.customer
-     AND d.day BETWEEN o.day - 14 AND o.day
-    QUALIFY row_number() OVER (PARTITION BY incident_no ORDER BY d.day DESC) = 1
+     AND o.day IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY incident_no ORDER BY gap_days < 0, abs(gap_days)) = 1
 )
 SELECT operator, gap_days, count(*) AS occurrences,
        count(*) FILTER (typed_carrier != carrier_code) AS typed_otherwise,
-       coalesce(gap_days <= 7, false) AS in_window,
-       CASE WHEN gap_days IS NOT NULL
-            THEN 100 * sum(count(*)) OVER (PARTITION BY operator ORDER BY gap_days NULLS LAST)
+       coalesce(gap_days BETWEEN 0 AND 7, false) AS in_window,
+       CASE WHEN gap_days >= 0
+            THEN 100 * sum(count(*) FILTER (gap_days >= 0)) OVER (PARTITION BY operator ORDER BY gap_days)
                  / sum(count(*)) OVER (PARTITION BY operator) END AS covered_pct
 FROM matched
 GROUP BY operator, gap_days

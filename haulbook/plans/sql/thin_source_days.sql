@@ -5,7 +5,7 @@ WITH entry AS (
     UNION ALL SELECT day, IF(offered > 0, 'fleet_offered', 'fleet_used') FROM {{fleet_rows}}
 ), grid AS (
     SELECT day, unnest((SELECT list(DISTINCT feed) FROM entry)) AS feed
-    FROM (SELECT DISTINCT day FROM entry WHERE day IS NOT NULL)
+    FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM entry)
 )
 SELECT grid.day, grid.feed, count(entry.day) AS row_count,
        median(count(entry.day)) OVER (PARTITION BY grid.feed, dayofweek(grid.day)) AS usual_rows

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions import cells
 from haulbook.functions.exact import percent
+from haulbook.operators.execution import materialize
 from haulbook.operators.joins import join_lookups
 from haulbook.operators.rollup import add_up, fixed_keys, side_by_side
 from haulbook.operators.rows import aliased, project
@@ -36,7 +35,8 @@ def internal_customers(dated: DataFrame, rules: Rules) -> DataFrame:
     named = dated.withColumn("customer_name", F.upper("customer_name"))
     name = F.col("customer_name")
     is_listed = name.isin(*rules.internal_customers)
-    is_suspect = reduce(or_, map(name.startswith, rules.internal_prefixes), is_listed)
+    prefixes = F.lit(list(rules.internal_prefixes)).cast("array<string>")
+    is_suspect = is_listed | F.exists(prefixes, lambda prefix: name.startswith(prefix))
     suspects = named.where(is_suspect).withColumn("excluded", is_listed)
     return add_up(suspects, ["customer_name", "excluded"], VOLUME_SUMS)
 
@@ -128,8 +128,9 @@ def attribution_funnel(charged: DataFrame, names: DataFrame, rules: Rules) -> Da
 def departure_gaps(matched: DataFrame, window_days: int) -> DataFrame:
     """Each operator's incidents by days since their departure; null where none was found.
 
-    ``typed_otherwise`` counts those typed with another carrier than the departure's.
-    ``covered_pct`` is the share that a window of this length would match.
+    A gap is negative if the invoice left only after the entry. ``typed_otherwise`` counts those
+    typed with another carrier than the departure's. ``covered_pct`` is the share that a window of
+    this length would match.
     """
     gaps = matched.groupBy("operator", "gap_days").agg(
         *aliased(occurrences="count(*)", typed_otherwise="count_if(typed_carrier != carrier_code)")
@@ -137,25 +138,28 @@ def departure_gaps(matched: DataFrame, window_days: int) -> DataFrame:
     own = Window.partitionBy("operator")
     running = gaps.withColumns(
         {
-            "covered": F.sum("occurrences").over(own.orderBy(F.asc_nulls_last("gap_days"))),
+            "covered": F.expr("sum(IF(gap_days >= 0, occurrences, 0))").over(own.orderBy("gap_days")),
             "entered": F.sum("occurrences").over(own),
         }
     )
     return project(
         running,
         *gaps.columns,
-        in_window=f"coalesce(gap_days <= {window_days}, false)",
-        covered_pct=F.when(F.isnotnull("gap_days"), percent("covered", "entered")),
+        in_window=f"coalesce(gap_days BETWEEN 0 AND {window_days}, false)",
+        covered_pct=F.when(F.expr("gap_days >= 0"), percent("covered", "entered")),
     )
 
 
 def thin_days(rows: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """The days on which a ``feed`` has fewer than half the rows it usually has on that weekday.
 
-    Usual is the median over the days on which any of the ``feeds`` has rows.
+    Usual is the median over the calendar from the first day of any of the ``feeds`` to the last, so
+    a day that is missing from all of them is found too.
     """
     counts = {feed: f"count_if(feed = '{feed}')" for feed in feeds}
-    days = rows.where("day IS NOT NULL").groupBy("day").agg(*aliased(**counts))
+    present = materialize(rows.where("day IS NOT NULL").groupBy("day").agg(*aliased(**counts)))
+    calendar = present.selectExpr("explode(sequence(min(day), max(day))) AS day")
+    days = side_by_side(["day"], present, calendar)
     usual = F.median("row_count").over(Window.partitionBy("feed", F.dayofweek("day")))
     judged = days.unpivot("day", list(feeds), "feed", "row_count").withColumn("usual_rows", usual)
     return judged.where("2 * row_count < usual_rows")

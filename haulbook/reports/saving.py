@@ -21,10 +21,6 @@ WHOLE_PERIOD_LABEL = "Período completo"
 TOTAL_LABEL = "TT"
 TOP_CITIES = 12
 
-# Loads are compared in steps of weight. Those heavier than any vehicle allows share the last one.
-WEIGHT_STEP_KG = 100
-HEAVIEST_LOAD_KG = 60_000
-
 _SUMS = ("manifests", "invoices", "vehicles", "weight", "dedicated_cost", "ltl_cost", "saving")
 
 
@@ -114,16 +110,17 @@ def top_cities(cities: DataFrame, size: int = TOP_CITIES) -> DataFrame:
     )
 
 
-def break_even(lines: DataFrame) -> DataFrame:
+def break_even(lines: DataFrame, step_kg: int) -> DataFrame:
     """For each vehicle type, the load below which LTL shipping would have been cheaper overall.
 
     A load is a manifest's lines of one day, weighed per vehicle. Had the ``lighter_loads`` gone by
     LTL, the saving would be larger by ``avoidable_loss``, and no other limit would add more.
+    The limits tried are the multiples of ``step_kg``, however heavy.
     """
     saved = lines.withColumn("saving", F.expr("ltl_cost - dedicated_cost"))
     loads = add_up(saved, ["manifest", "day", "vehicle"], ["weight", "vehicles", "saving"])
-    step = f"greatest(weight, 0) DIV (greatest(vehicles, 1) * {WEIGHT_STEP_KG})"
-    limit = f"least(({step} + 1) * {WEIGHT_STEP_KG}, {HEAVIEST_LOAD_KG})"
+    step = f"greatest(weight, 0) DIV (greatest(vehicles, 1) * {step_kg})"
+    limit = f"({step} + 1) * {step_kg}"
     stepped = project(loads, "vehicle", "saving", limit_kg=limit, loads="1L")
     lightest_first = Window.partitionBy("vehicle").orderBy("limit_kg")
     limits = project(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.exact import badge, percent, ratio, reaches_percent
+from haulbook.operators.execution import new_workspace
 from haulbook.operators.rollup import (
     OPERATORS,
     add_up,
@@ -23,13 +24,14 @@ from haulbook.operators.rollup import (
 )
 from haulbook.operators.rows import project
 from haulbook.settings import Settings
+from haulbook.sources.store import write_table
 from haulbook.staging.trips import TRIP_MEASURES, TRIP_SUMS
 
 log = logging.getLogger(__name__)
 
 BANDS = ("short", "long")
 SEGMENTS = ("evening", "evening_tl", "fresh")
-ROUTES_IN_WARNING = 200
+EXAMPLE_ROUTES = 20
 
 # A scope is a view of the trips: the fact column that decides it, and the values that it takes.
 _SCOPES = {
@@ -100,12 +102,19 @@ def segment_grains(facts: DataFrame) -> DataFrame:
     return _grains(facts, SEGMENTS, "segment")
 
 
-def warn_without_fresh_trips(trips: DataFrame, settings: Settings) -> None:
-    """Having no fresh trip usually means that the route was renamed, so list the routes in use."""
+def warn_without_fresh_trips(trips: DataFrame, settings: Settings, path: str | None = None) -> None:
+    """Having no fresh trip usually means that the route was renamed, so list the routes in use.
+
+    They are free text and may be many, so all are stored at ``path`` and the warning points there.
+    """
     if trips.where(F.col("route") == settings.fresh_route).isEmpty():
-        routes = trips.select("route").dropna().distinct().orderBy("route").take(ROUTES_IN_WARNING)
-        found = [row.route for row in routes]
-        log.warning("no trip has route %r; routes found: %s", settings.fresh_route, found)
+        path = path or new_workspace(trips.sparkSession, "routes")
+        routes = write_table(trips.select("route").dropna().distinct(), path)
+        log.warning(
+            "no trip has route %r; all %d routes found are listed in %s, among them %s",
+            *(settings.fresh_route, routes.count(), path),
+            [row.route for row in routes.orderBy("route").take(EXAMPLE_ROUTES)],
+        )
 
 
 def headline_sums() -> dict[str, Column]:

@@ -41,6 +41,8 @@ class Settings:
     fleet_goal: int = 90
     fleet_floor: int = 70
 
+    break_even_step_kg: int = 100
+
     def __post_init__(self) -> None:
         for name in ("weight_factor", "cost_target"):
             object.__setattr__(self, name, Decimal(str(getattr(self, name))))
@@ -51,6 +53,8 @@ class Settings:
             raise ValueError("company_a and company_b must differ")
         if self.departure_window_days < 0:
             raise ValueError("departure_window_days must not be negative")
+        if self.break_even_step_kg < 1:
+            raise ValueError("break_even_step_kg must be positive")
         limits = list(self.weight_band_limits)
         if not limits or limits != sorted(set(limits)):
             raise ValueError("weight_band_limits must be a rising list of at least one limit")

@@ -241,16 +241,42 @@ def test_break_even_weighs_a_manifests_towns_together_and_per_vehicle(spark, inp
     ]
 
 
-def test_gaps_show_what_a_longer_window_would_match(spark, inputs):
-    entered = [("10", "100"), ("10", "200"), ("19", "100"), ("25", "100")]
+@pytest.mark.parametrize(("step", "limit"), [(100, 70_100), (5000, 75_000)])
+def test_break_even_tells_the_heaviest_loads_apart(spark, inputs, step, limit):
+    loses = {"peso_bruto": "70000", "frete_dedicado": "1200"}
+    gains = {"num_romaneio": "2", "peso_bruto": "90000", "frete_fracionado": "1300"}
+    folder, chosen = inputs(manifests=[loses, gains]), Settings(break_even_step_kg=step)
+    found = saving.dedicated_break_even(spark, folder, chosen)
+    assert rows_of(found) == [("VAN", 2, 200, limit, 1, 800)]
+
+
+@pytest.mark.parametrize("window", [0, 7])
+def test_gaps_show_what_a_window_of_any_length_would_match(spark, inputs, window):
+    entered = [("10", "100"), ("10", "200"), ("19", "100"), ("25", "100"), ("09", "100")]
     rows = [{"data_inclusao": f"2026-03-{day}", "transp": typed} for day, typed in entered]
-    assert rows_of(quality.departure_gaps(spark, inputs(invoices=[{}], occurrences=rows))) == [
-        ("a", None, 1, 0, False, None),
-        ("a", 0, 2, 1, True, 50),
-        ("a", 9, 1, 0, False, 75),
+    left = [{}, {"data_saida": "2026-03-26"}]
+    folder = inputs(invoices=left, occurrences=[*rows, *[{"documento": 2}] * 3])
+    assert rows_of(quality.departure_gaps(spark, folder, Settings(departure_window_days=window))) == [
+        ("a", None, 3, 0, False, None),
+        ("a", -1, 1, 0, False, None),
+        ("a", 0, 2, 1, True, 25),
+        ("a", 15, 1, 0, False, 50),
+        ("a", 9, 1, 0, False, 37.5),
     ]
 
 
+def test_a_day_missing_from_every_source_is_thin(spark, inputs):
+    wednesdays = ["2026-03-04", "2026-03-11", "2026-03-25", "2026-04-01", "2026-04-08"]
+    thin = quality.thin_source_days(spark, inputs(trips=[{"data_rota": d} for d in wednesdays]))
+    assert rows_of(thin) == [(date(2026, 3, 18), "trips_a", 0, 1)]
+
+
+def test_without_fresh_trips_every_route_is_listed(spark, inputs, caplog):
+    trips.segment_grains(spark, inputs(trips=[{"rota": f"R{n}"} for n in range(300)]))
+    path = caplog.text.partition("all 300 routes found are listed in ")[2].partition(", ")[0]
+    assert rows_of(spark.read.parquet(path)) == sorted((f"R{n}",) for n in range(300))
+
+
 def test_a_missing_day_is_thin_but_a_weekday_that_is_always_idle_is_not(spark, inputs):
     mondays = ["2026-03-02", "2026-03-09", "2026-03-16"]
     folder = inputs(
