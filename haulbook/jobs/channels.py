@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.operators.execution import materialize_as_table
+from haulbook.operators.joins import narrowed_to
 from haulbook.operators.rows import aliased, project
-from haulbook.sources.merging import MergedTable
+from haulbook.sources.merging import DeferredTable, MergedTable
 from haulbook.staging.customers import first_registrations
 
 LOOKUP_SCHEMA = (
@@ -17,24 +19,28 @@ LOOKUP_SCHEMA = (
 class ChannelLookup:
     """One row per customer, in which the earliest registry row wins whenever it arrives.
 
-    Customers are spread over hash buckets, and a load rewrites only the buckets of its customers.
-    A store must always be opened with the same number of buckets.
+    A load writes only those of its rows that win. Customers are spread over hash buckets, and a
+    store must always be opened with the same number of them.
     """
 
     def __init__(self, spark: SparkSession, store: str, buckets: int = 16) -> None:
-        self.table = MergedTable(spark, f"{store}/channels", LOOKUP_SCHEMA, partition="bucket")
+        merged = MergedTable(spark, f"{store}/channels", LOOKUP_SCHEMA, partition="bucket")
+        self.table = DeferredTable(merged, _earliest_row_wins)
         self.buckets = buckets
 
     def merge(self, registry: DataFrame, load_no: int) -> None:
         """Upsert a load of registry rows. Loads are numbered upwards; repeating one is harmless."""
-        changes = first_registrations(registry).withColumns(
+        offered = materialize_as_table(first_registrations(registry))
+        rivals = narrowed_to(self.table.versions(), "customer", offered, "customer")
+        is_beaten = [offered["customer"] == rivals["customer"], offered["row_no"] >= rivals["row_no"]]
+        changes = offered.join(rivals, is_beaten, "left_anti").withColumns(
             {
                 "first_load": F.lit(load_no),
                 "winning_load": F.lit(load_no),
                 "bucket": F.pmod(F.hash("customer"), self.buckets),
             }
         )
-        self.table.merge(changes, _earliest_row_wins)
+        self.table.merge(changes)
 
     def outcomes(self, load_no: int) -> DataFrame:
         """The lookup, saying whether the latest load inserted, updated or kept each customer."""

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from haulbook.functions.cells import NO_PLATE
 from haulbook.functions.periods import days_within, is_on, month_key, months_of
 from haulbook.operators.execution import materialize, materialize_with_days
+from haulbook.operators.joins import narrowed_to
 from haulbook.operators.rollup import stacked
 from haulbook.operators.rows import first_per_key, project
 from haulbook.settings import DEFAULTS, Settings
-from haulbook.sources.merging import MergedTable
+from haulbook.sources.merging import DeferredTable, MergedTable
 from haulbook.staging.invoices import BY_INVOICE, departures
 from haulbook.staging.occurrences import (
     OCCURRENCE_KEY,
@@ -46,32 +47,39 @@ class MatchStore:
     """One row per occurrence key with its best departure so far, divided by month."""
 
     def __init__(self, spark: SparkSession, store: str, settings: Settings = DEFAULTS) -> None:
-        self.table = MergedTable(spark, f"{store}/matches", MATCH_SCHEMA, partition="month_key")
+        months = MergedTable(spark, f"{store}/matches", MATCH_SCHEMA, partition="month_key")
+        self.table = DeferredTable(months, _best_match_wins)
         self.settings = settings
 
     def read(self) -> DataFrame:
         """Every stored key with ``gap_days``, ``carrier_code`` and ``plate``, matched or not."""
         return self.table.read().select(*OCCURRENCE_KEY, *_ATTRIBUTION)
 
-    def reachable_from(self, departure_days: Iterable[date]) -> DataFrame:
-        """The stored rows that departures on these days could match, read from nearby months."""
+    def reachable_from(self, departed: DataFrame, departure_days: Iterable[date]) -> DataFrame:
+        """All stored versions of the keys that departures on these days could match."""
         days = days_within(departure_days, after=self.settings.departure_window_days)
-        return self.table.read(months_of(days)).where(is_on(days))
+        nearby = self.table.versions(months_of(days)).where(is_on(days))
+        return narrowed_to(nearby, "invoice_no", departed, "invoice_no")
 
-    def match(self, keys: DataFrame, departed: DataFrame) -> None:
-        """Store ``occurrence_keys``, each with the best of its stored match and ``departed``."""
+    def first_matches(self, keys: DataFrame, departed: DataFrame) -> DataFrame:
+        """Each of ``occurrence_keys`` as unmatched, and also with its match if ``departed`` has one."""
         unmatched = keys.withColumn("plate", F.lit(NO_PLATE))
-        self._keep_best(stacked([nearest_departures(keys, departed, self.settings), unmatched]))
+        return stacked([nearest_departures(keys, departed, self.settings), unmatched])
+
+    def keep_best(self, candidates: DataFrame) -> None:
+        """Store each key's best candidate. It counts if it beats what is stored already."""
+        best = first_per_key(candidates, _BY_KEY, _RANK)
+        self.table.merge(best.withColumn("month_key", month_key()))
 
     def enter(self, occurrences: DataFrame, invoices: DataFrame) -> None:
         """Store occurrence rows with their matches among the invoice rows known so far."""
         rows = incidents(occurrences)
-        self.match(occurrence_keys(rows), departures_for(rows, invoices))
+        self.keep_best(self.first_matches(occurrence_keys(rows), departures_for(rows, invoices)))
 
     def restate(self, late_invoices: DataFrame) -> DataFrame:
         """Apply late invoice rows, and return the old and new values of each match that changed."""
         departed, days = materialize_with_days(departures(late_invoices))
-        stored = self.reachable_from(days)
+        stored = first_per_key(self.reachable_from(departed, days), _BY_KEY, _RANK)
         candidates = nearest_departures(stored, departed, self.settings)
         old = {f"old_{name}": name for name in _ATTRIBUTION}
         better = materialize(
@@ -79,14 +87,11 @@ class MatchStore:
             .join(candidates, list(_BY_KEY))
             .where(f"{_RANK} < old_rank")
         )
-        self._keep_best(better.select(*candidates.columns))
+        self.keep_best(better.select(*candidates.columns))
         changed = " OR ".join(f"old_{name} IS DISTINCT FROM {name}" for name in _ATTRIBUTION)
         new = {f"new_{name}": name for name in _ATTRIBUTION}
         return project(better.where(changed), *OCCURRENCE_KEY, *old, **new)
 
-    def _keep_best(self, candidates: DataFrame) -> None:
-        self.table.merge(candidates.withColumn("month_key", month_key()), _best_match_wins)
-
 
 def _best_match_wins(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     return first_per_key(stored.unionByName(candidates), [*_BY_KEY, "month_key"], _RANK)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from pyspark.sql.types import StructType
 from haulbook.operators.execution import materialize_observing
 from haulbook.operators.rollup import side_by_side
 from haulbook.sources.files import Journal
-from haulbook.sources.store import empty_table, replace_partitions
+from haulbook.sources.store import empty_table, replace_partitions, write_table
 
-# Takes the stored rows of the touched partitions and the changes; gives a row for each key of both.
+# Takes the stored rows of the touched partitions and the changes; gives those partitions anew.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -61,9 +62,69 @@ class MergedTable:
         to_second = [value for value in touched if last["slots"].get(value) == 0]
         merged = combine(self.read(touched), changes).to(self.schema)
         slotted = merged.withColumn("slot", partition.isin(to_second).cast("int"))
-        replace_partitions(slotted, self.path, [self.partition, "slot"])
-        slots = {**last["slots"], **{value: int(value in to_second) for value in touched}}
+        _, written = materialize_observing(slotted, self._write, filled=F.collect_set(partition))
+        slots = {value: slot for value, slot in last["slots"].items() if value not in touched}
+        slots |= {value: int(value in to_second) for value in written["filled"]}
         self._journal.append({"batch": batch, "slots": slots})
 
+    def last_batch(self) -> int | None:
+        """The number given to the latest merge that changed anything."""
+        return self._last_merge()["batch"]
+
+    def _write(self, slotted: DataFrame) -> DataFrame:
+        replace_partitions(slotted, self.path, [self.partition, "slot"])
+        return slotted
+
     def _last_merge(self) -> dict:
         return self._journal.last() or {"batch": None, "slots": {}}
+
+
+class DeferredTable:
+    """A large table whose changes are set aside as they come, so that each costs only its own size.
+
+    Readers combine them with the merged rows. Once ``fold_after`` have gathered, they are merged
+    together, and their folders are used again in turn.
+    """
+
+    def __init__(self, merged: MergedTable, combine: Combine, fold_after: int = 64) -> None:
+        self.merged = merged
+        self.combine = combine
+        self.fold_after = fold_after
+        self._journal = Journal(merged.spark, f"{merged.path}-changes/_journal")
+
+    def versions(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The merged rows and the changes since, not yet combined. This needs no shuffle."""
+        return self.merged.read(partitions).union(self._waiting(partitions))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all partitions, or of those named."""
+        current = self.combine(self.merged.read(partitions), self._waiting(partitions))
+        return current.to(self.merged.schema)
+
+    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Take ``changes`` in. A stream gives its ``batch`` number, so that a replay is skipped."""
+        state = self._state()
+        if batch is not None and batch == state["batch"]:
+            return
+        if len(state["waiting"]) >= self.fold_after:
+            self.merged.merge(self._waiting(), self.combine, state["number"])
+            state = self._state()
+        # Two sets of folders take turns, so that a reader outlives the next fold.
+        side = state["side"] if state["waiting"] else 1 - state["side"]
+        folder = f"{side}-{len(state['waiting'])}"
+        ordered = changes.to(self.merged.schema).sortWithinPartitions(self.merged.partition)
+        store = partial(write_table, path=f"{self.merged.path}-changes/{folder}")
+        if materialize_observing(ordered, store, rows="count(*)")[1]["rows"]:
+            waiting, number = [*state["waiting"], folder], state["number"] + 1
+            self._journal.append({"batch": batch, "number": number, "side": side, "waiting": waiting})
+
+    def _state(self) -> dict:
+        state = self._journal.last() or {"batch": None, "number": 0, "side": 1, "waiting": []}
+        return state | {"waiting": []} if self.merged.last_batch() == state["number"] else state
+
+    def _waiting(self, partitions: Collection[str] | None = None) -> DataFrame:
+        folders = [f"{self.merged.path}-changes/{name}" for name in self._state()["waiting"]]
+        rows = self.merged.spark.read.schema(self.merged.schema).parquet(*folders)
+        if partitions is None:
+            return rows
+        return rows.where(F.col(self.merged.partition).cast("string").isin(*partitions))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from haulbook.functions.periods import is_on, month_key, months_of
 from haulbook.sources import files
-from haulbook.sources.store import balanced, read_stored, replace_partitions
+from haulbook.sources.store import balanced, empty_table, read_stored, replace_partitions
 
 
 class BatchLog:
@@ -32,9 +32,14 @@ class BatchLog:
         """All rows."""
         return read_stored(self.spark, self.path, self.schema)
 
-    def on(self, days: Collection[date]) -> DataFrame:
-        """The rows of some days. Other months are not even listed."""
+    def on(self, days: Collection[date], before_batch: int | None = None) -> DataFrame:
+        """The rows of some days, of all batches or of earlier ones. Other months are not listed."""
         folders = (f"{self.path}/month_key={month}" for month in months_of(days))
         present = [folder for folder in folders if files.exists(self.spark, folder)]
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*present).where(is_on(days))
+        if not present:
+            return empty_table(self.spark, self.schema)
+        numbered = StructType([*self.schema]).add("batch", "long")
+        rows = self.spark.read.schema(numbered).option("basePath", self.path).parquet(*present)
+        if before_batch is not None:
+            rows = rows.where(F.col("batch") < before_batch)
+        return rows.where(is_on(days)).select(*self.schema.names)

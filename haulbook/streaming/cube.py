@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from haulbook.functions.exact import published
 from haulbook.functions.periods import month_key
 from haulbook.reports.cube import CELL_KEY, cube_cells, in_grams_and_cents
-from haulbook.sources.merging import MergedTable, adding
+from haulbook.sources.merging import DeferredTable, MergedTable, adding
 from haulbook.sources.rules import Rules
 from haulbook.staging.volume import volume
 from haulbook.streaming.runner import start_stream
@@ -24,12 +24,13 @@ class VolumeCube:
     """Exact cell sums, divided by month.
 
     The cube is nearly as large as the export, so the stored table is the only state: each batch is
-    reduced to its cells, which are added to those of the months that it touches.
+    reduced to its cells, and only those are written. They are added to the rest when read.
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         self.store = store
-        self.table = MergedTable(spark, f"{store}/cells", CELL_SCHEMA, partition="month_key")
+        months = MergedTable(spark, f"{store}/cells", CELL_SCHEMA, partition="month_key")
+        self.table = DeferredTable(months, adding([*CELL_KEY, "month_key"]))
 
     def read(self) -> DataFrame:
         """The cube as of the last finished batch."""
@@ -40,5 +41,4 @@ class VolumeCube:
         return start_stream(volume(invoices, rules), self._add, self.store, every)
 
     def _add(self, rows: DataFrame, batch: int) -> None:
-        cells = cube_cells(rows).withColumn("month_key", month_key())
-        self.table.merge(cells, adding([*CELL_KEY, "month_key"]), batch)
+        self.table.merge(cube_cells(rows).withColumn("month_key", month_key()), batch)

@@ -19,7 +19,7 @@ from haulbook.sources.merging import MergedTable
 from haulbook.sources.store import balanced
 from haulbook.staging.fleet import FLEET_COUNTS, fleet
 from haulbook.staging.trips import TRIP_SUMS, all_trips, trip_facts
-from haulbook.streaming.runner import small_state, start_stream
+from haulbook.streaming.runner import STATE_PARTITIONS, start_stream, with_state_partitions
 
 
 class DayFigures:
@@ -38,7 +38,7 @@ class DayFigures:
 
     def read(self) -> DataFrame:
         """The figures as of the last finished batch."""
-        return self.table.read().drop("month_key")
+        return published(self.table.read().drop("month_key"))
 
     def replace(self, figures: DataFrame, batch: int) -> None:
         """Store the figures that a batch has changed."""
@@ -60,7 +60,11 @@ class TripFigures(DayFigures):
     )
 
     def start(
-        self, trips: DataFrame, trips_b: DataFrame, every: str | None = None
+        self,
+        trips: DataFrame,
+        trips_b: DataFrame,
+        every: str | None = None,
+        state_partitions: int = STATE_PARTITIONS,
     ) -> StreamingQuery:
         """Follow both operators' trip streams."""
         facts = trip_facts(all_trips(trips, trips_b, self.settings), self.settings)
@@ -69,8 +73,8 @@ class TripFigures(DayFigures):
             .withColumn("cost_per_kg", ratio("freight", "weight"))
             .withColumn("occupancy_pct", percent("weight", "capacity"))
         )
-        with small_state(self.spark):
-            return start_stream(figures, self.replace, self.store, every)
+        spread = with_state_partitions(figures, state_partitions)
+        return start_stream(spread, self.replace, self.store, every)
 
 
 class FleetUse(DayFigures):
@@ -80,10 +84,14 @@ class FleetUse(DayFigures):
     schema = "day date, carrier string, offered bigint, used bigint, used_pct double"
 
     def start(
-        self, offered: DataFrame, used: DataFrame, every: str | None = None
+        self,
+        offered: DataFrame,
+        used: DataFrame,
+        every: str | None = None,
+        state_partitions: int = STATE_PARTITIONS,
     ) -> StreamingQuery:
         """Follow both vehicle streams. A use waits in the state until its day has an offer."""
         counts = add_up(fleet(offered, used).where("carrier IS NOT NULL"), self.key, FLEET_COUNTS)
         figures = with_used_pct(counts.where("offered > 0"))
-        with small_state(self.spark):
-            return start_stream(figures, self.replace, self.store, every)
+        spread = with_state_partitions(figures, state_partitions)
+        return start_stream(spread, self.replace, self.store, every)

@@ -1,7 +1,8 @@
 """Day figures that count distinct customers: deliveries and redeliveries.
 
 Exact distinct counts without a watermark would keep every delivery ever seen in the state store.
-Instead each batch is appended to a table, and just the days that it touches are counted anew.
+Instead the rows are logged in a table. A batch looks its own customers up there, on its own days, and
+adds those that are new to the figures.
 """
 
 from __future__ import annotations
@@ -9,101 +10,122 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.functions.periods import days_within, is_on
-from haulbook.operators.execution import (
-    materialize,
-    materialize_as_table,
-    materialize_with_days,
-    run_together,
-)
-from haulbook.operators.rows import aliased
+from haulbook.functions.periods import days_within, is_on, month_key, months_of
+from haulbook.operators.execution import materialize_as_table, materialize_with_days
+from haulbook.operators.joins import narrowed_to
+from haulbook.operators.rollup import add_up, side_by_side
+from haulbook.operators.rows import project
+from haulbook.sources.files import Journal
+from haulbook.sources.merging import adding
 from haulbook.sources.rules import Rules
+from haulbook.sources.store import balanced, read_stored, write_table
 from haulbook.staging import occurrences
 from haulbook.staging.invoices import carrier_names, deliveries, departures, of_operators
 from haulbook.streaming.batch_log import BatchLog
 from haulbook.streaming.daily import DayFigures
 from haulbook.streaming.runner import start_stream
 
+_DEPARTURE_SOURCES = (
+    *("row_no", "empresa", "nff", "data_saida", "cod_cliente"),
+    *("transportadora", "nome_transportadora", "placa"),
+)
+
 
-class RecountedFigures(DayFigures):
-    """Day figures that are aggregates over a log of the stream's rows."""
+class CustomerCounts(DayFigures):
+    """Day figures in which a customer counts once, whichever batches bring their rows."""
 
     log_schema: str
-    figures: dict[str, str]
 
     @cached_property
     def log(self) -> BatchLog:
         """The rows that the figures are counted from."""
         return BatchLog(self.spark, f"{self.store}/rows", self.log_schema)
 
-    def append_and_recount(self, rows: DataFrame, batch: int) -> None:
-        """Log the rows of a batch and bring the figures of their days up to date."""
+    def with_new_customers(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of a batch, stored, and their keys and customers that no earlier batch had."""
         rows, days = materialize_with_days(rows)
-        self.log.append(rows, batch)
-        self.replace(self.log.on(days).groupBy(*self.key).agg(*aliased(**self.figures)), batch)
+        visit = ["customer", *self.key]
+        # Spark broadcasts a small batch here, so that the log is scanned but not shuffled.
+        repeats = self.log.on(days, before_batch=batch).join(rows, visit, "left_semi")
+        return rows, rows.select(*visit).distinct().join(repeats, visit, "left_anti")
+
+    def add(self, figures: DataFrame, batch: int) -> None:
+        """Add the figures of a batch to those stored."""
+        changes = figures.withColumn("month_key", month_key())
+        self.table.merge(changes, adding([*self.key, "month_key"]), batch)
 
 
-class DeliveryCounts(RecountedFigures):
+class DeliveryCounts(CustomerCounts):
     """Distinct customers per operator, day and monitored carrier."""
 
     key = ("operator", "day", "carrier_code")
     schema = "operator string, day date, carrier_code bigint, deliveries bigint"
     log_schema = "operator string, day date, carrier_code bigint, customer bigint"
-    figures = {"deliveries": "count(DISTINCT customer)"}
 
     def start(self, invoices: DataFrame, rules: Rules, every: str | None = None) -> StreamingQuery:
         """Follow the invoice stream."""
 
         def count(visits: DataFrame, batch: int) -> None:
-            self.append_and_recount(visits.distinct(), batch)
+            new = materialize_as_table(self.with_new_customers(visits.distinct(), batch)[1])
+            self.log.append(new, batch)
+            self.add(add_up(project(new, "*", deliveries="1L"), self.key, ["deliveries"]), batch)
 
         stream = deliveries(invoices, rules, self.settings).select(*self.key, "customer")
         return start_stream(stream, count, self.store, every)
 
 
-class RedeliveryCounts(RecountedFigures):
+class RedeliveryCounts(CustomerCounts):
     """Redelivery occurrences, distinct customers and weight per operator, day and carrier."""
 
     key = ("operator", "day", "carrier")
     schema = (
         "operator string, day date, carrier string, occurrences bigint, redeliveries bigint, "
-        "weight double"
+        "weight decimal(28, 6)"
     )
     log_schema = (
         "operator string, day date, customer bigint, invoice_no bigint, carrier_code bigint, "
         "carrier string, plate string, reason string, weight decimal(18, 6)"
     )
-    figures = {
-        "occurrences": "count(*)",
-        "redeliveries": "count(DISTINCT customer)",
-        "weight": "sum(weight)",
-    }
 
     def start(
         self, stream: DataFrame, invoices: DataFrame, rules: Rules, every: str | None = None
     ) -> StreamingQuery:
-        """Follow the occurrence stream, charging each by the ``invoices`` table as it is now.
-
-        The invoices are reduced to departures once and kept in day order, so that a batch reads
-        only the days it can match.
-        """
-        in_day_order = departures(of_operators(invoices, self.settings)).sortWithinPartitions("day")
-        known = run_together(
-            self.spark,
-            {
-                "departures": lambda: materialize_as_table(in_day_order),
-                "names": lambda: materialize(carrier_names(invoices)),
-            },
-        )
-        window = self.settings.departure_window_days
+        """Follow the occurrence stream, charging each by the ``invoices`` table as it is now."""
+        departed, names = self._departures_and_names(invoices)
 
         def charge(incidents: DataFrame, batch: int) -> None:
             dated, days = materialize_with_days(incidents.where("day IS NOT NULL"))
-            nearby = known["departures"].where(is_on(days_within(days, before=window)))
-            charged = occurrences.with_carrier(dated, nearby, self.settings)
-            self.append_and_recount(occurrences.redeliveries(charged, known["names"], rules), batch)
+            days = days_within(days, before=self.settings.departure_window_days)
+            nearby = departed.where(F.col("month_key").isin(months_of(days)) & is_on(days))
+            own = narrowed_to(nearby.drop("month_key"), "invoice_no", dated, "invoice_no")
+            charged = occurrences.with_carrier(dated, own, self.settings)
+            rows, new = self.with_new_customers(occurrences.redeliveries(charged, names, rules), batch)
+            self.log.append(rows, batch)
+            entered = project(rows, *self.key, "weight", occurrences="1L")
+            failed = project(new, *self.key, redeliveries="1L")
+            self.add(side_by_side(self.key, entered, failed), batch)
 
         selected = occurrences.redelivery_incidents(stream, self.settings)
         return start_stream(selected, charge, self.store, every)
+
+    def _departures_and_names(self, invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The invoices, reduced and kept in the store by day. A restart reuses them if unchanged."""
+        departed = departures(of_operators(invoices, self.settings))
+        departed, names = departed.withColumn("month_key", month_key()), carrier_names(invoices)
+        paths = f"{self.store}/departures", f"{self.store}/carrier_names"
+        checksum = invoices.agg(F.bit_xor(F.xxhash64(*_DEPARTURE_SOURCES))).first()[0]
+        version = {"invoices": checksum, "of": [self.settings.company_a, self.settings.company_b]}
+        journal = Journal(self.spark, f"{self.store}/invoice_versions")
+        if journal.last() != version:
+            journal.append({"rebuilding": True})
+            by_day = balanced(departed, "day").sortWithinPartitions("month_key", "day")
+            write_table(by_day, paths[0], ["month_key"])
+            write_table(names, paths[1])
+            journal.append(version)
+        return (
+            read_stored(self.spark, paths[0], departed.schema),
+            read_stored(self.spark, paths[1], names.schema),
+        )

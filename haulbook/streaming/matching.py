@@ -1,8 +1,8 @@
 """Matching occurrences to departures when both arrive as streams, in any order.
 
 A stream-to-stream join cannot take back a match when a better departure turns up, and without a
-watermark it would hold both streams in state for ever. So both sides are stored by month, and each
-batch is matched against the nearby days of the other side.
+watermark it would hold both streams in state for ever. So both sides are stored by month. New
+departures are matched to the stored keys, and new keys to the stored departures.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.periods import days_within
 from haulbook.jobs.matches import MatchStore, occurrence_keys
-from haulbook.operators.execution import materialize_observing
+from haulbook.operators.execution import materialize_as_table, materialize_observing
+from haulbook.operators.joins import narrowed_to
 from haulbook.operators.rollup import stacked
-from haulbook.operators.rows import project
+from haulbook.operators.rows import first_per_key, project
 from haulbook.settings import DEFAULTS, Settings
-from haulbook.staging.invoices import departure_rows, first_departures
-from haulbook.staging.occurrences import OCCURRENCE_KEY, incidents
+from haulbook.staging.invoices import BY_INVOICE, departure_rows, first_departures
+from haulbook.staging.occurrences import OCCURRENCE_KEY, incidents, nearest_departures
 from haulbook.streaming.batch_log import BatchLog
 from haulbook.streaming.runner import start_stream
 
@@ -33,7 +34,7 @@ class DepartureMatches:
 
     def __init__(self, spark: SparkSession, store: str, settings: Settings = DEFAULTS) -> None:
         self.store = store
-        self.window = settings.departure_window_days
+        self.settings = settings
         self.matches = MatchStore(spark, store, settings)
         self.departures = BatchLog(spark, f"{store}/departures", DEPARTURE_SCHEMA)
 
@@ -56,12 +57,18 @@ class DepartureMatches:
 
     def _match(self, arrivals: DataFrame, batch: int) -> None:
         is_departure = F.col("carrier_code").isNotNull()
-        arrivals, days = materialize_observing(
-            arrivals,
-            departed=F.collect_set(F.when(is_departure, F.col("day"))),
-            entered=F.collect_set(F.when(~is_departure, F.col("day"))),
+        kinds = arrivals.withColumn("is_departure", is_departure)
+        reduced, days = materialize_observing(
+            first_per_key(kinds, [*BY_INVOICE, "day", "is_departure"]),
+            materialize_as_table,
+            departed="collect_set(IF(is_departure, day, NULL))",
+            entered="collect_set(IF(is_departure, NULL, day))",
         )
-        self.departures.append(arrivals.where(is_departure), batch)
-        waiting = [arrivals.where(~is_departure), self.matches.reachable_from(days["departed"])]
-        nearby = self.departures.on({*days["departed"], *days_within(days["entered"], self.window)})
-        self.matches.match(stacked(map(occurrence_keys, waiting)), first_departures(nearby))
+        departed, entered = reduced.where(is_departure), occurrence_keys(reduced.where(~is_departure))
+        self.departures.append(departed, batch)
+
+        nearby = self.departures.on(days_within(days["entered"], self.settings.departure_window_days))
+        known = first_departures(narrowed_to(nearby, "invoice_no", entered, "invoice_no"))
+        waiting = self.matches.reachable_from(departed, days["departed"])
+        improved = nearest_departures(waiting, departed.drop("is_departure"), self.settings)
+        self.matches.keep_best(stacked([self.matches.first_matches(entered, known), improved]))

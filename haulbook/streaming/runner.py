@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.operators.execution import PARTITIONS_SETTING, shuffle_partitions
+from haulbook.operators.execution import PARTITIONS_SETTING
 from haulbook.sources.layouts import LAYOUTS
 
-SMALL_STATE_PARTITIONS = 8
+STATE_PARTITIONS = 8
 
 
 def read_arrivals(
@@ -37,16 +37,19 @@ def start_stream(
     return timed.option("checkpointLocation", f"{store}/progress").start()
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give a stream started in this block few state partitions.
+def with_state_partitions(stream: DataFrame, partitions: int) -> DataFrame:
+    """The stream in a session of its own, whose state will be spread over so many partitions.
 
     A stream keeps the shuffle partitions that it first started with, and commits a file for each in
     every batch. The thousands that suit the batch jobs would swamp a state of a few rows per day.
     """
-    usual = shuffle_partitions(spark)
-    spark.conf.set(PARTITIONS_SETTING, min(usual, SMALL_STATE_PARTITIONS))
+    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for name, value in shared.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(PARTITIONS_SETTING, partitions)
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(PARTITIONS_SETTING, usual)
+        shared.catalog.dropGlobalTempView(view)

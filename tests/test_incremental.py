@@ -10,9 +10,10 @@ import pytest
 from haulbook.jobs import refresh
 from haulbook.jobs.channels import ChannelLookup
 from haulbook.jobs.matches import MatchStore
+from haulbook.jobs.revisions import ScheduleVersions
 from haulbook.sources import merging
 from haulbook.sources.files import Journal
-from haulbook.sources.merging import MergedTable, adding
+from haulbook.sources.merging import DeferredTable, MergedTable, adding
 from haulbook.sources.rules import Rules
 from haulbook.staging.inputs import Inputs
 from haulbook.staging.volume import VOLUME_COLUMNS
@@ -97,6 +98,43 @@ def test_a_reader_outlives_the_next_merge_and_old_versions_do_not_pile_up(sums,
     assert len(files_in(tmp_path / "sums/part=x")) == 2
 
 
+def test_deferred_changes_count_once_across_folds_stops_and_replays(spark, tmp_path):
+    schema = "k int, n bigint, part string"
+    merged = MergedTable(spark, str(tmp_path / "sums"), schema, "part")
+    table = DeferredTable(merged, adding(["k", "part"]), fold_after=2)
+    for batch in range(5):
+        change = frame(spark, [(1, 10**batch, "x")], schema)
+        with stopping(merging, "write_table", after=True), pytest.raises(Stopped):
+            table.merge(change, batch)
+        for _ in range(2):
+            table.merge(change, batch)
+        assert rows_of(table.read()) == [(1, int("1" * (batch + 1)), "x")]
+    assert rows_of(merged.read()) == [(1, 1111, "x")]
+    assert len(list((tmp_path / "sums-changes").glob("?-?"))) == 4
+
+
+def test_a_revised_schedule_restates_only_what_changed(spark, inputs, tmp_path):
+    def version(*rows: dict):
+        return Inputs(spark, inputs(trips=rows)).trips_of_a
+
+    def days(changes) -> list[tuple]:
+        found = rows_of(schedule.days_after(changes), "day", "added", "removed", "trips", "freight")
+        return [(day.month, *rest) for day, *rest in found]
+
+    january, february = {"data_rota": "2026-01-05", "veiculo": None}, {"data_rota": "2026-02-05"}
+    schedule = ScheduleVersions(spark, str(tmp_path / "store"))
+    schedule.receive(version(january, february, {}, {}, {}))
+    untouched = files_in(tmp_path / "store/totals/month_key=2026-01")
+    revised = version({"custo_frete": "600"}, {}, january)
+    assert days(schedule.receive(revised)) == [(1, 0, 0, 1, 550), (2, 0, 1, 0, 0), (3, 1, 2, 2, 1150)]
+    assert days(schedule.receive(revised)) == [(1, 0, 0, 1, 550), (3, 0, 0, 2, 1150)]
+
+    with stopping(schedule.trips, "merge"), pytest.raises(Stopped):
+        schedule.receive(version(january, february))
+    assert days(schedule.receive(revised)) == [(1, 0, 0, 1, 550), (2, 0, 1, 0, 0), (3, 2, 0, 2, 1150)]
+    assert untouched and files_in(tmp_path / "store/totals/month_key=2026-01") == untouched
+
+
 @pytest.fixture
 def loads(tmp_path):
     """Writes a numbered load of invoices on the given days of March, and returns its path."""
