@@ -12,9 +12,11 @@ from haulbook.jobs.audit import dq_source_rows
 from haulbook.jobs.distribution import distribution_report_job
 from haulbook.jobs.document import report_json_document
 from haulbook.jobs.exports import latest_month_series, record_set_export
+from haulbook.jobs.page_data import saving_data_export, volume_data_export
+from haulbook.jobs.period_report import stored_period_report
 from haulbook.jobs.reconciliation import report_reconciliation
 from haulbook.jobs.saving import freight_saving_job
-from haulbook.jobs.volume import national_volume_job, volume_encoded
+from haulbook.jobs.volume import national_volume_job, stored_cube_cut, volume_encoded
 from haulbook.plans import (
     fleet,
     overview,
@@ -37,6 +39,10 @@ JOBS = (
     report_json_document,
     record_set_export,
     latest_month_series,
+    stored_period_report,
+    stored_cube_cut,
+    volume_data_export,
+    saving_data_export,
     dq_source_rows,
     report_reconciliation,
 )

@@ -1,4 +1,4 @@
-"""The command line: run a query or job, load sheets, apply a load, or follow a landing folder."""
+"""The command line: run a query or job, ask stored tables, load sheets, apply a load or stream."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ from haulbook.catalog import QUERIES
 from haulbook.jobs import ingest
 from haulbook.jobs.channels import ChannelLookup
 from haulbook.jobs.matches import MatchStore
+from haulbook.jobs.period_report import period_report
 from haulbook.jobs.refresh import DailyVolume
+from haulbook.jobs.revisions import ScheduleVersions
+from haulbook.jobs.volume import cut_cube
 from haulbook.reports.periods import in_period
 from haulbook.session import build_session
 from haulbook.settings import DEFAULTS, Settings
@@ -73,13 +77,25 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input", help="folder of source tables")
     run.add_argument("--output", help="folder of the tables or models that a job stores or checks")
 
+    report = command("report", _report)
+    report.add_argument("output", help="folder that the main job has written")
+
+    cut = command("cut", _cut)
+    cut.add_argument("output", help="folder that the volume job has written")
+    cut.add_argument("--by", nargs="*", default=[], help="columns to drill down by")
+    cut.add_argument("--first-day", type=date.fromisoformat)
+    cut.add_argument("--last-day", type=date.fromisoformat)
+    cut.add_argument("--only", nargs="+", action="append", default=[], metavar=("COLUMN", "VALUE"))
+
     sheets = command("ingest", _ingest)
     sheets.add_argument("kind", choices=("trips", "orders", "manifests"))
     sheets.add_argument("sheets", help="folder of CSV sheets")
     sheets.add_argument("output")
 
     load = command("apply", _apply)
-    load.add_argument("kind", choices=("volume", "channels", "occurrences", "late-invoices"))
+    load.add_argument(
+        "kind", choices=("volume", "channels", "occurrences", "late-invoices", "schedule")
+    )
     load.add_argument("input", help="folder of the source tables of this load")
     load.add_argument("store")
     load.add_argument("--load-no", type=int, help="required for volume and channels")
@@ -106,6 +122,17 @@ def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -
     return query(spark, options.input, **{k: v for k, v in offered.items() if k in accepted})
 
 
+def _report(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Show the cards and tables of one --period from the main job's stored output."""
+    return period_report(spark, options.output, options.period or "all")
+
+
+def _cut(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Answer a cut of the stored volume cube."""
+    filters = {column: values for column, *values in options.only}
+    return cut_cube(spark, options.output, options.by, options.first_day, options.last_day, filters)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     """Load exported sheets into a typed table."""
     if options.kind == "trips":
@@ -128,6 +155,9 @@ def _apply(spark: SparkSession, options: argparse.Namespace, settings: Settings)
         lookup = ChannelLookup(spark, options.store)
         lookup.merge(inputs.source("customer_registry"), options.load_no)
         return lookup.outcomes(options.load_no)
+    if options.kind == "schedule":
+        schedule = ScheduleVersions(spark, options.store)
+        return schedule.days_after(schedule.receive(inputs.trips_of_a))
     matches = MatchStore(spark, options.store, settings)
     if options.kind == "late-invoices":
         return matches.restate(inputs.source("invoices"))

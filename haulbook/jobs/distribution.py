@@ -8,8 +8,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.periods import is_all
-from haulbook.jobs.runlog import logged_run
-from haulbook.operators.execution import materialize_all
+from haulbook.jobs.runlog import Run, logged_run
+from haulbook.operators.execution import materialize_all, run_together
 from haulbook.operators.rollup import BOTH, OPERATORS, for_each, side_by_side
 from haulbook.operators.rows import project
 from haulbook.reports import fleet, geography, orders, periods, plates, quality, redeliveries, trips
@@ -20,6 +20,7 @@ from haulbook.staging.invoices import DELIVERY
 
 log = logging.getLogger(__name__)
 
+JOB = "distribution_report"
 SOURCES = (
     "trips",
     "trips_b",
@@ -41,30 +42,72 @@ def distribution_report_job(
     """Store all distribution reports under ``output`` and return one headline row per operator.
 
     Nothing is written if a required input or column is missing. Absent order sheets count as
-    empty. A rerun replaces every table.
+    empty. Dated tables are divided by month, and a rerun replaces every table.
     """
-    with logged_run(spark, "distribution_report", output) as run:
+    with logged_run(spark, JOB, output) as run:
         inputs = Inputs(spark, folder, settings).require(*SOURCES)
         run.begin()
-        trips.warn_without_fresh_trips(inputs.trips_of_a, settings)
-        stored = run.write_all(_report_builders(inputs))
+        halves = run_together(
+            spark,
+            {
+                "invoices": lambda: _delivery_reports(inputs),
+                "sheets": lambda: _store_sheet_reports(run, inputs),
+            },
+        )
+        (failed, channel_days, builders), (facts, vehicles, stored) = halves.values()
+        builders["period_kpis"] = lambda: periods.kpis(
+            facts, redeliveries.counts(failed, channel_days), fleet.utilisation(vehicles, settings)
+        )
+        builders["available_periods"] = lambda: periods.available(facts, failed, vehicles)
+        stored |= run.write_all(builders, by_month=True)
         _warn_of_weak_attribution(stored["dq_redelivery"])
         return headline(stored)
 
 
-def _report_builders(inputs: Inputs) -> dict[str, Callable[[], DataFrame]]:
-    """The stored tables by name, the slowest first.
+def _store_sheet_reports(
+    run: Run, inputs: Inputs
+) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """The condensed trips and fleet, and the stored reports that need not wait for the invoices."""
+    settings = inputs.settings
+    facts, vehicles = materialize_all(
+        trips.condensed(inputs.trip_facts), fleet.condensed(inputs.fleet)
+    )
+    builders = {
+        "vehicle_table_with_total": lambda: trips.vehicle_table(facts, settings),
+        "trip_kpis": lambda: trips.kpis(facts, settings),
+        "trip_grains": lambda: trips.operator_grains(facts),
+        "km_band_grains": lambda: trips.band_grains(facts),
+        "segment_grains": lambda: trips.segment_grains(facts),
+        "fleet_utilisation": lambda: fleet.utilisation(vehicles, settings),
+        "fleet_grains": lambda: fleet.grains(vehicles),
+        "fleet_table_with_total": lambda: fleet.table_with_total(vehicles, settings),
+        "dedicated_loads": lambda: orders.dedicated_loads(inputs.dedicated_orders),
+        "kpi_shared_dedicated": lambda: orders.shared_and_dedicated(
+            facts, orders.dedicated_loads(inputs.dedicated_orders)
+        ),
+        "planned_deliveries": lambda: orders.planned_deliveries(inputs.planned_orders),
+        "pending_deliveries": lambda: inputs.pending_deliveries,
+    }
+    stored = run.write_all(builders, by_month=True)
+    trips.warn_without_fresh_trips(inputs.trips_of_a, settings, f"{run.output}/routes_found")
+    return facts, vehicles, stored
 
-    What several of them read is computed once, reduced as far as all its readers allow.
+
+def _delivery_reports(
+    inputs: Inputs,
+) -> tuple[DataFrame, DataFrame, dict[str, Callable[[], DataFrame]]]:
+    """The redeliveries, the daily deliveries, and the reports on invoices, the slowest first.
+
+    The export is read once. What several reports need of it is computed once too, reduced as far
+    as all its readers allow.
     """
     rules, settings = inputs.rules, inputs.settings
-    charged, served, names, channels, facts, vehicles = materialize_all(
+    inputs.parse_once()
+    charged, served, names, channels = materialize_all(
         inputs.charged_incidents,
         inputs.deliveries.select(*DELIVERY, *plates.VEHICLE).distinct(),
         inputs.carrier_names,
         inputs.channels,
-        trips.condensed(inputs.trip_facts),
-        fleet.condensed(inputs.fleet),
     )
     countable = occurrences.redeliveries(charged, names, rules)
     failed, carrier_days, channel_days, plate_days = materialize_all(
@@ -73,7 +116,7 @@ def _report_builders(inputs: Inputs) -> dict[str, Callable[[], DataFrame]]:
         redeliveries.daily_channel_deliveries(served, channels),
         plates.plate_deliveries(countable, redeliveries.count_by_day(served, *plates.VEHICLE)),
     )
-    return {
+    builders = {
         "redelivery_by_plate": lambda: plates.by_plate(failed, plate_days),
         "geo_daily": lambda: geography.daily(inputs.source("invoices"), rules, settings),
         "redelivery_by_channel": lambda: redeliveries.by_channel(
@@ -87,17 +130,8 @@ def _report_builders(inputs: Inputs) -> dict[str, Callable[[], DataFrame]]:
         "redelivery_weight_band": lambda: redeliveries.by_weight_band(failed, settings),
         "plate_deliveries": lambda: plate_days,
         "dq_redelivery": lambda: quality.attribution_funnel(charged, names, rules),
-        "available_periods": lambda: periods.available(facts, failed, vehicles),
-        "trip_kpis": lambda: trips.kpis(facts, settings),
-        "trip_grains": lambda: trips.operator_grains(facts),
-        "km_band_grains": lambda: trips.band_grains(facts),
-        "segment_grains": lambda: trips.segment_grains(facts),
-        "fleet_utilisation": lambda: fleet.utilisation(vehicles, settings),
-        "fleet_grains": lambda: fleet.grains(vehicles),
-        "dedicated_loads": lambda: orders.dedicated_loads(inputs.dedicated_orders),
-        "planned_deliveries": lambda: orders.planned_deliveries(inputs.planned_orders),
-        "pending_deliveries": lambda: inputs.pending_deliveries,
     }
+    return failed, channel_days, builders
 
 
 def _warn_of_weak_attribution(funnel: DataFrame) -> None:

@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.jobs.distribution import distribution_report_job
-from haulbook.jobs.runlog import finished_tables
+from haulbook.jobs.distribution import JOB, distribution_report_job
+from haulbook.jobs.runlog import finished_tables, generation_time
 from haulbook.operators.execution import new_workspace
 from haulbook.operators.ranking import number_rows
 from haulbook.operators.rollup import OPERATORS, stacked, with_group_figure
@@ -34,13 +34,19 @@ class Placement(NamedTuple):
 _BY_OPERATOR = Placement("operator", [f"operators/{name}" for name in OPERATORS])
 _BY_OWN_OPERATOR = Placement("operator", ["operators/a", "operators/b"])
 _SEGMENT_BUNDLES = [f"segments/{name}" for name in SEGMENTS]
+_BAND_BUNDLES = [f"distance_bands/{name}" for name in BANDS]
 
 PLACEMENTS = {
     "available_periods": Placement(None, ["filters"]),
     "trip_kpis": Placement("scope", [*_BY_OPERATOR.bundles, *_SEGMENT_BUNDLES]),
+    "period_kpis": _BY_OPERATOR,
+    "kpi_shared_dedicated": _BY_OPERATOR,
+    "vehicle_table_with_total": Placement(
+        "scope", [*_BY_OPERATOR.bundles, *_SEGMENT_BUNDLES, *_BAND_BUNDLES]
+    ),
     "trip_grains": _BY_OPERATOR,
     "segment_grains": Placement("segment", _SEGMENT_BUNDLES),
-    "km_band_grains": Placement("km_band", [f"distance_bands/{name}" for name in BANDS]),
+    "km_band_grains": Placement("km_band", _BAND_BUNDLES),
     "redelivery_rate": _BY_OPERATOR,
     "delivery_counts": _BY_OPERATOR,
     "redelivery_by_carrier": _BY_OPERATOR,
@@ -53,11 +59,17 @@ PLACEMENTS = {
     "geo_daily": _BY_OWN_OPERATOR,
     "fleet_utilisation": Placement(None, ["fleet"]),
     "fleet_grains": Placement(None, ["fleet"]),
+    "fleet_table_with_total": Placement(None, ["fleet"]),
     "dedicated_loads": Placement(None, ["orders"]),
     "planned_deliveries": Placement(None, ["orders"]),
     "pending_deliveries": Placement(None, ["orders"]),
 }
 
+# A list runs by these columns, if it has them. Within a period it is ranked by the first of the
+# figures that it has, as the pages show it.
+_GROUPED_BY = ("subject", "dimension", "period", "day", "is_total")
+_RANKED_BY = {"position": "position", "redeliveries": "-redeliveries", "offered": "-offered"}
+
 # The path of every list of records, in document order.
 SECTIONS = sorted(
     (f"{bundle}/{table}" for table, place in PLACEMENTS.items() for bundle in place.bundles),
@@ -76,7 +88,7 @@ def report_json_document(
 
 def write_document(spark: SparkSession, output: str) -> DataFrame:
     """Write ``document`` beside the tables of a finished run of the main job."""
-    lines = document_lines(spark, finished_tables(spark, output, PLACEMENTS))
+    lines = document_lines(spark, finished_tables(spark, output, JOB, PLACEMENTS))
     lines.select("text").write.mode("overwrite").text(f"{output}/document")
     return lines
 
@@ -85,7 +97,7 @@ def document_lines(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     """The document in order: ``line_no``, the ``section`` that a record is in, and the ``text``."""
     frame = spark.range(1).select(F.posexplode(F.lit(_frame())).alias("section_no", "text"))
     pieces = stacked([frame, *(_records(name, tables[name]) for name in PLACEMENTS)])
-    frame_first = ["section_no", F.asc_nulls_first("is_record"), "text"]
+    frame_first = ["section_no", F.asc_nulls_first("is_record"), "group", "rank", "text"]
     numbered = number_rows(pieces, frame_first, "line_no")
     return project(
         with_group_figure(numbered, ["section_no"], opening="min(line_no)"),
@@ -97,7 +109,7 @@ def document_lines(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
 
 def _frame() -> list[str]:
     """The text before each section's records, and that after the last."""
-    outline: dict = {}
+    outline: dict = {"generated_at": generation_time()}
     for section in SECTIONS:
         *bundle, table = section.split("/")
         node = outline
@@ -114,4 +126,6 @@ def _records(name: str, table: DataFrame) -> DataFrame:
     section_no = f"CASE {column} {cases} END" if column else str(*numbers.values())
     fields = F.struct(*(field for field in table.columns if field != column))
     text = F.to_json(fields, {"ignoreNullFields": "false"})
-    return project(table, section_no=section_no, is_record="true", text=text)
+    group = F.concat_ws(" ", *(field for field in _GROUPED_BY if field in table.columns))
+    rank = next((order for field, order in _RANKED_BY.items() if field in table.columns), "0")
+    return project(table, section_no=section_no, is_record="true", group=group, rank=rank, text=text)

@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.periods import is_day, is_month, month_key, period_day
+from haulbook.jobs import distribution, volume
 from haulbook.jobs.runlog import finished_tables, logged_run
-from haulbook.jobs.volume import read_dimensions, store_cube
-from haulbook.operators.execution import materialize_all, run_together
+from haulbook.operators.execution import materialize, new_workspace, run_together
 from haulbook.operators.rollup import BOTH, add_up, side_by_side
 from haulbook.operators.rows import project
-from haulbook.reports import cube, redeliveries, trips
+from haulbook.reports import redeliveries, trips
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.staging.inputs import Inputs
 from haulbook.staging.invoices import DELIVERY
 
-CHECKED_TABLES = (
-    "volume_encoded",
+CHECKED_REPORTS = (
     "redelivery_by_reason",
     "redelivery_weight_band",
     "redelivery_rate",
@@ -38,8 +37,9 @@ def report_reconciliation(
     """
     inputs = Inputs(spark, folder, settings)
     output = output or _build_tables(inputs)
-    stored = finished_tables(spark, output, CHECKED_TABLES)
-    calendar = read_dimensions(spark, output).codes("day", "day_code")
+    stored = finished_tables(spark, output, distribution.JOB, CHECKED_REPORTS)
+    stored |= finished_tables(spark, output, volume.JOB, ["volume_encoded"])
+    calendar = volume.read_dimensions(spark, output).codes("day", "day_code")
     sides = (
         side.withColumn("check_name", F.lit(name))
         for name, pair in _checks(inputs, stored, calendar).items()
@@ -84,14 +84,23 @@ def _checks(
 
 
 def _build_tables(inputs: Inputs) -> str:
-    """Store just the ``CHECKED_TABLES`` in a new folder, and return its path."""
+    """Store just the cube and the ``CHECKED_REPORTS`` in a new folder, and return its path."""
     inputs.require("trips", "trips_b", "occurrences", "invoices", "rule_lists")
-    with logged_run(inputs.spark, "reconciliation", None) as run:
+    output = new_workspace(inputs.spark, "reconciliation")
+    run_together(
+        inputs.spark,
+        {
+            "cube": lambda: volume.volume_encoded(inputs.spark, inputs.folder, output),
+            "reports": lambda: _build_reports(inputs, output),
+        },
+    )
+    return output
+
+
+def _build_reports(inputs: Inputs, output: str) -> None:
+    with logged_run(inputs.spark, distribution.JOB, output) as run:
         run.begin()
-        cells, failed = materialize_all(
-            cube.cube_cells(inputs.volume),
-            inputs.redeliveries.select(*DELIVERY, "reason", "weight"),
-        )
+        failed = materialize(inputs.redeliveries.select(*DELIVERY, "reason", "weight"))
         delivery_days = redeliveries.daily_deliveries(inputs.deliveries)
         reports = {
             "redelivery_by_reason": lambda: redeliveries.by_reason(failed),
@@ -99,11 +108,4 @@ def _build_tables(inputs: Inputs) -> str:
             "redelivery_rate": lambda: redeliveries.rate(failed, delivery_days),
             "trip_grains": lambda: trips.operator_grains(inputs.trip_facts),
         }
-        run_together(
-            inputs.spark,
-            {
-                "cube": lambda: store_cube(run, cells, inputs.rules),
-                "reports": lambda: run.write_all(reports),
-            },
-        )
-        return run.output
+        run.write_all(reports)

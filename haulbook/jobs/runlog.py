@@ -10,18 +10,23 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulbook.functions.exact import published
+from haulbook.functions.periods import month_key
 from haulbook.operators.execution import materialize_observing, new_workspace, run_together
-from haulbook.sources.files import Journal, exists
+from haulbook.sources.files import Journal
 from haulbook.sources.headers import SourceError
-from haulbook.sources.store import write_table
+from haulbook.sources.store import balanced, read_stored, write_table
 
 log = logging.getLogger(__name__)
 
 RUN_LOG = "run_log"
 
+# The folder name of a stored row's month. Rows about the whole time lie under 'all'.
+MONTH = "month"
+
 
 class Run(logging.Handler):
     """One run of a job: stores its tables, and keeps what the package logs meanwhile."""
@@ -32,6 +37,7 @@ class Run(logging.Handler):
         self.job = job
         self.output = str(output or new_workspace(spark, job))
         self.row_counts: dict[str, int] = {}
+        self.schemas: dict[str, str] = {}
         self.figures: dict[str, object] = {}
         self.warnings: list[str] = []
         self.inputs_accepted = False
@@ -43,7 +49,7 @@ class Run(logging.Handler):
     def begin(self) -> None:
         """Mark the end of the input checks. A run refused before this leaves nothing behind."""
         self.inputs_accepted = True
-        run_journal(self.spark, self.output).append({"job": self.job, "status": "running"})
+        run_journal(self.spark, self.output, self.job).append({"status": "running"})
 
     def note(self, **figures: object) -> None:
         """Log figures that someone checking the run would look for."""
@@ -55,35 +61,68 @@ class Run(logging.Handler):
         store = partial(write_table, path=f"{self.output}/{name}", partition_by=partition_by)
         stored, written = materialize_observing(published(table), store, rows="count(*)")
         self.row_counts[name] = written["rows"]
+        self.schemas[name] = ", ".join(map(" ".join, stored.dtypes))
         log.info("%s: wrote %d rows to %s", self.job, self.row_counts[name], name)
-        return stored
-
-    def write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        return stored.drop(MONTH)
+
+    def write_by_month(self, name: str, table: DataFrame) -> DataFrame:
+        """Like ``write``, with a folder for each month if the table has periods or days."""
+        month = _month_of(table)
+        if month is None:
+            return self.write(name, table)
+        return self.write(name, balanced(table.withColumn(MONTH, month), MONTH), [MONTH])
+
+    def write_all(
+        self, builders: Mapping[str, Callable[[], DataFrame]], by_month: bool = False
+    ) -> dict[str, DataFrame]:
         """Build and store independent tables concurrently."""
 
         def build_and_write(name: str) -> DataFrame:
-            return self.write(name, builders[name]())
+            return (self.write_by_month if by_month else self.write)(name, builders[name]())
 
         return run_together(self.spark, {name: partial(build_and_write, name) for name in builders})
 
 
-def run_journal(spark: SparkSession, output: str) -> Journal:
-    """An output folder's run log. Its tables belong together if the last status is 'succeeded'."""
-    return Journal(spark, f"{output}/{RUN_LOG}")
+def _month_of(table: DataFrame) -> Column | None:
+    if "period" in table.columns:
+        return F.substring("period", 1, 7)
+    return month_key() if "day" in table.columns else None
+
+
+def generation_time() -> str:
+    """The present time as the report pages show it."""
+    return f"{datetime.now():%d/%m/%Y %H:%M}"
+
+
+def run_journal(spark: SparkSession, output: str, job: str) -> Journal:
+    """A job's run log in a folder. Its tables belong together if the last status is 'succeeded'."""
+    return Journal(spark, f"{output}/{RUN_LOG}/{job}")
 
 
 def finished_tables(
-    spark: SparkSession, output: str, names: Collection[str]
+    spark: SparkSession,
+    output: str,
+    job: str,
+    names: Collection[str],
+    months: Column | None = None,
 ) -> dict[str, DataFrame]:
-    """Open tables of an output folder, unless its latest run failed, stopped or is still going."""
-    last_run = run_journal(spark, output).last()
-    if not last_run or last_run["status"] != "succeeded":
-        raise SourceError(f"{output} holds no finished run")
-    missing = [name for name in names if not exists(spark, f"{output}/{name}")]
+    """Open a job's tables, unless its latest run failed, stopped or is still going.
+
+    ``months`` is a condition on the column ``MONTH``. The folders of other months are not read.
+    """
+    last_run = run_journal(spark, output, job).last() or {"status": None}
+    schemas = last_run["schemas"] if last_run["status"] == "succeeded" else {}
+    missing = ", ".join(name for name in names if name not in schemas)
     if missing:
-        raise SourceError(f"{output} lacks the tables {', '.join(missing)}")
-    opening = {name: partial(spark.read.parquet, f"{output}/{name}") for name in names}
-    return run_together(spark, opening)
+        raise SourceError(f"{output} lacks the tables {missing}: no finished run of {job} has them")
+
+    def opened(name: str) -> DataFrame:
+        table = read_stored(spark, f"{output}/{name}", schemas[name])
+        if months is not None and MONTH in table.columns:
+            table = table.where(months)
+        return table.drop(MONTH)
+
+    return run_together(spark, {name: partial(opened, name) for name in names})
 
 
 @contextmanager
@@ -101,13 +140,13 @@ def logged_run(spark: SparkSession, job: str, output: str | None) -> Iterator[Ru
     finally:
         package_log.removeHandler(run)
         if run.inputs_accepted:
-            run_journal(spark, run.output).append(
+            run_journal(spark, run.output, job).append(
                 {
-                    "job": job,
                     "status": "failed" if error else "succeeded",
                     "started_at": started_at.isoformat(timespec="seconds"),
                     "seconds": round(time.monotonic() - clock, 1),
                     "row_counts": dict(sorted(run.row_counts.items())),
+                    "schemas": dict(sorted(run.schemas.items())),
                     "figures": run.figures,
                     "warnings": run.warnings,
                     "error": error,

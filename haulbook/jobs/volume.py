@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulbook.jobs.runlog import Run, finished_tables, logged_run
-from haulbook.operators.execution import materialize, materialize_all, run_together
+from haulbook.functions.exact import published
+from haulbook.functions.periods import month_key
+from haulbook.jobs.runlog import MONTH, Run, finished_tables, logged_run
+from haulbook.operators.execution import materialize_as_table, new_workspace, run_together
 from haulbook.operators.rollup import stacked
 from haulbook.operators.rows import aliased
 from haulbook.reports import cube, quality, volume
@@ -18,6 +23,10 @@ from haulbook.staging.volume import is_internal
 
 log = logging.getLogger(__name__)
 
+JOB = "national_volume"
+RECENT_DAYS = 45
+SOUTH = {"company": ("09", "30"), "region": ("Sudeste", "Sul")}
+
 CARRIER_SCHEMA = "carrier_id bigint, carrier_key string, carrier_name string, carrier_label string"
 LOCATION_SCHEMA = (
     "location_id bigint, customer_key string, customer_name string, uf string, city string, "
@@ -29,19 +38,20 @@ ENTRY_SCHEMA = "entry string, entry_code bigint"
 def national_volume_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the cube, its dimensions and its warnings, and return the stored cube decoded.
 
-    The export is read once, and only the columns that the cube needs. A rerun replaces every table.
+    The export is read once, and only the columns that the cube needs. The facts are divided by
+    month. A rerun replaces every table.
     """
-    with logged_run(spark, "national_volume", output) as run:
+    with logged_run(spark, JOB, output) as run:
         inputs = Inputs(spark, folder)
         dated, rules = inputs.dated_invoices, inputs.rules
         run.begin()
-        all_cells = materialize(cube.cube_cells(dated))
-        cells = all_cells.where(~is_internal(rules))
+        all_cells = materialize_as_table(cube.cube_cells(dated))
+        cells, members = all_cells.where(~is_internal(rules)), _members(all_cells, rules)
         done = run_together(
             spark,
             {
-                "facts": lambda: store_cube(run, cells, rules),
-                "doubts": lambda: _report_doubts(run, all_cells, rules),
+                "facts": lambda: _store_cube(run, cells, members, rules),
+                "doubts": lambda: _report_doubts(run, members.where("day IS NULL"), rules),
                 "totals": lambda: run.note(**volume.totals(cells).first().asDict()),
             },
         )
@@ -50,37 +60,85 @@ def national_volume_job(spark: SparkSession, folder: str, output: str | None = N
 
 def volume_encoded(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store just the cube and its dimensions, and return the cube with integer codes for text."""
-    with logged_run(spark, "volume_encoded", output) as run:
+    with logged_run(spark, JOB, output) as run:
         inputs = Inputs(spark, folder)
         cells = cube.cube_cells(inputs.volume)
         run.begin()
-        return store_cube(run, materialize(cells), inputs.rules)
+        cells = materialize_as_table(cells)
+        return _store_cube(run, cells, _members(cells, inputs.rules), inputs.rules)
+
+
+def stored_cube_cut(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the cube, then answer from it for all days, the latest 45, and those in the south."""
+    output = output or new_workspace(spark, JOB)
+    volume_encoded(spark, folder, output)
+    days = read_dimensions(spark, output).codes("day", "day_code")
+    latest = days.agg(F.max("day")).first()[0]
+    recent = {"first_day": latest and latest - timedelta(RECENT_DAYS - 1), "last_day": latest}
+    cuts = {"whole": {}, "recent": recent, "recent_south": {**recent, "filters": SOUTH}}
+    level = "array('total', 'carrier', 'carrier_state')[depth] AS level"
+    return stacked(
+        cut_cube(spark, output, ["carrier_key", "uf"], **asked)
+        .selectExpr(f"'{name}' AS cut", level, "*")
+        .drop("depth")
+        for name, asked in cuts.items()
+    )
+
+
+def cut_cube(
+    spark: SparkSession,
+    output: str,
+    by: Sequence[str] = (),
+    first_day: date | None = None,
+    last_day: date | None = None,
+    filters: Mapping[str, Collection[str]] | None = None,
+) -> DataFrame:
+    """``reports.volume.drill_down`` of a stored cube's cells on some days that pass all ``filters``.
+
+    A filter lists the values allowed in a column. Only the months of those days are read.
+    """
+    first_day, last_day = first_day or date.min, last_day or date.max
+    cells = read_cube(spark, output, F.col(MONTH).between(str(first_day)[:7], str(last_day)[:7]))
+    cells = cells.where(f"day BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+    for column, allowed in (filters or {}).items():
+        cells = cells.where(F.col(column).isin(*allowed))
+    return published(volume.drill_down(cube.as_decimals(cells), by))
+
+
+def read_cube(spark: SparkSession, output: str, months: Column | None = None) -> DataFrame:
+    """The decoded cube of a finished run. Filtered or not, it feeds all of ``reports.volume``."""
+    (facts,) = finished_tables(spark, output, JOB, ["volume_encoded"], months).values()
+    return cube.decode(facts, read_dimensions(spark, output))
 
 
-def store_cube(run: Run, cells: DataFrame, rules: Rules) -> DataFrame:
+def _members(cells: DataFrame, rules: Rules) -> DataFrame:
+    """All that the dimensions and warnings need of the cube, from one pass over it.
+
+    Rows with a ``day`` name the days and companies. The others sum each location and carrier.
+    """
+    sets = [["internal", *cube.FACT_CODES], ["internal", *cube.LOCATION, *cube.CARRIER]]
+    marked = cells.withColumn("internal", is_internal(rules))
+    sums = aliased(**{name: f"sum({name})" for name in volume.VOLUME_SUMS})
+    return materialize_as_table(marked.groupingSets(sets, "internal", *cube.CELL_KEY).agg(*sums))
+
+
+def _store_cube(run: Run, cells: DataFrame, members: DataFrame, rules: Rules) -> DataFrame:
     """Write the dimensions, then the facts coded by them, and return the facts as stored."""
-    places, carrier_days = materialize_all(
-        cells.select(*cube.LOCATION).distinct(),
-        cells.select(*cube.FACT_CODES, *cube.CARRIER).distinct(),
-    )
-    texts = stacked([places, carrier_days])
+    texts = members.where("NOT internal")
+    places = texts.where("day IS NULL")
     run_together(
         run.spark,
         {
-            "carriers": lambda: run.write("volume_carriers", cube.carriers(carrier_days)),
+            "carriers": lambda: run.write("volume_carriers", cube.carriers(places)),
             "locations": lambda: run.write("volume_locations", cube.locations(places, rules)),
             "dictionaries": lambda: run.write(
                 "volume_dictionaries", cube.dictionaries(texts, rules), ["dimension"]
             ),
         },
     )
-    return run.write("volume_encoded", cube.encode(cells, read_dimensions(run.spark, run.output)))
-
-
-def read_cube(spark: SparkSession, output: str) -> DataFrame:
-    """The decoded cube of a finished run. Filtered or not, it feeds all of ``reports.volume``."""
-    (facts,) = finished_tables(spark, output, ["volume_encoded"]).values()
-    return cube.decode(facts, read_dimensions(spark, output))
+    dated = cells.withColumn(MONTH, month_key())
+    facts = cube.encode(dated, read_dimensions(run.spark, run.output), MONTH)
+    return run.write("volume_encoded", facts, [MONTH])
 
 
 def read_dimensions(spark: SparkSession, output: str) -> cube.Dimensions:
@@ -96,12 +154,12 @@ def read_dimensions(spark: SparkSession, output: str) -> cube.Dimensions:
     )
 
 
-def _report_doubts(run: Run, all_cells: DataFrame, rules: Rules) -> None:
+def _report_doubts(run: Run, places: DataFrame, rules: Rules) -> None:
     """Store the full lists, which may be long, and log a line for each kind of finding."""
     stored = run.write_all(
         {
-            "internal_customer_report": lambda: quality.internal_customers(all_cells, rules),
-            "dq_volume": lambda: quality.volume_issues(all_cells, rules),
+            "internal_customer_report": lambda: quality.internal_customers(places, rules),
+            "dq_volume": lambda: quality.volume_issues(places, rules),
         }
     )
     internal = stored["internal_customer_report"].selectExpr(

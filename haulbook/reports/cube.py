@@ -60,6 +60,12 @@ def in_grams_and_cents(cells: DataFrame) -> DataFrame:
     )
 
 
+def as_decimals(cells: DataFrame) -> DataFrame:
+    """Turn published grams and cents back into decimals, so that their sums are exact."""
+    exact = {"weight": "decimal(28, 3)", "goods_value": "decimal(28, 2)"}
+    return cells.withColumns({name: F.col(name).cast(kind) for name, kind in exact.items()})
+
+
 def locations(volume: DataFrame, rules: Rules) -> DataFrame:
     """Every spelling of a customer and place, with its region and a dense id in name order."""
     distinct = volume.select(*LOCATION).distinct()
@@ -92,8 +98,8 @@ def dictionaries(volume: DataFrame, rules: Rules) -> DataFrame:
     return number_within(entries.dropna().distinct(), ["dimension"], ["entry"], "entry_code")
 
 
-def encode(cells: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Replace all text in the cells by ids and dictionary codes.
+def encode(cells: DataFrame, dimensions: Dimensions, *kept: str) -> DataFrame:
+    """Replace all text in the cells by ids and dictionary codes, but for the ``kept`` columns.
 
     A location's own codes are looked up once per location rather than once per cell.
     """
@@ -107,17 +113,17 @@ def encode(cells: DataFrame, dimensions: Dimensions) -> DataFrame:
         (dimensions.carriers.drop("carrier_label"), CARRIER),
         (materialize_as_table(coded_locations.drop("region")), LOCATION),
     )
-    return coded.select(
-        *FACT_CODES.values(), "carrier_id", "location_id", *LOCATION_CODES.values(), *VOLUME_SUMS
-    )
+    codes = *FACT_CODES.values(), "carrier_id", "location_id", *LOCATION_CODES.values()
+    return coded.select(*codes, *VOLUME_SUMS, *kept)
 
 
-def decode(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The inverse of ``encode``, with carrier labels and regions."""
+def decode(facts: DataFrame, dimensions: Dimensions, *kept: str) -> DataFrame:
+    """The inverse of ``encode``, with carrier labels, regions and the ``kept`` columns."""
     named = join_lookups(
         facts,
         *((dimensions.codes(name, code), [code]) for name, code in FACT_CODES.items()),
         (dimensions.carriers, ["carrier_id"]),
         (dimensions.locations, ["location_id"]),
     )
-    return named.select(*FACT_CODES, *CARRIER, "carrier_label", *LOCATION, "region", *VOLUME_SUMS)
+    texts = *FACT_CODES, *CARRIER, "carrier_label", *LOCATION, "region"
+    return named.select(*texts, *VOLUME_SUMS, *kept)

@@ -5,6 +5,8 @@ A delivery here is a distinct day, customer and carrier code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,6 +105,25 @@ def by_region(volume: DataFrame, rules: Rules) -> DataFrame:
     return shares.withColumn("weight_pct", percent("weight", "national")).drop("national")
 
 
+def drill_down(volume: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Volume and customers in total, by the first column of ``by``, by the first two, and so on.
+
+    ``depth`` is the number of columns that a row names; the others read 'TOTAL'. Deliveries and
+    customers are counted anew in every row. Without any volume there are no rows.
+    """
+    labels = [f"label_{n}" for n in range(len(by))]
+    texts = project(volume, "*", **{label: f"string({name})" for label, name in zip(labels, by)})
+    finest = add_up(texts, [*DELIVERY_KEY, *labels], VOLUME_SUMS)
+    lines = finest.withColumn("depth", F.explode(F.lit(list(range(len(by) + 1))))).withColumns(
+        {label: F.expr(f"IF(depth > {n}, {label}, '{TOTAL}')") for n, label in enumerate(labels)}
+    )
+    line = ["depth", *labels]
+    deliveries = project(add_up(lines, [*DELIVERY_KEY, *line], VOLUME_SUMS), "*", deliveries="1L")
+    customers = add_up(deliveries, ["customer_key", *line], VOLUME_FIGURES)
+    figures = ("invoices", "deliveries", "customers", "weight", "goods_value")
+    return add_up(project(customers, "*", customers="1L"), line, figures).toDF("depth", *by, *figures)
+
+
 def totals(volume: DataFrame) -> DataFrame:
     """One row with the figures that must close with the source."""
     deliveries = add_up(volume, DELIVERY_KEY, VOLUME_SUMS).withColumn("deliveries", F.lit(1))

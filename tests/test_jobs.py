@@ -3,24 +3,37 @@
 from __future__ import annotations
 
 import json
+import re
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from haulbook.functions.exact import published
 from haulbook.jobs import exports
 from haulbook.jobs.audit import dq_source_rows
 from haulbook.jobs.distribution import distribution_report_job
 from haulbook.jobs.document import PLACEMENTS, write_document
+from haulbook.jobs.page_data import (
+    published_dimensions,
+    read_published,
+    saving_data_export,
+    volume_data_export,
+)
+from haulbook.jobs.period_report import period_report, period_tables
 from haulbook.jobs.reconciliation import report_reconciliation
-from haulbook.jobs.runlog import run_journal
+from haulbook.jobs.runlog import finished_tables, run_journal
 from haulbook.jobs.saving import freight_saving_job
-from haulbook.jobs.volume import national_volume_job, read_cube
-from haulbook.reports import saving, volume
+from haulbook.jobs.volume import cut_cube, national_volume_job, read_cube
+from haulbook.reports import saving, trips, volume
+from haulbook.reports.cube import decode
 from haulbook.sources.headers import SourceError
 from haulbook.staging.volume import VOLUME_COLUMNS
 from haulbook.statements import statement
-from tests.support import assert_matches_sql, rows_of
+from tests.support import Stopped, assert_matches_sql, rows_of, stopping
+
+MAIN, VOLUME, SAVING = "distribution_report", "national_volume", "freight_saving"
 
 
 def copy_inputs(source: str, target: Path, without=(), **columns) -> str:
@@ -43,11 +56,34 @@ def report(spark, folders, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("table", PLACEMENTS)
 def test_a_rerun_leaves_exactly_the_latest_report(spark, folders, report, table):
-    assert_matches_sql(spark.read.parquet(f"{report}/{table}"), statement(table), folders["odd"])
+    stored = finished_tables(spark, report, MAIN, [table])[table]
+    assert_matches_sql(stored, statement(table), folders["odd"])
+
+
+@pytest.mark.parametrize("period", ["2026-02-01", "2026-02", "all"])
+def test_a_period_is_answered_from_its_own_months_folders(spark, folders, report, capsys, period):
+    for name, table in period_tables(spark, report, period).items():
+        asked = f"FROM ({statement(name)}) WHERE period = '{period}'"
+        assert_matches_sql(table, asked, folders["odd"])
+        table.explain()
+        assert re.search(rf"PartitionFilters: \[[^]]*= {period[:7]}", capsys.readouterr().out)
+    assert not period_report(spark, report, period).isEmpty()
+
+
+def test_another_jobs_success_does_not_hide_a_failed_main_run(spark, inputs, tmp_path):
+    folder, output = inputs(invoices=[{}], trips=[{}]), str(tmp_path / "out")
+    with stopping(trips, "segment_grains"), pytest.raises(Stopped):
+        distribution_report_job(spark, folder, output)
+    national_volume_job(spark, folder, output)
+    with pytest.raises(SourceError, match="no finished run of distribution_report"):
+        report_reconciliation(spark, folder, output)
+    with pytest.raises(SourceError, match="no finished run of distribution_report"):
+        period_report(spark, output, "all")
+    assert rows_of(cut_cube(spark, output), "invoices") == [(1,)]
 
 
 def test_the_run_log_has_time_counts_and_warnings(spark, report):
-    record = run_journal(spark, report).last()
+    record = run_journal(spark, report, MAIN).last()
     assert (record["status"], record["error"]) == ("succeeded", None)
     assert record["started_at"] and record["row_counts"]["trip_kpis"] == 6
     assert any("match no departure" in warning for warning in record["warnings"])
@@ -61,8 +97,11 @@ def test_the_documents_parts_join_into_json_with_every_record(spark, report, wit
     assert text == "".join(f"{row.text}\n" for row in sorted(lines.collect()))
 
     document = json.loads(text)
+    assert datetime.strptime(document["generated_at"], "%d/%m/%Y %H:%M") <= datetime.now()
+    ranked = document["operators"]["both"]["redelivery_by_carrier_reason"]
+    assert ranked == sorted(ranked, key=lambda line: (line["period"], -line["redeliveries"]))
     for table, (column, bundles) in PLACEMENTS.items():
-        stored = pq.read_table(f"{report}/{table}").to_pylist()
+        stored = pq.read_table(f"{report}/{table}", partitioning=None).to_pylist()
         found = []
         for bundle in bundles:
             node = document
@@ -111,7 +150,7 @@ def test_the_main_job_does_without_order_sheets(spark, inputs, tmp_path):
     folder = copy_inputs(inputs(trips=[{}]), tmp_path / "in", orders)
     headline = distribution_report_job(spark, folder, str(tmp_path / "out")).where("operator = 'a'")
     assert rows_of(headline, "trips", "dedicated_weight", "planned", "pending") == [(1, 0, 0, 0)]
-    warnings = " ".join(run_journal(spark, str(tmp_path / "out")).last()["warnings"])
+    warnings = " ".join(run_journal(spark, str(tmp_path / "out"), MAIN).last()["warnings"])
     assert all(name in warnings for name in orders)
 
 
@@ -121,10 +160,10 @@ def test_the_volume_job_needs_only_its_columns_and_logs_what_closes(spark, input
     for _ in range(2):
         cube = national_volume_job(spark, folder, str(tmp_path / "out"))
     assert rows_of(cube, "customer_name", "invoices") == [("OWN LAB", 1), ("SHOP", 2)]
-    facts = spark.read.parquet(f"{tmp_path}/out/volume_encoded")
+    facts = spark.read.parquet(f"{tmp_path}/out/volume_encoded/month=2026-03")
     assert "string" not in dict(facts.dtypes).values()
 
-    record = run_journal(spark, str(tmp_path / "out")).last()
+    record = run_journal(spark, str(tmp_path / "out"), VOLUME).last()
     assert {name: float(value) for name, value in record["figures"].items()} == {
         "invoices": 3,
         "deliveries": 1,
@@ -154,6 +193,52 @@ def test_any_cut_of_the_stored_cube_has_its_deliveries_counted_anew(spark, input
     ]
 
 
+def test_a_cut_reads_only_its_months_and_keeps_codes_of_one_name_apart(spark, inputs, tmp_path, capsys):
+    rows = [{}, {"empresa": 30, "uf": "MG"}, {"transportadora": "200"}, {"data_saida": "2026-03-31"}]
+    rows += [{"data_saida": "2026-03-09"}, {"data_saida": "2026-04-01"}, {"uf": "BA"}]
+    output = str(tmp_path / "out")
+    with pytest.raises(SourceError, match="no finished run of national_volume"):
+        cut_cube(spark, output)
+    national_volume_job(spark, inputs(invoices=rows), output)
+    for path in (tmp_path / "out/volume_encoded/month=2026-04").glob("part-*"):
+        # Corrupted on purpose: reading this month would raise.
+        path.write_text("not parquet")
+    days = date(2026, 3, 10), date(2026, 3, 31)
+    cut = cut_cube(spark, output, ["carrier_key", "uf"], *days, {"region": ["Sudeste"]})
+    assert rows_of(cut) == [
+        (0, "TOTAL", "TOTAL", 4, 3, 1, 40, 200),
+        (1, "100", "TOTAL", 3, 2, 1, 30, 150),
+        (1, "200", "TOTAL", 1, 1, 1, 10, 50),
+        (2, "100", "MG", 1, 1, 1, 10, 50),
+        (2, "100", "SP", 2, 2, 1, 20, 100),
+        (2, "200", "SP", 1, 1, 1, 10, 50),
+    ]
+    cut.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2026-03", capsys.readouterr().out)
+
+
+def test_the_published_cube_decodes_to_the_stored_one(spark, folders, tmp_path):
+    output, stale = str(tmp_path), tmp_path / "published/volume_facts/month_key=1999-01"
+    stale.mkdir(parents=True)
+    volume_data_export(spark, folders["odd"], output)
+    cells = decode(read_published(spark, output, "volume_facts"), published_dimensions(spark, output))
+    assert_matches_sql(published(cells), statement("national_volume_job"), folders["odd"])
+    assert datetime.strptime(*read_published(spark, output, "volume_header").first(), "%d/%m/%Y %H:%M")
+    assert not stale.exists()
+
+
+def test_one_month_of_published_savings_is_read_alone(spark, inputs, tmp_path):
+    april = {"data_saida": "2026-04-02", "num_romaneio": "007", "cidade": "ÁGUA", "peso_bruto": "-1"}
+    output, folder = str(tmp_path / "out"), inputs(manifests=[{"modelo_veiculo": None}, april])
+    assert rows_of(saving_data_export(spark, folder, output), "label", "span", "vehicle_types") == [
+        (label, "10/03/2026 a 02/04/2026", ["", "VAN"]) for label in ("abr/26", "mar/26")
+    ]
+    # A file corrupted on purpose: reading it would raise.
+    Path(output, "published/saving_lines/month_key=2026-03/broken.json").write_text("{not json")
+    lines = read_published(spark, output, "saving_lines", "2026-04")
+    assert rows_of(lines, "manifest", "city", "weight") == [("007", "ÁGUA", -1)]
+
+
 def test_the_saving_job_reports_what_it_assumed_and_dropped(spark, inputs, tmp_path):
     full = inputs(manifests=[{"modelo_veiculo": "vuc"}, {"qtd_veiculos": "5"}, {"data_saida": ""}])
     kept = [n for n in pq.read_schema(f"{full}/manifests.parquet").names if n != "qtd_veiculos"]
@@ -161,7 +246,7 @@ def test_the_saving_job_reports_what_it_assumed_and_dropped(spark, inputs, tmp_p
     months = freight_saving_job(spark, folder, str(tmp_path / "out"))
     assert rows_of(months, "label", "vehicles") == [("Período completo", 2), ("mar/26", 2)]
     assert pq.read_table(tmp_path / "out/vehicle_types")["vehicle"].to_pylist() == ["VAN", "VUC"]
-    assumed, dropped = run_journal(spark, str(tmp_path / "out")).last()["warnings"]
+    assumed, dropped = run_journal(spark, str(tmp_path / "out"), SAVING).last()["warnings"]
     assert "qtd_veiculos" in assumed and "dropped 1 rows" in dropped
 
 
@@ -176,10 +261,10 @@ def test_a_failed_run_is_logged_and_the_next_one_completes(spark, inputs, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(saving, "monthly", lambda manifests: 1 / 0)
         freight_saving_job(spark, folder, output)
-    record = run_journal(spark, output).last()
+    record = run_journal(spark, output, SAVING).last()
     assert record["status"] == "failed" and "ZeroDivisionError" in record["error"]
     freight_saving_job(spark, folder, output)
-    assert run_journal(spark, output).last()["row_counts"]["saving_detail"] == 1
+    assert run_journal(spark, output, SAVING).last()["row_counts"]["saving_detail"] == 1
 
 
 def test_record_sets_survive_json_and_a_month_is_read_alone(spark, folders, tmp_path):
@@ -218,3 +303,12 @@ def test_rejected_rows_are_quarantined_unchanged(spark, inputs, tmp_path):
         (2, " 7 ", "RETAIL", "repeated_code"),
         (3, "3.188", "RETAIL", "bad_code"),
     ]
+
+
+def test_quarantined_rows_keep_extra_columns_and_ids_written_as_text(spark, inputs, tmp_path):
+    sheet = Path(inputs(trips=[{}]), "trips.parquet")
+    typed = pq.read_table(sheet).drop_columns("id_viagem")
+    pq.write_table(typed.append_column("id_viagem", [["x7"]]).append_column("note", [["n"]]), sheet)
+    dq_source_rows(spark, str(sheet.parent), str(tmp_path / "out"))
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine/trips")
+    assert rows_of(rejected, "id_viagem", "note", "outcome") == [("x7", "n", "no_id")]
