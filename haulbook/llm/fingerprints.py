@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
-from haulbook.llm.arrays import bounds_of, lists, mix, owners_of, ranges, records, seeds, sums
+from haulbook.llm.arrays import lists, mix, owners_of, ranges, records, seeds, sums
 from haulbook.llm.batches import text_function
 
 # A fingerprint has three rows of this many cells, enough for about half a dozen changed paragraphs.
