@@ -65,6 +65,12 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def id_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """An Arrow binary array with each list of token ids as little-endian 32-bit integers."""
+    buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4", copy=False))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def records(**fields: np.ndarray | pa.Array) -> pa.Array:
     """An Arrow struct array with one field per keyword."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

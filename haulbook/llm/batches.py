@@ -59,6 +59,7 @@ def ship_library(spark: SparkSession) -> None:
 @lru_cache(maxsize=1)
 def _ship_once(application_id: str) -> None:
     spark, package = SparkSession.active(), Path(__file__).parents[1]
+    # A library that is itself an archive was submitted with the job, and is there already.
     if not package.is_dir():
         return
     content = io.BytesIO()

@@ -111,7 +111,7 @@ def _exact(share: float) -> str:
 
 
 def _windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
-    """Every window of every item, with its shingles in order and how many of them are ``needed``."""
+    """Every window of every item, with its shingles in order and how many are ``needed``."""
     items = project(benchmark, item="string(item_id)", words=words("text")).where("size(words) > 0")
     starts = f"sequence(1, greatest(1, size(words) - {rule.window_words} + 1))"
     runs = f"transform({starts}, start -> slice(words, start, {rule.window_words}))"
@@ -139,7 +139,8 @@ def _scan(documents: DataFrame, known: DataFrame, widths: list[int]) -> DataFram
     placed = parsed.selectExpr(*_DOCUMENT, "words", "posexplode_outer(words) AS (position, word)")
 
     def shingle(width: int) -> str:
-        return " || ' ' || ".join(["word", *(f"get(words, position + {n})" for n in range(1, width))])
+        following = (f"get(words, position + {n})" for n in range(1, width))
+        return " || ' ' || ".join(["word", *following])
 
     shingles = f"stack({len(widths)}, {', '.join(map(shingle, widths))})"
     shingled = project(
@@ -156,11 +157,11 @@ def _scan(documents: DataFrame, known: DataFrame, widths: list[int]) -> DataFram
 
 
 def _prefixes(windows: DataFrame, matches: DataFrame) -> DataFrame:
-    """The shingles of each distinct window that are rarest in the corpus, as many as must be tried."""
+    """Each distinct window's rarest shingles in the corpus, as many as must be tried."""
     frequencies = materialize_as_table(matches.groupBy("shingle").count())
     distinct = windows.select("window", "shingles", "length", "needed").distinct()
     placed = distinct.selectExpr("*", "posexplode(shingles) AS (offset, shingle)")
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
+    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
     ranked = placed.join(frequencies, "shingle", "left")
     ranked = ranked.withColumn("rank", F.row_number().over(by_rarity))
     return ranked.where("rank <= size(shingles) - needed + 1 AND count > 0").drop("rank", "count")

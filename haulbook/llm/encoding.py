@@ -31,7 +31,7 @@ _OPENS_WORD = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _WIDE_SPACE
 
 
 def tokenizer_file(path: str | None = None) -> str:
-    """``path``, or the default file in ``$TOKENIZER_DIR``. Every executor must be able to open it."""
+    """``path``, or the default file in ``$TOKENIZER_DIR``. Executors open it themselves."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 

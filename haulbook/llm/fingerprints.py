@@ -47,7 +47,7 @@ def paragraph_digests(text: str) -> Iterator[tuple[str, int]]:
 
 
 def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
-    """A string of fixed size that is equal for equal texts. Null, empty and blank ones share one."""
+    """A string of fixed size that is equal for equal texts. Null and blank ones share one."""
     return text_function(lambda texts: _fingerprints(_digests(texts), width), "string", text)
 
 
@@ -134,7 +134,7 @@ def _fingerprints(digests: Digests, width: int) -> pa.Array:
 
 
 def _peel(tables: np.ndarray) -> tuple[Peeled, np.ndarray]:
-    """The owner, digest and sign of all that the tables hold which can be emptied, and which can."""
+    """The owner, digest and sign of each entry of the tables that peel fully, and which do."""
     counts, totals, checks = (field.ravel() for field in tables)
     found = []
     while not found or len(found[-1][0]):

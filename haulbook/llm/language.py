@@ -116,7 +116,9 @@ class LanguageModel:
         by_word = [np.bincount(features.owners, row.take(features.slots)) for row in self.weights]
         return np.array(by_word, np.float32).take(features.word_at, axis=1)
 
-    def _gradients(self, words: Words, labels: np.ndarray, is_first: np.ndarray) -> list[np.ndarray]:
+    def _gradients(
+        self, words: Words, labels: np.ndarray, is_first: np.ndarray
+    ) -> list[np.ndarray]:
         """How the log-likelihood of labelled chains grows with the weights and the transitions."""
         features = self._features(words)
         beliefs = forward_backward(self._scores(features), self.transitions, is_first)
@@ -130,7 +132,7 @@ class LanguageModel:
 
 
 def fit_languages(documents: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of documents. Rows with a null there or no id are ignored.
+    """Learn from the ``text`` and ``lang`` of the rows that have both, and an id.
 
     Repeated rows count once. Without any example, the model calls every text ``und``.
     """
@@ -141,7 +143,8 @@ def fit_languages(documents: DataFrame, training: Training = Training()) -> Lang
     sample = labelled.join(F.broadcast(chosen), keys.columns, "left_semi")
     sample = materialize_as_table(project(sample, "lang", text=whole_text("text")).distinct())
 
-    passages = _passages(sample, training).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    passages = _passages(sample, training).toArrow()
+    passages = passages.sort_by([("lang", "ascending"), ("text", "ascending")])
     labels = passages["lang"].combine_chunks().dictionary_encode()
     languages = labels.dictionary.to_pylist()
     lexicon = _lexicon(sample, training).toArrow()
@@ -180,7 +183,9 @@ def _lexicon(sample: DataFrame, training: Training) -> DataFrame:
     return widespread.limit(training.lexicon_words)
 
 
-def _train(model: LanguageModel, passages: pa.Array, labels: np.ndarray, training: Training) -> None:
+def _train(
+    model: LanguageModel, passages: pa.Array, labels: np.ndarray, training: Training
+) -> None:
     """Raise the likelihood of randomly spliced passages by AdaGrad, in place."""
     random = np.random.default_rng(0)
     parameters = model.weights, model.transitions

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.llm.arrays import bounds_of, lists, ranges, records
+from haulbook.llm.arrays import bounds_of, id_bytes, lists, ranges, records
 from haulbook.llm.batches import text_function
 from haulbook.llm.encoding import ENCODING_SLICE_BYTES, END_OF_DOCUMENT, encode, tokenizer_file
 from haulbook.llm.packing_plan import Pattern, plan_sequences
@@ -49,8 +49,7 @@ def cut_into_pieces(
         shortfall = np.repeat(counts * capacity - np.diff(bounds), counts)
         starts = np.maximum(numbers * capacity - shortfall, 0)
         lengths = (numbers + 1) * capacity - shortfall - starts
-        buffers = [None, pa.py_buffer(4 * bounds_of(lengths)), pa.py_buffer(ids.astype("<u4"))]
-        content = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+        content = id_bytes(ids, bounds_of(lengths))
         pieces = records(piece=numbers.astype(np.int32), start=starts, length=lengths, ids=content)
         return lists(pieces, bounds_of(counts))
 
@@ -73,9 +72,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"{counts[0]} pieces have no length from 1 to {capacity}")
     slots = _slots(pieces.sparkSession, plan_sequences(counts, capacity))
     ranked = number_within(stored, ["length"], ["doc_id", "piece"], "rank")
-    placed = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
     return project(
-        placed,
+        ranked.join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank"),
         "row.*",
         sequence_id="first_sequence + (rank - first_rank) DIV per_sequence",
         offset="first_offset + (rank - first_rank) % per_sequence * length",

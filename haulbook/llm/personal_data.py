@@ -46,8 +46,8 @@ _DESCRIBED = pa.struct([*_SPAN_FIELDS, ("features", pa.list_(pa.float64()))])
 class Training:
     """How the trees are fitted.
 
-    At most ``max_examples`` annotated texts are chosen by a hash. A third of them is held out, and a
-    kind's threshold is the lowest probability from one half up that keeps ``precision`` there.
+    At most ``max_examples`` annotated texts are chosen by a hash. A third of them is held out, and
+    a kind's threshold is the lowest probability from one half up that keeps ``precision`` there.
     """
 
     max_examples: int = 50_000
@@ -96,7 +96,9 @@ class PersonalDataModel:
         repeated rows, ids and other columns do not matter.
         """
         returns = f"array<struct<{_SPAN}, strict boolean, probability double>>"
-        return text_function(lambda texts: pa.array(self._found(texts), pa.list_(_FOUND)), returns, text)
+        return text_function(
+            lambda texts: pa.array(self._found(texts), pa.list_(_FOUND)), returns, text
+        )
 
     def redact(self, text: Column | str) -> Column:
         """The text with a mark such as ``[EMAIL]`` for each span. Null stays null."""
@@ -141,7 +143,9 @@ def fit_personal_data(examples: DataFrame, training: Training = Training()) -> P
         seed=0,
     ).fit(fitting)
     margin = vector_to_array("rawPrediction")[1]
-    rated = materialize_as_table(project(boosted.transform(held_out), "kind", "label", margin=margin))
+    rated = materialize_as_table(
+        project(boosted.transform(held_out), "kind", "label", margin=margin)
+    )
     curve = IsotonicRegression(featuresCol="margin", predictionCol="probability").fit(rated)
     return PersonalDataModel(
         trees_of(examples.sparkSession, boosted),

@@ -88,7 +88,8 @@ def _example(random: Random, prose: list[str]) -> dict:
         text += f" {value}"
         if kind:
             spans.append({"kind": kind, "start": len(text) - len(value), "end": len(text)})
-    return {"text": text + random.choice([" ", " ", ". ", ", ", "\n"]) + " ".join(words[cut:]), "spans": spans}
+    text += random.choice([" ", " ", ". ", ", ", "\n"]) + " ".join(words[cut:])
+    return {"text": text, "spans": spans}
 
 
 def _filled(random: Random, layout: str) -> str:

@@ -75,7 +75,7 @@ def _is_valid(kind: str, groups: list[str]) -> bool:
 
 
 def candidate_spans(text: str) -> Iterator[Span]:
-    """Overlapping proposals: spelled-out addresses, IPv6, and every run of digit groups that fits."""
+    """Overlapping proposals: spelled-out addresses, IPv6, and all fitting runs of digit groups."""
     for domain in _DOMAIN.finditer(text):
         if box := _MAILBOX.search(text, max(0, domain.start() - _LONGEST_MAILBOX), domain.start()):
             yield Span("email", box.start(), domain.end())

@@ -42,8 +42,8 @@ def sketches(shingles: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
 
     This is Dahlgaard, Knudsen and Thorup's "Fast similarity sketching" (2017). Shingles are thrown
     into bins again and again, and a bin keeps the smallest value of the earliest throw that hit it.
-    The first ``size`` throws choose bins by hash. Each of the next ``size`` aims all shingles at one
-    bin, so none stays empty. A set takes part only until its bins are full.
+    The first ``size`` throws choose bins by hash. Each of the next ``size`` aims all shingles at
+    one bin, so none stays empty. A set takes part only until its bins are full.
     """
     bins = np.full((len(bounds) - 1, size), _UNFILLED)
     owners, salts, done = owners_of(np.diff(bounds)), seeds(2 * size), 0

@@ -103,7 +103,9 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     """For each ``context_limit``, the tokens kept and lost, and the documents that are cut."""
     asked = histogram.withColumn("context_limit", F.explode(F.lit([*limits]).cast("array<long>")))
     is_longest = "docs_at_least = n_docs"
-    found = asked.where(f"context_limit >= limit_from AND (context_limit <= length OR {is_longest})")
+    found = asked.where(
+        f"context_limit >= limit_from AND (context_limit <= length OR {is_longest})"
+    )
     lost = "tokens_at_least - least(context_limit, length) * docs_at_least"
     return project(
         found,

@@ -1,9 +1,9 @@
 """Token ids of a corpus as grammar-compressed shards, from which any document can be read alone.
 
-A folder holds two Parquet tables. ``shards`` has a row for each shard: its documents' ids and sizes,
-and the arrays of its grammar. An array is a byte giving the width of its numbers, and then those
-numbers, unsigned and little-endian. ``parts`` says where each sorted part of the corpus starts, and
-is written last.
+A folder holds two Parquet tables. ``shards`` has a row for each shard: its documents' ids and
+sizes, and the arrays of its grammar. An array is a byte giving the width of its numbers, and then
+those numbers, unsigned and little-endian. ``parts`` says where each sorted part of the corpus
+starts, and is written last.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.llm.arrays import bounds_of, lists
+from haulbook.llm.arrays import bounds_of, id_bytes, lists
 from haulbook.llm.batches import ship_library, slices, whole_text
 from haulbook.llm.encoding import ENCODING_SLICE_BYTES, END_OF_DOCUMENT, encode, tokenizer_file
 from haulbook.llm.grammar import Grammar, compress
@@ -62,7 +62,9 @@ def write_token_files(
                 shard = {"start_in_part": [start], "n_tokens": [len(ids)]}
                 shard["doc_ids"] = lists(batch["doc_id"][rows], whole)
                 shard["sizes"] = lists(np.diff(bounds), whole)
-                yield pa.record_batch(shard | {n: [_to_bytes(getattr(grammar, n))] for n in _ARRAYS})
+                yield pa.record_batch(
+                    shard | {n: [_to_bytes(getattr(grammar, n))] for n in _ARRAYS}
+                )
                 start += len(ids)
 
     ship_library(spark)
@@ -117,14 +119,13 @@ def _decoded(shard: pa.StructScalar, between: tuple[int, int] | None) -> pa.Reco
         end = max(first, doc_ids.null_count + np.searchsorted(known, between[1], "right"))
         doc_ids, bounds = doc_ids[first:end], bounds[first : end + 1]
     grammar = Grammar(*(_from_bytes(shard[name].as_buffer()) for name in _ARRAYS))
-    ids = grammar.expand(bounds[0], bounds[-1]).astype("<u4", copy=False)
-    buffers = [None, pa.py_buffer(4 * (bounds - bounds[0])), pa.py_buffer(ids)]
+    ids = grammar.expand(bounds[0], bounds[-1])
     return pa.record_batch(
         {
             "doc_id": doc_ids,
             "start": shard["start"].as_py() + bounds[:-1],
             "n_tokens": np.diff(bounds),
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(doc_ids), buffers).cast(pa.binary()),
+            "ids": id_bytes(ids, bounds - bounds[0]),
         }
     )
 

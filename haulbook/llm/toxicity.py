@@ -17,6 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -157,7 +159,9 @@ def _uses(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return owners[used], numbers[used], scales
 
 
-def _telling_features(examples: DataFrame, toxic: int, clean: int, training: Training) -> np.ndarray:
+def _telling_features(
+    examples: DataFrame, toxic: int, clean: int, training: Training
+) -> np.ndarray:
     """The features whose presence in a document says most about its label."""
 
     def present(texts: pa.Array) -> pa.Array:
@@ -239,10 +243,6 @@ def _vectors(examples: DataFrame, features: np.ndarray, training: Training) -> D
 
 
 def _regression(vectors: DataFrame, training: Training) -> np.ndarray:
-    # Imported here, since executors load this module for every score and have no use for MLlib.
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.linalg import VectorUDT
-
     # The struct is how Parquet stores MLlib's vectors, so it is read back as one.
     spark = vectors.sparkSession
     path = new_workspace(spark, "toxicity-examples")

@@ -53,7 +53,11 @@ def test_held_out_documents_get_their_language(spark, sample_folder):
 def test_code_switched_text_is_cut_into_spans(spark):
     rows = [(n, lang, text) for n, (lang, text) in enumerate(SENTENCES.items())]
     model = fit_languages(frame(spark, rows, "doc_id long, lang string, text string"))
-    parts = {"ru": "Дети шли через лес", "en": "they walked with the children", "de": "durch den Wald"}
+    parts = {
+        "ru": "Дети шли через лес",
+        "en": "they walked with the children",
+        "de": "durch den Wald",
+    }
     text = "\U0001f600 «{ru}», {en} — {de}.".format(**parts)
     tagged = corpus(spark, [(1, text)]).select(model.tag("text")).first()[0]
     assert [(lang, text[start:end]) for lang, start, end in tagged.spans] == list(parts.items())

@@ -33,7 +33,9 @@ def test_the_sample_matches_comparing_all_places(spark, sample_folder, sample_te
     removed = all_places(sample_texts, Repeats())
     assert any(removed.values())
     assert dict(rows_of(deduplicated_lines(spark, sample_folder), "doc_id", "text")) == {
-        doc_id: "\n".join(line for n, line in enumerate(text.split("\n")) if n not in removed[doc_id])
+        doc_id: "\n".join(
+            line for n, line in enumerate(text.split("\n")) if n not in removed[doc_id]
+        )
         for doc_id, text in sample_texts.items()
     }
 

@@ -78,4 +78,6 @@ def test_sequences_hold_the_ids_of_their_documents(spark):
 
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
-        place_pieces(frame(spark, [(1, 0, 9), (2, 0, None)], "doc_id long, piece int, length long"), 8)
+        place_pieces(
+            frame(spark, [(1, 0, 9), (2, 0, None)], "doc_id long, piece int, length long"), 8
+        )

@@ -84,7 +84,11 @@ def test_the_trees_add_what_the_patterns_miss(spark, model):
         "my phone is 2125550147 now": "my phone is [PHONE] now",
         "to ann@example.org from 10.0.0.1": "to [EMAIL] from [IP]",
     }
-    harmless = ["my order is 2125550147 now", "on 2024-01-15 we met at noon.Then left", "std::vector"]
+    harmless = [
+        "my order is 2125550147 now",
+        "on 2024-01-15 we met at noon.Then left",
+        "std::vector",
+    ]
     expected |= {text: text for text in harmless}
     redacted = corpus(spark, enumerate(expected)).select("text", model.redact("text"))
     assert dict(rows_of(redacted)) == expected

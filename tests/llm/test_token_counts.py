@@ -58,7 +58,8 @@ def test_the_histogram_answers_every_limit_of_the_sample(spark, sample_folder, s
 def test_sums_and_quantiles_carry_across_bands_of_lengths(spark):
     counts = frame(spark, [(0, 1), (10, 6), (70_000, 2), (900_000, 1)], "length long, n_docs long")
     histogram = with_suffix_sums(counts)
-    assert sorted(rows_of(histogram, "length", "limit_from", "docs_at_least", "truncated_tokens")) == [
+    sums = rows_of(histogram, "length", "limit_from", "docs_at_least", "truncated_tokens")
+    assert sorted(sums) == [
         (0, 0, 10, 0),
         (10, 1, 9, 90),
         (70_000, 11, 3, 210_060),

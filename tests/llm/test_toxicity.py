@@ -42,7 +42,9 @@ def test_pairing_clears_neutral_mentions_and_keeps_insults(spark):
     documents = corpus(spark, [row[:2] for row in rows])
     known = labels(spark, [row[::2] for row in rows])
     endings = ["gay", "straight", "straight and stupid"]
-    probes = corpus(spark, enumerate(f"the people who live next door were {end}" for end in endings))
+    probes = corpus(
+        spark, enumerate(f"the people who live next door were {end}" for end in endings)
+    )
 
     def scores(training):
         model = fit_toxicity(documents, known, training)
