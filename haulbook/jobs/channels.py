@@ -32,7 +32,8 @@ class ChannelLookup:
         """Upsert a load of registry rows. Loads are numbered upwards; repeating one is harmless."""
         offered = materialize_as_table(first_registrations(registry))
         rivals = narrowed_to(self.table.versions(), "customer", offered, "customer")
-        is_beaten = [offered["customer"] == rivals["customer"], offered["row_no"] >= rivals["row_no"]]
+        is_rival = offered["customer"] == rivals["customer"]
+        is_beaten = is_rival & (offered["row_no"] >= rivals["row_no"])
         changes = offered.join(rivals, is_beaten, "left_anti").withColumns(
             {
                 "first_load": F.lit(load_no),

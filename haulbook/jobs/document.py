@@ -128,4 +128,6 @@ def _records(name: str, table: DataFrame) -> DataFrame:
     text = F.to_json(fields, {"ignoreNullFields": "false"})
     group = F.concat_ws(" ", *(field for field in _GROUPED_BY if field in table.columns))
     rank = next((order for field, order in _RANKED_BY.items() if field in table.columns), "0")
-    return project(table, section_no=section_no, is_record="true", group=group, rank=rank, text=text)
+    return project(
+        table, section_no=section_no, is_record="true", group=group, rank=rank, text=text
+    )

@@ -62,7 +62,7 @@ class MatchStore:
         return narrowed_to(nearby, "invoice_no", departed, "invoice_no")
 
     def first_matches(self, keys: DataFrame, departed: DataFrame) -> DataFrame:
-        """Each of ``occurrence_keys`` as unmatched, and also with its match if ``departed`` has one."""
+        """Each of ``occurrence_keys`` as unmatched, and also with any match in ``departed``."""
         unmatched = keys.withColumn("plate", F.lit(NO_PLATE))
         return stacked([nearest_departures(keys, departed, self.settings), unmatched])
 

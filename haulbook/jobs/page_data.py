@@ -36,9 +36,9 @@ SCHEMAS = {
     "volume_locations": volume.LOCATION_SCHEMA,
     "volume_header": "generated_at string",
     "saving_lines": (
-        "day date, month_key string, day_text string, manifest string, vehicle string, city string, "
-        "invoices bigint, vehicles bigint, weight decimal(28, 3), goods_value decimal(28, 2), "
-        "dedicated_cost decimal(28, 2), ltl_cost decimal(28, 2)"
+        "day date, month_key string, day_text string, manifest string, vehicle string, "
+        "city string, invoices bigint, vehicles bigint, weight decimal(28, 3), "
+        "goods_value decimal(28, 2), dedicated_cost decimal(28, 2), ltl_cost decimal(28, 2)"
     ),
     "saving_months": (
         "period string, label string, first_day date, last_day date, manifests bigint, "
@@ -47,7 +47,7 @@ SCHEMAS = {
     ),
     "saving_header": "generated_at string, span string, vehicle_types array<string>",
 }
-_LINE_SUMS = ("lines", "invoices", "vehicles", "weight", "goods_value", "dedicated_cost", "ltl_cost")
+_LINE_SUMS = ("invoices", "vehicles", "weight", "goods_value", "dedicated_cost", "ltl_cost")
 
 
 def read_published(
@@ -74,7 +74,9 @@ def volume_data_export(spark: SparkSession, folder: str, output: str | None = No
         deliveries="count(DISTINCT day, customer_key, carrier_key)",
         **{name: f"sum({name})" for name in VOLUME_SUMS},
     )
-    return published(cells.groupBy(month_key().alias("month_key"), "company", "region").agg(*figures))
+    return published(
+        cells.groupBy(month_key().alias("month_key"), "company", "region").agg(*figures)
+    )
 
 
 def publish_cube(spark: SparkSession, output: str) -> None:
@@ -99,7 +101,7 @@ def published_dimensions(spark: SparkSession, output: str) -> cube.Dimensions:
 
 
 def saving_data_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish the manifest lines, monthly savings and vehicle types, and total each month's file."""
+    """Publish the manifest lines, monthly savings and vehicle types, and total each month."""
     output = output or new_workspace(spark, "saving_data")
     manifests = materialize_as_table(Inputs(spark, folder).manifests)
     months = saving.monthly(manifests).where(is_month())
@@ -110,7 +112,7 @@ def saving_data_export(spark: SparkSession, folder: str, output: str | None = No
 
     lines = project(read_published(spark, output, "saving_lines"), "*", lines="1L")
     months = read_published(spark, output, "saving_months").withColumnRenamed("period", "month_key")
-    totals = add_up(lines, ["month_key"], _LINE_SUMS)
+    totals = add_up(lines, ["month_key"], ["lines", *_LINE_SUMS])
     joined = months.select("month_key", "label", "saving").join(totals, "month_key")
     header = read_published(spark, output, "saving_header")
     repeated = {name: header.select(name).scalar() for name in ("span", "vehicle_types")}

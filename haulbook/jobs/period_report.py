@@ -31,10 +31,11 @@ PAGE_TABLES = (
 )
 LINE_SCHEMA = (
     "period string, scope string, is_total boolean, item string, plate string, reason string, "
-    "position bigint, vehicles bigint, mean_stops double, mean_weight double, occupancy_pct double, "
-    "cost_per_kg double, is_fallback boolean, total_vehicles bigint, total_deliveries double, "
-    "total_weight double, redeliveries bigint, deliveries bigint, redelivery_pct double, "
-    "share_pct double, offered bigint, used bigint, used_pct double, badge string"
+    "position bigint, vehicles bigint, mean_stops double, mean_weight double, "
+    "occupancy_pct double, cost_per_kg double, is_fallback boolean, total_vehicles bigint, "
+    "total_deliveries double, total_weight double, redeliveries bigint, deliveries bigint, "
+    "redelivery_pct double, share_pct double, offered bigint, used bigint, used_pct double, "
+    "badge string"
 )
 
 # The top lists are cut from these stored tables when they are asked for.

@@ -21,7 +21,8 @@ from haulbook.staging.trips import TRIP_SUMS
 _SUMS = ", ".join(f"{name} decimal(28, 9)" for name in TRIP_SUMS)
 TOTALS_SCHEMA = f"day date, trips bigint, {_SUMS}, month_key string"
 
-# A row is a distinct trip, and ``trips`` its copies. In the change log, removed ones count negative.
+# A row is a distinct trip, and ``trips`` its copies. In the change log, removed ones count
+# negative.
 TRIP_SCHEMA = (
     f"trip_id bigint, day date, vehicle string, {_SUMS}, km_band string, route string, "
     "driver string, month_key string, trips bigint"
@@ -29,7 +30,7 @@ TRIP_SCHEMA = (
 
 
 class ScheduleVersions:
-    """The latest version's trips and daily totals, by month, and a log of each version's changes."""
+    """The latest version's trips and daily totals, by month, and a log of all changes."""
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         self.spark = spark
@@ -69,7 +70,9 @@ class ScheduleVersions:
     def _apply(self, version: int) -> None:
         changes, day = self.changes(version), ["day", "month_key"]
         # Narrowed to the size of a cell, so that the product keeps all its decimal places.
-        amounts = {n: f"CAST({n} AS DECIMAL(24, 9)) * CAST(trips AS DECIMAL(13))" for n in TRIP_SUMS}
+        amounts = {
+            n: f"CAST({n} AS DECIMAL(24, 9)) * CAST(trips AS DECIMAL(13))" for n in TRIP_SUMS
+        }
         days = add_up(project(changes, *day, "trips", **amounts), day, ["trips", *TRIP_SUMS])
         self.totals.merge(days.to(self.totals.schema), _netted(day), version)
         self.trips.merge(changes, _netted(self._columns), version)

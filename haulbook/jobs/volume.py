@@ -93,7 +93,7 @@ def cut_cube(
     last_day: date | None = None,
     filters: Mapping[str, Collection[str]] | None = None,
 ) -> DataFrame:
-    """``reports.volume.drill_down`` of a stored cube's cells on some days that pass all ``filters``.
+    """``reports.volume.drill_down`` of the stored cells of some days that pass all ``filters``.
 
     A filter lists the values allowed in a column. Only the months of those days are read.
     """

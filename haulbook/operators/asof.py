@@ -34,7 +34,7 @@ def nearest_earlier(
 
 
 def nearest_at_any_gap(events: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``nearest_earlier`` without a limit. Failing an earlier row, it takes the next later one.
+    """Like ``nearest_earlier`` without a limit. Failing an earlier row, it takes the next one.
 
     The gap is then negative. Both sides have one row per key and day, so the calendar bounds the
     rows that a key sorts.

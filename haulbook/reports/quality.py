@@ -136,9 +136,10 @@ def departure_gaps(matched: DataFrame, window_days: int) -> DataFrame:
         *aliased(occurrences="count(*)", typed_otherwise="count_if(typed_carrier != carrier_code)")
     )
     own = Window.partitionBy("operator")
+    matchable = F.expr("IF(gap_days >= 0, occurrences, 0)")
     running = gaps.withColumns(
         {
-            "covered": F.expr("sum(IF(gap_days >= 0, occurrences, 0))").over(own.orderBy("gap_days")),
+            "covered": F.sum(matchable).over(own.orderBy("gap_days")),
             "entered": F.sum("occurrences").over(own),
         }
     )

@@ -121,7 +121,8 @@ def drill_down(volume: DataFrame, by: Sequence[str]) -> DataFrame:
     deliveries = project(add_up(lines, [*DELIVERY_KEY, *line], VOLUME_SUMS), "*", deliveries="1L")
     customers = add_up(deliveries, ["customer_key", *line], VOLUME_FIGURES)
     figures = ("invoices", "deliveries", "customers", "weight", "goods_value")
-    return add_up(project(customers, "*", customers="1L"), line, figures).toDF("depth", *by, *figures)
+    table = add_up(project(customers, "*", customers="1L"), line, figures)
+    return table.toDF("depth", *by, *figures)
 
 
 def totals(volume: DataFrame) -> DataFrame:

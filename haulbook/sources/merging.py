@@ -116,7 +116,9 @@ class DeferredTable:
         store = partial(write_table, path=f"{self.merged.path}-changes/{folder}")
         if materialize_observing(ordered, store, rows="count(*)")[1]["rows"]:
             waiting, number = [*state["waiting"], folder], state["number"] + 1
-            self._journal.append({"batch": batch, "number": number, "side": side, "waiting": waiting})
+            self._journal.append(
+                {"batch": batch, "number": number, "side": side, "waiting": waiting}
+            )
 
     def _state(self) -> dict:
         state = self._journal.last() or {"batch": None, "number": 0, "side": 1, "waiting": []}

@@ -136,7 +136,7 @@ def _best_named(openings: DataFrame, layout: Layout, ties: str) -> DataFrame:
 def _dialects(
     spark: SparkSession, path: str, layout: Layout, separators: Sequence[str]
 ) -> DataFrame:
-    """Each file's ``separator``, under which a line names most fields, and that line's ``width``."""
+    """Each file's ``separator``, under which a line names most fields, and its ``width``."""
     text = spark.read.text(path, recursiveFileLookup=True).where(r"value RLIKE r'[^,;\s\uFEFF]'")
     place = "struct(_metadata.file_block_start, monotonically_increasing_id())"
     lines = project(text, "value", file="_metadata.file_path", line=place)
@@ -175,7 +175,7 @@ def _records(spark: SparkSession, path: str, separator: str, width: int) -> Data
 
 
 def _located(headers: DataFrame, layout: Layout) -> DataFrame:
-    """Each file's ``header_line`` and where it keeps each field, by the rule of ``Layout.locate``."""
+    """Each file's ``header_line`` and where it keeps each field, as ``Layout.locate`` finds it."""
 
     def position(field: Field) -> str:
         spellings = layout.spellings(field)
@@ -192,7 +192,7 @@ def _located(headers: DataFrame, layout: Layout) -> DataFrame:
         project(headers, "file", "header", header_line="line", **places),
         materialize_as_table,
         lacking=f"min(IF(exists(array({required}), at -> at IS NULL), header, NULL))",
-        **{field.name: f"IF(every(at_{field.name} IS NOT NULL), 0, NULL)" for field in layout.fields},
+        **{f.name: f"IF(every(at_{f.name} IS NOT NULL), 0, NULL)" for f in layout.fields},
     )
     if seen["lacking"]:
         layout.locate(seen["lacking"])

@@ -1,8 +1,8 @@
 """Day figures that count distinct customers: deliveries and redeliveries.
 
 Exact distinct counts without a watermark would keep every delivery ever seen in the state store.
-Instead the rows are logged in a table. A batch looks its own customers up there, on its own days, and
-adds those that are new to the figures.
+Instead the rows are logged in a table. A batch looks its own customers up there, on its own days,
+and adds those that are new to the figures.
 """
 
 from __future__ import annotations
@@ -102,7 +102,9 @@ class RedeliveryCounts(CustomerCounts):
             nearby = departed.where(F.col("month_key").isin(months_of(days)) & is_on(days))
             own = narrowed_to(nearby.drop("month_key"), "invoice_no", dated, "invoice_no")
             charged = occurrences.with_carrier(dated, own, self.settings)
-            rows, new = self.with_new_customers(occurrences.redeliveries(charged, names, rules), batch)
+            rows, new = self.with_new_customers(
+                occurrences.redeliveries(charged, names, rules), batch
+            )
             self.log.append(rows, batch)
             entered = project(rows, *self.key, "weight", occurrences="1L")
             failed = project(new, *self.key, redeliveries="1L")
@@ -112,7 +114,7 @@ class RedeliveryCounts(CustomerCounts):
         return start_stream(selected, charge, self.store, every)
 
     def _departures_and_names(self, invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The invoices, reduced and kept in the store by day. A restart reuses them if unchanged."""
+        """The invoices, reduced and stored by day. A restart reuses them if they are unchanged."""
         departed = departures(of_operators(invoices, self.settings))
         departed, names = departed.withColumn("month_key", month_key()), carrier_names(invoices)
         paths = f"{self.store}/departures", f"{self.store}/carrier_names"

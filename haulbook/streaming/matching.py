@@ -64,10 +64,13 @@ class DepartureMatches:
             departed="collect_set(IF(is_departure, day, NULL))",
             entered="collect_set(IF(is_departure, NULL, day))",
         )
-        departed, entered = reduced.where(is_departure), occurrence_keys(reduced.where(~is_departure))
+        departed = reduced.where(is_departure)
+        entered = occurrence_keys(reduced.where(~is_departure))
         self.departures.append(departed, batch)
 
-        nearby = self.departures.on(days_within(days["entered"], self.settings.departure_window_days))
+        nearby = self.departures.on(
+            days_within(days["entered"], self.settings.departure_window_days)
+        )
         known = first_departures(narrowed_to(nearby, "invoice_no", entered, "invoice_no"))
         waiting = self.matches.reachable_from(departed, days["departed"])
         improved = nearest_departures(waiting, departed.drop("is_departure"), self.settings)

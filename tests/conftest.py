@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from itertools import count
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from haulbook.session import build_session
 from tests.odd_rows import odd_tables
-from tests.support import AS_IF_LARGE, configured, write_inputs
+from tests.support import AS_IF_LARGE, PlanLog, configured, write_inputs
 
 # Tiny tables never run long enough to repay the optimising JIT compiler.
 SMALL_DATA = {
@@ -23,6 +24,12 @@ SMALL_DATA = {
     ),
 }
 
+# Python on the executors, joins of every row with every other, and windows over a whole table.
+UNSCALABLE = re.compile(
+    r"EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin"
+    r"|windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -58,3 +65,17 @@ def inputs(tmp_path: Path) -> Callable[..., str]:
 def without_broadcast(spark: SparkSession) -> Iterator[None]:
     with configured(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="module")
+def plan_log(spark: SparkSession) -> PlanLog:
+    log = PlanLog(spark)
+    log.take_new()
+    return log
+
+
+@pytest.fixture
+def only_scalable_plans(plan_log: PlanLog) -> Iterator[None]:
+    """Fails if any plan run so far in the module has a node that would not scale."""
+    yield
+    assert not [plan for plan in plan_log.take_new() if UNSCALABLE.search(plan)]

@@ -216,6 +216,24 @@ def checked_concurrently(
     pool.shutdown(cancel_futures=True)
 
 
+class PlanLog:
+    """The physical plans that a session has run, including those of a query's eager steps."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.last_seen = -1
+
+    def take_new(self) -> list[str]:
+        """The plans that have started since the last call."""
+        self.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+        runs = self.spark._jsparkSession.sharedState().statusStore().executionsList()
+        backward, plans = runs.reverseIterator(), {}
+        while backward.hasNext() and (run := backward.next()).executionId() > self.last_seen:
+            plans[run.executionId()] = run.physicalPlanDescription()
+        self.last_seen = max(plans, default=self.last_seen)
+        return list(plans.values())
+
+
 def query_rows(sql: str, folder: str) -> list[tuple]:
     """What DuckDB returns for SQL over an input folder; it may include the library's statements."""
     with _views_of(folder) as connection:

@@ -13,6 +13,8 @@ import pytest
 from haulbook.plans import studies
 from tests.support import query_rows, rows_of, write_source
 
+pytestmark = pytest.mark.usefixtures("only_scalable_plans")
+
 
 @pytest.fixture(scope="module")
 def folders(folders, data_root):
@@ -145,7 +147,7 @@ def test_a_constant_input_does_not_upset_the_fit_in_any_number_of_files(spark, i
         fitted = design @ np.linalg.lstsq(design, paid)[0]
         expected[vehicle] = paid.sum(), paid.sum(), np.sqrt(np.mean((paid - fitted) ** 2))
         for (weight, stops, far), freight in zip(values, paid):
-            cells = {"peso": weight, "entregas": stops, "faixa": 1 + 2 * far, "custo_frete": freight}
+            cells = dict(peso=weight, entregas=stops, faixa=1 + 2 * far, custo_frete=freight)
             rows.append({"veiculo": vehicle, **{name: str(cell) for name, cell in cells.items()}})
     sheet = Path(inputs(), "trips.parquet")
     sheet.unlink()

@@ -38,7 +38,8 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
 
 
 @pytest.mark.parametrize(
-    "name", ["volume_cells", "departure_matches", "daily_delivery_counts", "daily_redelivery_counts"]
+    "name",
+    ["volume_cells", "departure_matches", "daily_delivery_counts", "daily_redelivery_counts"],
 )
 def test_a_small_batch_moves_few_rows_of_a_large_store(spark, data_root, tmp_path, name):
     (keeper, tables, static), folder = STREAMS[name], str(data_root / "sf0.1")
@@ -55,7 +56,8 @@ def test_a_small_batch_moves_few_rows_of_a_large_store(spark, data_root, tmp_pat
     feed("history", slice(-BATCH_ROWS))
     with rows_moved(spark) as moved:
         feed("batch", slice(-BATCH_ROWS, None))
-    # The day figures of a month or two are rewritten: a row per day, operator and monitored carrier.
+    # The day figures of a month or two are rewritten: a row per day, operator and monitored
+    # carrier.
     allowed = 10 * BATCH_ROWS + 600 * name.startswith("daily")
     assert 0 < moved["written"] < allowed and moved["shuffled"] < allowed
 
@@ -71,11 +73,10 @@ def test_a_registry_load_writes_only_the_rows_that_win(spark, data_root, tmp_pat
     assert lookup.table.versions().count() == stored > 10_000
 
 
-def test_the_main_job_scans_invoices_and_occurrences_once(spark, inputs):
+def test_the_main_job_scans_invoices_and_occurrences_once(spark, inputs, plan_log):
     folder = inputs(invoices=[{}], occurrences=[{}])
     with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         distribution_report_job(spark, folder)
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
-    plans = "".join(runs.apply(n).physicalPlanDescription() for n in range(runs.size()))
-    assert [plans.count(f"{folder}/{name}.parquet") for name in ("invoices", "occurrences")] == [1, 1]
+    plans = "".join(plan_log.take_new())
+    for name in ("invoices", "occurrences"):
+        assert plans.count(f"{folder}/{name}.parquet") == 1

@@ -117,7 +117,8 @@ def test_a_revised_schedule_restates_only_what_changed(spark, inputs, tmp_path):
     def version(*rows: dict):
         return Inputs(spark, inputs(trips=rows)).trips_of_a
 
-    def days(changes) -> list[tuple]:
+    def days(trips) -> list[tuple]:
+        changes = schedule.receive(trips)
         found = rows_of(schedule.days_after(changes), "day", "added", "removed", "trips", "freight")
         return [(day.month, *rest) for day, *rest in found]
 
@@ -126,12 +127,12 @@ def test_a_revised_schedule_restates_only_what_changed(spark, inputs, tmp_path):
     schedule.receive(version(january, february, {}, {}, {}))
     untouched = files_in(tmp_path / "store/totals/month_key=2026-01")
     revised = version({"custo_frete": "600"}, {}, january)
-    assert days(schedule.receive(revised)) == [(1, 0, 0, 1, 550), (2, 0, 1, 0, 0), (3, 1, 2, 2, 1150)]
-    assert days(schedule.receive(revised)) == [(1, 0, 0, 1, 550), (3, 0, 0, 2, 1150)]
+    assert days(revised) == [(1, 0, 0, 1, 550), (2, 0, 1, 0, 0), (3, 1, 2, 2, 1150)]
+    assert days(revised) == [(1, 0, 0, 1, 550), (3, 0, 0, 2, 1150)]
 
     with stopping(schedule.trips, "merge"), pytest.raises(Stopped):
         schedule.receive(version(january, february))
-    assert days(schedule.receive(revised)) == [(1, 0, 0, 1, 550), (2, 0, 1, 0, 0), (3, 2, 0, 2, 1150)]
+    assert days(revised) == [(1, 0, 0, 1, 550), (2, 0, 1, 0, 0), (3, 2, 0, 2, 1150)]
     assert untouched and files_in(tmp_path / "store/totals/month_key=2026-01") == untouched
 
 

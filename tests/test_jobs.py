@@ -33,6 +33,8 @@ from haulbook.staging.volume import VOLUME_COLUMNS
 from haulbook.statements import statement
 from tests.support import Stopped, assert_matches_sql, rows_of, stopping
 
+pytestmark = pytest.mark.usefixtures("only_scalable_plans")
+
 MAIN, VOLUME, SAVING = "distribution_report", "national_volume", "freight_saving"
 
 
@@ -193,9 +195,11 @@ def test_any_cut_of_the_stored_cube_has_its_deliveries_counted_anew(spark, input
     ]
 
 
-def test_a_cut_reads_only_its_months_and_keeps_codes_of_one_name_apart(spark, inputs, tmp_path, capsys):
-    rows = [{}, {"empresa": 30, "uf": "MG"}, {"transportadora": "200"}, {"data_saida": "2026-03-31"}]
-    rows += [{"data_saida": "2026-03-09"}, {"data_saida": "2026-04-01"}, {"uf": "BA"}]
+def test_a_cut_reads_only_its_months_and_keeps_codes_of_one_name_apart(
+    spark, inputs, tmp_path, capsys
+):
+    rows = [{}, {"empresa": 30, "uf": "MG"}, {"transportadora": "200"}, {"uf": "BA"}]
+    rows += [{"data_saida": day} for day in ("2026-03-09", "2026-03-31", "2026-04-01")]
     output = str(tmp_path / "out")
     with pytest.raises(SourceError, match="no finished run of national_volume"):
         cut_cube(spark, output)
@@ -221,14 +225,18 @@ def test_the_published_cube_decodes_to_the_stored_one(spark, folders, tmp_path):
     output, stale = str(tmp_path), tmp_path / "published/volume_facts/month_key=1999-01"
     stale.mkdir(parents=True)
     volume_data_export(spark, folders["odd"], output)
-    cells = decode(read_published(spark, output, "volume_facts"), published_dimensions(spark, output))
+    cells = decode(
+        read_published(spark, output, "volume_facts"), published_dimensions(spark, output)
+    )
     assert_matches_sql(published(cells), statement("national_volume_job"), folders["odd"])
-    assert datetime.strptime(*read_published(spark, output, "volume_header").first(), "%d/%m/%Y %H:%M")
+    assert datetime.strptime(
+        *read_published(spark, output, "volume_header").first(), "%d/%m/%Y %H:%M"
+    )
     assert not stale.exists()
 
 
 def test_one_month_of_published_savings_is_read_alone(spark, inputs, tmp_path):
-    april = {"data_saida": "2026-04-02", "num_romaneio": "007", "cidade": "ÁGUA", "peso_bruto": "-1"}
+    april = dict(data_saida="2026-04-02", num_romaneio="007", cidade="ÁGUA", peso_bruto="-1")
     output, folder = str(tmp_path / "out"), inputs(manifests=[{"modelo_veiculo": None}, april])
     assert rows_of(saving_data_export(spark, folder, output), "label", "span", "vehicle_types") == [
         (label, "10/03/2026 a 02/04/2026", ["", "VAN"]) for label in ("abr/26", "mar/26")

@@ -256,7 +256,8 @@ def test_gaps_show_what_a_window_of_any_length_would_match(spark, inputs, window
     rows = [{"data_inclusao": f"2026-03-{day}", "transp": typed} for day, typed in entered]
     left = [{}, {"data_saida": "2026-03-26"}]
     folder = inputs(invoices=left, occurrences=[*rows, *[{"documento": 2}] * 3])
-    assert rows_of(quality.departure_gaps(spark, folder, Settings(departure_window_days=window))) == [
+    gaps = quality.departure_gaps(spark, folder, Settings(departure_window_days=window))
+    assert rows_of(gaps) == [
         ("a", None, 3, 0, False, None),
         ("a", -1, 1, 0, False, None),
         ("a", 0, 2, 1, True, 25),

@@ -17,7 +17,7 @@ def failure(customer: int, reason: str | None = "X", **cells) -> dict:
 def test_a_customer_with_two_reasons_counts_under_each(spark, inputs):
     rows = [failure(1, "A"), failure(1, "A"), failure(1, "B"), failure(2, "A"), failure(3, None)]
     found = redeliveries.redelivery_by_reason(spark, inputs(occurrences=rows)).where(OVERALL_OF_A)
-    assert rows_of(found, "reason", "redeliveries", "share_pct") == [("A", 2, 66.67), ("B", 1, 33.33)]
+    assert rows_of(found) == [("a", "all", "A", 2, 66.67), ("a", "all", "B", 1, 33.33)]
 
 
 def test_the_top_lists_end_within_a_tie_by_name(spark, inputs):
@@ -30,7 +30,8 @@ def test_the_top_lists_end_within_a_tie_by_name(spark, inputs):
         *((n + 3, f"R{n:02}", 1.92) for n in range(6)),
     ]
     pairs = redeliveries.top_carrier_reasons(spark, folder).where(OVERALL_OF_A)
-    assert rows_of(pairs.where("position = 1 OR position >= 49"), "position", "carrier", "reason") == [
+    ends = pairs.where("position = 1 OR position >= 49")
+    assert rows_of(ends, "position", "carrier", "reason") == [
         (1, "COD 100", "R48"),
         (49, "COD 100", "R47"),
         (50, "COD 200", "R47"),
