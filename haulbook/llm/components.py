@@ -15,30 +15,37 @@ from haulbook.operators.rows import aliased, project
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """Replace links of ``node`` and ``other`` by one from each node to the smallest that it reaches.
+    """Replace links of ``node`` and ``other`` by one from each node to the smallest it reaches.
 
     The smallest node of a component gets no row of its own.
     """
-    edges, _ = _stored(project(links, near="node", far="other", moved="true"))
+    ends = project(links, near="node", far="other")
     while True:
-        hooks = materialize_as_table(edges.groupBy("node").agg(*aliased(hook="min(other)")))
+        graph, seen = materialize_observing(
+            _edges_and_hooks(ends), materialize_as_table, unsettled="count_if(is_unsettled)"
+        )
+        hooks = graph.where("other IS NULL").select("node", "hook")
+        if not seen["unsettled"]:
+            return hooks.withColumnRenamed("hook", "other")
+        edges = graph.where("other IS NOT NULL").select("node", "other")
         onward = project(hooks, other="node", onward="hook")
         hooked = join_lookups(edges, (hooks, ["node"]), (onward, ["other"]))
-        edges, moves = _stored(
-            project(
-                hooked,
-                near="IF(other = hook, node, hook)",
-                far="coalesce(onward, other)",
-                moved="other != hook OR onward IS NOT NULL",
-            )
-        )
-        if not moves:
-            return edges
+        ends = project(hooked, near="IF(other = hook, node, hook)", far="nvl(onward, other)")
 
 
-def _stored(ends: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct links, each pointing to its smaller end, and how many of them have moved."""
-    downward = aliased(node="greatest(near, far)", other="least(near, far)")
-    edges = ends.where("near != far").groupBy(*downward).agg(*aliased(moved="bool_or(moved)"))
-    stored, seen = materialize_observing(edges, materialize_as_table, moves="count_if(moved)")
-    return stored.drop("moved"), seen["moves"]
+def _edges_and_hooks(ends: DataFrame) -> DataFrame:
+    """The distinct links, pointing down, and for each upper end a row with its smallest ``hook``.
+
+    A node is unsettled if it has several links, or has one and is itself pointed to.
+    """
+    low, high = "least(near, far)", "greatest(near, far)"
+    both = ends.where("near != far").selectExpr(
+        f"stack(2, {high}, {low}, {low}, NULL) AS (node, below)"
+    )
+    grouped = project(both, "*", other="below").groupingSets(
+        [["node", "other"], ["node"]], "node", "other"
+    )
+    figures = aliased(
+        hook="min(below)", is_unsettled="min(below) < max(below) OR any(below IS NULL)"
+    )
+    return grouped.agg(*figures).where("hook IS NOT NULL")

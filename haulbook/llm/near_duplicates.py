@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm.arrays import lists, mix, records, sums
-from haulbook.llm.batches import text_function, whole_text
+from haulbook.llm.batches import BYTES_PER_ROW, text_function, whole_text
 from haulbook.llm.components import smallest_reachable
 from haulbook.llm.similarity import band_hashes, shingle_sets, sketches, spanning_links
 from haulbook.operators.execution import materialize_as_table
@@ -38,9 +38,9 @@ _SKETCH = "n_shingles long, digest long, second_digest long, buckets array<long>
 class Similarity:
     """When two documents are linked, and how hard links are looked for.
 
-    A link needs a Jaccard similarity of ``threshold`` between sets of ``shingle_words`` words. There
-    are enough bands of ``band_size`` coordinates for a pair right at the threshold to be missed
-    with at most ``miss_probability``. A block holds about ``block_bytes`` of text.
+    A link needs a Jaccard similarity of ``threshold`` between sets of ``shingle_words`` words.
+    There are enough bands of ``band_size`` coordinates for a pair right at the threshold to be
+    missed with at most ``miss_probability``. A block holds about ``block_bytes`` of text.
     """
 
     shingle_words: int = 5
@@ -120,9 +120,8 @@ def _sketched(texts: DataFrame, rule: Similarity) -> DataFrame:
             buckets=lists(buckets.ravel(), np.arange(len(batch) + 1) * rule.bands),
         )
 
-    sized = project(
-        texts, "doc_id", size="octet_length(text)", sketch=text_function(sketch, _SKETCH, "text")
-    )
+    size = f"bigint(octet_length(text)) + {BYTES_PER_ROW}"
+    sized = project(texts, "doc_id", size=size, sketch=text_function(sketch, _SKETCH, "text"))
     return sized.select("doc_id", "size", "sketch.*")
 
 
@@ -139,14 +138,13 @@ def _block_count(size: str, count: str, rule: Similarity) -> str:
 
 
 def _family_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
-    """Each candidate's ``blocks``. In a large family it joins two, which ties the blocks together."""
+    """Each candidate's ``blocks``. In a large family it joins two, which ties them together."""
     families = materialize_as_table(
         members.groupBy("doc_id").agg(*aliased(family="min(leader)", size="max(size)"))
     )
     counts = families.groupBy("family").agg(*aliased(n=_block_count("sum(size)", "count(*)", rule)))
-    large = materialize_as_table(counts.where("n > 1"))
     blocks = (f"xxhash64(family, pmod(xxhash64(doc_id, {seed}), nvl(n, 1)))" for seed in (0, 1))
-    sized = join_lookups(families, (large, ["family"]))
+    sized = join_lookups(families, (counts.where("n > 1"), ["family"]))
     return project(sized, "doc_id", blocks=f"array_distinct(array({', '.join(blocks)}))")
 
 
@@ -161,28 +159,28 @@ def _open_bucket_blocks(
     states = project(candidates, "doc_id", home="blocks[0]").distinct()
     states = states.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     states = project(states, "doc_id", "home", label="nvl(other, doc_id)")
-    labelled = materialize_as_table(members.drop("leader").join(states, "doc_id"))
+    labelled = members.join(states, "doc_id")
     parts = labelled.groupBy("bucket", "label").agg(
         *aliased(size="sum(size)", n="count(*)", low="min(home)", high="max(home)"),
         *aliased(crowd="bit_xor(xxhash64(doc_id, size))"),
     )
     buckets = parts.groupBy("bucket").agg(
-        *aliased(main="max(struct(size, n, label))", size="sum(size)", n="sum(n)"),
+        *aliased(largest="max(struct(size, n, label))", size="sum(size)", n="sum(n)"),
         *aliased(crowd="bit_xor(crowd)", is_open="count(*) > 1 AND min(low) != max(high)"),
     )
     plans = project(
         buckets.where("is_open"),
         "bucket",
         "crowd",
-        main_label="main.label",
-        mains=_block_count("main.size", "main.n", rule),
-        strays=_block_count("size - main.size", "n - main.n", rule),
+        main="largest.label",
+        mains=_block_count("largest.size", "largest.n", rule),
+        strays=_block_count("size - largest.size", "n - largest.n", rule),
     )
     placed = project(
-        labelled.join(materialize_as_table(plans), "bucket"),
+        join_lookups(members, (plans, ["bucket"])).dropna().join(states, "doc_id"),
         *("doc_id", "label", "crowd"),
-        own="IF(label = main_label, strays + pmod(hash(doc_id), mains), pmod(hash(doc_id), strays))",
-        partner="explode(sequence(0, strays - 1 + IF(label = main_label, 0, mains)))",
+        own="IF(label = main, strays + pmod(hash(doc_id), mains), pmod(hash(doc_id), strays))",
+        partner="explode(sequence(0, strays - 1 + IF(label = main, 0, mains)))",
     )
     meetings = "collect_set(xxhash64(crowd, least(own, partner), greatest(own, partner)))"
     return placed.where("own != partner").groupBy("doc_id", "label").agg(*aliased(blocks=meetings))
