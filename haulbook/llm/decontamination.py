@@ -22,7 +22,7 @@ from haulbook.operators.rows import aliased, project, with_parsed
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # The hashes of this many shingles may be broadcast. A larger benchmark is joined by a shuffle.
-BROADCAST_SHINGLES = 5_000_000
+BROADCAST_SHINGLES = 2_000_000
 
 # Rows are told apart by their text too, since ids may be missing or repeated.
 _DOCUMENT = ["doc_id", "version"]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm.arrays import GOLDEN, lists, owners_of, positions_in, ranges, records, seeds
-from haulbook.llm.batches import text_function, whole_text
+from haulbook.llm.batches import SLICE_BYTES, text_function, whole_text
 from haulbook.llm.chains import expected_transitions, forward_backward
 from haulbook.llm.words import Words, letter_words, packed
 from haulbook.operators.execution import materialize_as_table
@@ -78,7 +78,9 @@ class LanguageModel:
         """
         if not self.languages:
             return F.expr(f"struct('{UNDETERMINED}', 0D, array())").cast(f"struct<{_TAGGED}>")
-        return text_function(self._tagged, _TAGGED, text)
+        # The working arrays have a row per language.
+        size = min(SLICE_BYTES, 4 * SLICE_BYTES // len(self.languages))
+        return text_function(self._tagged, _TAGGED, text, size=size)
 
     def _tagged(self, texts: pa.Array) -> pa.Array:
         words = letter_words(pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, ""))

@@ -97,7 +97,8 @@ def _grouped(documents: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFra
     copies = join_lookups(linkable.select("doc_id", *_SET), (sets.select(*_SET, "other"), _SET))
 
     members = _bucket_members(project(sets, "size", doc_id="other", bucket="explode(buckets)"))
-    candidates = materialize_as_table(texts.join(_family_blocks(members, rule), "doc_id"))
+    candidates = texts.join(_family_blocks(members, rule), "doc_id").distinct()
+    candidates = materialize_as_table(candidates)
     in_families = _links(project(candidates, "text", "blocks", label="doc_id"), rule)
     groups = smallest_reachable(in_families.union(copies.select("doc_id", "other")))
 
