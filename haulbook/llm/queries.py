@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm.decontamination import contamination
+from haulbook.llm.fingerprints import fingerprint
 from haulbook.llm.language import fit_languages
 from haulbook.llm.line_dedup import repeated_lines
 from haulbook.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -72,6 +73,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return project(scored, "*", predicted="int(score >= 0.5)")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, to store and compare with that of a later version."""
+    return project(table(spark, folder, "documents"), "doc_id", fingerprint=fingerprint("text"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
     return packing_layout(table(spark, folder, "documents"))
