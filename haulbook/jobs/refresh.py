@@ -88,7 +88,8 @@ class DailyVolume:
     def _fingerprint(self, path: str) -> str:
         if not files.exists(self.spark, path):
             raise SourceError(f"invoices: missing load {path}")
-        return hashlib.sha256(repr(sorted(files.walk(self.spark, path))).encode()).hexdigest()
+        digests = (hashlib.sha256(repr(entry).encode()) for entry in files.walk(self.spark, path))
+        return f"{sum(int.from_bytes(digest.digest()) for digest in digests):x}"
 
     def _deliveries_path(self, number: str) -> str:
         return f"{self.store}/deliveries/load={number}"
