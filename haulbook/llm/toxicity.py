@@ -65,7 +65,7 @@ class Training:
 
     max_examples: int = 40_000
     max_features: int = 4096
-    min_evidence: float = 12.0
+    min_evidence: float = 8.0
     shrinkage: float = 1.0
     pairing: float = 4.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
