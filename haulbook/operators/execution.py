@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 from typing import Any, TypeVar
@@ -15,6 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from haulbook.operators.rows import aliased
+from haulbook.sources.files import remove_at_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -45,6 +47,14 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_path(spark: SparkSession, purpose: str, suffix: str = "") -> Iterator[str]:
+    """An unused path in the shared folder. What the block writes there lasts until the exit."""
+    path = new_workspace(spark, purpose) + suffix
+    yield path
+    remove_at_exit(spark, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them where the loss of an executor cannot take them."""
     shared_folder(rows.sparkSession)
@@ -78,8 +88,8 @@ def materialize_with_days(rows: DataFrame) -> tuple[DataFrame, list[date]]:
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later joins are planned by its true size."""
-    path = new_workspace(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    with scratch_path(rows.sparkSession, "table") as path:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

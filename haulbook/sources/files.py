@@ -68,6 +68,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have something that this application has just made removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 class Journal:
     """Numbered JSON records in a folder. A record is there whole or not at all."""
 
