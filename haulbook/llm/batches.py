@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.execution import new_workspace
+from haulbook.operators.execution import scratch_path
 from haulbook.sources.files import write_bytes
 
 # Working arrays take some tens of times the text that they describe, so slices are kept small.
@@ -66,6 +66,6 @@ def _ship_once(application_id: str) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{new_workspace(spark, f'library-{application_id}')}.zip"
-    write_bytes(spark, path, content.getvalue())
+    with scratch_path(spark, f"library-{application_id}", ".zip") as path:
+        write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)

@@ -31,7 +31,7 @@ from haulbook.llm.personal_spans import (
     span_features,
     strict_spans,
 )
-from haulbook.operators.execution import materialize_as_table, new_workspace
+from haulbook.operators.execution import materialize_as_table, scratch_path
 from haulbook.operators.rows import aliased, project
 
 CANDIDATES_AT_ONCE = 4096
@@ -179,8 +179,8 @@ def labelled_candidates(examples: DataFrame) -> DataFrame:
 
 def trees_of(spark: SparkSession, boosted: GBTClassificationModel) -> Trees:
     """The nodes of a fitted model, read from the table that MLlib saves them in."""
-    path = new_workspace(spark, "boosted-trees")
-    boosted.save(path)
+    with scratch_path(spark, "boosted-trees") as path:
+        boosted.save(path)
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
     weights = boosted.treeWeights
     table = np.zeros((5, len(weights), 1 + max(node.id for node in nodes)))

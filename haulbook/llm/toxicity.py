@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from haulbook.llm.arrays import bounds_of, lists, mix, owners_of, positions_in, records
 from haulbook.llm.batches import text_function
 from haulbook.llm.words import letter_words, packed
-from haulbook.operators.execution import materialize_as_table, materialize_observing, new_workspace
+from haulbook.operators.execution import materialize_as_table, materialize_observing, scratch_path
 from haulbook.operators.rows import aliased, project
 
 # Terms for groups of people. Those on one line can stand in for each other.
@@ -245,8 +245,8 @@ def _vectors(examples: DataFrame, features: np.ndarray, training: Training) -> D
 def _regression(vectors: DataFrame, training: Training) -> np.ndarray:
     # The struct is how Parquet stores MLlib's vectors, so it is read back as one.
     spark = vectors.sparkSession
-    path = new_workspace(spark, "toxicity-examples")
-    vectors.write.parquet(path)
+    with scratch_path(spark, "toxicity-examples") as path:
+        vectors.write.parquet(path)
     schema = StructType.fromDDL("label double, weight double").add("features", VectorUDT())
     stored = spark.read.schema(schema).parquet(path)
     penalty = training.shrinkage / stored.agg(F.sum("weight")).first()[0]
