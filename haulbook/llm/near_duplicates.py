@@ -7,7 +7,9 @@ however large a bucket is:
 2. Each document travels to the smallest one that it shares a bucket with. These families are
    cut into blocks of bounded size, and a task finds all links within a block.
 3. A bucket whose documents neither met in one block nor became connected is still open. It is cut
-   into blocks too, and every two blocks that could hold a missing link meet in a task.
+   into blocks too, and every two blocks that could hold a missing link meet in a task. Where
+   that would be many, texts with too many shingles of their own to reach the threshold are first
+   set aside, such as pages that share only a template.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from haulbook.llm.arrays import lists, mix, records, sums
 from haulbook.llm.batches import BYTES_PER_ROW, text_function, whole_text
 from haulbook.llm.components import smallest_reachable
 from haulbook.llm.similarity import band_hashes, shingle_sets, sketches, spanning_links
-from haulbook.operators.execution import materialize_as_table
+from haulbook.operators.execution import materialize_as_table, materialize_observing
 from haulbook.operators.joins import join_lookups
 from haulbook.operators.ranking import top_per_group
 from haulbook.operators.rows import aliased, project
@@ -53,6 +55,11 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.band_size) < 1:
             raise ValueError("the threshold must lie in (0, 1], and the sizes must be positive")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of integers, so that a pair right on it is linked."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def bands(self) -> int:
         """The number of bands in a sketch."""
@@ -102,10 +109,16 @@ def _grouped(documents: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFra
     in_families = _links(project(candidates, "text", "blocks", label="doc_id"), rule)
     groups = smallest_reachable(in_families.union(copies.select("doc_id", "other")))
 
-    unsettled = materialize_as_table(_open_bucket_blocks(members, candidates, groups, rule))
-    if not unsettled.isEmpty():
-        late = _links(candidates.select("doc_id", "text").join(unsettled, "doc_id"), rule)
-        groups = smallest_reachable(groups.union(late))
+    states = project(candidates, "doc_id", home="blocks[0]").distinct()
+    states = states.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    states = project(states, "doc_id", "home", label="nvl(other, doc_id)")
+    unsettled, stray_blocks = _open_buckets(members, states, rule)
+    if stray_blocks > 1:
+        hopeful = _hopeful(candidates.join(unsettled, "doc_id", "left_semi"), rule)
+        unsettled, stray_blocks = _open_buckets(unsettled.join(hopeful, "doc_id"), states, rule)
+    if stray_blocks:
+        meetings = _meetings(unsettled).join(candidates.select("doc_id", "text"), "doc_id")
+        groups = smallest_reachable(groups.union(_links(meetings, rule)))
     return sketched, project(groups, doc_id="node", first="other")
 
 
@@ -149,17 +162,13 @@ def _family_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
     return project(sized, "doc_id", blocks=f"array_distinct(array({', '.join(blocks)}))")
 
 
-def _open_bucket_blocks(
-    members: DataFrame, candidates: DataFrame, groups: DataFrame, rule: Similarity
-) -> DataFrame:
-    """The ``label`` so far and the further ``blocks`` of each document in an open bucket.
+def _open_buckets(members: DataFrame, states: DataFrame, rule: Similarity) -> tuple[DataFrame, int]:
+    """The members of open buckets with their ``label`` so far, and the most stray blocks in one.
 
-    A bucket's largest group needs no comparing with itself, so its blocks meet only those of the
-    strays. Buckets with the same members have the same ``crowd``, and are worked once.
+    A bucket has ``mains`` blocks for its largest group, whose label is ``main``, and ``strays``
+    blocks for the rest. Buckets with the same members have the same ``crowd``.
     """
-    states = project(candidates, "doc_id", home="blocks[0]").distinct()
-    states = states.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    states = project(states, "doc_id", "home", label="nvl(other, doc_id)")
+    members = members.select("bucket", "doc_id", "size")
     labelled = members.join(states, "doc_id")
     parts = labelled.groupBy("bucket", "label").agg(
         *aliased(size="sum(size)", n="count(*)", low="min(home)", high="max(home)"),
@@ -177,8 +186,31 @@ def _open_bucket_blocks(
         mains=_block_count("largest.size", "largest.n", rule),
         strays=_block_count("size - largest.size", "n - largest.n", rule),
     )
+    planned = join_lookups(members, (plans, ["bucket"])).dropna().join(states, "doc_id")
+    stored, seen = materialize_observing(planned, materialize_as_table, most="nvl(max(strays), 0)")
+    return stored, seen["most"]
+
+
+def _hopeful(candidates: DataFrame, rule: Similarity) -> DataFrame:
+    """The ids with a text that has enough shingles in any of the other texts for a link."""
+
+    def sets(texts: pa.Array) -> pa.Array:
+        return lists(*shingle_sets(texts, rule.shingle_words))
+
+    texts = project(candidates, "doc_id", "text", text_id="xxhash64(doc_id, text)")
+    shingled = project(texts, "text_id", shingles=text_function(sets, "array<long>", "text"))
+    held = project(shingled, "text_id", n="size(shingles)", shingle="explode_outer(shingles)")
+    holders = aliased(holders="count(*)", text_id="min(text_id)", n="min(n)")
+    own = held.groupBy("shingle").agg(*holders).where("holders = 1").groupBy("text_id", "n").count()
+    part, whole = rule.exact_threshold.as_integer_ratio()
+    hopeless = own.where(f"(n - count) * {whole}L < n * {part}L")
+    return texts.join(hopeless, "text_id", "left_anti").select("doc_id").distinct()
+
+
+def _meetings(unsettled: DataFrame) -> DataFrame:
+    """Each document's pairs of ``blocks``. The largest group needs no comparing with itself."""
     placed = project(
-        join_lookups(members, (plans, ["bucket"])).dropna().join(states, "doc_id"),
+        unsettled,
         *("doc_id", "label", "crowd"),
         own="IF(label = main, strays + pmod(hash(doc_id), mains), pmod(hash(doc_id), strays))",
         partner="explode(sequence(0, strays - 1 + IF(label = main, 0, mains)))",
@@ -189,7 +221,7 @@ def _open_bucket_blocks(
 
 def _links(rows: DataFrame, rule: Similarity) -> DataFrame:
     """Links between the labels of similar texts, found exactly within each of their blocks."""
-    threshold = Fraction(rule.threshold).limit_denominator(10**6)
+    threshold = rule.exact_threshold
 
     def link(block: pa.Table) -> pa.Table:
         shingles, bounds = shingle_sets(block["text"].combine_chunks(), rule.shingle_words)

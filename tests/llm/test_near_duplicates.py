@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from haulbook.llm import near_duplicates
 from haulbook.llm.components import smallest_reachable
 from haulbook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from haulbook.llm.queries import near_duplicate_components
@@ -56,6 +58,16 @@ def test_no_link_is_lost_between_the_blocks_of_a_crowd(spark, without_broadcast,
     assert sorted(rows_of(found)) == all_pairs_groups(texts, 2)
 
 
+def test_pages_that_share_only_a_template_are_not_compared_block_by_block(spark):
+    texts = {n: f"{prose(0, 70)} {prose(n, 25)}" for n in range(1, 300)}
+    texts |= {1000 + n: f"{texts[n]} more" for n in range(1, 6)}
+    rule = Similarity(shingle_words=2, block_bytes=5000)
+    with patch.object(near_duplicates, "_meetings", wraps=near_duplicates._meetings) as meetings:
+        found = near_duplicate_groups(corpus(spark, texts.items()), rule)
+    assert sorted(rows_of(found)) == all_pairs_groups(texts, 2)
+    assert meetings.call_args.args[0].select("doc_id").distinct().count() <= 10
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     long = prose(1, 104).split()
     texts = {
