@@ -50,6 +50,18 @@ def test_a_channel_weighs_its_out_of_hours_documents_apart(spark, inputs):
     ]
 
 
+def test_only_plates_with_a_stated_redelivery_have_their_deliveries_counted(spark, inputs):
+    same_plate = [{}, {"placa": "aaa 0001"}, {"cod_cliente": "8"}, {"data_saida": "2026-01-05"}]
+    folder = inputs(
+        invoices=[*same_plate, {"nff": 2, "placa": "B"}, {"empresa": 30}],
+        occurrences=[{}, failure(7, None, documento=2)],
+    )
+    assert rows_of(redeliveries.plate_deliveries(spark, folder)) == [
+        ("a", date(2026, 1, 5), "ALFA", "AAA0001", 1),
+        ("a", date(2026, 3, 10), "ALFA", "AAA0001", 2),
+    ]
+
+
 def test_equal_rates_share_a_position_and_a_skipped_month_has_no_trend(spark, inputs):
     beta = {"transportadora": "200", "nome_transportadora": "BETA"}
     gama = {"transportadora": "400", "nome_transportadora": "GAMA"}
