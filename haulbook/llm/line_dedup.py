@@ -82,24 +82,29 @@ def _without(text: Column, removed: Column) -> Column:
 
 
 def _with_cuts(documents: DataFrame, rule: Repeats) -> tuple[DataFrame, Column]:
-    """The documents joined to their cuts, and the column of line numbers, which is null for none.
-
-    Each join here is a plain one between stored tables, so adaptive execution splits hot keys.
-    """
+    """The documents joined to their cuts, and the column of those lines, null if there are none."""
     positions = materialize_as_table(_fingerprints(documents, rule))
     repeated = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
-    seeds = positions.join(materialize_as_table(repeated), "fingerprint", "left_semi")
+    seeds = positions.join(_lookup(repeated), "fingerprint", "left_semi")
     runs = materialize_as_table(_extensions(seeds, rule))
     firsts = runs.groupBy(*_RUN).agg(*aliased(earliest="min(place)", copies="count(*)"))
-    firsts = materialize_as_table(firsts.where("copies > 1").drop("copies"))
+    firsts = _lookup(firsts.where("copies > 1").drop("copies"))
     later = runs.join(firsts, _RUN).where("place > earliest")
     lines = project(later, "place.turn", "place.version", number="explode(numbers)")
     cuts = lines.groupBy(*_DOCUMENT).agg(*aliased(removed="sort_array(collect_set(number))"))
-    cuts = materialize_as_table(cuts)
+    cuts = _lookup(cuts)
     same = [key == cuts[name] for name, key in _keys(documents).items()]
     return documents.join(cuts, same, "left"), cuts["removed"]
 
 
+def _lookup(rows: DataFrame) -> DataFrame:
+    """The small side of a join. It grows with the corpus, so it is shuffled at every size.
+
+    Hashing it spares the large side a sort. Storing it lets adaptive execution split hot keys.
+    """
+    return materialize_as_table(rows).hint("shuffle_hash")
+
+
 def _fingerprints(documents: DataFrame, rule: Repeats) -> DataFrame:
     """The minimum of every window, with the lines within a run's reach of it as its ``context``."""
     trimmed = r"transform(split(text, '\n'), line -> btrim(line, ' \t\r'))"
