@@ -8,7 +8,8 @@ WITH entry AS (
     FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM entry)
 )
 SELECT grid.day, grid.feed, count(entry.day) AS row_count,
-       median(count(entry.day)) OVER (PARTITION BY grid.feed, dayofweek(grid.day)) AS usual_rows
+       quantile_disc(count(entry.day)::DOUBLE, 0.5)
+           OVER (PARTITION BY grid.feed, dayofweek(grid.day)) AS usual_rows
 FROM grid LEFT JOIN entry ON grid.day = entry.day AND grid.feed = entry.feed
 GROUP BY grid.day, grid.feed
 QUALIFY 2 * row_count < usual_rows

@@ -154,14 +154,15 @@ def departure_gaps(matched: DataFrame, window_days: int) -> DataFrame:
 def thin_days(rows: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """The days on which a ``feed`` has fewer than half the rows it usually has on that weekday.
 
-    Usual is the median over the calendar from the first day of any of the ``feeds`` to the last, so
-    a day that is missing from all of them is found too.
+    Usual is the lower median over the calendar from the first day of any of the ``feeds`` to the
+    last, so a day that is missing from all of them is found too.
     """
     counts = {feed: f"count_if(feed = '{feed}')" for feed in feeds}
     present = materialize(rows.where("day IS NOT NULL").groupBy("day").agg(*aliased(**counts)))
     calendar = present.selectExpr("explode(sequence(min(day), max(day))) AS day")
     days = side_by_side(["day"], present, calendar)
-    usual = F.median("row_count").over(Window.partitionBy("feed", F.dayofweek("day")))
+    lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY row_count)")
+    usual = lower_median.over(Window.partitionBy("feed", F.dayofweek("day")))
     judged = days.unpivot("day", list(feeds), "feed", "row_count").withColumn("usual_rows", usual)
     return judged.where("2 * row_count < usual_rows")
 
