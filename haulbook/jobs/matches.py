@@ -43,6 +43,11 @@ def occurrence_keys(rows: DataFrame) -> DataFrame:
     return rows.select(*OCCURRENCE_KEY).dropna()
 
 
+def as_unmatched(keys: DataFrame) -> DataFrame:
+    """The candidate that keeps a key in the store until a departure turns up."""
+    return keys.withColumn("plate", F.lit(NO_PLATE))
+
+
 class MatchStore:
     """One row per occurrence key with its best departure so far, divided by month."""
 
@@ -61,11 +66,6 @@ class MatchStore:
         nearby = self.table.versions(months_of(days)).where(is_on(days))
         return narrowed_to(nearby, "invoice_no", departed, "invoice_no")
 
-    def first_matches(self, keys: DataFrame, departed: DataFrame) -> DataFrame:
-        """Each of ``occurrence_keys`` as unmatched, and also with any match in ``departed``."""
-        unmatched = keys.withColumn("plate", F.lit(NO_PLATE))
-        return stacked([nearest_departures(keys, departed, self.settings), unmatched])
-
     def keep_best(self, candidates: DataFrame) -> None:
         """Store each key's best candidate. It counts if it beats what is stored already."""
         best = first_per_key(candidates, _BY_KEY, _RANK)
@@ -74,7 +74,9 @@ class MatchStore:
     def enter(self, occurrences: DataFrame, invoices: DataFrame) -> None:
         """Store occurrence rows with their matches among the invoice rows known so far."""
         rows = incidents(occurrences)
-        self.keep_best(self.first_matches(occurrence_keys(rows), departures_for(rows, invoices)))
+        keys = occurrence_keys(rows)
+        found = nearest_departures(keys, departures_for(rows, invoices), self.settings)
+        self.keep_best(stacked([found, as_unmatched(keys)]))
 
     def restate(self, late_invoices: DataFrame) -> DataFrame:
         """Apply late invoice rows, and return the old and new values of each match that changed."""

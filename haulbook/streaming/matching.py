@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.periods import days_within
-from haulbook.jobs.matches import MatchStore, occurrence_keys
+from haulbook.jobs.matches import MatchStore, as_unmatched, occurrence_keys
+from haulbook.operators.asof import nearest_at_any_gap
 from haulbook.operators.execution import materialize_as_table, materialize_observing
 from haulbook.operators.joins import narrowed_to
 from haulbook.operators.rollup import stacked
 from haulbook.operators.rows import first_per_key, project
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.staging.invoices import BY_INVOICE, departure_rows, first_departures
-from haulbook.staging.occurrences import OCCURRENCE_KEY, incidents, nearest_departures
+from haulbook.staging.occurrences import OCCURRENCE_KEY, incidents
 from haulbook.streaming.batch_log import BatchLog
 from haulbook.streaming.runner import start_stream
 
@@ -34,7 +35,7 @@ class DepartureMatches:
 
     def __init__(self, spark: SparkSession, store: str, settings: Settings = DEFAULTS) -> None:
         self.store = store
-        self.settings = settings
+        self.window = settings.departure_window_days
         self.matches = MatchStore(spark, store, settings)
         self.departures = BatchLog(spark, f"{store}/departures", DEPARTURE_SCHEMA)
 
@@ -68,10 +69,10 @@ class DepartureMatches:
         entered = occurrence_keys(reduced.where(~is_departure))
         self.departures.append(departed, batch)
 
-        nearby = self.departures.on(
-            days_within(days["entered"], self.settings.departure_window_days)
-        )
+        nearby = self.departures.on(days_within(days["entered"], self.window))
         known = first_departures(narrowed_to(nearby, "invoice_no", entered, "invoice_no"))
         waiting = self.matches.reachable_from(departed, days["departed"])
-        improved = nearest_departures(waiting, departed.drop("is_departure"), self.settings)
-        self.matches.keep_best(stacked([self.matches.first_matches(entered, known), improved]))
+        sides = (entered, known), (waiting, departed.drop("is_departure"))
+        found = stacked(nearest_at_any_gap(*pair, BY_INVOICE) for pair in sides)
+        in_window = found.where(f"gap_days BETWEEN 0 AND {self.window}")
+        self.matches.keep_best(stacked([in_window, as_unmatched(entered)]))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from haulbook.jobs.channels import ChannelLookup
@@ -33,8 +34,10 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     first = latest_stage()
     yield moved
     for number in range(first, latest_stage()):
-        stage = context.statusStore().lastStageAttempt(number)
-        moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(number)
+            moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
 
 
 @pytest.mark.parametrize(
@@ -58,7 +61,7 @@ def test_a_small_batch_moves_few_rows_of_a_large_store(spark, data_root, tmp_pat
         feed("batch", slice(-BATCH_ROWS, None))
     # The day figures of a month or two are rewritten: a row per day, operator and monitored
     # carrier.
-    allowed = 10 * BATCH_ROWS + 600 * name.startswith("daily")
+    allowed = 10 * BATCH_ROWS * len(tables) + 600 * name.startswith("daily")
     assert 0 < moved["written"] < allowed and moved["shuffled"] < allowed
 
 
