@@ -104,8 +104,9 @@ def _grouped(documents: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFra
     copies = join_lookups(linkable.select("doc_id", *_SET), (sets.select(*_SET, "other"), _SET))
 
     members = _bucket_members(project(sets, "size", doc_id="other", bucket="explode(buckets)"))
-    candidates = texts.join(_family_blocks(members, rule), "doc_id").distinct()
-    candidates = materialize_as_table(candidates)
+    # The blocks grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
+    blocks = _family_blocks(members, rule).hint("shuffle_hash")
+    candidates = materialize_as_table(texts.join(blocks, "doc_id").distinct())
     in_families = _links(project(candidates, "text", "blocks", label="doc_id"), rule)
     groups = smallest_reachable(in_families.union(copies.select("doc_id", "other")))
 
@@ -144,7 +145,7 @@ def _bucket_members(placed: DataFrame) -> DataFrame:
     buckets = placed.groupBy("bucket").agg(*aliased(leader="min(doc_id)", members="count(*)"))
     shared = materialize_as_table(buckets.where("members > 1").drop("members"))
     # A plain join to a stored table, so that adaptive execution splits a hot bucket.
-    return materialize_as_table(placed.join(shared, "bucket"))
+    return materialize_as_table(placed.join(shared.hint("shuffle_hash"), "bucket"))
 
 
 def _block_count(size: str, count: str, rule: Similarity) -> str:
