@@ -9,20 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from haulbook.operators.execution import materialize_as_table, materialize_observing
+from haulbook.operators.execution import (
+    materialize_as_table,
+    materialize_observing,
+    shuffle_partitions,
+)
 from haulbook.operators.joins import join_lookups
 from haulbook.operators.rows import aliased, project
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, tasks: int | None = None) -> DataFrame:
     """Replace links of ``node`` and ``other`` by one from each node to the smallest it reaches.
 
-    The smallest node of a component gets no row of its own.
+    The smallest node of a component gets no row of its own. A pass is stored by at most ``tasks``.
     """
+    tasks = tasks or shuffle_partitions(links.sparkSession)
     ends = project(links, near="node", far="other")
     while True:
         graph, seen = materialize_observing(
-            _edges_and_hooks(ends), materialize_as_table, unsettled="count_if(is_unsettled)"
+            _edges_and_hooks(ends).coalesce(tasks),
+            materialize_as_table,
+            unsettled="count_if(is_unsettled)",
         )
         hooks = graph.where("other IS NULL").select("node", "hook")
         if not seen["unsettled"]:

@@ -32,6 +32,10 @@ from haulbook.operators.joins import join_lookups
 from haulbook.operators.ranking import top_per_group
 from haulbook.operators.rows import aliased, project
 
+# Shuffle partitions are sized for texts, and would cut tables of ids into countless tiny files.
+# Those are stored by one task per core instead, or by one per so many documents if that is more.
+DOCUMENTS_PER_TASK = 100_000
+
 _SET = ["n_shingles", "digest", "second_digest"]
 _SKETCH = "n_shingles long, digest long, second_digest long, buckets array<long>"
 
@@ -97,18 +101,23 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
 def _grouped(documents: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
     """The sketches of all rows, and the ``first`` of its group for each document that is not it."""
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    sketched = materialize_as_table(_sketched(texts, rule))
+    sketched, seen = materialize_observing(
+        _sketched(texts, rule), materialize_as_table, rows="count(*)"
+    )
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, seen["rows"] // DOCUMENTS_PER_TASK)
     linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
     choices = aliased(other="min(doc_id)", size="min_by(size, doc_id)", buckets="first(buckets)")
-    sets = materialize_as_table(linkable.groupBy(*_SET).agg(*choices))
+    sets = materialize_as_table(linkable.groupBy(*_SET).agg(*choices).coalesce(tasks))
     copies = join_lookups(linkable.select("doc_id", *_SET), (sets.select(*_SET, "other"), _SET))
 
-    members = _bucket_members(project(sets, "size", doc_id="other", bucket="explode(buckets)"))
+    placed = project(sets, "size", doc_id="other", bucket="explode(buckets)")
+    members = _bucket_members(placed, tasks)
     # The blocks grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
-    blocks = _family_blocks(members, rule).hint("shuffle_hash")
+    blocks = _family_blocks(members, rule, tasks).hint("shuffle_hash")
     candidates = materialize_as_table(texts.join(blocks, "doc_id").distinct())
     in_families = _links(project(candidates, "text", "blocks", label="doc_id"), rule)
-    groups = smallest_reachable(in_families.union(copies.select("doc_id", "other")))
+    groups = smallest_reachable(in_families.union(copies.select("doc_id", "other")), tasks)
 
     states = project(candidates, "doc_id", home="blocks[0]").distinct()
     states = states.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -119,7 +128,7 @@ def _grouped(documents: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFra
         unsettled, stray_blocks = _open_buckets(unsettled.join(hopeful, "doc_id"), states, rule)
     if stray_blocks:
         meetings = _meetings(unsettled).join(candidates.select("doc_id", "text"), "doc_id")
-        groups = smallest_reachable(groups.union(_links(meetings, rule)))
+        groups = smallest_reachable(groups.union(_links(meetings, rule)), tasks)
     return sketched, project(groups, doc_id="node", first="other")
 
 
@@ -140,10 +149,10 @@ def _sketched(texts: DataFrame, rule: Similarity) -> DataFrame:
     return sized.select("doc_id", "size", "sketch.*")
 
 
-def _bucket_members(placed: DataFrame) -> DataFrame:
+def _bucket_members(placed: DataFrame, tasks: int) -> DataFrame:
     """The documents in buckets of two or more, each with the smallest ``leader`` there."""
     buckets = placed.groupBy("bucket").agg(*aliased(leader="min(doc_id)", members="count(*)"))
-    shared = materialize_as_table(buckets.where("members > 1").drop("members"))
+    shared = materialize_as_table(buckets.where("members > 1").drop("members").coalesce(tasks))
     # A plain join to a stored table, so that adaptive execution splits a hot bucket.
     return materialize_as_table(placed.join(shared.hint("shuffle_hash"), "bucket"))
 
@@ -152,11 +161,10 @@ def _block_count(size: str, count: str, rule: Similarity) -> str:
     return f"least({count}, ceil(({size}) / {rule.block_bytes}))"
 
 
-def _family_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
+def _family_blocks(members: DataFrame, rule: Similarity, tasks: int) -> DataFrame:
     """Each candidate's ``blocks``. In a large family it joins two, which ties them together."""
-    families = materialize_as_table(
-        members.groupBy("doc_id").agg(*aliased(family="min(leader)", size="max(size)"))
-    )
+    families = members.groupBy("doc_id").agg(*aliased(family="min(leader)", size="max(size)"))
+    families = materialize_as_table(families.coalesce(tasks))
     counts = families.groupBy("family").agg(*aliased(n=_block_count("sum(size)", "count(*)", rule)))
     blocks = (f"xxhash64(family, pmod(xxhash64(doc_id, {seed}), nvl(n, 1)))" for seed in (0, 1))
     sized = join_lookups(families, (counts.where("n > 1"), ["family"]))
