@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines seen before, drop documents left blank, and count ``n_chars`` anew."""
+    """Delete lines and passages seen before, drop documents left blank, and recount ``n_chars``."""
     kept = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return kept

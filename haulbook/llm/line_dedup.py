@@ -1,10 +1,11 @@
-"""Deleting runs of lines that occurred earlier in the corpus, found by winnowing line hashes.
+"""Deleting lines and passages that occurred earlier in the corpus, found by winnowing hashes.
 
 A window is the shortest run from a line on that is long enough to delete. Its smallest line hash is
 a fingerprint (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), so two copies of a long enough
 run are sure to share one. Only the positions of repeated fingerprints go further. Each is extended
 to the left and right, and equal extensions are joined to the earliest of them rather than to each
 other, which keeps a line of boilerplate linear. Overlapping matches add up to the longest runs.
+Passages that start or end inside a line are found likewise on words, in ``passages``.
 """
 
 from __future__ import annotations
@@ -14,18 +15,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.operators.execution import materialize_as_table
+from haulbook.llm.passages import DOCUMENT, lookup, repeated_passages, without_passages
+from haulbook.operators.execution import materialize_as_table, releasing_shuffles
 from haulbook.operators.rows import aliased, project, with_parsed
 
-# Rows are told apart by their text too, since ids may be missing or repeated.
-_DOCUMENT = ["turn", "version"]
 _RUN = ["run_hash", "run_check"]
 _LAST_TURN = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class Repeats:
-    """A repeated run is deleted if it has ``min_lines`` lines or ``min_words`` words."""
+    """A repeated run is deleted if it has ``min_lines`` lines or ``min_words`` words.
+
+    A run of that many words may start and end anywhere in a line.
+    """
 
     min_lines: int = 3
     min_words: int = 50
@@ -44,25 +47,26 @@ def repeated_lines(documents: DataFrame, rule: Repeats = Repeats()) -> DataFrame
     """Each row's ``doc_id``, ``n_lines``, the ``removed_lines`` from 0, and the ``text`` left.
 
     Lines end at line feeds and are compared without the blanks around them. Blank lines are kept
-    and do not break a run. Earlier means a smaller id, or a smaller line number in the same text,
-    so the first copy of every line stays. Rows without an id come last, and ties go by a hash of
-    the text. Rows equal in id and text are one document and share its result. A null text has no
-    lines and stays null. An empty table gives no rows.
+    and do not break a run. Words end at ASCII white space and are compared as written. A line that
+    loses all its words counts as removed; one that loses some keeps the rest. Earlier means a
+    smaller id, or a smaller position in the same text, so the first copy stays. Rows without an id
+    come last, and ties go by a hash of the text. Rows equal in id and text are one document and
+    share its result. A null text has no lines and stays null. An empty table gives no rows.
     """
     texts = documents.select("doc_id", "text")
-    joined, removed = _with_cuts(texts, rule)
+    joined, removed, rest = _with_cuts(texts, rule)
     return joined.select(
         "doc_id",
         F.expr("IF(text != '', bigint(size(split(text, '\\n'))), 0)").alias("n_lines"),
         F.coalesce(removed, F.array()).alias("removed_lines"),
-        _without(texts["text"], removed).alias("text"),
+        rest.alias("text"),
     )
 
 
 def drop_repeated_lines(documents: DataFrame, rule: Repeats = Repeats()) -> DataFrame:
     """The documents, with all their columns, less repeated runs. Those left blank by this go."""
-    joined, removed = _with_cuts(documents, rule)
-    row = F.struct(documents["*"]).withField("text", _without(documents["text"], removed))
+    joined, removed, rest = _with_cuts(documents, rule)
+    row = F.struct(documents["*"]).withField("text", rest)
     cut = joined.select(F.inline(F.array(F.struct(*aliased(row=row, intact=removed.isNull())))))
     return cut.where(r"intact OR row.text RLIKE '\\S'").select("row.*")
 
@@ -73,36 +77,40 @@ def _keys(documents: DataFrame) -> dict[str, Column]:
 
 
 def _without(text: Column, removed: Column) -> Column:
-    def rest(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    def rest(cut: Column) -> Column:
+        lines = cut["lines"]
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut["removed"])
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    split_once = F.transform(F.array(F.split(text, "\n")), rest)[0]
-    return F.when(removed.isNull(), text).otherwise(split_once)
+    split_once = F.array(F.struct(*aliased(lines=F.split(text, "\n"), removed=removed)))
+    return F.when(removed.isNull(), text).otherwise(F.transform(split_once, rest)[0])
+
+
+def _with_cuts(documents: DataFrame, rule: Repeats) -> tuple[DataFrame, Column, Column]:
+    """The documents joined to their cuts, the lines removed (null if intact), and the text left."""
+    keys, text = _keys(documents), documents["text"]
+    with releasing_shuffles(documents.sparkSession):
+        lines = _later_lines(documents, rule)
+        passages = repeated_passages(project(documents, **keys, text=text), rule.min_words)
+        cuts = lookup(lines.join(passages, DOCUMENT, "full"))
+    joined = documents.join(cuts, [key == cuts[name] for name, key in keys.items()], "left")
+    cut = without_passages(text, cuts["passages"], rule.min_words)
+    both = F.sort_array(F.array_union(cuts["removed"], cut["emptied"]))
+    removed = F.coalesce(both, cuts["removed"], cut["emptied"])
+    return joined, removed, _without(F.coalesce(cut["text"].cast("string"), text), removed)
 
 
-def _with_cuts(documents: DataFrame, rule: Repeats) -> tuple[DataFrame, Column]:
-    """The documents joined to their cuts, and the column of those lines, null if there are none."""
+def _later_lines(documents: DataFrame, rule: Repeats) -> DataFrame:
+    """The numbers of the lines ``removed`` from each document that repeats whole lines."""
     positions = materialize_as_table(_fingerprints(documents, rule))
     repeated = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
-    seeds = positions.join(_lookup(repeated), "fingerprint", "left_semi")
+    seeds = positions.join(lookup(repeated), "fingerprint", "left_semi")
     runs = materialize_as_table(_extensions(seeds, rule))
     firsts = runs.groupBy(*_RUN).agg(*aliased(earliest="min(place)", copies="count(*)"))
-    firsts = _lookup(firsts.where("copies > 1").drop("copies"))
+    firsts = lookup(firsts.where("copies > 1").drop("copies"))
     later = runs.join(firsts, _RUN).where("place > earliest")
     lines = project(later, "place.turn", "place.version", number="explode(numbers)")
-    cuts = lines.groupBy(*_DOCUMENT).agg(*aliased(removed="sort_array(collect_set(number))"))
-    cuts = _lookup(cuts)
-    same = [key == cuts[name] for name, key in _keys(documents).items()]
-    return documents.join(cuts, same, "left"), cuts["removed"]
-
-
-def _lookup(rows: DataFrame) -> DataFrame:
-    """The small side of a join. It grows with the corpus, so it is shuffled at every size.
-
-    Hashing it spares the large side a sort. Storing it lets adaptive execution split hot keys.
-    """
-    return materialize_as_table(rows).hint("shuffle_hash")
+    return lines.groupBy(*DOCUMENT).agg(*aliased(removed="sort_array(collect_set(number))"))
 
 
 def _fingerprints(documents: DataFrame, rule: Repeats) -> DataFrame:
@@ -124,7 +132,7 @@ def _fingerprints(documents: DataFrame, rule: Repeats) -> DataFrame:
     positions = f"""transform({chosen}, at -> named_struct(
         'fingerprint', lines[at].hash, 'before', {before},
         'context', slice(lines, at - {before} + 1, {before} + {rule.min_lines})))"""
-    return parsed.selectExpr(*_DOCUMENT, f"inline({positions})")
+    return parsed.selectExpr(*DOCUMENT, f"inline({positions})")
 
 
 def _extensions(seeds: DataFrame, rule: Repeats) -> DataFrame:
@@ -133,7 +141,7 @@ def _extensions(seeds: DataFrame, rule: Repeats) -> DataFrame:
     from_start = f"transform({lengths}, length -> slice(context, start + 1, length))"
     runs = f"flatten(transform(sequence(0, before), start -> {from_start}))"
     extended = project(
-        seeds, *_DOCUMENT, run=f"explode(filter({runs}, run -> {rule.is_met_by('run')}))"
+        seeds, *DOCUMENT, run=f"explode(filter({runs}, run -> {rule.is_met_by('run')}))"
     )
     return project(
         extended,

@@ -103,7 +103,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of lines that occurred before, and which lines those were."""
+    """Each document without the lines and passages that occurred before, and the lines it lost."""
     return project(
         repeated_lines(table(spark, folder, "documents")),
         *("doc_id", "n_lines"),

@@ -61,7 +61,12 @@ def is_ascii_letter(data: np.ndarray) -> np.ndarray:
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A-Z in lower case."""
-    data, text_starts = _set_apart(pc.ascii_lower(texts))
+    return written_words(pc.ascii_lower(texts))
+
+
+def written_words(texts: pa.Array) -> Words:
+    """The runs between ASCII white space, as they are written."""
+    data, text_starts = _set_apart(texts)
     return _runs(data, text_starts, (data != ord(" ")) & (data - ord("\t") > 4))
 
 

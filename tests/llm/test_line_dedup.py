@@ -1,7 +1,8 @@
-"""Deleting repeated runs of lines, by hand and against comparing all places."""
+"""Deleting repeated lines and passages, by hand and against comparing all places."""
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pytest
@@ -29,23 +30,70 @@ def all_places(texts, rule):
     return removed
 
 
+def all_words(texts, rule):
+    """Each text's removed lines and what is left, also comparing the words from every place."""
+    seen, removed, left = set(), all_places(texts, rule), {}
+    for doc_id, text in sorted(texts.items()):
+        words, gone, kept, at = text.split(), set(), [], 0
+        for start in range(len(words) - rule.min_words + 1):
+            window = " ".join(words[start : start + rule.min_words])
+            if window in seen:
+                gone.update(range(start, start + rule.min_words))
+            seen.add(window)
+        for number, line in enumerate(text.split("\n")):
+            own = re.findall(r"\S+\s*", line)
+            rest = "".join(word for n, word in enumerate(own, at) if n not in gone).strip()
+            at += len(own)
+            if own and not rest:
+                removed[doc_id].add(number)
+            if number not in removed[doc_id]:
+                kept.append(line.replace(line.strip(), rest))
+        left[doc_id] = "\n".join(kept)
+    return removed, left
+
+
+def assert_matches_all_words(spark, texts, rule):
+    found = repeated_lines(corpus(spark, texts.items()), rule).collect()
+    removed, left = all_words(texts, rule)
+    assert {row.doc_id: set(row.removed_lines) for row in found} == removed
+    assert {row.doc_id: row.text for row in found} == left
+
+
 def test_the_sample_matches_comparing_all_places(spark, sample_folder, sample_texts):
-    removed = all_places(sample_texts, Repeats())
+    removed, left = all_words(sample_texts, Repeats())
     assert any(removed.values())
-    assert dict(rows_of(deduplicated_lines(spark, sample_folder), "doc_id", "text")) == {
-        doc_id: "\n".join(
-            line for n, line in enumerate(text.split("\n")) if n not in removed[doc_id]
-        )
-        for doc_id, text in sample_texts.items()
-    }
+    assert dict(rows_of(deduplicated_lines(spark, sample_folder), "doc_id", "text")) == left
 
 
 @pytest.mark.parametrize("rule", [Repeats(1, 50), Repeats(3, 6), Repeats(5, 12)])
 def test_few_distinct_lines_match_comparing_all_places(spark, without_broadcast, rule):
     random, lines = Random(2), ["", *(prose(n, n) for n in (1, 2, 3, 5)), "x"]
     texts = {n: "\n".join(random.choices(lines, k=random.randrange(14))) for n in range(60)}
-    found = repeated_lines(corpus(spark, texts.items()), rule).collect()
-    assert {row.doc_id: set(row.removed_lines) for row in found} == all_places(texts, rule)
+    assert_matches_all_words(spark, texts, rule)
+
+
+def test_few_distinct_words_match_comparing_all_places(spark):
+    random, words = Random(3), ["a ", "b ", "é\t", "a  ", "b ", "a\n"]
+    texts = {n: "".join(random.choices(words, k=random.randrange(90))) for n in range(80)}
+    assert_matches_all_words(spark, texts, Repeats(3, 11))
+
+
+def test_a_passage_inside_a_line_goes_and_the_words_around_it_stay(spark):
+    passage = prose(1, 50)
+    texts = [
+        (1, f"first {passage} copy"),
+        (2, f"über {passage} après"),
+        (3, f"wrapped {prose(1, 50, per_line=20)} anew"),
+        (4, f"too {prose(1, 49)} short"),
+        (5, f"twice {prose(5, 70)} in {prose(5, 70)} one"),
+    ]
+    assert rows_of(repeated_lines(corpus(spark, texts))) == [
+        (1, 1, [], texts[0][1]),
+        (2, 1, [], "über après"),
+        (3, 3, [1], "wrapped\nanew"),
+        (4, 1, [], texts[3][1]),
+        (5, 1, [], f"twice {prose(5, 70)} in one"),
+    ]
 
 
 def test_a_match_extends_both_ways_and_short_repeats_stay(spark):

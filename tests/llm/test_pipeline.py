@@ -33,16 +33,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder_of):
     texts[102] = f"{prose(102, 20)}\n{texts[41]}"
     texts[103] = f"{texts[42]} and more"
     texts[104] = f"{prose(104, 100)} {prose(999, 15)}"
+    texts[105] = " ".join(w if n % 50 < 49 else "other" for n, w in enumerate(texts[43].split()))
     labels = [(n, int(n < 30)) for n in range(100)]
     folder = folder_of(corpus(spark, texts.items()), labels, [(1, prose(999, 15))])
 
     docs = source = table(spark, folder, "documents")
-    for (_, stage), gone in zip(STAGES, [{*range(30), 100}, {101}, {103}, {104}]):
+    for (_, stage), gone in zip(STAGES, [{*range(30), 100}, {101}, {105}, {104}]):
         before = {row.doc_id for row in docs.collect()}
         docs = materialize_as_table(stage(spark, docs, folder))
         assert docs.dtypes == source.dtypes
         assert sorted(row.doc_id for row in docs.collect()) == sorted(before - gone)
     assert rows_of(docs.where("doc_id = 102")) == [(102, prose(102, 20), 159)]
+    assert rows_of(docs.where("doc_id = 103")) == [(103, "and more", 8)]
     assert rows_of(run(spark, folder).select("doc_id").distinct()) == rows_of(docs, "doc_id")
 
 
