@@ -5,6 +5,7 @@ a fingerprint (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), so two copies
 run are sure to share one. Only the positions of repeated fingerprints go further. Each is extended
 to the left and right, and equal extensions are joined to the earliest of them rather than to each
 other, which keeps a line of boilerplate linear. Overlapping matches add up to the longest runs.
+A line too short for a window is one all the same if it is frequent in the corpus.
 Passages that start or end inside a line are found likewise on words, in ``passages``.
 """
 
@@ -25,22 +26,30 @@ _LAST_TURN = 2**63 - 1
 
 @dataclass(frozen=True)
 class Repeats:
-    """A repeated run is deleted if it has ``min_lines`` lines or ``min_words`` words.
+    """What is too long or too frequent to be repeated by chance.
 
-    A run of that many words may start and end anywhere in a line.
+    That is a run of whole lines with ``min_lines`` lines or ``min_line_words`` words, a passage of
+    ``min_words`` words wherever it starts and ends, and any line that occurs ``min_copies`` times.
     """
 
     min_lines: int = 3
     min_words: int = 50
+    min_line_words: int = 8
+    min_copies: int = 10
 
     def __post_init__(self) -> None:
-        if min(self.min_lines, self.min_words) < 1:
-            raise ValueError("a run needs at least one line and one word")
+        if min(self.min_lines, self.run_words, self.min_copies) < 1:
+            raise ValueError("a run needs at least one line, one word and one copy")
+
+    @property
+    def run_words(self) -> int:
+        """The number of words from which a run of whole lines is long enough."""
+        return min(self.min_words, self.min_line_words)
 
     def is_met_by(self, run: str) -> str:
         """SQL for whether an array of lines is long enough."""
         n_words = f"aggregate({run}.n_words, 0, (total, n) -> total + n)"
-        return f"(size({run}) >= {self.min_lines} OR {n_words} >= {self.min_words})"
+        return f"(size({run}) >= {self.min_lines} OR {n_words} >= {self.run_words})"
 
 
 def repeated_lines(documents: DataFrame, rule: Repeats = Repeats()) -> DataFrame:
@@ -102,10 +111,11 @@ def _with_cuts(documents: DataFrame, rule: Repeats) -> tuple[DataFrame, Column,
 
 def _later_lines(documents: DataFrame, rule: Repeats) -> DataFrame:
     """The numbers of the lines ``removed`` from each document that repeats whole lines."""
-    positions = materialize_as_table(_fingerprints(documents, rule))
+    parsed = materialize_as_table(_hashed_lines(documents, rule))
+    positions = materialize_as_table(_fingerprints(parsed, rule))
     repeated = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
     seeds = positions.join(lookup(repeated), "fingerprint", "left_semi")
-    runs = materialize_as_table(_extensions(seeds, rule))
+    runs = materialize_as_table(_extensions(seeds, rule).unionByName(_boilerplate(parsed, rule)))
     firsts = runs.groupBy(*_RUN).agg(*aliased(earliest="min(place)", copies="count(*)"))
     firsts = lookup(firsts.where("copies > 1").drop("copies"))
     later = runs.join(firsts, _RUN).where("place > earliest")
@@ -113,17 +123,31 @@ def _later_lines(documents: DataFrame, rule: Repeats) -> DataFrame:
     return lines.groupBy(*DOCUMENT).agg(*aliased(removed="sort_array(collect_set(number))"))
 
 
-def _fingerprints(documents: DataFrame, rule: Repeats) -> DataFrame:
-    """The minimum of every window, with the lines within a run's reach of it as its ``context``."""
+def _hashed_lines(documents: DataFrame, rule: Repeats) -> DataFrame:
+    """Each document's ``lines`` that are not blank. Words are counted as far as the rule needs."""
     trimmed = r"transform(split(text, '\n'), line -> btrim(line, ' \t\r'))"
     described = rf"""transform({trimmed}, (line, number) -> named_struct(
         'hash', xxhash64(line), 'check', hash(line), 'number', number,
-        'n_words', IF(line = '', 0, size(split(line, '[ \t\r]+', {rule.min_words})))))"""
+        'n_words', IF(line = '', 0, size(split(line, '[ \t\r]+', {rule.run_words})))))"""
     parsed = with_parsed(
         documents.select("doc_id", "text"),
         **_keys(documents),
         lines=F.expr(f"filter({described}, line -> line.n_words > 0)"),
     )
+    return parsed.select(*DOCUMENT, "lines")
+
+
+def _boilerplate(parsed: DataFrame, rule: Repeats) -> DataFrame:
+    """Every place of a short but frequent line, as a run of its own."""
+    lines = project(parsed, *DOCUMENT, line="explode(lines)")
+    short = project(lines.where(f"line.n_words < {rule.run_words}"), *DOCUMENT, run="array(line)")
+    runs = materialize_as_table(_placed(short))
+    counts = runs.groupBy(*_RUN).agg(*aliased(copies="count(DISTINCT place)"))
+    return runs.join(lookup(counts.where(f"copies >= {rule.min_copies}")), _RUN, "left_semi")
+
+
+def _fingerprints(parsed: DataFrame, rule: Repeats) -> DataFrame:
+    """The minimum of every window, with the lines within a run's reach of it as its ``context``."""
     runs = f"transform(sequence(1, {rule.min_lines}), length -> slice(lines, start + 1, length))"
     window = f"get(filter({runs}, run -> {rule.is_met_by('run')}), 0)"
     lowest = f"array_min(transform({window}, (line, n) -> struct(line.hash, start + n AS at))).at"
@@ -143,8 +167,12 @@ def _extensions(seeds: DataFrame, rule: Repeats) -> DataFrame:
     extended = project(
         seeds, *DOCUMENT, run=f"explode(filter({runs}, run -> {rule.is_met_by('run')}))"
     )
+    return _placed(extended)
+
+
+def _placed(runs: DataFrame) -> DataFrame:
     return project(
-        extended,
+        runs,
         run_hash="xxhash64(run.hash)",
         run_check="hash(run.check)",
         place="struct(turn, version, run[0].number AS number)",

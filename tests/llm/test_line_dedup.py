@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -14,7 +15,9 @@ from tests.support import assert_same_rows, rows_of
 
 
 def all_places(texts, rule):
-    """The lines in any long enough run that also starts at an earlier place."""
+    """The lines in any long or frequent enough run that also starts at an earlier place."""
+    copies = Counter(line.strip() for text in texts.values() for line in text.split("\n"))
+    enough_words = min(rule.min_words, rule.min_line_words)
     seen, removed = {}, {doc_id: set() for doc_id in texts}
     for doc_id, text in sorted(texts.items()):
         lines = [(n, line.strip()) for n, line in enumerate(text.split("\n")) if line.strip()]
@@ -24,8 +27,10 @@ def all_places(texts, rule):
                 pairs = zip(plain[at:], other[start:])
                 run = lines[at : at + [*(a == b for a, b in pairs), False].index(False)]
                 n_words = sum(len(line.split()) for _, line in run)
-                if len(run) >= rule.min_lines or n_words >= rule.min_words:
+                if len(run) >= rule.min_lines or n_words >= enough_words:
                     removed[doc_id].update(n for n, _ in run)
+                if copies[line] >= rule.min_copies:
+                    removed[doc_id].add(lines[at][0])
             seen[line].append((plain, at))
     return removed
 
@@ -65,7 +70,14 @@ def test_the_sample_matches_comparing_all_places(spark, sample_folder, sample_te
     assert dict(rows_of(deduplicated_lines(spark, sample_folder), "doc_id", "text")) == left
 
 
-@pytest.mark.parametrize("rule", [Repeats(1, 50), Repeats(3, 6), Repeats(5, 12)])
+@pytest.mark.parametrize(
+    "rule",
+    [
+        *(Repeats(1, 50), Repeats(3, 6), Repeats(5, 12)),
+        # With no line frequent enough, the runs alone decide.
+        *(Repeats(3, 6, 6, 1000), Repeats(5, 12, 12, 1000), Repeats(3, 50, 6, 1000)),
+    ],
+)
 def test_few_distinct_lines_match_comparing_all_places(spark, without_broadcast, rule):
     random, lines = Random(2), ["", *(prose(n, n) for n in (1, 2, 3, 5)), "x"]
     texts = {n: "\n".join(random.choices(lines, k=random.randrange(14))) for n in range(60)}
@@ -108,13 +120,32 @@ def test_a_match_extends_both_ways_and_short_repeats_stay(spark):
     assert rows_of(repeated_lines(corpus(spark, texts))) == [
         (None, 1, [0], ""),
         (1, 5, [], texts[0][1]),
-        (2, 7, [1, 3, 4], f"two\n\nend\n{nearly}"),
+        (2, 7, [1, 3, 4, 6], "two\n\nend"),
         (3, 2, [], "one\nhead"),
         (4, 6, [2, 3, 4, 5], "a\nb"),
     ]
     assert rows_of(drop_repeated_lines(corpus(spark, texts)), "doc_id") == [(1,), (2,), (3,), (4,)]
 
 
+def test_a_lone_line_goes_if_it_is_long_or_frequent(spark):
+    cases = [
+        ("Share this", 10, True),
+        ("Thank you", 9, False),
+        (prose(1, 8), 2, True),
+        (prose(2, 7), 2, False),
+        (prose(3, 8, per_line=4), 2, True),
+    ]
+    texts, expected = [], []
+    for line, copies, goes in cases:
+        for copy in range(copies):
+            n = len(texts)
+            texts.append((n, f"before {n}\n{line}\nafter {n}"))
+            expected.append((n, f"before {n}\nafter {n}") if goes and copy else texts[-1])
+    # A row that is listed twice adds no copy.
+    found = repeated_lines(corpus(spark, texts * 2))
+    assert_same_rows(rows_of(found, "doc_id", "text"), expected * 2)
+
+
 def test_odd_rows_stay_as_they_are(odd, empty):
     assert_same_rows(rows_of(repeated_lines(odd), "doc_id", "text"), ODD_ROWS)
     kept = drop_repeated_lines(odd)
