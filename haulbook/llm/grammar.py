@@ -1,7 +1,8 @@
 """Re-Pair (Larsson and Moffat, "Off-line dictionary-based compression", 2000) for a shard of ids.
 
 The most frequent pair of neighbours is replaced by a new symbol, again and again. Here a pass
-replaces all frequent pairs at once, and where two overlap the more frequent one wins.
+replaces all frequent pairs at once, and where two overlap the more frequent one wins. Passes go on
+until no pair is frequent. No later rule can span a rare pair, so it is not looked at again.
 """
 
 from __future__ import annotations
@@ -18,9 +19,6 @@ MIN_USES = 4
 # A pass replaces this many different pairs at most, so that rare pairs wait for frequent ones.
 PAIRS_PER_PASS = 1 << 13
 
-# Passes end when one shortens the sequence by less than this share.
-MIN_GAIN = 0.02
-
 
 @dataclass(frozen=True)
 class Grammar:
@@ -59,45 +57,63 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """The grammar of a sequence of vocabulary ids."""
+    """The grammar of a sequence of vocabulary ids, with no pair of ``MIN_USES`` uses left."""
     is_used = np.bincount(ids) > 0
     alphabet = np.flatnonzero(is_used)
     symbols = (np.cumsum(is_used, dtype=np.uint32) - 1).take(ids)
     lefts = rights = np.empty(0, np.uint32)
     lengths = np.ones(len(alphabet), np.uint32)
-    while len(symbols) > MIN_USES:
-        before = len(symbols)
-        symbols, left, right = _replace_pairs(symbols, len(lengths))
+    stays = np.ones(len(symbols), bool)
+    # The places of both halves of every pair that may yet be replaced.
+    heads, tails = np.arange(len(symbols) - 1), np.arange(1, len(symbols))
+    while len(heads):
+        known, touching = len(lengths), tails[:-1] == heads[1:]
+        keys = symbols.take(heads).astype(np.uint32 if known <= 1 << 16 else np.uint64, copy=False)
+        keys *= known
+        keys += symbols.take(tails)
+        pairs, places, rules, is_open = _choose_pairs(keys, touching)
+
+        left, right = (half.astype(np.uint32) for half in np.divmod(pairs, known))
         lefts, rights = np.append(lefts, left), np.append(rights, right)
         lengths = np.append(lengths, lengths[left] + lengths[right])
-        if len(symbols) > before * (1 - MIN_GAIN):
-            break
-    return Grammar(alphabet, lefts, rights, lengths[len(alphabet) :], symbols)
+        symbols[heads.take(places)] = known + rules
+        stays[tails.take(places)] = False
+        followed = places.compress(np.append(touching, False).take(places))
+        heads[followed + 1] = heads.take(followed)
+        still_open = np.flatnonzero(is_open)
+        heads, tails = heads.take(still_open), tails.take(still_open)
+    return Grammar(alphabet, lefts, rights, lengths[len(alphabet) :], symbols.compress(stays))
+
 
+def _choose_pairs(keys: np.ndarray, touching: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One pass: the new rules' pairs, their places, the rule at each, and which places stay open.
 
-def _replace_pairs(symbols: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One pass: the shorter sequence, and both halves of the rules numbered from ``known``."""
-    keys = symbols[:-1].astype(np.uint32 if known <= 1 << 16 else np.uint64) * known + symbols[1:]
-    pairs, counts = np.unique(keys, return_counts=True)
+    The most frequent pair wins all its places, so a pass makes a rule or closes every place.
+    """
+    overlaps = _overlaps(keys, touching)
+    pairs, counts = np.unique(np.delete(keys, overlaps), return_counts=True)
     frequent = np.flatnonzero(counts >= MIN_USES)
     # Ties go by hash. In the order of their ids, each pair of a passage could yield to the last.
     order = np.lexsort((mix(pairs[frequent].astype(np.uint64)), -counts[frequent]))
-    pairs = pairs[frequent[order[:PAIRS_PER_PASS]]]
-
-    # Neighbours tie only within a run of one symbol, where every second pair is taken.
-    priority = 2 * positions_in(pairs, keys)
-    priority[1::2] += 1
-    wins = priority < 2 * len(pairs)
-    wins[1:] &= priority[1:] < priority[:-1]
-    wins[:-1] &= priority[:-1] < priority[1:]
+    pairs = pairs[frequent[order]]
+
+    priority = positions_in(pairs, keys).astype(np.int32)
+    is_open = priority < len(pairs)
+    priority[overlaps] = len(pairs)
+    wins = priority < min(len(pairs), PAIRS_PER_PASS)
+    wins[1:] &= (priority[1:] < priority[:-1]) | ~touching
+    wins[:-1] &= (priority[:-1] < priority[1:]) | ~touching
     places = np.flatnonzero(wins)
-    ranks = priority.take(places) >> 1
+    ranks = priority.take(places)
     pays = np.bincount(ranks, minlength=len(pairs)) >= MIN_USES
     paying = np.flatnonzero(pays.take(ranks))
     places, ranks = places.take(paying), ranks.take(paying)
+    is_open[places] = False
+    return pairs[pays], places, (np.cumsum(pays, dtype=np.uint32) - 1).take(ranks), is_open
 
-    symbols[places] = (np.cumsum(pays, dtype=np.uint32) + (known - 1)).take(ranks)
-    stays = np.ones(len(symbols), bool)
-    stays[places + 1] = False
-    left, right = np.divmod(pairs[pays], known)
-    return symbols.compress(stays), left.astype(np.uint32), right.astype(np.uint32)
+
+def _overlaps(keys: np.ndarray, touching: np.ndarray) -> np.ndarray:
+    """Every second place in a run of one symbol, whose pair overlaps the same pair before it."""
+    places = np.flatnonzero(touching & (keys[1:] == keys[:-1])) + 1
+    firsts = np.maximum.accumulate(np.where(np.diff(places, prepend=-1) > 1, places, 0))
+    return places[(places - firsts) % 2 == 0]

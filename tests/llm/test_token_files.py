@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from haulbook.llm.grammar import compress
+from haulbook.llm.grammar import MIN_USES, compress
 from haulbook.llm.queries import token_file_contents
 from haulbook.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpora import ODD_ROWS, corpus, plain_ids, prose
@@ -36,6 +36,26 @@ def test_rules_nest_until_repeats_are_gone():
     assert grammar.lengths.max() >= 64 * 128
 
 
+def test_a_repeat_that_is_a_small_share_of_the_shard_is_folded_whole():
+    ids = np.concatenate([np.arange(500, 50_000), np.tile(np.arange(500), MIN_USES)])
+    grammar = compress(ids)
+    assert len(grammar.symbols) == 49_500 + MIN_USES
+    assert np.array_equal(grammar.expand(), ids)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.integers(0, 10**6), st.integers(1, 6), st.integers(0, 600))
+def test_no_frequent_pair_is_left(seed, n_ids, length):
+    ids = np.random.default_rng(seed).integers(n_ids, size=length)
+    grammar = compress(ids)
+    symbols, uses, last = grammar.symbols.tolist(), Counter(), {}
+    for at, pair in enumerate(zip(symbols, symbols[1:])):
+        if last.get(pair) != at - 1:
+            uses[pair], last[pair] = uses[pair] + 1, at
+    assert max(uses.values(), default=0) < MIN_USES
+    assert np.array_equal(grammar.expand(), ids)
+
+
 def test_more_symbols_than_sixteen_bits_hold():
     ids = np.tile(np.random.default_rng(0).permutation(70_000).astype(np.uint32), 5)
     grammar = compress(ids)
