@@ -29,6 +29,7 @@ FORMATS = {
     "card": (
         *("4###############", "5###############", "4### #### #### ####", "5###-####-####-####"),
         *("37## ###### #####", "4###.####.####.####", "6011  ####  ####  ####"),
+        "4#.##.##.##.##.##.##.##",
     ),
     "phone": (
         *("+N (N##) N##-####", "+N# N## ### ####", "+N#N########", "+N# N ## ## ## ##"),
@@ -38,7 +39,9 @@ FORMATS = {
 }
 
 # These are personal data only where a cue word says so.
-ANNOUNCED_FORMATS = {"phone": ("N#########", "N##-####", "N## ### ###", "N## ### ####")}
+ANNOUNCED_FORMATS = {
+    "phone": ("N#########", "N##-####", "N## ### ###", "N## ### ####", "N # # # # # # # # #")
+}
 
 LOOK_ALIKES = (
     *("Y-M-M", "M/M/Y", "M.M.Y", "Y-M-M M:M:M", "M:M:M", "Y-Y", "Y Y Y", "(Y) N##-N##"),

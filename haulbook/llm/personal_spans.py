@@ -39,7 +39,7 @@ _PARTS = re.compile(r"[^\W_]+")
 _DATE = re.compile(r"(19|20)\d\d[./-]\d\d?[./-]\d\d?\b|\b\d\d?[./-]\d\d?[./-](19|20)\d\d\b")
 _LONGEST_MAILBOX = 96
 _DIGIT_COUNTS = {"phone": range(7, 16), "card": range(13, 20)}
-_MOST_GROUPS = 7
+_MOST_DIGITS = max(map(max, _DIGIT_COUNTS.values()))
 
 
 class Span(NamedTuple):
@@ -86,8 +86,11 @@ def candidate_spans(text: str) -> Iterator[Span]:
         groups = [group.span() for group in _DIGITS.finditer(text, *chain.span())]
         for first, (start, _) in enumerate(groups):
             digits, opening = 0, text[start - 1 : start]
-            for group_start, end in groups[first : first + _MOST_GROUPS]:
+            for last in range(first, len(groups)):
+                group_start, end = groups[last]
                 digits += end - group_start
+                if digits > _MOST_DIGITS:
+                    break
                 for kind, counts in _DIGIT_COUNTS.items():
                     if digits in counts:
                         opens = opening == "+" or opening == "(" and ")" in text[start:end]

@@ -16,7 +16,7 @@ from pyspark.ml.classification import GBTClassifier
 
 from haulbook.llm.personal_data import fit_personal_data, labelled_candidates, trees_of
 from haulbook.llm.personal_examples import invented_examples
-from haulbook.llm.personal_spans import KINDS, strict_spans
+from haulbook.llm.personal_spans import KINDS, candidate_spans, strict_spans
 from haulbook.llm.queries import personal_data_spans, table
 from tests.llm.corpora import ODD_ROWS, corpus
 from tests.support import assert_same_rows, rows_of
@@ -94,6 +94,24 @@ def test_the_trees_add_what_the_patterns_miss(spark, model):
     assert dict(rows_of(redacted)) == expected
 
 
+def test_every_fitting_run_of_digit_groups_is_proposed():
+    assert set(candidate_spans(" ".join("7" * 25))) == {
+        (kind, 2 * first, 2 * (first + count) - 1)
+        for kind, counts in [("phone", range(7, 16)), ("card", range(13, 20))]
+        for count in counts
+        for first in range(26 - count)
+    }
+
+
+def test_numbers_in_many_groups_are_redacted_whole(spark, model):
+    expected = {
+        "my card is 41.11.11.11.11.11.11.11 now": "my card is [CARD] now",
+        "my phone is 2 1 2 5 5 5 0 1 4 7 now": "my phone is [PHONE] now",
+    }
+    redacted = corpus(spark, enumerate(expected)).select("text", model.redact("text"))
+    assert dict(rows_of(redacted)) == expected
+
+
 def test_examples_that_were_not_fitted_are_found_exactly(spark, examples, model):
     fresh = invented_examples(corpus(spark, [(1, "quite other words stand around it")]), 9500)
     rows = fresh.withColumn("found", model.spans("text")).tail(1500)
