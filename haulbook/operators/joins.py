@@ -50,7 +50,7 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     small, large = [], []
     for lookup in lookups:
         (small if fits_broadcast(lookup[0]) else large).append(lookup)
-    hot_tests = _hot_key_tests(rows, [keys for _, keys in large]) if large else []
+    hot_tests = hot_key_tests(rows, [keys for _, keys in large]) if large else []
     for (lookup, keys), is_hot in zip(large, hot_tests):
         rows = _salted_join(rows, lookup, keys, is_hot)
     for lookup, keys in small:
@@ -58,7 +58,7 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return rows
 
 
-def _hot_key_tests(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column]:
+def hot_key_tests(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column]:
     """For each set of key columns, a test that every key with ``HOT_SHARE`` of the rows passes.
 
     At most ``1 / HOT_SHARE`` keys pass it. They are found in one scan, with no shuffle of the keys.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from haulbook.functions import cells
 from haulbook.functions.exact import percent
 from haulbook.operators.execution import materialize
+from haulbook.operators.grouping import reduce_evenly
 from haulbook.operators.joins import join_lookups
 from haulbook.operators.rollup import add_up, fixed_keys, side_by_side
 from haulbook.operators.rows import aliased, project
@@ -75,12 +76,16 @@ def repeated_invoices(invoices: DataFrame) -> DataFrame:
     Remarks run to thousands of characters, so their SHA-256 digests are shuffled in their place.
     """
     compared = [name for name in invoices.columns if name != "row_no"]
-    sets = (
-        invoices.withColumn("observacao", F.sha2("observacao", 256))
-        .groupBy(*compared)
-        .agg(*aliased(first_row_no="min(row_no)", copies="count(*)"))
-        .where("copies > 1")
-    )
+
+    def as_single_rows(rows: DataFrame) -> DataFrame:
+        digested = rows.withColumn("observacao", F.sha2("observacao", 256))
+        return project(digested, *compared, first_row_no="row_no", copies="1L")
+
+    def merged(sets: DataFrame) -> DataFrame:
+        figures = aliased(first_row_no="min(first_row_no)", copies="coalesce(sum(copies), 0)")
+        return sets.groupBy(*compared).agg(*figures)
+
+    sets = reduce_evenly(invoices, as_single_rows, merged, compared, "nff").where("copies > 1")
     surplus = F.expr("copies - 1")
     return project(
         sets,
