@@ -22,10 +22,15 @@ class BatchLog:
         self.path = path
         self.schema = StructType.fromDDL(schema)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of a batch in day order, so that a read of some days skips the rest."""
+    def append(self, rows: DataFrame, batch: int, regroup: bool = True) -> None:
+        """Add the rows of a batch in day order, so that a read of some days skips the rest.
+
+        Without ``regroup`` nothing is shuffled, and every task writes a file per month that it has.
+        """
         placed = rows.to(self.schema).withColumns({"month_key": month_key(), "batch": F.lit(batch)})
-        in_order = balanced(placed, "month_key").sortWithinPartitions("month_key", "batch", "day")
+        if regroup:
+            placed = balanced(placed, "month_key")
+        in_order = placed.sortWithinPartitions("month_key", "batch", "day")
         replace_partitions(in_order, self.path, ["month_key", "batch"])
 
     def read(self) -> DataFrame:

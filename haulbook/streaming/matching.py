@@ -2,7 +2,7 @@
 
 A stream-to-stream join cannot take back a match when a better departure turns up, and without a
 watermark it would hold both streams in state for ever. So both sides are stored by month. New
-departures are matched to the stored keys, and new keys to the stored departures.
+departures are matched to the new and the stored keys, and new keys to the earlier departures.
 """
 
 from __future__ import annotations
@@ -65,14 +65,22 @@ class DepartureMatches:
             departed="collect_set(IF(is_departure, day, NULL))",
             entered="collect_set(IF(is_departure, NULL, day))",
         )
-        departed = reduced.where(is_departure)
+        departed = reduced.where(is_departure).drop("is_departure")
         entered = occurrence_keys(reduced.where(~is_departure))
-        self.departures.append(departed, batch)
+        self.departures.append(departed, batch, regroup=False)
 
-        nearby = self.departures.on(days_within(days["entered"], self.window))
-        known = first_departures(narrowed_to(nearby, "invoice_no", entered, "invoice_no"))
-        waiting = self.matches.reachable_from(departed, days["departed"])
-        sides = (entered, known), (waiting, departed.drop("is_departure"))
-        found = stacked(nearest_at_any_gap(*pair, BY_INVOICE) for pair in sides)
+        nearby = self.departures.on(days_within(days["entered"], self.window), before_batch=batch)
+        known = narrowed_to(nearby, "invoice_no", entered, "invoice_no")
+        waiting = occurrence_keys(self.matches.reachable_from(departed, days["departed"]))
+        found = stacked([_nearest(entered, known), _nearest(stacked([entered, waiting]), departed)])
         in_window = found.where(f"gap_days BETWEEN 0 AND {self.window}")
         self.matches.keep_best(stacked([in_window, as_unmatched(entered)]))
+
+
+def _nearest(keys: DataFrame, departed: DataFrame) -> DataFrame:
+    """Each key's nearest departure. Those of other invoices are dropped after a single shuffle.
+
+    The join leaves an invoice's departures together, so picking each day's first needs no other.
+    """
+    named = departed.join(keys.select(*BY_INVOICE).hint("merge"), list(BY_INVOICE), "left_semi")
+    return nearest_at_any_gap(keys, first_departures(named), BY_INVOICE)

@@ -14,8 +14,9 @@ from pyspark.sql import SparkSession
 from haulbook.jobs.channels import ChannelLookup
 from haulbook.jobs.distribution import distribution_report_job
 from haulbook.staging.inputs import Inputs
+from haulbook.streaming.matching import DepartureMatches
 from haulbook.streaming.runner import read_arrivals
-from tests.support import configured
+from tests.support import configured, rows_of, write_source
 from tests.test_streaming import STREAMS
 
 BATCH_ROWS = 20
@@ -83,3 +84,23 @@ def test_the_main_job_scans_invoices_and_occurrences_once(spark, inputs, plan_lo
     plans = "".join(plan_log.take_new())
     for name in ("invoices", "occurrences"):
         assert plans.count(f"{folder}/{name}.parquet") == 1
+
+
+def test_a_large_batch_shuffles_unclaimed_departures_only_twice(spark, tmp_path, without_broadcast):
+    departed = [{"nff": number} for number in range(2000)]
+    write_source(tmp_path / "invoices/0.parquet", "invoices", departed)
+    write_source(tmp_path / "occurrences/0.parquet", "occurrences", [{"documento": 5}])
+    matches = DepartureMatches(spark, str(tmp_path / "store"))
+
+    def shuffled() -> int:
+        streams = [read_arrivals(spark, str(tmp_path), t) for t in ("occurrences", "invoices")]
+        with rows_moved(spark) as moved:
+            matches.start(*streams).awaitTermination()
+        return moved["shuffled"]
+
+    assert shuffled() < 2.1 * len(departed)
+    write_source(tmp_path / "occurrences/1.parquet", "occurrences", [{"documento": 6}])
+    rivals = [{"nff": 5, "row_no": 0, "placa": "won"}, {"nff": 6, "row_no": 9999, "placa": "lost"}]
+    write_source(tmp_path / "invoices/1.parquet", "invoices", rivals)
+    assert shuffled() < 1.1 * len(departed)
+    assert rows_of(matches.read(), "invoice_no", "plate") == [(5, "WON"), (6, "AAA0001")]
