@@ -18,26 +18,28 @@ EPISODE_GAP_DAYS = 7
 
 
 def invoice_attempts(departures: DataFrame) -> DataFrame:
-    """The invoices that left on several days, with their waits and changes of carrier."""
+    """The invoices that left on several days, with their waits and changes of carrier.
+
+    Only attempts that follow another are grouped, so an invoice that left once takes no room there.
+    """
     in_order = Window.partitionBy(*BY_INVOICE).orderBy("day")
-    steps = departures.withColumns(
+    retries = departures.withColumns(
         {
-            "waited": F.datediff("day", F.lag("day").over(in_order)),
-            "changed": F.col("carrier_code") != F.lag("carrier_code").over(in_order),
+            "day_before": F.lag("day").over(in_order),
+            "carrier_before": F.lag("carrier_code").over(in_order),
         }
-    )
-    traced = steps.groupBy(*INVOICE_KEY).agg(
+    ).where("day_before IS NOT NULL")
+    return retries.groupBy(*INVOICE_KEY).agg(
         *aliased(
-            attempts="count(*)",
-            first_day="min(day)",
+            attempts="count(*) + 1",
+            first_day="min(day_before)",
             last_day="max(day)",
-            first_carrier="min_by(carrier_code, day)",
+            first_carrier="min_by(carrier_before, day)",
             last_carrier="max_by(carrier_code, day)",
-            carrier_changes="count_if(changed)",
-            longest_gap_days="max(waited)",
+            carrier_changes="count_if(carrier_code != carrier_before)",
+            longest_gap_days="max(datediff(day, day_before))",
         )
     )
-    return traced.where("attempts > 1")
 
 
 def redelivery_episodes(redeliveries: DataFrame, gap_days: int = EPISODE_GAP_DAYS) -> DataFrame:

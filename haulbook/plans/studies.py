@@ -23,7 +23,7 @@ from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.files import Journal
 from haulbook.sources.store import write_table
 from haulbook.staging.inputs import Inputs
-from haulbook.staging.invoices import departures
+from haulbook.staging.invoices import BY_INVOICE, departures
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,8 @@ def _place(spark: SparkSession, output: str | None, name: str) -> str:
 
 def invoice_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices that left the depot on several days: attempts, waits and changes of carrier."""
-    return sequences.invoice_attempts(departures(Inputs(spark, folder).source("invoices")))
+    invoices = Inputs(spark, folder).source("invoices")
+    return sequences.invoice_attempts(departures(invoices, together=BY_INVOICE))
 
 
 def customer_redelivery_episodes(

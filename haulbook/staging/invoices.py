@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions import cells
 from haulbook.functions.text import mapped
+from haulbook.operators.grouping import reduce_evenly
 from haulbook.operators.rows import first_per_key, project, with_parsed, with_required
 from haulbook.settings import Settings
 from haulbook.sources.rules import Rules
@@ -107,9 +110,12 @@ def first_departures(rows: DataFrame) -> DataFrame:
     return firsts.select(*INVOICE_KEY, "day", "row_no", "carrier_code", "plate")
 
 
-def departures(invoices: DataFrame) -> DataFrame:
-    """One row per invoice and day on which it left, with the first row's carrier and plate."""
-    return first_departures(departure_rows(invoices))
+def departures(invoices: DataFrame, together: Sequence[str] = (*BY_INVOICE, "day")) -> DataFrame:
+    """One row per invoice and day on which it left, with the first row's carrier and plate.
+
+    A large export is dealt out by ``together``, so that a next step by those needs no shuffle.
+    """
+    return reduce_evenly(invoices, departure_rows, first_departures, together, "nff")
 
 
 def carrier_names(invoices: DataFrame) -> DataFrame:

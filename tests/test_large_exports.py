@@ -62,3 +62,20 @@ def test_odd_copies_are_the_same_when_dealt_out(spark, folders, monkeypatch):
     monkeypatch.setattr("haulbook.operators.grouping.ROWS_PER_TASK", 100)
     found = QUERIES["repeated_invoices"](spark, folders["odd"])
     assert_matches_sql(found, statement("repeated_invoices"), folders["odd"])
+
+
+def test_attempts_are_traced_by_many_tasks_after_one_shuffle(spark, export):
+    found = QUERIES["invoice_attempts"](spark, export)
+    with rows_moved(spark) as moved:
+        shares = rows_per_task(found)
+    assert sum(shares) == INVOICES and max(shares) < 0.6 * sum(shares)
+    assert moved["shuffled"] < 4 * INVOICES + FLOOD / 100
+    assert rows_of(found.drop("invoice_no").distinct()) == [
+        ("09", 7, 2, date(2026, 3, 10), date(2026, 3, 13), 100, 200, 1, 3)
+    ]
+
+
+@pytest.mark.parametrize("name", ["departures_dedup", "invoice_attempts", "asof_departure"])
+def test_odd_departures_are_the_same_when_dealt_out(spark, folders, monkeypatch, name):
+    monkeypatch.setattr("haulbook.operators.grouping.ROWS_PER_TASK", 100)
+    assert_matches_sql(QUERIES[name](spark, folders["odd"]), statement(name), folders["odd"])
