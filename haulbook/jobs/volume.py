@@ -98,25 +98,36 @@ def cut_cube(
     A filter lists the values allowed in a column. Only the months of those days are read.
     """
     first_day, last_day = first_day or date.min, last_day or date.max
-    cells = read_cube(spark, output, F.col(MONTH).between(str(first_day)[:7], str(last_day)[:7]))
+    months = F.col(MONTH).between(str(first_day)[:7], str(last_day)[:7])
+    asked = {name.lower() for name in (*by, *(filters or {}))}
+    cells = read_cube(spark, output, months, places=asked)
     cells = cells.where(f"day BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
     for column, allowed in (filters or {}).items():
         cells = cells.where(F.col(column).isin(*allowed))
-    return published(volume.drill_down(cube.as_decimals(cells), by))
+    customer = "customer_key" if "customer_key" in asked else cube.LOCATION_CODES["customer_key"]
+    return published(volume.drill_down(cube.as_decimals(cells), by, customer))
 
 
-def read_cube(spark: SparkSession, output: str, months: Column | None = None) -> DataFrame:
-    """The decoded cube of a finished run. Filtered or not, it feeds all of ``reports.volume``."""
+def read_cube(
+    spark: SparkSession,
+    output: str,
+    months: Column | None = None,
+    places: Collection[str] | None = None,
+) -> DataFrame:
+    """The decoded cube of a finished run. Filtered or not, it feeds all of ``reports.volume``.
+
+    Given ``places``, a location's other columns stay codes.
+    """
     (facts,) = finished_tables(spark, output, JOB, ["volume_encoded"], months).values()
-    return cube.decode(facts, read_dimensions(spark, output))
+    return cube.decode(facts, read_dimensions(spark, output), places=places)
 
 
 def _members(cells: DataFrame, rules: Rules) -> DataFrame:
     """All that the dimensions and warnings need of the cube, from one pass over it.
 
-    Rows with a ``day`` name the days and companies. The others sum each location and carrier.
+    A row sums a day and company, a location or a carrier; the other columns of the key are null.
     """
-    sets = [["internal", *cube.FACT_CODES], ["internal", *cube.LOCATION, *cube.CARRIER]]
+    sets = [["internal", *key] for key in (cube.FACT_CODES, cube.LOCATION, cube.CARRIER)]
     marked = cells.withColumn("internal", is_internal(rules))
     sums = aliased(**{name: f"sum({name})" for name in volume.VOLUME_SUMS})
     return materialize_as_table(marked.groupingSets(sets, "internal", *cube.CELL_KEY).agg(*sums))
@@ -125,11 +136,11 @@ def _members(cells: DataFrame, rules: Rules) -> DataFrame:
 def _store_cube(run: Run, cells: DataFrame, members: DataFrame, rules: Rules) -> DataFrame:
     """Write the dimensions, then the facts coded by them, and return the facts as stored."""
     texts = members.where("NOT internal")
-    places = texts.where("day IS NULL")
+    carriers, places = texts.where("carrier_key IS NOT NULL"), texts.where("uf IS NOT NULL")
     run_together(
         run.spark,
         {
-            "carriers": lambda: run.write("volume_carriers", cube.carriers(places)),
+            "carriers": lambda: run.write("volume_carriers", cube.carriers(carriers)),
             "locations": lambda: run.write("volume_locations", cube.locations(places, rules)),
             "dictionaries": lambda: run.write(
                 "volume_dictionaries", cube.dictionaries(texts, rules), ["dimension"]
@@ -154,12 +165,12 @@ def read_dimensions(spark: SparkSession, output: str) -> cube.Dimensions:
     )
 
 
-def _report_doubts(run: Run, places: DataFrame, rules: Rules) -> None:
+def _report_doubts(run: Run, members: DataFrame, rules: Rules) -> None:
     """Store the full lists, which may be long, and log a line for each kind of finding."""
     stored = run.write_all(
         {
-            "internal_customer_report": lambda: quality.internal_customers(places, rules),
-            "dq_volume": lambda: quality.volume_issues(places, rules),
+            "internal_customer_report": lambda: quality.internal_customers(members, rules),
+            "dq_volume": lambda: quality.volume_issues(members, rules, F.col("internal")),
         }
     )
     internal = stored["internal_customer_report"].selectExpr(

@@ -40,20 +40,27 @@ def narrowed_to(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -
     return rows.join(F.broadcast(project(wanted, **{key: wanted_key})), key, "left_semi")
 
 
-def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+def join_lookups(rows: DataFrame, *lookups: Lookup, small_first: bool = False) -> DataFrame:
     """Left-join lookups that have one row per key, however unevenly ``rows`` use those keys.
 
     A small lookup is broadcast. For the others, one pass without a shuffle finds the hot keys, and
     only those are salted. Adaptive execution splits a skewed join only if neither side is
     aggregated in the same stage; the salt gives both their own shuffle, so it evens out the rest.
+    ``small_first`` suits lookups that replace texts by codes: the texts are then not shuffled.
     """
     small, large = [], []
     for lookup in lookups:
         (small if fits_broadcast(lookup[0]) else large).append(lookup)
     hot_tests = hot_key_tests(rows, [keys for _, keys in large]) if large else []
+    if small_first:
+        rows = _broadcast_joins(rows, small)
     for (lookup, keys), is_hot in zip(large, hot_tests):
         rows = _salted_join(rows, lookup, keys, is_hot)
-    for lookup, keys in small:
+    return rows if small_first else _broadcast_joins(rows, small)
+
+
+def _broadcast_joins(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    for lookup, keys in lookups:
         rows = rows.join(F.broadcast(lookup), list(keys), "left")
     return rows
 

@@ -94,5 +94,5 @@ def first_seen_depth(
     in_order = Window.partitionBy(*entity).orderBy(*levels, *tie_breakers)
     depth = F.when(F.row_number().over(in_order) == 1, 0)
     for position, level in enumerate(levels, start=1):
-        depth = depth.when(F.lag(level).over(in_order) != F.col(level), position)
+        depth = depth.when(~F.lag(level).over(in_order).eqNullSafe(F.col(level)), position)
     return depth.otherwise(len(levels) + 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -112,18 +112,30 @@ def encode(cells: DataFrame, dimensions: Dimensions, *kept: str) -> DataFrame:
         *((dimensions.codes(name, code), [name]) for name, code in FACT_CODES.items()),
         (dimensions.carriers.drop("carrier_label"), CARRIER),
         (materialize_as_table(coded_locations.drop("region")), LOCATION),
+        small_first=True,
     )
     codes = *FACT_CODES.values(), "carrier_id", "location_id", *LOCATION_CODES.values()
     return coded.select(*codes, *VOLUME_SUMS, *kept)
 
 
-def decode(facts: DataFrame, dimensions: Dimensions, *kept: str) -> DataFrame:
-    """The inverse of ``encode``, with carrier labels, regions and the ``kept`` columns."""
+def decode(
+    facts: DataFrame, dimensions: Dimensions, *kept: str, places: Collection[str] | None = None
+) -> DataFrame:
+    """The inverse of ``encode``, with carrier labels, regions and the ``kept`` columns.
+
+    Given ``places``, a location's other columns stay codes. Those named are read from their own
+    dictionaries, which spares the facts a shuffle against the long table of locations.
+    """
+    if places is None:
+        shown, lookups = list(LOCATION_CODES), [(dimensions.locations, ["location_id"])]
+    else:
+        coded = LOCATION_CODES.items()
+        shown = [name if name in places else code for name, code in coded]
+        lookups = [(dimensions.codes(name, code), [code]) for name, code in coded if name in places]
     named = join_lookups(
         facts,
         *((dimensions.codes(name, code), [code]) for name, code in FACT_CODES.items()),
         (dimensions.carriers, ["carrier_id"]),
-        (dimensions.locations, ["location_id"]),
+        *lookups,
     )
-    texts = *FACT_CODES, *CARRIER, "carrier_label", *LOCATION, "region"
-    return named.select(*texts, *VOLUME_SUMS, *kept)
+    return named.select(*FACT_CODES, *CARRIER, "carrier_label", *shown, *VOLUME_SUMS, *kept)

@@ -42,12 +42,13 @@ def internal_customers(dated: DataFrame, rules: Rules) -> DataFrame:
     return add_up(suspects, ["customer_name", "excluded"], VOLUME_SUMS)
 
 
-def volume_issues(dated: DataFrame, rules: Rules) -> DataFrame:
+def volume_issues(dated: DataFrame, rules: Rules, internal: Column | None = None) -> DataFrame:
     """Doubtful customer codes, carriers and states, with the number of invoices that each touches.
 
     Broken codes are reported for every dated row; the other issues only where they reach the cube.
+    ``internal`` marks transfers to own units in rows that no longer name their customer.
     """
-    in_cube = ~is_internal(rules)
+    in_cube = ~(is_internal(rules) if internal is None else internal)
     lacks_code = F.col("carrier_key").startswith(UNCODED_CARRIER_PREFIX)
     issues = {
         "fractional_customer": ("customer_key", F.col("customer_key").contains(".")),

@@ -20,6 +20,7 @@ from haulbook.operators.rollup import (
     for_each_period,
     for_line_and_total,
     for_month_and_all,
+    side_by_side,
     with_group_figure,
 )
 from haulbook.operators.rows import project
@@ -105,24 +106,32 @@ def by_region(volume: DataFrame, rules: Rules) -> DataFrame:
     return shares.withColumn("weight_pct", percent("weight", "national")).drop("national")
 
 
-def drill_down(volume: DataFrame, by: Sequence[str]) -> DataFrame:
+def drill_down(volume: DataFrame, by: Sequence[str], customer: str = "customer_key") -> DataFrame:
     """Volume and customers in total, by the first column of ``by``, by the first two, and so on.
 
     ``depth`` is the number of columns that a row names; the others read 'TOTAL'. Deliveries and
-    customers are counted anew in every row. Without any volume there are no rows.
+    customers, which the column ``customer`` tells apart, are counted anew in every row. Without
+    any volume there are no rows. Only the sums of the finest lines are repeated for each depth.
     """
     labels = [f"label_{n}" for n in range(len(by))]
     texts = project(volume, "*", **{label: f"string({name})" for label, name in zip(labels, by)})
-    finest = add_up(texts, [*DELIVERY_KEY, *labels], VOLUME_SUMS)
-    lines = finest.withColumn("depth", F.explode(F.lit(list(range(len(by) + 1))))).withColumns(
-        {label: F.expr(f"IF(depth > {n}, {label}, '{TOTAL}')") for n, label in enumerate(labels)}
+
+    def first_seen(figure: str, *entity: str) -> DataFrame:
+        seen = texts.select(*entity, *labels).distinct()
+        depth = first_seen_depth(entity, labels) if labels else "0"
+        return project(seen, *labels, counts_from=depth, **{figure: "1L"})
+
+    finest = side_by_side(
+        [*labels, "counts_from"],
+        project(texts, *labels, *VOLUME_SUMS, counts_from="0"),
+        first_seen("deliveries", customer, "day", "carrier_key"),
+        first_seen("customers", customer),
     )
-    line = ["depth", *labels]
-    deliveries = project(add_up(lines, [*DELIVERY_KEY, *line], VOLUME_SUMS), "*", deliveries="1L")
-    customers = add_up(deliveries, ["customer_key", *line], VOLUME_FIGURES)
+    depths = F.explode(F.lit(list(range(len(by) + 1))))
+    shown = {name: F.expr(f"IF(depth > {n}, {name}, '{TOTAL}')") for n, name in enumerate(labels)}
+    lines = finest.withColumn("depth", depths).where("depth >= counts_from").withColumns(shown)
     figures = ("invoices", "deliveries", "customers", "weight", "goods_value")
-    table = add_up(project(customers, "*", customers="1L"), line, figures)
-    return table.toDF("depth", *by, *figures)
+    return add_up(lines, ["depth", *labels], figures).toDF("depth", *by, *figures)
 
 
 def totals(volume: DataFrame) -> DataFrame:
